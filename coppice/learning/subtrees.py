@@ -1,0 +1,100 @@
+"""Finishing a node whose rows are few enough for one task.
+
+This weighs the same candidates and breaks ties in the same way as ``split_search`` does in Spark SQL, so a
+tree doesn't depend on where the one hands over to the other.
+"""
+
+from dataclasses import replace
+
+import numpy as np
+import pyarrow as pa
+
+from coppice.learning.histograms import Histogram, ValueCounter, starts_run
+from coppice.learning.levels import GrowingTree, Splits, rounded
+from coppice.schema import CLASS_COUNT
+
+
+def grow_subtree(tree: GrowingTree, place: int, values: np.ndarray, class_index: np.ndarray) -> pa.Table:
+    """The node at ``place`` and everything below it, given all the rows that reach it."""
+    subtree = replace(tree, levels=[])
+    subtree.add_level(place.bit_length() - 1, np.array([place]), np.bincount(class_index, None, CLASS_COUNT)[None])
+    counter = ValueCounter(values, class_index)
+    rows, at = np.arange(len(values)), np.zeros(len(values), np.int64)
+    while (level := subtree.levels[-1]).is_open.any():
+        searched = level.is_open[at]
+        subtree.extend(level.is_open, _best_splits(subtree, counter.histogram(rows[searched], at[searched])))
+        rows, at = level.descend(values, rows, at)
+    return subtree.closed_nodes()
+
+
+def _weighted_impurity(counts: np.ndarray, criterion: str) -> np.ndarray:
+    rows = counts.sum(axis=0)
+    if criterion == "gini":
+        return rows - np.einsum("ij,ij->j", counts, counts) / rows
+    whole_numbers = np.arange(rows.max(initial=0) + 1)
+    times_its_log = whole_numbers * np.log2(np.maximum(whole_numbers, 1))
+    return times_its_log[rows] - times_its_log[counts].sum(axis=0)
+
+
+def _in_scans(cells: Histogram, categorical: list[int]) -> tuple[Histogram, np.ndarray]:
+    """Arrange cells in scans, whose beginnings are the left sides to weigh, and give each cell's scan.
+
+    A numeric feature has one scan, by value. A categorical one has a scan per class, by that class's share.
+    """
+    scan = np.cumsum(starts_run(cells.node) | starts_run(cells.feature_no)) - 1
+    if not categorical:
+        return cells, scan
+    is_categorical = np.isin(cells.feature_no, categorical)
+    chosen = np.flatnonzero(is_categorical)
+    shares = cells.counts[:, chosen] / cells.counts[:, chosen].sum(axis=0)
+    orders = [np.flatnonzero(~is_categorical), *[chosen[np.lexsort((share, scan[chosen]))] for share in shares]]
+    scan = np.concatenate([scan[order] * len(orders) + no for no, order in enumerate(orders)])
+    order = np.concatenate(orders)
+    return Histogram(*(column.take(order, axis=-1) for column in cells)), np.cumsum(starts_run(scan)) - 1
+
+
+def _running_sums(amounts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sums along the last axis that begin anew at each start. Overwrites ``amounts``."""
+    amounts[..., starts[1:]] -= np.add.reduceat(amounts, starts, axis=-1)[..., :-1]
+    return np.cumsum(amounts, axis=-1, out=amounts)
+
+
+def _thresholds(tree: GrowingTree, cells: Histogram, scan: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The threshold on offer after each cell. A random one may well lie outside the gap to the next cell."""
+    match tree.fit.settings.thresholds:
+        case "midpoint":
+            return (cells.value + np.roll(cells.value, -1)) / 2
+        case "bin_edge":
+            return cells.value + 0.5
+    least, greatest = cells.value[starts], cells.value[np.roll(starts, -1) - 1]
+    return (least + tree.draws(cells.node[starts], cells.feature_no[starts]) * (greatest - least))[scan]
+
+
+def _best_splits(tree: GrowingTree, histogram: Histogram) -> Splits:
+    level, criterion, categorical = tree.levels[-1], tree.fit.settings.criterion, list(tree.fit.categories)
+    cells, scan = _in_scans(histogram, categorical)
+    opens_scan = starts_run(scan)
+    starts = np.flatnonzero(opens_scan)
+    is_categorical = np.isin(cells.feature_no, categorical)
+    threshold = _thresholds(tree, cells, scan, starts)
+    in_gap = (cells.value <= threshold) & (threshold < np.roll(cells.value, -1))
+    offers = np.flatnonzero(~np.roll(opens_scan, -1) & (is_categorical | in_gap))
+
+    node = cells.node[offers]
+    totals = np.ascontiguousarray(level.class_counts.T)
+    left = _running_sums(cells.counts, starts).take(offers, axis=1)
+    removed = _weighted_impurity(totals, criterion)[node] - _weighted_impurity(left, criterion)
+    removed -= _weighted_impurity(totals.take(node, axis=1) - left, criterion)
+    gain = np.maximum(removed / level.rows[node], 0)
+
+    score, top_score = rounded(gain), np.zeros(len(level.place))
+    np.maximum.at(top_score, node, score)
+    tied = np.flatnonzero(score == top_score[node])
+    tied = tied[np.argsort(cells.feature_no[offers[tied]], kind="stable")]
+    nodes, first = np.unique(node[tied], return_index=True)
+    best = tied[first]
+    cell = offers[best]
+
+    left_mask = _running_sums(is_categorical << (cells.value * is_categorical), starts)[cell]
+    threshold = np.where(is_categorical[cell], np.nan, threshold[cell])
+    return Splits(nodes, cells.feature_no[cell], threshold, left_mask, gain[best], left[:, best].T)
