@@ -78,12 +78,13 @@ LEFT JOIN numbered lefts ON lefts.run_id = node.run_id AND lefts.node_no = node.
 LEFT JOIN numbered rights ON rights.run_id = node.run_id AND rights.node_no = node.right_child"""
 
 LEAF_STATS = f"""
-WITH RECURSIVE {ROUTED_PARCELS}, {WALK}
-SELECT (row_number() OVER (ORDER BY node_no) - 1)::INT AS leaf_id, node_no,
-       deployed.prediction::INT AS prediction, count(id) AS parcels, {CLASS_COUNTS} AS class_counts,
+WITH RECURSIVE {ROUTED_PARCELS}, {WALK},
+leaves AS (SELECT node_no, prediction::INT AS prediction FROM deployed WHERE left_child < 0)
+SELECT (row_number() OVER (ORDER BY node_no) - 1)::INT AS leaf_id, node_no, prediction, count(id) AS parcels,
+       {CLASS_COUNTS} AS class_counts,
        CASE WHEN count(id) > 0 THEN list_position(class_counts, list_max(class_counts)) END AS majority_class,
-       avg((cover_type = deployed.prediction)::INT) AS accuracy
-FROM deployed LEFT JOIN scored USING (node_no) WHERE left_child < 0 GROUP BY node_no, deployed.prediction"""
+       avg((cover_type = prediction)::INT) AS accuracy
+FROM leaves LEFT JOIN scored USING (node_no, prediction) GROUP BY node_no, prediction"""
 
 DECISION_PATHS = f"""
 WITH RECURSIVE {ROUTED_MESSAGES}, {WALK}
