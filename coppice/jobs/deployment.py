@@ -16,12 +16,12 @@ from coppice.operators.serving import trees_of
 from coppice.operators.splits import hold_out, in_subsets, subset_sizes
 from coppice.operators.staging import production_versions
 from coppice.operators.tracking import DEPLOYED_RUN_NAME, TEST_METRIC, find_deployed_run
-from coppice.schema import LABEL, TABLE_SCHEMAS
+from coppice.schema import LABEL
 from coppice.session import side_by_side
 from coppice.sources.models import save_model, save_trees, saved_trees
 from coppice.sources.registry import Registry
 from coppice.sources.run_log import RunLog
-from coppice.sources.tables import read_table, small_table, write_table, write_tables
+from coppice.sources.tables import read_as, read_table, small_table, write_table, write_tables
 from coppice.trees.explain import rank_features
 from coppice.trees.model import Model
 
@@ -48,7 +48,7 @@ def score_batch(
     the nodes that led to it. A message with a null feature keeps its row, without a prediction.
     """
     model = deployed_model(spark, tracker_dir, run_name)
-    feed = spark.read.schema(TABLE_SCHEMAS["parcel_feed"]).parquet(input_path)
+    feed = read_as(spark, input_path, "parcel_feed")
     features = F.when(is_complete(), feature_array(model.feature_order)).alias("features")
     columns = ["message_id", "parcel_id", "run_id", "prediction"]
     predicted = model.predict(feed.select("message_id", "parcel_id", features)).select(*columns, "node_no").distinct()

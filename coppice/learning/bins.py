@@ -4,59 +4,60 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.learning.blocks import parts_of, read_blocks
 from coppice.learning.histograms import ValueCounter
 from coppice.learning.levels import GrowingTree
-from coppice.sources.tables import small_table
+from coppice.operators.skew import sum_along_values
+
+
+def learn_bins(blocks: DataFrame, trees: Sequence[GrowingTree]) -> None:
+    """Set each tree's ``bin_edges`` and ``distinct_values`` from the tree's own rows.
+
+    An edge is the greatest value of its bin. Categorical features, and those that have no more values than
+    bins, need no edges.
+    """
+    counts = blocks.mapInArrow(_count_values, "subset_no bigint, feature_no bigint, value bigint, at_value bigint")
+    binnings = list({(tree.subset_nos, tree.fit.settings.max_bins or 1) for tree in trees})
+    for binning, feature_no, values, edges in _edges(counts, binnings).collect():
+        for tree in trees:
+            bins = tree.fit.settings.max_bins
+            if binnings[binning] != (tree.subset_nos, bins or 1):
+                continue
+            is_binned = bins and values > bins and feature_no not in tree.fit.categories
+            if is_binned:
+                tree.bin_edges[feature_no] = np.int32(edges)
+            tree.distinct_values += len(edges) if is_binned else values
 
 
 def _count_values(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, matrix in read_blocks(batches):
         values, class_index, subset_no = parts_of(matrix)
-        cells = ValueCounter(values, class_index).histogram(np.arange(len(matrix)), subset_no)
+        cells = ValueCounter(values, class_index).histogram(np.arange(len(matrix)), subset_no.astype(np.int64))
         columns = [cells.node, cells.feature_no, cells.value, cells.counts.sum(axis=0)]
-        yield pa.record_batch(columns, ["subset_no", "feature_no", "value", "rows"])
+        yield pa.record_batch(columns, ["subset_no", "feature_no", "value", "at_value"])
 
 
-def learn_bin_edges(blocks: DataFrame, trees: Sequence[GrowingTree]) -> None:
-    """Give every binned tree the greatest value of each bin, learned from the tree's own rows.
-
-    Categorical features, and those that have no more values than bins, need no edges.
-    """
-    learns_from = [
-        (subset_no, tree.tree_no, tree.fit.settings.max_bins)
-        for tree in trees
-        if tree.fit.settings.max_bins
-        for subset_no in tree.subset_nos
-    ]
-    if not learns_from:
-        return
-    binned = small_table(blocks.sparkSession, learns_from, "subset_no bigint, tree_no int, max_bins int")
-    by_value = Window.partitionBy("tree_no", "feature_no").orderBy("value")
-    feature = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    edges = (
-        blocks.mapInArrow(_count_values, "subset_no bigint, feature_no bigint, value bigint, rows bigint")
-        .join(F.broadcast(binned), "subset_no")
-        .groupBy("tree_no", "max_bins", "feature_no", "value")
-        .agg(F.sum("rows").alias("at_value"))
-        .withColumns(
-            {
-                "so_far": F.sum("at_value").over(by_value.rowsBetween(Window.unboundedPreceding, 0)),
-                "total": F.sum("at_value").over(feature),
-                "distinct_values": F.count("*").over(feature),
-            }
-        )
-        .where("distinct_values > max_bins")
-        .where("so_far * max_bins DIV total > (so_far - at_value) * max_bins DIV total")
-        .groupBy("tree_no", "feature_no")
-        .agg(F.sort_array(F.collect_list("value")))
+def _edges(counts: DataFrame, binnings: Sequence[tuple[Sequence[int], int]]) -> DataFrame:
+    """For each pair of subsets and a bin count, and each feature: its number of values and its edges."""
+    uses = ", ".join(
+        f"struct({binning} AS binning, {bins} AS bins, subset_no IN ({', '.join(map(str, subset_nos))}) AS is_used)"
+        for binning, (subset_nos, bins) in enumerate(binnings)
+    )
+    own_counts = (
+        counts.selectExpr("*", f"inline(array({uses}))")
+        .where("is_used")
+        .groupBy("binning", "bins", "feature_no", "value")
+        .agg(F.sum("at_value").alias("at_value"))
+    )
+    ends_bin = "at_value_so_far * bins DIV at_value_total > (at_value_so_far - at_value) * bins DIV at_value_total"
+    return (
+        sum_along_values(own_counts, ["binning", "feature_no"], ["at_value"])
+        .groupBy("binning", "feature_no")
+        .agg(F.count("*"), F.expr(f"sort_array(collect_list(value) FILTER (WHERE {ends_bin}))"))
     )
-    for tree_no, feature_no, values in edges.collect():
-        if feature_no not in trees[tree_no].fit.categories:
-            trees[tree_no].bin_edges[feature_no] = np.int32(values)
 
 
 def snap_to_bins(values: np.ndarray, tree: GrowingTree) -> None:

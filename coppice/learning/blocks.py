@@ -4,6 +4,7 @@ A block is a matrix of integers: the features, then the class index, then the nu
 takes about a tenth of the space of its rows, and reaches a task as one value instead of field by field.
 """
 
+import struct
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.learning.histograms import MAX_FEATURES
+from coppice.learning.levels import GrowingTree
 from coppice.schema import CLASS_COUNT, CLASSES, LABEL
 from coppice.trees.routing import feature_matrix
 
@@ -19,22 +21,22 @@ from coppice.trees.routing import feature_matrix
 SHARED = -1
 
 # A task works on about this many rows at a time.
-BLOCK_ROWS = 250_000
+BLOCK_ROWS = 125_000
 
-_SHAPE_BYTES = 16
+_HEADER = "<qqq"
 
 
 def pack(matrix: np.ndarray) -> bytes:
-    """Compress a matrix, column by column, behind its shape."""
-    columns = np.ascontiguousarray(matrix.T, np.int32)
-    return np.array(columns.shape, np.int64).tobytes() + pa.compress(columns, "lz4", asbytes=True)
+    """Compress a matrix of integers, column by column, behind its shape and the size of its numbers."""
+    columns = np.ascontiguousarray(matrix.T)
+    return struct.pack(_HEADER, *columns.shape, columns.itemsize) + pa.compress(columns, "lz4", asbytes=True)
 
 
 def unpack(data: bytes) -> np.ndarray:
     """The matrix that ``pack`` compressed."""
-    shape = np.frombuffer(data[:_SHAPE_BYTES], np.int64)
-    columns = pa.decompress(data[_SHAPE_BYTES:], int(shape.prod()) * np.int32().nbytes, "lz4")
-    return np.frombuffer(columns, np.int32).reshape(shape).T
+    width, rows, number_bytes = struct.unpack_from(_HEADER, data)
+    columns = pa.decompress(data[struct.calcsize(_HEADER) :], width * rows * number_bytes, "lz4")
+    return np.frombuffer(columns, f"i{number_bytes}").reshape(width, rows).T
 
 
 def parts_of(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,6 +44,11 @@ def parts_of(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return matrix[:, :-2], matrix[:, -2], matrix[:, -1]
 
 
+def take_rows(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """A copy of some rows of a block, gathered column by column, which is how a block lies in memory."""
+    return matrix.T.take(rows, axis=1).T
+
+
 def _joined(pieces: Iterable[tuple[int, np.ndarray]]) -> Iterator[tuple[int, np.ndarray]]:
     """Join consecutive matrices of the same tree until they have ``BLOCK_ROWS`` rows."""
     held, held_tree, held_rows = [], None, 0
@@ -64,6 +71,16 @@ def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.nda
     )
 
 
+def rows_by_tree(
+    batches: Iterable[pa.RecordBatch], trees: Sequence[GrowingTree]
+) -> Iterator[tuple[GrowingTree, np.ndarray, np.ndarray]]:
+    """Each tree with each of a task's blocks that it learns from, and the positions of its rows there."""
+    for tree_no, matrix in read_blocks(batches):
+        for tree in trees:
+            if tree_no in (tree.tree_no, SHARED):
+                yield tree, matrix, np.flatnonzero(np.isin(parts_of(matrix)[2], tree.subset_nos))
+
+
 def _checked_matrix(examples: pa.RecordBatch) -> np.ndarray:
     features, labels = examples["features"], examples[LABEL].to_numpy(zero_copy_only=False)
     if features.null_count or features.flatten().null_count or not np.isin(labels, CLASSES).all():
@@ -71,7 +88,7 @@ def _checked_matrix(examples: pa.RecordBatch) -> np.ndarray:
     values = feature_matrix(features)
     if values.dtype != np.int32 or values.shape[1] > MAX_FEATURES:
         raise ValueError(f"features must be an array<int> of at most {MAX_FEATURES} values.")
-    return np.column_stack([values, labels.astype(np.int32) - 1, examples["subset_no"].to_numpy()])
+    return np.asfortranarray(np.column_stack([values, labels.astype(np.int32) - 1, examples["subset_no"].to_numpy()]))
 
 
 def _pack_examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

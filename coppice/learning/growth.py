@@ -1,59 +1,42 @@
 """Growing many trees at once, one level per pass over the examples.
 
 The design follows PLANET (Panda et al., VLDB 2009). While a node is large, every task counts its own rows by
-feature value, and Spark SQL adds up the counts and picks the split. Once a node is small enough for one task,
-its rows are shuffled to a task that finishes the whole subtree. All the trees of a search share each pass, so
-there are at most ``max_depth`` passes however many trees or nodes there are.
+feature value, and the counts are shuffled and added up to pick the split. Once a node is small enough for one
+task, its rows are shuffled to a task that finishes the whole subtree. All the trees of a search share each pass,
+so there are at most ``max_depth`` passes however many trees or nodes there are.
 
-Only the chosen splits of large nodes are collected. Given the same examples and seed, the trees are the same
-in any row order and partitioning.
+Only bin edges and the chosen splits of large nodes are collected. Given the same examples and seed, the trees
+are the same in any row order and partitioning.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import replace
-from functools import partial
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.classes import commonest_class, sum_by_class
+from coppice.functions.classes import commonest_class
 from coppice.functions.features import name_at
 from coppice.functions.impurity import impurity
-from coppice.learning.bins import learn_bin_edges, snap_to_bins
-from coppice.learning.blocks import (
-    BLOCK_ROWS,
-    SHARED,
-    count_classes,
-    pack,
-    parts_of,
-    read_blocks,
-    to_blocks,
-    unpack,
-)
-from coppice.learning.histograms import ValueCounter, starts_run
-from coppice.learning.levels import GROWN_SCHEMA, GrowingTree, Splits
+from coppice.learning.bins import learn_bins
+from coppice.learning.blocks import count_classes, to_blocks
+from coppice.learning.large_nodes import split_large_nodes
+from coppice.learning.levels import GROWN_SCHEMA, GrowingTree
 from coppice.learning.settings import Fit
-from coppice.learning.split_search import LEFT_COLUMNS, best_per, candidate_splits
-from coppice.learning.subtrees import grow_subtree
+from coppice.learning.small_nodes import finish_small_nodes, regroup_by_node
 from coppice.operators.splits import in_subsets
-from coppice.schema import CLASS_COLUMNS, typed
+from coppice.schema import CLASS_COLUMNS
 from coppice.sources.tables import materialize
 from coppice.trees.structure import NODE_COLUMNS, number_nodes
 
 # One task finishes a node that has at most this share of its tree's rows, within these bounds.
-_TASK_SHARE = 1 / 8
-_LEAST_TASK_ROWS, _MOST_TASK_ROWS = 4_096, 200_000
+_TASK_SHARE = 1 / 4
+_LEAST_TASK_ROWS, _MOST_TASK_ROWS = 4_096, 300_000
 
 # Rows are regrouped by node whenever the large nodes of a tree have multiplied by this much.
 REGROUP_AFTER = 128
 
-_VALUE_COUNT_SCHEMA = (
-    f"tree_no int, node bigint, feature_no bigint, value bigint, draw double, {typed(CLASS_COLUMNS, 'bigint')}"
-)
-_NODE_BLOCK_SCHEMA = "tree_no int, place bigint, node_rows bigint, size_rank bigint, data binary"
-
 
 def grow_trees(examples: DataFrame, fits: Sequence[Fit], task_rows: int | None = None) -> DataFrame:
     """Fit one tree per entry of ``fits``; a tree's ``run_id`` is its position there.
@@ -71,16 +54,18 @@ def grow_trees(examples: DataFrame, fits: Sequence[Fit], task_rows: int | None =
         class_counts = count_classes(packed, subsets)
         trees = [_plant(tree_no, fit, subsets, class_counts, task_rows) for tree_no, fit in enumerate(fits)]
         blocks = packed.select("tree_no", "data")
-        learn_bin_edges(blocks, trees)
+        learn_bins(blocks, trees)
 
         regrouped_at = 1
         while widest := max(int(tree.large_nodes().sum()) for tree in trees):
             if widest >= regrouped_at * REGROUP_AFTER:
-                blocks, regrouped_at = _regroup(blocks, trees), widest
-            _split_large_nodes(blocks, trees)
+                blocks, regrouped_at = regroup_by_node(blocks, trees), widest
+            split_large_nodes(blocks, trees)
 
         tops = pa.concat_tables(tree.closed_nodes() for tree in trees)
-        grown = _finish_small_nodes(blocks, trees).union(examples.sparkSession.createDataFrame(tops, GROWN_SCHEMA))
+        grown = examples.sparkSession.createDataFrame(tops, GROWN_SCHEMA)
+        if any(tree.has_open_nodes() for tree in trees):
+            grown = finish_small_nodes(blocks, trees).union(grown)
         return materialize(_in_stored_form(grown, fits), "grown_trees")
     finally:
         packed.unpersist()
@@ -89,7 +74,7 @@ def grow_trees(examples: DataFrame, fits: Sequence[Fit], task_rows: int | None =
 def _plant(
     tree_no: int, fit: Fit, subsets: list[str], class_counts: np.ndarray, task_rows: int | None
 ) -> GrowingTree:
-    subset_nos = [1 + subsets.index(name) for name in set(fit.subsets)] if fit.subsets else range(len(class_counts))
+    subset_nos = [no for no, name in enumerate([None, *subsets]) if not fit.subsets or name in fit.subsets]
     root = class_counts[subset_nos].sum(axis=0, keepdims=True)
     rows = int(root.sum())
     if task_rows is None:
@@ -100,123 +85,6 @@ def _plant(
     return tree
 
 
-def _rows_by_tree(
-    batches: Iterable[pa.RecordBatch], trees: Sequence[GrowingTree]
-) -> Iterator[tuple[GrowingTree, np.ndarray]]:
-    """Each tree with the part of each block that it learns from, snapped to its bins."""
-    for tree_no, matrix in read_blocks(batches):
-        for tree in trees:
-            if tree_no == tree.tree_no:
-                yield tree, matrix
-            elif tree_no == SHARED:
-                own = matrix.T.compress(np.isin(parts_of(matrix)[2], tree.subset_nos), axis=1).T
-                snap_to_bins(own, tree)
-                yield tree, own
-
-
-def _count_values(trees: Sequence[GrowingTree], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's class counts by large node, feature and value."""
-    for tree, matrix in _rows_by_tree(batches, trees):
-        values, class_index, _ = parts_of(matrix)
-        rows, at = np.arange(len(matrix)), np.zeros(len(matrix), np.int64)
-        for level in tree.levels[:-1]:
-            rows, at = level.descend(values, rows, at)
-        counted = tree.large_nodes()[at]
-        if counted.any():
-            node, feature_no, value, counts = ValueCounter(values, class_index).histogram(rows[counted], at[counted])
-            yield pa.record_batch(
-                [np.full(len(node), tree.tree_no, np.int32), node, feature_no, value, tree.draws(node, feature_no)]
-                + list(counts),
-                ["tree_no", "node", "feature_no", "value", "draw", *CLASS_COLUMNS],
-            )
-
-
-def _split_large_nodes(blocks: DataFrame, trees: Sequence[GrowingTree]) -> None:
-    """Add a level to every tree that has large nodes, in one pass."""
-    growing = [tree for tree in trees if tree.large_nodes().any()]
-    value_counts = (
-        blocks.mapInArrow(partial(_count_values, growing), _VALUE_COUNT_SCHEMA)
-        .groupBy("tree_no", "node", "feature_no", "value", "draw")
-        .agg(*sum_by_class())
-    )
-    rule = ["node", "feature_no", "threshold", "left_mask", "gain"]
-    best = best_per(candidate_splits(value_counts, [tree.fit for tree in trees]), "tree_no", "node")
-    found = best.select("tree_no", *rule, *LEFT_COLUMNS).toArrow().sort_by("node")
-    for tree in growing:
-        own = found.filter(found["tree_no"].to_numpy() == tree.tree_no)
-        left_counts = np.column_stack([own[name].to_numpy() for name in LEFT_COLUMNS])
-        tree.extend(tree.large_nodes(), Splits(*[own[name].to_numpy() for name in rule], left_counts))
-
-
-def _open_node_rows(trees: Sequence[GrowingTree]) -> np.ndarray:
-    """The sizes of all open nodes, ascending."""
-    return np.sort(np.concatenate([level.rows[level.is_open] for tree in trees for level in tree.levels]))
-
-
-def _cut_by_node(trees: Sequence[GrowingTree], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's rows as a block per tree and open node; rows that have reached a leaf are left behind."""
-    sizes = _open_node_rows(trees)
-    for tree, matrix in _rows_by_tree(batches, trees):
-        rows, at = np.arange(len(matrix)), np.zeros(len(matrix), np.int64)
-        for level in tree.levels:
-            stopped = np.flatnonzero(level.is_open[at])
-            if stopped.size:
-                stopped = stopped[np.argsort(at[stopped], kind="stable")]
-                starts = np.flatnonzero(starts_run(at[stopped]))
-                nodes = at[stopped[starts]]
-                yield pa.record_batch(
-                    {
-                        "tree_no": np.full(len(nodes), tree.tree_no, np.int32),
-                        "place": level.place[nodes],
-                        "node_rows": level.rows[nodes],
-                        "size_rank": len(sizes) - np.searchsorted(sizes, level.rows[nodes], side="right"),
-                        "data": [pack(part) for part in np.split(matrix[rows[stopped]], starts[1:])],
-                    }
-                )
-            rows, at = level.descend(matrix, rows, at)
-
-
-def _task_count(blocks: DataFrame, trees: Sequence[GrowingTree]) -> int:
-    cores = blocks.sparkSession.sparkContext.defaultParallelism
-    return max(2 * cores, int(_open_node_rows(trees).sum()) // (4 * BLOCK_ROWS))
-
-
-def _regroup(blocks: DataFrame, trees: Sequence[GrowingTree]) -> DataFrame:
-    """Store the rows so that each task reads those of few nodes.
-
-    A task that holds a handful of rows of thousands of nodes gains nothing by counting them before the
-    shuffle. Regrouping moves the rows once to keep the following passes small. A node's rows are salted over as
-    many tasks as its size calls for.
-    """
-    salt = F.spark_partition_id() % F.ceil(F.col("node_rows") / BLOCK_ROWS)
-    regrouped = (
-        blocks.mapInArrow(partial(_cut_by_node, trees), _NODE_BLOCK_SCHEMA)
-        .withColumn("salt", salt)
-        .repartition(_task_count(blocks, trees), "tree_no", "place", "salt")
-        .sortWithinPartitions("tree_no", "place")
-    )
-    return materialize(regrouped.select("tree_no", "data"), "regrouped_rows")
-
-
-def _finish_small_nodes(blocks: DataFrame, trees: Sequence[GrowingTree]) -> DataFrame:
-    """Grow the subtree of every node that is still open. Nodes are dealt to tasks in order of size."""
-    bare_trees = [replace(tree, levels=[]) for tree in trees]
-
-    def finish(node_blocks: pa.Table) -> pa.Table:
-        matrix = np.concatenate([unpack(data) for data in node_blocks["data"].to_pylist()])
-        tree_no, place = (node_blocks[name][0].as_py() for name in ("tree_no", "place"))
-        return grow_subtree(bare_trees[tree_no], place, *parts_of(matrix)[:2])
-
-    tasks = min(_task_count(blocks, trees), max(len(_open_node_rows(trees)), 1))
-    return (
-        blocks.mapInArrow(partial(_cut_by_node, trees), _NODE_BLOCK_SCHEMA)
-        .withColumn("task", (F.col("size_rank") % tasks).cast("int"))
-        .repartitionById(tasks, "task")
-        .groupBy("task", "tree_no", "place")
-        .applyInArrow(finish, GROWN_SCHEMA)
-    )
-
-
 def _in_stored_form(grown: DataFrame, fits: Sequence[Fit]) -> DataFrame:
     category_counts = " ".join(
         f"WHEN tree_no = {tree_no} AND feature_no = {feature_no} THEN {count}"

@@ -1,5 +1,6 @@
 """Counting one task's rows by node, feature, value and class: the pre-aggregation of every pass."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,11 @@ _NO_CLASS = 7
 
 MAX_FEATURES = 2 ** (_NODE_SHIFT - _FEATURE_SHIFT)
 
+# The working arrays of this many rows fit the processor's cache.
+CACHED_ROWS = 4_096
+
+_ADDED_AT_ONCE = 16
+
 
 class Histogram(NamedTuple):
     """One cell per node, feature and value that occur, in that order. ``counts`` has a row per class."""
@@ -22,14 +28,34 @@ class Histogram(NamedTuple):
     value: np.ndarray
     counts: np.ndarray
 
+    def as_matrix(self) -> np.ndarray:
+        """A row per cell: its node, feature and value, then its class counts."""
+        return np.vstack(self).T
+
 
 def starts_run(keys: np.ndarray) -> np.ndarray:
     """True where a key differs from the one before it."""
     return np.concatenate(([True], keys[1:] != keys[:-1]))
 
 
-def _sort_keys(feature_no: np.ndarray, value: np.ndarray, class_index: np.ndarray | int) -> np.ndarray:
-    return feature_no << _FEATURE_SHIFT | (value.astype(np.int64) + _VALUE_OFFSET) << _VALUE_SHIFT | class_index
+def add_up(matrices: Iterable[np.ndarray]) -> Histogram:
+    """The total of any number of histograms of one node, given as matrices, of which few are held at a time."""
+    held = []
+    for matrix in matrices:
+        held.append(matrix.T)
+        if len(held) == _ADDED_AT_ONCE:
+            held = [_summed(held)]
+    columns = _summed(held)
+    return Histogram(*columns[:3], columns[3:])
+
+
+def _summed(parts: list[np.ndarray]) -> np.ndarray:
+    columns = np.hstack(parts)
+    _, feature_no, value = columns[:3]
+    keys = (feature_no << _FEATURE_SHIFT) + value
+    order = np.argsort(keys, kind="stable")
+    starts = np.flatnonzero(starts_run(keys[order]))
+    return np.vstack([columns[:3, order[starts]], np.add.reduceat(columns[3:].take(order, axis=1), starts, axis=1)])
 
 
 class ValueCounter:
@@ -40,40 +66,58 @@ class ValueCounter:
 
     def __init__(self, values: np.ndarray, class_index: np.ndarray):
         self._class_index = class_index
-        self._row_of_key, feature_no = np.nonzero(values)
-        self._keys = _sort_keys(feature_no, values[self._row_of_key, feature_no], class_index[self._row_of_key])
-        features = np.arange(values.shape[1])
-        self._zero_keys = _sort_keys(features, np.zeros_like(features), _NO_CLASS)
+        self._zero_keys = np.arange(values.shape[1]) << _FEATURE_SHIFT | _VALUE_OFFSET << _VALUE_SHIFT
+        self._key_counts = np.count_nonzero(values, axis=1)
+        self._key_ends = np.cumsum(self._key_counts)
+        parts = [slice(start, start + CACHED_ROWS) for start in range(0, len(values), CACHED_ROWS)]
+        self._keys = np.concatenate([self._keys_by_row(values[part], class_index[part]) for part in parts])
 
     def histogram(self, rows: np.ndarray, at: np.ndarray) -> Histogram:
         """Count the given rows, of which there must be some, at the node that each sits ``at``."""
-        at = at.astype(np.int64)
-        node_counts = np.bincount(at * CLASS_COUNT + self._class_index[rows], None, (at.max() + 1) * CLASS_COUNT)
-        node_counts = node_counts.reshape(-1, CLASS_COUNT)
-        nodes = np.flatnonzero(node_counts.any(axis=1))
-
-        node_bits = np.full(len(self._class_index), -1)
-        node_bits[rows] = at << _NODE_SHIFT
-        keys = node_bits[self._row_of_key] | self._keys
-        keys = np.concatenate([keys[keys >= 0], (nodes[:, None] << _NODE_SHIFT | self._zero_keys).ravel()])
-        keys.sort()
-
-        opens_cell = starts_run(keys >> _VALUE_SHIFT)
-        cells = keys[opens_cell]
-        slots = (keys & _NO_CLASS) * len(cells) + np.cumsum(opens_cell) - 1
-        counts = np.bincount(slots, minlength=(_NO_CLASS + 1) * len(cells)).reshape(-1, len(cells))
-        zero_cells, counts = np.flatnonzero(counts[_NO_CLASS]), counts[:CLASS_COUNT]
+        first_node, nodes_spanned = at.min(), np.ptp(at) + 1
+        slots = (at - first_node) + self._class_index[rows] * nodes_spanned
+        node_counts = np.bincount(slots, minlength=CLASS_COUNT * nodes_spanned).reshape(CLASS_COUNT, -1)
+        occupied = np.flatnonzero(node_counts.any(axis=0))
+
+        placeholders = (first_node + occupied)[:, None] << _NODE_SHIFT | self._zero_keys | _NO_CLASS
+        cells, counts = _count_keys(np.concatenate([self._keys_at(rows, at), placeholders.ravel()]))
+        zero_cells, counts = np.flatnonzero(counts[_NO_CLASS] > 0), counts[:CLASS_COUNT]
 
         not_zero = np.add.reduceat(counts, np.flatnonzero(starts_run(cells >> _FEATURE_SHIFT)), axis=1)
-        zeros = np.repeat(node_counts[nodes].T, len(self._zero_keys), axis=1) - not_zero
+        zeros = np.repeat(node_counts[:, occupied], len(self._zero_keys), axis=1) - not_zero
         counts[:, zero_cells] = zeros
-        occurs = np.ones(len(cells), bool)
-        occurs[zero_cells] = zeros.any(axis=0)
+        occurring = np.delete(np.arange(len(cells)), zero_cells[~zeros.any(axis=0)])
 
-        cells = cells[occurs]
+        cells = cells[occurring]
         return Histogram(
             node=cells >> _NODE_SHIFT,
             feature_no=(cells >> _FEATURE_SHIFT) & (MAX_FEATURES - 1),
             value=((cells >> _VALUE_SHIFT) & (2 * _VALUE_OFFSET - 1)) - _VALUE_OFFSET,
-            counts=counts.compress(occurs, axis=1),
+            counts=counts.take(occurring, axis=1),
         )
+
+    def _keys_by_row(self, values: np.ndarray, class_index: np.ndarray) -> np.ndarray:
+        """The sort keys of the values that are not 0, row after row and still without a node."""
+        flat = values.ravel()
+        positions = np.flatnonzero(flat != 0)
+        row = positions // values.shape[1]
+        zero_keys = self._zero_keys[positions - row * values.shape[1]]
+        return zero_keys + (flat[positions].astype(np.int64) << _VALUE_SHIFT) + class_index[row]
+
+    def _keys_at(self, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
+        key_counts = self._key_counts[rows]
+        positions = np.repeat(self._key_ends[rows] - np.cumsum(key_counts), key_counts)
+        positions += np.arange(len(positions))
+        return self._keys[positions] | np.repeat(at << _NODE_SHIFT, key_counts)
+
+
+def _count_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending cells that occur, and a row per class with its count in each. Sorts ``keys`` in place."""
+    keys.sort()
+    starts = np.flatnonzero(starts_run(keys))
+    distinct = keys[starts]
+    opens_cell = starts_run(distinct >> _VALUE_SHIFT)
+    cells = distinct.compress(opens_cell)
+    counts = np.zeros((_NO_CLASS + 1) * len(cells), np.int64)
+    counts[(distinct & _NO_CLASS) * len(cells) + np.cumsum(opens_cell) - 1] = np.diff(starts, append=len(keys))
+    return cells, counts.reshape(-1, len(cells))

@@ -66,6 +66,8 @@ class GrowingTree:
     subset_nos: tuple[int, ...]
     train_rows: int
     task_rows: int
+    # The number of values, or bins, of all features together; no node's histogram has more cells.
+    distinct_values: int = 0
     bin_edges: dict[int, np.ndarray] = field(default_factory=dict)
     levels: list[Level] = field(default_factory=list)
 
@@ -77,6 +79,10 @@ class GrowingTree:
         level.is_open &= greatest_gain * level.rows >= settings.min_impurity_decrease * self.train_rows
         self.levels.append(level)
 
+    def has_open_nodes(self) -> bool:
+        """Whether any node may still split."""
+        return any(level.is_open.any() for level in self.levels)
+
     def large_nodes(self) -> np.ndarray:
         """Which nodes of the last level are open and have more rows than one task should hold."""
         return self.levels[-1].is_open & (self.levels[-1].rows > self.task_rows)

@@ -1,39 +1,22 @@
-"""Finishing a node whose rows are few enough for one task.
+"""Finding the best splits in a histogram that one task holds.
 
 This weighs the same candidates and breaks ties in the same way as ``split_search`` does in Spark SQL, so a
-tree doesn't depend on where the one hands over to the other.
+tree doesn't depend on which of them is used.
 """
 
-from dataclasses import replace
-
 import numpy as np
-import pyarrow as pa
 
-from coppice.learning.histograms import Histogram, ValueCounter, starts_run
+from coppice.learning.histograms import Histogram, starts_run
 from coppice.learning.levels import GrowingTree, Splits, rounded
-from coppice.schema import CLASS_COUNT
-
-
-def grow_subtree(tree: GrowingTree, place: int, values: np.ndarray, class_index: np.ndarray) -> pa.Table:
-    """The node at ``place`` and everything below it, given all the rows that reach it."""
-    subtree = replace(tree, levels=[])
-    subtree.add_level(place.bit_length() - 1, np.array([place]), np.bincount(class_index, None, CLASS_COUNT)[None])
-    counter = ValueCounter(values, class_index)
-    rows, at = np.arange(len(values)), np.zeros(len(values), np.int64)
-    while (level := subtree.levels[-1]).is_open.any():
-        searched = level.is_open[at]
-        subtree.extend(level.is_open, _best_splits(subtree, counter.histogram(rows[searched], at[searched])))
-        rows, at = level.descend(values, rows, at)
-    return subtree.closed_nodes()
 
 
 def _weighted_impurity(counts: np.ndarray, criterion: str) -> np.ndarray:
+    """The impurity of each column of class counts, times its rows."""
+    counts = counts.astype(np.float64)
     rows = counts.sum(axis=0)
     if criterion == "gini":
         return rows - np.einsum("ij,ij->j", counts, counts) / rows
-    whole_numbers = np.arange(rows.max(initial=0) + 1)
-    times_its_log = whole_numbers * np.log2(np.maximum(whole_numbers, 1))
-    return times_its_log[rows] - times_its_log[counts].sum(axis=0)
+    return rows * np.log2(rows) - np.einsum("ij,ij->j", counts, np.log2(np.maximum(counts, 1)))
 
 
 def _in_scans(cells: Histogram, categorical: list[int]) -> tuple[Histogram, np.ndarray]:
@@ -70,7 +53,8 @@ def _thresholds(tree: GrowingTree, cells: Histogram, scan: np.ndarray, starts: n
     return (least + tree.draws(cells.node[starts], cells.feature_no[starts]) * (greatest - least))[scan]
 
 
-def _best_splits(tree: GrowingTree, histogram: Histogram) -> Splits:
+def best_splits(tree: GrowingTree, histogram: Histogram) -> Splits:
+    """The split of highest gain for each counted node of the tree's last level that has one on offer."""
     level, criterion, categorical = tree.levels[-1], tree.fit.settings.criterion, list(tree.fit.categories)
     cells, scan = _in_scans(histogram, categorical)
     opens_scan = starts_run(scan)
@@ -80,14 +64,15 @@ def _best_splits(tree: GrowingTree, histogram: Histogram) -> Splits:
     in_gap = (cells.value <= threshold) & (threshold < np.roll(cells.value, -1))
     offers = np.flatnonzero(~np.roll(opens_scan, -1) & (is_categorical | in_gap))
 
-    node = cells.node[offers]
-    totals = np.ascontiguousarray(level.class_counts.T)
+    counted = slice(histogram.node[0], histogram.node[-1] + 1)
+    node = cells.node[offers] - counted.start
+    totals = np.ascontiguousarray(level.class_counts[counted].T)
     left = _running_sums(cells.counts, starts).take(offers, axis=1)
     removed = _weighted_impurity(totals, criterion)[node] - _weighted_impurity(left, criterion)
     removed -= _weighted_impurity(totals.take(node, axis=1) - left, criterion)
-    gain = np.maximum(removed / level.rows[node], 0)
+    gain = np.maximum(removed / level.rows[counted][node], 0)
 
-    score, top_score = rounded(gain), np.zeros(len(level.place))
+    score, top_score = rounded(gain), np.zeros(totals.shape[1])
     np.maximum.at(top_score, node, score)
     tied = np.flatnonzero(score == top_score[node])
     tied = tied[np.argsort(cells.feature_no[offers[tied]], kind="stable")]
@@ -97,4 +82,4 @@ def _best_splits(tree: GrowingTree, histogram: Histogram) -> Splits:
 
     left_mask = _running_sums(is_categorical << (cells.value * is_categorical), starts)[cell]
     threshold = np.where(is_categorical[cell], np.nan, threshold[cell])
-    return Splits(nodes, cells.feature_no[cell], threshold, left_mask, gain[best], left[:, best].T)
+    return Splits(counted.start + nodes, cells.feature_no[cell], threshold, left_mask, gain[best], left[:, best].T)

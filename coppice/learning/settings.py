@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from coppice.functions.draws import DEFAULT_SEED
 from coppice.functions.impurity import CRITERIA
-from coppice.schema import MAX_TREE_DEPTH
+from coppice.schema import MAX_SPLIT_CATEGORIES, MAX_TREE_DEPTH
 
 SPLITTERS = ("best", "random")
 
@@ -62,6 +62,10 @@ class Fit:
     subsets: tuple[str, ...] | None = None
     categories: Mapping[int, int] = field(default_factory=dict)
 
+    def __post_init__(self):
+        if max(self.categories.values(), default=0) > MAX_SPLIT_CATEGORIES:
+            raise ValueError(f"A feature can have at most {MAX_SPLIT_CATEGORIES} categories, got {self.categories}.")
+
 
 # A learner returns the nodes of all its trees; a tree's run_id is the position of its fit in the list.
 Learner = Callable[[DataFrame, Sequence[Fit]], DataFrame]

@@ -1,23 +1,24 @@
-"""Finding the best splits of nodes of any size, in Spark SQL.
+"""Finding the best splits in Spark SQL, for features with any number of values.
 
 The input is a table of class counts by ``tree_no``, ``node``, ``feature_no`` and ``value``. It has one row per
 distinct value, however many examples a node holds. Running sums along a feature's values give the left side of
 every possible split at once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.functions.classes import commonest_class, count_by_class
 from coppice.functions.features import name_at
 from coppice.functions.impurity import CRITERIA, gain, rounded_gain
 from coppice.learning.settings import Fit, TreeSettings
-from coppice.schema import CLASS_COLUMNS, CLASS_COUNT, CLASSES, FEATURES, LABEL
+from coppice.operators.skew import sum_along_values
+from coppice.schema import CLASS_COLUMNS, CLASS_COUNT, FEATURES, LABEL
 
-LEFT_COLUMNS = tuple(f"left_{label}" for label in CLASSES)
-_NODE_COLUMNS = tuple(f"node_{label}" for label in CLASSES)
+LEFT_COLUMNS = tuple(f"{name}_so_far" for name in CLASS_COLUMNS)
+_NODE_COLUMNS = tuple(f"{name}_total" for name in CLASS_COLUMNS)
 _RIGHT_COUNTS = tuple(f"({node} - {left})" for node, left in zip(_NODE_COLUMNS, LEFT_COLUMNS))
 
 _THRESHOLD = """CASE
@@ -27,8 +28,13 @@ _THRESHOLD = """CASE
     ELSE least_value + draw * (double(greatest_value) - least_value) END"""
 
 
-def candidate_splits(value_counts: DataFrame, fits: Sequence[Fit]) -> DataFrame:
-    """Every split on offer, with its ``threshold`` or ``left_mask``, left class counts and ``gain``.
+def _setting(name: str, fits: Mapping[int, Fit]) -> Column:
+    cases = " ".join(f"WHEN {tree_no} THEN '{getattr(fit.settings, name)}'" for tree_no, fit in fits.items())
+    return F.expr(f"CASE tree_no {cases} END")
+
+
+def candidate_splits(value_counts: DataFrame, fits: Mapping[int, Fit]) -> DataFrame:
+    """Every split on offer to the fit of each ``tree_no``: ``threshold`` or ``left_mask``, left counts and ``gain``.
 
     A numeric feature is scanned by value. A categorical one is scanned once per class, by that class's share
     in each category, which finds the best split of that class from the rest without trying all subsets. The
@@ -36,32 +42,24 @@ def candidate_splits(value_counts: DataFrame, fits: Sequence[Fit]) -> DataFrame:
     """
     categorical = [
         f"tree_no = {tree_no} AND feature_no IN ({', '.join(map(str, fit.categories))})"
-        for tree_no, fit in enumerate(fits)
+        for tree_no, fit in fits.items()
         if fit.categories
     ]
     share = f"array({', '.join(CLASS_COLUMNS)})[scan] / ({' + '.join(CLASS_COLUMNS)})"
-    scan = "PARTITION BY tree_no, node, feature_no, scan ORDER BY position, value"
-    so_far = f"OVER ({scan} ROWS UNBOUNDED PRECEDING)"
-    overall = f"OVER ({scan} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    return (
+    scans = (
         value_counts.withColumn("is_categorical", F.expr(" OR ".join(categorical) or "false"))
         .selectExpr("*", f"explode(sequence(0, IF(is_categorical, {CLASS_COUNT - 1}, 0))) AS scan")
-        .selectExpr("*", f"IF(is_categorical, {share}, value) AS position")
         .selectExpr(
             "*",
-            *[f"sum({count}) {so_far} AS {name}" for count, name in zip(CLASS_COLUMNS, LEFT_COLUMNS)],
-            *[f"sum({count}) {overall} AS {name}" for count, name in zip(CLASS_COLUMNS, _NODE_COLUMNS)],
-            f"bit_or(IF(is_categorical, shiftleft(1L, int(value)), 0L)) {so_far} AS left_mask",
-            f"lead(value) OVER ({scan}) AS next_value",
-            f"min(value) {overall} AS least_value",
-            f"max(value) {overall} AS greatest_value",
-        )
-        .withColumns(
-            {
-                "criterion": name_at([fit.settings.criterion for fit in fits], "tree_no"),
-                "thresholds": name_at([fit.settings.thresholds for fit in fits], "tree_no"),
-            }
+            f"IF(is_categorical, {share}, value) AS position",
+            "IF(is_categorical, shiftleft(1L, int(value)), 0L) AS category_bit",
         )
+    )
+    keys, amounts = ["tree_no", "node", "feature_no", "scan"], [*CLASS_COLUMNS, "category_bit"]
+    return (
+        sum_along_values(scans, keys, amounts, order="position, value")
+        .withColumnRenamed("category_bit_so_far", "left_mask")
+        .withColumns({name: _setting(name, fits) for name in ("criterion", "thresholds")})
         .withColumn("threshold", F.expr(_THRESHOLD))
         .where("next_value IS NOT NULL AND (is_categorical OR value <= threshold AND threshold < next_value)")
         .withColumn("gain", gain(_NODE_COLUMNS, LEFT_COLUMNS, _RIGHT_COUNTS))
@@ -82,10 +80,10 @@ def best_rule_per_feature(examples: DataFrame, names: Sequence[str] = FEATURES)
         .agg(*count_by_class())
         .selectExpr("*", f"explode(sequence(0, {len(CRITERIA) - 1})) AS tree_no", "0 AS node", "0D AS draw")
     )
-    candidates = candidate_splits(value_counts, [Fit(TreeSettings(criterion=name)) for name in CRITERIA])
+    fits = {tree_no: Fit(TreeSettings(criterion=name)) for tree_no, name in enumerate(CRITERIA)}
     ranking = Window.partitionBy("criterion").orderBy(F.desc("gain"), "feature_no")
     return (
-        best_per(candidates, "tree_no", "feature_no")
+        best_per(candidate_splits(value_counts, fits), "tree_no", "feature_no")
         .withColumns(
             {
                 "gain": rounded_gain(),

@@ -48,6 +48,37 @@ def join_lookup(
     return rows.join(lookup, [key, "salt"], how).drop("salt")
 
 
+def sum_along_values(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str], order: str = "value") -> DataFrame:
+    """Running sums over rows that hold each 32-bit ``value`` of a key once.
+
+    Adds ``<amount>_so_far`` and ``<amount>_total`` for each amount, the ``next_value``, and the key's
+    ``least_value`` and ``greatest_value``. Values are summed within stretches that share their upper 16 bits,
+    and stretches among themselves, so no window has more than 65,536 rows. ``order`` applies within a stretch.
+    """
+    across = f"PARTITION BY {', '.join(keys)} ORDER BY stretch"
+    so_far, overall = "ROWS UNBOUNDED PRECEDING", "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    rows = rows.withColumn("stretch", F.shiftright("value", 16))
+    stretches = (
+        rows.groupBy(*keys, "stretch")
+        .agg(F.expr("min(value) low"), F.expr("max(value) high"), *[F.expr(f"sum({n}) AS {n}") for n in amounts])
+        .selectExpr(
+            *keys,
+            "stretch",
+            *[f"sum({name}) OVER ({across} {so_far}) - {name} AS {name}_before" for name in amounts],
+            *[f"sum({name}) OVER ({across} {overall}) AS {name}_total" for name in amounts],
+            f"lead(low) OVER ({across}) AS value_after",
+            f"min(low) OVER ({across} {overall}) AS least_value",
+            f"max(high) OVER ({across} {overall}) AS greatest_value",
+        )
+    )
+    within = f"PARTITION BY {', '.join(keys)}, stretch ORDER BY {order}"
+    return rows.join(stretches.hint("merge"), [*keys, "stretch"]).selectExpr(
+        "*",
+        *[f"{name}_before + sum({name}) OVER ({within} {so_far}) AS {name}_so_far" for name in amounts],
+        f"coalesce(lead(value) OVER ({within}), value_after) AS next_value",
+    )
+
+
 @dataclass(frozen=True)
 class OrderedRows:
     """Rows in order within each key, for running aggregates that never bring a whole key into one task.

@@ -38,6 +38,9 @@ CLASS_COLUMNS = tuple(f"class_{label}" for label in CLASSES)
 MAX_TREE_DEPTH = 20
 MAX_TREE_NODES = 2 ** (MAX_TREE_DEPTH + 1) - 1
 
+# The categories that a split sends left are the bits of one positive 64-bit integer.
+MAX_SPLIT_CATEGORIES = 63
+
 
 def typed(names: Iterable[str], data_type: str) -> str:
     """The schema text for columns that share one type."""

@@ -15,7 +15,6 @@ from coppice.learning.growth import grow_trees
 from coppice.learning.settings import Fit, Learner, TreeSettings
 from coppice.operators.splits import in_subsets
 from coppice.schema import CLASS_COUNT, LABEL
-from coppice.sources.tables import small_table
 from coppice.trees.cuts import Cut, count_at_leaves, score_cuts
 from coppice.trees.routing import Router
 
@@ -85,5 +84,5 @@ def evaluate_settings(
         for each, holdout in distinct
     ]
     scored = score_cuts(nodes, count_at_leaves(Router(nodes).route(held_out, "features")), cuts)
-    outcomes = {distinct[cut_no]: Outcome(*rest) for cut_no, *rest in scored.select("cut_no", *Outcome._fields).collect()}
+    outcomes = {distinct[row.cut_no]: Outcome(*[row[name] for name in Outcome._fields]) for row in scored.collect()}
     return [outcomes.get(trial, Outcome()) for trial in trials]

@@ -1,17 +1,29 @@
-"""Starting a session, and running independent Spark actions side by side in it."""
+"""Starting and configuring a session, and running independent Spark actions side by side in it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Fused into one generated method, a scan of all 54 features is recompiled by the JVM whenever another column
+# shows its first null. Below this width operators are still fused; wider ones get small methods of their own.
+WIDE_TABLE_DEFAULTS = {"spark.sql.codegen.maxFields": "50"}
+
 
 def start_session(app_name: str = "coppice") -> SparkSession:
     """The session of a command-line job. Master, memory and folders are left to ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
 
 
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session leaves unset, and return their keys."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run actions at the same time, so that one's small stages fill the cores that another leaves idle.
 

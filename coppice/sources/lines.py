@@ -7,8 +7,8 @@ against the format first, and only matching lines are parsed.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coppice.schema import CLASS_COUNT, FEATURES, LABEL, LINE_FIELDS, LINE_SCHEMA, MEASURES, TABLE_SCHEMAS
-from coppice.sources.tables import spread_if_small
+from coppice.schema import CLASS_COUNT, FEATURES, LABEL, LINE_FIELDS, LINE_SCHEMA, MEASURES
+from coppice.sources.tables import read_as, spread_if_small
 
 # A plain integer is an optional minus and one to nine ASCII digits.
 _INTEGER = "-?+[0-9]{1,9}+"
@@ -21,7 +21,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     A path that ends in ``.parquet`` is a table of such lines. Any other names CSV files or folders of them.
     """
     if path.rstrip("/").endswith(".parquet"):
-        lines = spark.read.schema(TABLE_SCHEMAS["parcel_lines"]).parquet(path)
+        lines = read_as(spark, path, "parcel_lines")
     else:
         lines = _read_numbered_text(spark, path)
     return spread_if_small(lines, path, "line_id")

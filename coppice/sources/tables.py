@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from coppice.schema import TABLE_SCHEMAS
-from coppice.session import side_by_side
+from coppice.session import WIDE_TABLE_DEFAULTS, set_defaults, side_by_side
 from coppice.sources.folders import exists, scratch_folder, size_in_bytes
 
 log = logging.getLogger(__name__)
@@ -27,9 +27,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a Parquet file or folder with the declared schema of the named table, so that nothing is inferred."""
+    set_defaults(spark, WIDE_TABLE_DEFAULTS)
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one of the input tables with its declared schema, so that nothing is inferred."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read one of the input tables from the folder that holds them."""
+    return read_as(spark, table_path(folder, name), name)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

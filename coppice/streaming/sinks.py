@@ -1,11 +1,12 @@
 """Exactly-once outputs, and running streams until they have caught up."""
 
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from coppice.session import set_defaults
 from coppice.sources.tables import read_or_empty, table_path
 
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,30 +35,31 @@ def write_batch(rows: DataFrame, output: str, name: str, label: str) -> DataFram
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Unless the session says otherwise, keep state on disk, with one partition per core."""
-    defaults = {
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """State on disk with one partition per core, and generated code that is shared between starts."""
+    return {
         "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.artifact.isolation.enabled": "false",
     }
-    with ExitStack() as restore:
-        for key, value in defaults.items():
-            if spark.conf.get(key, None) is None:
-                spark.conf.set(key, value)
-                restore.callback(spark.conf.unset, key)
-        yield
 
 
 def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
-    """Run the streams side by side until they have processed all that has arrived."""
+    """Run the streams side by side until they have processed all that has arrived.
+
+    A stream copies the session's settings when it starts, so the defaults for streams are set only until then.
+    """
     with ExitStack() as running:
         queries = []
-        with _state_defaults(spark):
+        defaulted = set_defaults(spark, _stream_defaults(spark))
+        try:
             for writer in writers:
                 queries.append(writer.trigger(availableNow=True).start())
                 running.callback(queries[-1].stop)
+        finally:
+            for key in defaulted:
+                spark.conf.unset(key)
         for query in queries:
             query.awaitTermination()
 
