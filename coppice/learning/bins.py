@@ -1,6 +1,7 @@
 """Equal-frequency bins, from exact counts of the values rather than from a sample."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -8,59 +9,75 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.learning.blocks import parts_of, read_blocks
-from coppice.learning.histograms import ValueCounter
+from coppice.learning.histograms import ValueCounter, cell_of
 from coppice.learning.levels import GrowingTree
 from coppice.operators.skew import sum_along_values
+from coppice.schema import typed
+from coppice.session import cached
+
+_COUNT_COLUMNS = ("subset_no", "feature_no", "value", "rows")
+
+
+class _Binning(NamedTuple):
+    """What the bins of a tree depend on."""
+
+    subset_nos: tuple[int, ...]
+    bins: int
+    categorical: tuple[int, ...]
+
+    @classmethod
+    def of(cls, tree: GrowingTree) -> "_Binning":
+        return cls(tree.subset_nos, tree.fit.settings.max_bins, tuple(tree.fit.categories))
 
 
 def learn_bins(blocks: DataFrame, trees: Sequence[GrowingTree]) -> None:
-    """Set each tree's ``bin_edges`` and ``distinct_values`` from the tree's own rows.
+    """Set each tree's ``cell_count`` and, if it has ``max_bins``, the ``bin_edges`` of its own rows.
 
-    An edge is the greatest value of its bin. Categorical features, and those that have no more values than
-    bins, need no edges.
+    An edge is the greatest value of its bin. In a categorical feature, and in one that has no more values than
+    bins, every value is a bin.
     """
-    counts = blocks.mapInArrow(_count_values, "subset_no bigint, feature_no bigint, value bigint, at_value bigint")
-    binnings = list({(tree.subset_nos, tree.fit.settings.max_bins or 1) for tree in trees})
-    for binning, feature_no, values, edges in _edges(counts, binnings).collect():
-        for tree in trees:
-            bins = tree.fit.settings.max_bins
-            if binnings[binning] != (tree.subset_nos, bins or 1):
-                continue
-            is_binned = bins and values > bins and feature_no not in tree.fit.categories
-            if is_binned:
-                tree.bin_edges[feature_no] = np.int32(edges)
-            tree.distinct_values += len(edges) if is_binned else values
+    counts = blocks.mapInArrow(_count_values, typed(_COUNT_COLUMNS, "bigint"))
+    binnings = list(dict.fromkeys(_Binning.of(tree) for tree in trees if tree.fit.settings.max_bins))
+    with cached(counts.groupBy(*_COUNT_COLUMNS[:-1]).agg(F.sum("rows").alias("rows"))) as counts:
+        cell_count = counts.count()
+        edges = _edges(counts, cell_count, binnings) if binnings else {}
+    for tree in trees:
+        tree.bin_edges = edges.get(_Binning.of(tree))
+        tree.cell_count = cell_count if tree.bin_edges is None else len(tree.bin_edges)
 
 
 def _count_values(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A block's rows by value, counted as if each subset were a node and all rows were of one class."""
     for _, matrix in read_blocks(batches):
         values, class_index, subset_no = parts_of(matrix)
-        cells = ValueCounter(values, class_index).histogram(np.arange(len(matrix)), subset_no.astype(np.int64))
-        columns = [cells.node, cells.feature_no, cells.value, cells.counts.sum(axis=0)]
-        yield pa.record_batch(columns, ["subset_no", "feature_no", "value", "at_value"])
+        counter = ValueCounter.of(values, np.zeros_like(class_index))
+        counts = counter.histogram(np.arange(len(matrix)), subset_no.astype(int), np.arange(subset_no.max() + 1))
+        yield pa.record_batch([counts.place, counts.feature_no, counts.value, counts.rows], _COUNT_COLUMNS)
 
 
-def _edges(counts: DataFrame, binnings: Sequence[tuple[Sequence[int], int]]) -> DataFrame:
-    """For each pair of subsets and a bin count, and each feature: its number of values and its edges."""
+def _edges(counts: DataFrame, cell_count: int, binnings: Sequence[_Binning]) -> dict[_Binning, np.ndarray]:
     uses = ", ".join(
-        f"struct({binning} AS binning, {bins} AS bins, subset_no IN ({', '.join(map(str, subset_nos))}) AS is_used)"
-        for binning, (subset_nos, bins) in enumerate(binnings)
+        f"""struct({no} AS binning_no, {binning.bins} AS bins, {_is_among("subset_no", binning.subset_nos)} AS is_used,
+                   {_is_among("feature_no", binning.categorical)} AS is_categorical)"""
+        for no, binning in enumerate(binnings)
     )
     own_counts = (
         counts.selectExpr("*", f"inline(array({uses}))")
         .where("is_used")
-        .groupBy("binning", "bins", "feature_no", "value")
-        .agg(F.sum("at_value").alias("at_value"))
+        .groupBy("binning_no", "bins", "is_categorical", "feature_no", "value")
+        .agg(F.sum("rows").alias("rows"), F.lit(1).alias("cells"))
     )
-    ends_bin = "at_value_so_far * bins DIV at_value_total > (at_value_so_far - at_value) * bins DIV at_value_total"
-    return (
-        sum_along_values(own_counts, ["binning", "feature_no"], ["at_value"])
-        .groupBy("binning", "feature_no")
-        .agg(F.count("*"), F.expr(f"sort_array(collect_list(value) FILTER (WHERE {ends_bin}))"))
+    ends_bin = "rows_so_far * bins DIV rows_total > (rows_so_far - rows) * bins DIV rows_total"
+    binning_no, feature_no, value = (
+        sum_along_values(own_counts, ["binning_no", "feature_no"], ["rows", "cells"], most_values=cell_count)
+        .where(f"is_categorical OR cells_total <= bins OR {ends_bin}")
+        .select("binning_no", "feature_no", "value")
+        .toArrow()
+        .columns
     )
+    cells = cell_of(feature_no.to_numpy(), value.to_numpy())
+    return {binning: np.sort(cells[binning_no.to_numpy() == no]) for no, binning in enumerate(binnings)}
 
 
-def snap_to_bins(values: np.ndarray, tree: GrowingTree) -> None:
-    """Raise each value, in place, to the greatest value of its bin."""
-    for feature_no, edges in tree.bin_edges.items():
-        values[:, feature_no] = edges[np.searchsorted(edges, values[:, feature_no])]
+def _is_among(column: str, numbers: Sequence[int]) -> str:
+    return f"{column} IN ({', '.join(map(str, numbers))})" if numbers else "false"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.learning.histograms import MAX_FEATURES
-from coppice.learning.levels import GrowingTree
+from coppice.learning.levels import GrowingTree, Level
 from coppice.schema import CLASS_COUNT, CLASSES, LABEL
 from coppice.trees.routing import feature_matrix
 
@@ -71,14 +71,22 @@ def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.nda
     )
 
 
-def rows_by_tree(
+def blocks_with_trees(
     batches: Iterable[pa.RecordBatch], trees: Sequence[GrowingTree]
-) -> Iterator[tuple[GrowingTree, np.ndarray, np.ndarray]]:
-    """Each tree with each of a task's blocks that it learns from, and the positions of its rows there."""
+) -> Iterator[tuple[np.ndarray, list[GrowingTree]]]:
+    """Each of a task's blocks, with those of the trees that learn from it."""
     for tree_no, matrix in read_blocks(batches):
-        for tree in trees:
-            if tree_no in (tree.tree_no, SHARED):
-                yield tree, matrix, np.flatnonzero(np.isin(parts_of(matrix)[2], tree.subset_nos))
+        if learning := [tree for tree in trees if tree_no in (tree.tree_no, SHARED)]:
+            yield matrix, learning
+
+
+def rows_by_level(tree: GrowingTree, matrix: np.ndarray) -> Iterator[tuple[Level, np.ndarray, np.ndarray]]:
+    """Each level of a tree, the block's training rows that reach it, and the position of each one's node."""
+    rows = np.flatnonzero(np.isin(parts_of(matrix)[2], tree.subset_nos))
+    at = np.zeros_like(rows)
+    for level in tree.levels:
+        yield level, rows, at
+        rows, at = level.descend(matrix, rows, at)
 
 
 def _checked_matrix(examples: pa.RecordBatch) -> np.ndarray:
@@ -88,11 +96,14 @@ def _checked_matrix(examples: pa.RecordBatch) -> np.ndarray:
     values = feature_matrix(features)
     if values.dtype != np.int32 or values.shape[1] > MAX_FEATURES:
         raise ValueError(f"features must be an array<int> of at most {MAX_FEATURES} values.")
-    return np.asfortranarray(np.column_stack([values, labels.astype(np.int32) - 1, examples["subset_no"].to_numpy()]))
+    matrix = np.empty((len(values), values.shape[1] + 2), np.int32, order="F")
+    matrix[:, :-2], matrix[:, -2], matrix[:, -1] = values, labels - 1, examples["subset_no"].to_numpy()
+    return matrix
 
 
 def _pack_examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, matrix in _joined((SHARED, _checked_matrix(batch)) for batch in batches if batch.num_rows):
+    pieces = (batch.slice(start, BLOCK_ROWS) for batch in batches for start in range(0, len(batch), BLOCK_ROWS))
+    for _, matrix in _joined((SHARED, _checked_matrix(piece)) for piece in pieces):
         _, class_index, subset_no = parts_of(matrix)
         tally = np.bincount(subset_no * CLASS_COUNT + class_index)
         yield pa.record_batch({"tree_no": np.int32([SHARED]), "data": [pack(matrix)], "tally": [tally]})

@@ -21,12 +21,14 @@ from coppice.functions.features import name_at
 from coppice.functions.impurity import impurity
 from coppice.learning.bins import learn_bins
 from coppice.learning.blocks import count_classes, to_blocks
-from coppice.learning.large_nodes import split_large_nodes
-from coppice.learning.levels import GROWN_SCHEMA, GrowingTree
+from coppice.learning.histograms import MAX_COUNTED_ROWS
+from coppice.learning.large_nodes import search_large_nodes
+from coppice.learning.levels import GROWN_SCHEMA, GrowingTree, Splits
 from coppice.learning.settings import Fit
 from coppice.learning.small_nodes import finish_small_nodes, regroup_by_node
 from coppice.operators.splits import in_subsets
 from coppice.schema import CLASS_COLUMNS
+from coppice.session import cached
 from coppice.sources.tables import materialize
 from coppice.trees.structure import NODE_COLUMNS, number_nodes
 
@@ -49,37 +51,38 @@ def grow_trees(examples: DataFrame, fits: Sequence[Fit], task_rows: int | None =
     subsets = sorted({subset for fit in fits for subset in fit.subsets or ()})
     if all(fit.subsets for fit in fits):
         examples = in_subsets(examples, *subsets)
-    packed = to_blocks(examples, subsets).persist()
-    try:
+    with cached(to_blocks(examples, subsets)) as packed:
         class_counts = count_classes(packed, subsets)
         trees = [_plant(tree_no, fit, subsets, class_counts, task_rows) for tree_no, fit in enumerate(fits)]
         blocks = packed.select("tree_no", "data")
         learn_bins(blocks, trees)
-
-        regrouped_at = 1
-        while widest := max(int(tree.large_nodes().sum()) for tree in trees):
-            if widest >= regrouped_at * REGROUP_AFTER:
-                blocks, regrouped_at = regroup_by_node(blocks, trees), widest
-            split_large_nodes(blocks, trees)
-
-        tops = pa.concat_tables(tree.closed_nodes() for tree in trees)
+        blocks, tops = _grow_tops(blocks, trees)
         grown = examples.sparkSession.createDataFrame(tops, GROWN_SCHEMA)
         if any(tree.has_open_nodes() for tree in trees):
             grown = finish_small_nodes(blocks, trees).union(grown)
         return materialize(_in_stored_form(grown, fits), "grown_trees")
-    finally:
-        packed.unpersist()
 
 
-def _plant(
-    tree_no: int, fit: Fit, subsets: list[str], class_counts: np.ndarray, task_rows: int | None
-) -> GrowingTree:
+def _grow_tops(blocks: DataFrame, trees: Sequence[GrowingTree]) -> tuple[DataFrame, pa.Table]:
+    """Split large nodes until none is left. Returns the blocks as they lie by then, and the finished nodes."""
+    tops, growing, regrouped_at = [], trees, 1
+    while growing:
+        widest = max(int(tree.large_nodes().sum()) for tree in growing)
+        if widest >= regrouped_at * REGROUP_AFTER:
+            blocks, regrouped_at = regroup_by_node(blocks, trees), widest
+        best = search_large_nodes(blocks, [tree for tree in growing if tree.large_nodes().any()]) if widest else {}
+        tops += [tree.close_level(tree.large_nodes(), best.get(tree.tree_no, Splits())) for tree in growing]
+        growing = [tree for tree in growing if tree.is_growing()]
+    return blocks, pa.concat_tables(tops).combine_chunks()
+
+
+def _plant(tree_no: int, fit: Fit, subsets: list[str], class_counts: np.ndarray, task_rows: int | None) -> GrowingTree:
     subset_nos = [no for no, name in enumerate([None, *subsets]) if not fit.subsets or name in fit.subsets]
     root = class_counts[subset_nos].sum(axis=0, keepdims=True)
     rows = int(root.sum())
     if task_rows is None:
         task_rows = int(np.clip(rows * _TASK_SHARE, _LEAST_TASK_ROWS, _MOST_TASK_ROWS))
-    tree = GrowingTree(tree_no, fit, tuple(subset_nos), rows, task_rows)
+    tree = GrowingTree(tree_no, fit, tuple(subset_nos), rows, min(task_rows, MAX_COUNTED_ROWS))
     roots = 1 if rows else 0
     tree.add_level(0, np.ones(roots, np.int64), root[:roots])
     return tree

@@ -1,123 +1,194 @@
-"""Counting one task's rows by node, feature, value and class: the pre-aggregation of every pass."""
+"""Counting one task's rows by node, feature, value and class: the pre-aggregation of every pass.
+
+A *cell* is one value of one feature. A *scan* is all the cells of one feature at one node.
+"""
 
 from collections.abc import Iterable
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 
 from coppice.schema import CLASS_COUNT
 
-# A count's sort key holds, from the highest bits down: node, feature (8 bits), value (32) and class (3).
-_NODE_SHIFT, _FEATURE_SHIFT, _VALUE_SHIFT = 43, 35, 3
-_VALUE_OFFSET = 2**31
-_NO_CLASS = 7
-
-MAX_FEATURES = 2 ** (_NODE_SHIFT - _FEATURE_SHIFT)
+# A count's key holds, from the highest bits down: the node's place, the feature, the value and the class.
+_FEATURE_BITS, _VALUE_BITS, _CLASS_BITS = 8, 32, 3
+_CELL_BITS = _FEATURE_BITS + _VALUE_BITS
+_VALUE_OFFSET = 2 ** (_VALUE_BITS - 1)
+_ROW_BITS = 21
 
-# The working arrays of this many rows fit the processor's cache.
-CACHED_ROWS = 4_096
+MAX_FEATURES = 2**_FEATURE_BITS
+MAX_COUNTED_ROWS = 2**_ROW_BITS
 
 _ADDED_AT_ONCE = 16
 
 
-class Histogram(NamedTuple):
-    """One cell per node, feature and value that occur, in that order. ``counts`` has a row per class."""
-
-    node: np.ndarray
-    feature_no: np.ndarray
-    value: np.ndarray
-    counts: np.ndarray
-
-    def as_matrix(self) -> np.ndarray:
-        """A row per cell: its node, feature and value, then its class counts."""
-        return np.vstack(self).T
+def _low_bits(numbers: np.ndarray, bits: int) -> np.ndarray:
+    return numbers & (2**bits - 1)
 
 
 def starts_run(keys: np.ndarray) -> np.ndarray:
     """True where a key differs from the one before it."""
-    return np.concatenate(([True], keys[1:] != keys[:-1]))
+    starts = np.ones(len(keys), bool)
+    np.not_equal(keys[1:], keys[:-1], out=starts[1:])
+    return starts
+
+
+def run_lengths(starts: np.ndarray, end: int) -> np.ndarray:
+    """The distance from each start to the next."""
+    return np.append(starts, end)[1:] - starts
+
+
+def by_class(class_index: np.ndarray, group: np.ndarray, groups: int, rows: np.ndarray | None = None) -> np.ndarray:
+    """A row per class with its count, or its sum of ``rows``, in each of the numbered groups."""
+    return np.bincount(class_index * np.int64(groups) + group, rows, CLASS_COUNT * groups).reshape(CLASS_COUNT, groups)
+
+
+def cell_of(feature_no: np.ndarray, value: np.ndarray | int) -> np.ndarray:
+    """Numbers that sort like the pairs of a feature and a value."""
+    return (feature_no << _VALUE_BITS) | (np.asarray(value, np.int64) + _VALUE_OFFSET)
+
+
+def _key(place: np.ndarray, cell: np.ndarray, class_index: np.ndarray) -> np.ndarray:
+    return (((place << _CELL_BITS) | cell) << _CLASS_BITS) | class_index
+
+
+@dataclass(frozen=True)
+class Histogram:
+    """The number of ``rows`` for each of some ascending ``keys``."""
+
+    keys: np.ndarray
+    rows: np.ndarray
+
+    def __getitem__(self, chosen: np.ndarray | slice) -> "Histogram":
+        return Histogram(self.keys[chosen], self.rows[chosen])
+
+    @property
+    def place(self) -> np.ndarray:
+        return self.keys >> (_CELL_BITS + _CLASS_BITS)
+
+    @property
+    def feature_no(self) -> np.ndarray:
+        return _low_bits(self.keys >> (_VALUE_BITS + _CLASS_BITS), _FEATURE_BITS)
+
+    @property
+    def value(self) -> np.ndarray:
+        return _low_bits(self.keys >> _CLASS_BITS, _VALUE_BITS) - _VALUE_OFFSET
+
+    @property
+    def class_index(self) -> np.ndarray:
+        return _low_bits(self.keys, _CLASS_BITS)
+
+    @property
+    def opens_scan(self) -> np.ndarray:
+        return starts_run(self.keys >> (_VALUE_BITS + _CLASS_BITS))
+
+    @property
+    def opens_cell(self) -> np.ndarray:
+        return starts_run(self.keys >> _CLASS_BITS)
+
+    def by_nodes(self, counts_at_once: int = 1) -> list["Histogram"]:
+        """Pieces of about ``counts_at_once`` counts that divide no node; by default, one per node."""
+        starts = np.flatnonzero(starts_run(self.place))
+        starts = starts[starts_run(starts // counts_at_once)]
+        return [self[start:end] for start, end in pairwise([*starts, len(self.keys)])]
+
+    def as_matrix(self) -> np.ndarray:
+        """The keys and their counts as two columns."""
+        return np.stack([self.keys, self.rows]).T
 
 
 def add_up(matrices: Iterable[np.ndarray]) -> Histogram:
-    """The total of any number of histograms of one node, given as matrices, of which few are held at a time."""
+    """The total of any number of histograms, given as matrices, of which few are held at a time."""
     held = []
     for matrix in matrices:
-        held.append(matrix.T)
+        held.append(matrix)
         if len(held) == _ADDED_AT_ONCE:
-            held = [_summed(held)]
-    columns = _summed(held)
-    return Histogram(*columns[:3], columns[3:])
+            held = [_summed(held).as_matrix()]
+    return _summed(held)
 
 
-def _summed(parts: list[np.ndarray]) -> np.ndarray:
-    columns = np.hstack(parts)
-    _, feature_no, value = columns[:3]
-    keys = (feature_no << _FEATURE_SHIFT) + value
-    order = np.argsort(keys, kind="stable")
-    starts = np.flatnonzero(starts_run(keys[order]))
-    return np.vstack([columns[:3, order[starts]], np.add.reduceat(columns[3:].take(order, axis=1), starts, axis=1)])
+def _summed(matrices: list[np.ndarray]) -> Histogram:
+    parts = Histogram(*np.concatenate(matrices).T)
+    parts = parts[np.argsort(parts.keys, kind="stable")]
+    starts = np.flatnonzero(starts_run(parts.keys))
+    return Histogram(parts.keys[starts], np.add.reduceat(parts.rows, starts))
 
 
+@dataclass(frozen=True)
 class ValueCounter:
     """Makes histograms of the same rows for any assignment of them to nodes.
 
-    Most values of one-hot data are 0. Only the others are counted; the zeros are what remains of a node.
+    Most values of one-hot data are 0. Only the others are listed, each by its ``row`` and its position
+    ``cell_no`` in the ascending ``cells``; the zeros are what remains of a node.
     """
 
-    def __init__(self, values: np.ndarray, class_index: np.ndarray):
-        self._class_index = class_index
-        self._zero_keys = np.arange(values.shape[1]) << _FEATURE_SHIFT | _VALUE_OFFSET << _VALUE_SHIFT
-        self._key_counts = np.count_nonzero(values, axis=1)
-        self._key_ends = np.cumsum(self._key_counts)
-        parts = [slice(start, start + CACHED_ROWS) for start in range(0, len(values), CACHED_ROWS)]
-        self._keys = np.concatenate([self._keys_by_row(values[part], class_index[part]) for part in parts])
-
-    def histogram(self, rows: np.ndarray, at: np.ndarray) -> Histogram:
-        """Count the given rows, of which there must be some, at the node that each sits ``at``."""
-        first_node, nodes_spanned = at.min(), np.ptp(at) + 1
-        slots = (at - first_node) + self._class_index[rows] * nodes_spanned
-        node_counts = np.bincount(slots, minlength=CLASS_COUNT * nodes_spanned).reshape(CLASS_COUNT, -1)
-        occupied = np.flatnonzero(node_counts.any(axis=0))
-
-        placeholders = (first_node + occupied)[:, None] << _NODE_SHIFT | self._zero_keys | _NO_CLASS
-        cells, counts = _count_keys(np.concatenate([self._keys_at(rows, at), placeholders.ravel()]))
-        zero_cells, counts = np.flatnonzero(counts[_NO_CLASS] > 0), counts[:CLASS_COUNT]
-
-        not_zero = np.add.reduceat(counts, np.flatnonzero(starts_run(cells >> _FEATURE_SHIFT)), axis=1)
-        zeros = np.repeat(node_counts[:, occupied], len(self._zero_keys), axis=1) - not_zero
-        counts[:, zero_cells] = zeros
-        occurring = np.delete(np.arange(len(cells)), zero_cells[~zeros.any(axis=0)])
-
-        cells = cells[occurring]
+    row: np.ndarray
+    cell_no: np.ndarray
+    cells: np.ndarray
+    zero_cells: np.ndarray
+    class_index: np.ndarray
+
+    @classmethod
+    def of(cls, values: np.ndarray, class_index: np.ndarray) -> "ValueCounter":
+        """List the values of at most ``MAX_COUNTED_ROWS`` rows."""
+        by_column = values.T.ravel()
+        positions = np.flatnonzero(by_column != 0)
+        feature_no = positions // len(values)
+        listed = (cell_of(feature_no, by_column[positions]) << _ROW_BITS) | (positions - feature_no * len(values))
+        listed.sort()
+        opens_cell = starts_run(listed >> _ROW_BITS)
+        return cls(
+            row=_low_bits(listed, _ROW_BITS),
+            cell_no=np.cumsum(opens_cell, dtype=np.uint32) - 1,
+            cells=listed[opens_cell] >> _ROW_BITS,
+            zero_cells=cell_of(np.arange(values.shape[1]), 0),
+            class_index=class_index,
+        )
+
+    def binned(self, edges: np.ndarray | None) -> "ValueCounter":
+        """Count every value as the next of the ascending cells ``edges``, if there are any."""
+        if edges is None:
+            return self
+        bin_no = np.searchsorted(edges[:-1], self.cells).astype(np.uint32)
+        zero_cells = edges[np.searchsorted(edges[:-1], self.zero_cells)]
+        return replace(self, cell_no=bin_no.take(self.cell_no), cells=edges, zero_cells=zero_cells)
+
+    def histogram(self, rows: np.ndarray, at: np.ndarray, places: np.ndarray, whole_nodes: bool = False) -> Histogram:
+        """Count the given rows, which sit ``at`` positions of the ascending ``places``.
+
+        Given ``whole_nodes``, a feature that is 0 throughout a node can't split it and is left out.
+        """
+        counted = self._count_listed(rows, at, places)
+        starts = np.flatnonzero(counted.opens_scan)
+        width = len(self.zero_cells)
+        listed_scans = np.searchsorted(places, counted[starts].place) * width + counted[starts].feature_no
+        scans = listed_scans if whole_nodes else np.flatnonzero(np.repeat(np.bincount(at) > 0, width))
+        scan_no = np.repeat(np.searchsorted(scans, listed_scans), run_lengths(starts, len(counted.keys)))
+
+        node, feature_no = np.divmod(scans, width)
+        zeros = by_class(self.class_index[rows], at, len(places)).take(node, axis=1)
+        zeros = zeros - by_class(counted.class_index, scan_no, len(scans), counted.rows)
+        scan, class_index = np.nonzero(zeros.T > 0)
+        keys = _key(places[node[scan]], self.zero_cells[feature_no[scan]], class_index)
+        before = np.searchsorted(counted.keys, keys)
         return Histogram(
-            node=cells >> _NODE_SHIFT,
-            feature_no=(cells >> _FEATURE_SHIFT) & (MAX_FEATURES - 1),
-            value=((cells >> _VALUE_SHIFT) & (2 * _VALUE_OFFSET - 1)) - _VALUE_OFFSET,
-            counts=counts.take(occurring, axis=1),
+            np.insert(counted.keys, before, keys), np.insert(counted.rows, before, zeros[class_index, scan])
         )
 
-    def _keys_by_row(self, values: np.ndarray, class_index: np.ndarray) -> np.ndarray:
-        """The sort keys of the values that are not 0, row after row and still without a node."""
-        flat = values.ravel()
-        positions = np.flatnonzero(flat != 0)
-        row = positions // values.shape[1]
-        zero_keys = self._zero_keys[positions - row * values.shape[1]]
-        return zero_keys + (flat[positions].astype(np.int64) << _VALUE_SHIFT) + class_index[row]
-
-    def _keys_at(self, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
-        key_counts = self._key_counts[rows]
-        positions = np.repeat(self._key_ends[rows] - np.cumsum(key_counts), key_counts)
-        positions += np.arange(len(positions))
-        return self._keys[positions] | np.repeat(at << _NODE_SHIFT, key_counts)
-
-
-def _count_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending cells that occur, and a row per class with its count in each. Sorts ``keys`` in place."""
-    keys.sort()
-    starts = np.flatnonzero(starts_run(keys))
-    distinct = keys[starts]
-    opens_cell = starts_run(distinct >> _VALUE_SHIFT)
-    cells = distinct.compress(opens_cell)
-    counts = np.zeros((_NO_CLASS + 1) * len(cells), np.int64)
-    counts[(distinct & _NO_CLASS) * len(cells) + np.cumsum(opens_cell) - 1] = np.diff(starts, append=len(keys))
-    return cells, counts.reshape(-1, len(cells))
+    def _count_listed(self, rows: np.ndarray, at: np.ndarray, places: np.ndarray) -> Histogram:
+        """Count by sorting. Until then, nodes and cells go by their positions, which mostly fit 32 bits."""
+        cell_bits = len(self.cells).bit_length()
+        node_shift = cell_bits + _CLASS_BITS
+        not_counted = len(places) << node_shift
+        of_row = np.full(len(self.class_index), not_counted, np.uint32 if not_counted < 2**32 else np.int64)
+        of_row[rows] = (at << node_shift) | self.class_index[rows]
+        short_keys = of_row.take(self.row) | (self.cell_no << _CLASS_BITS)
+        short_keys = short_keys.compress(short_keys < not_counted)
+        short_keys.sort()
+
+        starts = np.flatnonzero(starts_run(short_keys))
+        distinct = short_keys.take(starts).astype(np.int64)
+        cell = self.cells.take(_low_bits(distinct >> _CLASS_BITS, cell_bits))
+        keys = _key(places.take(distinct >> node_shift), cell, _low_bits(distinct, _CLASS_BITS))
+        return Histogram(keys, run_lengths(starts, len(short_keys)))

@@ -1,10 +1,9 @@
-"""Splitting the nodes that have too many rows for one task.
+"""Finding the best splits of the nodes that have too many rows for one task.
 
 Rows stay where they are. Each task counts its own by node, feature and value, and only the counts are shuffled.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import replace
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -12,66 +11,76 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.classes import sum_by_class
-from coppice.learning.bins import snap_to_bins
-from coppice.learning.blocks import BLOCK_ROWS, pack, parts_of, rows_by_tree, take_rows, unpack
-from coppice.learning.histograms import Histogram, ValueCounter, add_up, starts_run
+from coppice.learning.blocks import BLOCK_ROWS, blocks_with_trees, pack, parts_of, rows_by_level, take_rows, unpack
+from coppice.learning.histograms import Histogram, ValueCounter, add_up
 from coppice.learning.levels import GrowingTree, Splits
-from coppice.learning.scans import best_splits
+from coppice.learning.scans import best_splits, draws
+from coppice.learning.settings import Fit
 from coppice.learning.split_search import LEFT_COLUMNS, best_per, candidate_splits
 from coppice.schema import CLASS_COLUMNS, typed
 
 # A node's counts travel as one packed value if its tree's features have at most this many values together.
-MAX_PACKED_VALUES = 100_000
+MAX_PACKED_VALUES = 250_000
 
 # With more training rows than this, a node's counts are added up in two steps rather than by one task.
 ONE_STEP_ROWS = 64 * BLOCK_ROWS
 
-_RULE_COLUMNS = ("node", "feature_no", "threshold", "left_mask", "gain")
+_RULE_COLUMNS = ("place", "feature_no", "threshold", "left_mask", "gain")
 _SPLIT_SCHEMA = (
-    "tree_no int, node bigint, feature_no bigint, threshold double, left_mask bigint, gain double, "
+    "tree_no int, place bigint, feature_no bigint, threshold double, left_mask bigint, gain double, "
     + typed(LEFT_COLUMNS, "bigint")
 )
-_PACKED_SCHEMA = "tree_no int, node bigint, node_rows bigint, data binary"
-_CELL_SCHEMA = f"tree_no int, draw double, {typed(('node', 'feature_no', 'value', *CLASS_COLUMNS), 'bigint')}"
+_PACKED_SCHEMA = "tree_no int, place bigint, node_rows bigint, data binary"
+_COUNT_COLUMNS = ("place", "feature_no", "value", "class_index", "rows")
+_COUNT_SCHEMA = f"tree_no int, draw double, {typed(_COUNT_COLUMNS, 'bigint')}"
 
 
-def split_large_nodes(blocks: DataFrame, trees: Sequence[GrowingTree]) -> None:
-    """Add a level to every tree that has large nodes, in one pass. One row per large node is collected."""
-    growing = [tree for tree in trees if tree.large_nodes().any()]
-    has_few_values = all(tree.distinct_values <= MAX_PACKED_VALUES for tree in growing)
+def search_large_nodes(blocks: DataFrame, trees: Sequence[GrowingTree]) -> dict[int, Splits]:
+    """The best splits of the large nodes of each ``tree_no``, from one pass. One row per node is collected."""
+    has_few_values = all(tree.cell_count <= MAX_PACKED_VALUES for tree in trees)
     search = _search_packed_counts if has_few_values else _search_counts_by_value
-    found = search(blocks, growing).select("tree_no", *_RULE_COLUMNS, *LEFT_COLUMNS).toArrow().sort_by("node")
-    for tree in growing:
-        own = found.filter(found["tree_no"].to_numpy() == tree.tree_no)
-        left_counts = np.column_stack([own[name].to_numpy() for name in LEFT_COLUMNS])
-        tree.extend(tree.large_nodes(), Splits(*[own[name].to_numpy() for name in _RULE_COLUMNS], left_counts))
+    fits = {tree.tree_no: tree.fit for tree in trees}
+    found = search(blocks, trees, fits).select("tree_no", *_RULE_COLUMNS, *LEFT_COLUMNS).toArrow().sort_by("place")
+    left_counts = np.column_stack([found[name].to_numpy() for name in LEFT_COLUMNS])
+    splits = Splits(*[found[name].to_numpy() for name in _RULE_COLUMNS], left_counts)
+    return {tree_no: splits.only(found["tree_no"].to_numpy() == tree_no) for tree_no in fits}
+
+
+def _rows_of_large_nodes(tree: GrowingTree, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    *_, (_, rows, at) = rows_by_level(tree, matrix)
+    is_large = tree.large_nodes()[at]
+    return rows[is_large], at[is_large]
 
 
 def _histograms(
     trees: Sequence[GrowingTree], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[tuple[GrowingTree, Histogram]]:
-    """For each block of a task and each tree, the counts of the rows that reach the tree's large nodes."""
-    for tree, matrix, rows in rows_by_tree(batches, trees):
-        at = np.zeros_like(rows)
-        for level in tree.levels[:-1]:
-            rows, at = level.descend(matrix, rows, at)
-        counted = tree.large_nodes()[at]
-        if counted.any():
-            values, class_index, _ = parts_of(take_rows(matrix, rows[counted]))
-            snap_to_bins(values, tree)
-            yield tree, ValueCounter(values, class_index).histogram(np.arange(len(values)), at[counted])
+    """For each block of a task and each tree, the counts of the rows that reach the tree's large nodes.
+
+    The values of the rows that any tree needs are listed once for all trees.
+    """
+    for matrix, learning in blocks_with_trees(batches, trees):
+        reached = [(tree, *_rows_of_large_nodes(tree, matrix)) for tree in learning]
+        is_needed = np.zeros(len(matrix), bool)
+        for _, rows, _ in reached:
+            is_needed[rows] = True
+        values, class_index, _ = parts_of(take_rows(matrix, np.flatnonzero(is_needed)))
+        counter, row_no = ValueCounter.of(values, class_index), np.cumsum(is_needed) - 1
+        for tree, rows, at in reached:
+            if rows.size:
+                yield tree, counter.binned(tree.bin_edges).histogram(row_no[rows], at, tree.levels[-1].place)
 
 
 def _packed_counts(trees: Sequence[GrowingTree], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tree, cells in _histograms(trees, batches):
-        starts = np.flatnonzero(starts_run(cells.node))
+    for tree, histogram in _histograms(trees, batches):
+        level, of_nodes = tree.levels[-1], histogram.by_nodes()
+        places = np.concatenate([of_node[:1].place for of_node in of_nodes])
         yield pa.record_batch(
             {
-                "tree_no": np.full(len(starts), tree.tree_no, np.int32),
-                "node": cells.node[starts],
-                "node_rows": tree.levels[-1].rows[cells.node[starts]],
-                "data": [pack(of_node) for of_node in np.split(cells.as_matrix(), starts[1:])],
+                "tree_no": np.full(len(places), tree.tree_no, np.int32),
+                "place": places,
+                "node_rows": level.rows[np.searchsorted(level.place, places)],
+                "data": [pack(of_node.as_matrix()) for of_node in of_nodes],
             }
         )
 
@@ -80,39 +89,41 @@ def _total(batches: Iterable[pa.RecordBatch]) -> Histogram:
     return add_up(unpack(data.as_py()) for batch in batches for data in batch["data"])
 
 
-def _search_packed_counts(blocks: DataFrame, trees: Sequence[GrowingTree]) -> DataFrame:
-    """Bring each node's counts to a task, which adds them up as they stream in and scans the total."""
-    last_levels = {tree.tree_no: replace(tree, levels=tree.levels[-1:]) for tree in trees}
+def _subtotal(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield pa.record_batch({"tree_no": [key[0]], "place": [key[1]], "data": [pack(_total(batches).as_matrix())]})
+
 
-    def subtotal(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"tree_no": [key[0]], "node": [key[1]], "data": [pack(_total(batches).as_matrix())]})
+def _search_packed_counts(blocks: DataFrame, trees: Sequence[GrowingTree], fits: Mapping[int, Fit]) -> DataFrame:
+    """Bring each node's counts to a task, which adds them up as they stream in and scans the total."""
 
     def search(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = last_levels[key[0].as_py()]
-        *rule, left_counts = best_splits(tree, _total(batches))
-        tree_no = np.full(len(left_counts), tree.tree_no, np.int32)
+        *rule, left_counts = best_splits(_total(batches), fits[key[0].as_py()])
+        tree_no = pa.repeat(key[0], len(left_counts))
         yield pa.record_batch([tree_no, *rule, *left_counts.T], ["tree_no", *_RULE_COLUMNS, *LEFT_COLUMNS])
 
     counts = blocks.mapInArrow(partial(_packed_counts, trees), _PACKED_SCHEMA)
     if any(tree.train_rows > ONE_STEP_ROWS for tree in trees):
         salted = counts.withColumn("salt", F.spark_partition_id() % F.ceil(F.sqrt(F.col("node_rows") / BLOCK_ROWS)))
-        counts = salted.groupBy("tree_no", "node", "salt").applyInArrow(subtotal, counts.drop("node_rows").schema)
-    return counts.groupBy("tree_no", "node").applyInArrow(search, _SPLIT_SCHEMA)
+        counts = salted.groupBy("tree_no", "place", "salt").applyInArrow(_subtotal, counts.drop("node_rows").schema)
+    return counts.groupBy("tree_no", "place").applyInArrow(search, _SPLIT_SCHEMA)
 
 
 def _counts_by_value(trees: Sequence[GrowingTree], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tree, cells in _histograms(trees, batches):
-        tree_no, draw = np.full(len(cells.node), tree.tree_no, np.int32), tree.draws(cells.node, cells.feature_no)
-        names = ["tree_no", "draw", "node", "feature_no", "value", *CLASS_COLUMNS]
-        yield pa.record_batch([tree_no, draw, *cells.as_matrix().T], names)
+    for tree, histogram in _histograms(trees, batches):
+        yield pa.record_batch(
+            {
+                "tree_no": np.full(len(histogram.keys), tree.tree_no, np.int32),
+                "draw": draws(histogram, tree.fit.settings.seed),
+                **{name: getattr(histogram, name) for name in _COUNT_COLUMNS},
+            }
+        )
 
 
-def _search_counts_by_value(blocks: DataFrame, trees: Sequence[GrowingTree]) -> DataFrame:
+def _search_counts_by_value(blocks: DataFrame, trees: Sequence[GrowingTree], fits: Mapping[int, Fit]) -> DataFrame:
     """Shuffle a row per value and search in Spark SQL. This is slower, but no task meets all of a node's values."""
     value_counts = (
-        blocks.mapInArrow(partial(_counts_by_value, trees), _CELL_SCHEMA)
-        .groupBy("tree_no", "node", "feature_no", "value", "draw")
-        .agg(*sum_by_class())
+        blocks.mapInArrow(partial(_counts_by_value, trees), _COUNT_SCHEMA)
+        .groupBy("tree_no", "place", "feature_no", "value", "draw")
+        .agg(*[F.expr(f"sum(IF(class_index = {no}, rows, 0)) AS {name}") for no, name in enumerate(CLASS_COLUMNS)])
     )
-    fits = {tree.tree_no: tree.fit for tree in trees}
-    return best_per(candidate_splits(value_counts, fits), "tree_no", "node")
+    return best_per(candidate_splits(value_counts, fits), "tree_no", "place")

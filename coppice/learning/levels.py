@@ -23,38 +23,47 @@ def rounded(gain: np.ndarray) -> np.ndarray:
 
 
 class Splits(NamedTuple):
-    """The best split of some nodes of a level, by ascending position ``node`` in that level."""
+    """Ways to split the nodes at some places. A split has either a ``threshold`` or a ``left_mask`` of categories."""
 
-    node: np.ndarray
-    feature_no: np.ndarray
-    threshold: np.ndarray
-    left_mask: np.ndarray
-    gain: np.ndarray
-    left_counts: np.ndarray
+    place: np.ndarray = np.empty(0, np.int64)
+    feature_no: np.ndarray = np.empty(0, np.int64)
+    threshold: np.ndarray = np.empty(0)
+    left_mask: np.ndarray = np.empty(0, np.int64)
+    gain: np.ndarray = np.empty(0)
+    left_counts: np.ndarray = np.empty((0, CLASS_COUNT), np.int64)
+
+    def only(self, chosen: np.ndarray) -> "Splits":
+        """Some of the splits."""
+        return Splits(*(column[chosen] for column in self))
+
+
+def join_splits(parts: list[Splits]) -> Splits:
+    """The splits of any number of parts, one after the other."""
+    return Splits(*map(np.concatenate, zip(Splits(), *parts)))
 
 
 class Level:
-    """The nodes at one depth. They are leaves until ``GrowingTree.extend`` gives some of them a rule."""
+    """The nodes at one depth, with what it takes to send rows through them. They start out as leaves."""
 
-    def __init__(self, depth: int, place: np.ndarray, class_counts: np.ndarray):
+    def __init__(self, depth: int, place: np.ndarray, rows: np.ndarray, is_open: np.ndarray):
         self.depth = depth
         self.place = place
-        self.class_counts = class_counts
-        self.rows = class_counts.sum(axis=1)
+        self.rows = rows
+        # Whether the node's best split is still to be looked for.
+        self.is_open = is_open
         self.feature_no = np.full(len(place), -1, np.int32)
         self.threshold = np.full(len(place), np.nan)
         self.left_mask = np.zeros(len(place), np.int64)
-        self.gain = np.full(len(place), -1.0)
-        self.left_child = np.full(len(place), -1)
-        # Whether the node's best split is still to be looked for.
-        self.is_open = np.count_nonzero(class_counts, axis=1) > 1
 
     def descend(self, values: np.ndarray, rows: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of ``rows`` sitting ``at`` nodes of this level: those that go on, and where in the next level."""
-        going_on = self.feature_no[at] >= 0
-        rows, at = rows[going_on], at[going_on]
-        left = goes_left(values[rows, self.feature_no[at]], self.threshold[at], self.left_mask[at])
-        return rows, self.left_child[at] + ~left
+        splits = self.feature_no >= 0
+        if not splits.all():
+            going_on = np.flatnonzero(splits.take(at))
+            rows, at = rows.take(going_on), at.take(going_on)
+        column_start, right_child = self.feature_no.astype(np.int64) * len(values), 2 * np.cumsum(splits) - 1
+        tested = values.T.ravel().take(column_start.take(at) + rows)
+        return rows, right_child.take(at) - goes_left(tested, self.threshold.take(at), self.left_mask.take(at))
 
 
 @dataclass
@@ -66,18 +75,25 @@ class GrowingTree:
     subset_nos: tuple[int, ...]
     train_rows: int
     task_rows: int
-    # The number of values, or bins, of all features together; no node's histogram has more cells.
-    distinct_values: int = 0
-    bin_edges: dict[int, np.ndarray] = field(default_factory=dict)
+    # At least the number of values, or bins, of all features together; no node's histogram has more cells.
+    cell_count: int = 0
+    bin_edges: np.ndarray | None = None
     levels: list[Level] = field(default_factory=list)
+    last_class_counts: np.ndarray | None = None
 
     def add_level(self, depth: int, place: np.ndarray, class_counts: np.ndarray) -> None:
-        """Add nodes below the last level; those at the depth limit or too small to split stay leaves."""
-        level, settings = Level(depth, place, class_counts), self.fit.settings
+        """Add nodes below the last level; those that are pure, too deep or too small to split stay leaves."""
+        settings, rows = self.fit.settings, class_counts.sum(axis=1)
         greatest_gain = 1 if settings.criterion == "gini" else np.log2(CLASS_COUNT)
-        level.is_open &= depth < settings.max_depth
-        level.is_open &= greatest_gain * level.rows >= settings.min_impurity_decrease * self.train_rows
-        self.levels.append(level)
+        is_open = (class_counts.max(axis=1) < rows) & (depth < settings.max_depth)
+        is_open &= rows >= settings.min_samples_split
+        is_open &= greatest_gain * rows >= settings.min_impurity_decrease * self.train_rows
+        self.levels.append(Level(depth, place, rows, is_open))
+        self.last_class_counts = class_counts
+
+    def is_growing(self) -> bool:
+        """Whether the last level has nodes, and so has yet to be closed."""
+        return self.levels[-1].place.size > 0
 
     def has_open_nodes(self) -> bool:
         """Whether any node may still split."""
@@ -87,48 +103,34 @@ class GrowingTree:
         """Which nodes of the last level are open and have more rows than one task should hold."""
         return self.levels[-1].is_open & (self.levels[-1].rows > self.task_rows)
 
-    def extend(self, searched: np.ndarray, best: Splits) -> None:
-        """Close the ``searched`` nodes of the last level, splitting those whose best split is good enough."""
-        level, settings = self.levels[-1], self.fit.settings
-        gain = rounded(best.gain)
-        taken = gain >= settings.min_info_gain
-        taken &= gain * (level.rows[best.node] / self.train_rows) >= settings.min_impurity_decrease
-        best = Splits(*(column[taken] for column in best))
+    def close_level(self, searched: np.ndarray, best: Splits) -> pa.Table:
+        """Split those ``searched`` nodes of the last level whose ``best`` split is good enough, and add the next.
+
+        Returns the level's nodes that now have their final form, in ``GROWN_SCHEMA``.
+        """
+        level, class_counts, settings = self.levels[-1], self.last_class_counts, self.fit.settings
+        node = np.searchsorted(level.place, best.place)
+        decrease = rounded(best.gain) * (level.rows[node] / self.train_rows)
+        taken = (rounded(best.gain) >= settings.min_info_gain) & (decrease >= settings.min_impurity_decrease)
+        node, best = node[taken], best.only(taken)
 
         level.is_open = level.is_open & ~searched
-        level.feature_no[best.node] = best.feature_no
-        level.threshold[best.node] = best.threshold
-        level.left_mask[best.node] = best.left_mask
-        level.gain[best.node] = best.gain
-        level.left_child[best.node] = 2 * np.arange(len(best.node))
-
-        sides = np.stack([best.left_counts, level.class_counts[best.node] - best.left_counts], axis=1)
-        places = 2 * level.place[best.node, None] + [0, 1]
-        self.add_level(level.depth + 1, places.ravel(), sides.reshape(-1, CLASS_COUNT))
-
-    def closed_nodes(self) -> pa.Table:
-        """The nodes that have their final form, in ``GROWN_SCHEMA``."""
-        return pa.concat_tables(
-            pa.table(
-                {
-                    "tree_no": np.full(len(level.place), self.tree_no, np.int32),
-                    "depth": np.full(len(level.place), level.depth, np.int32),
-                    "place": level.place,
-                    "feature_no": level.feature_no,
-                    "threshold": level.threshold,
-                    "left_mask": level.left_mask,
-                    "gain": level.gain,
-                    **dict(zip(CLASS_COLUMNS, level.class_counts.T)),
-                }
-            ).filter(~level.is_open)
-            for level in self.levels
-        ).combine_chunks()
-
-    def draws(self, node: np.ndarray, feature_no: np.ndarray) -> np.ndarray:
-        """A uniform draw per node of the last level and feature, from a SplitMix64 hash of both and the seed."""
-        state = (self.levels[-1].place[node] << 8 | feature_no).astype(np.uint64)
-        state += np.uint64(self.fit.settings.seed % 2**32 << 32)
-        for multiplier, shift in ((0x9E3779B97F4A7C15, 30), (0xBF58476D1CE4E5B9, 27), (0x94D049BB133111EB, 31)):
-            state *= np.uint64(multiplier)
-            state ^= state >> np.uint64(shift)
-        return (state >> np.uint64(32)) / 2.0**32
+        level.feature_no[node] = best.feature_no
+        level.threshold[node] = best.threshold
+        level.left_mask[node] = best.left_mask
+        gain = np.full(len(level.place), -1.0)
+        gain[node] = best.gain
+
+        sides = np.stack([best.left_counts, class_counts[node] - best.left_counts], axis=1)
+        self.add_level(level.depth + 1, (2 * best.place[:, None] + [0, 1]).ravel(), sides.reshape(-1, CLASS_COUNT))
+        nodes = {
+            "tree_no": np.full(len(gain), self.tree_no, np.int32),
+            "depth": np.full(len(gain), level.depth, np.int32),
+            "place": level.place,
+            "feature_no": level.feature_no,
+            "threshold": level.threshold,
+            "left_mask": level.left_mask,
+            "gain": gain,
+            **dict(zip(CLASS_COLUMNS, class_counts.T)),
+        }
+        return pa.table({name: column[~level.is_open] for name, column in nodes.items()})

@@ -1,85 +1,132 @@
 """Finding the best splits in a histogram that one task holds.
 
-This weighs the same candidates and breaks ties in the same way as ``split_search`` does in Spark SQL, so a
-tree doesn't depend on which of them is used.
+Each scan is cut into *parts*, and the parts up to any one of them are a left side to weigh. The candidates and
+the breaking of ties are those of ``split_search`` in Spark SQL, so a tree doesn't depend on which is used.
 """
 
 import numpy as np
 
-from coppice.learning.histograms import Histogram, starts_run
-from coppice.learning.levels import GrowingTree, Splits, rounded
+from coppice.learning.histograms import Histogram, by_class, run_lengths, starts_run
+from coppice.learning.levels import Splits, join_splits, rounded
+from coppice.learning.settings import Fit, TreeSettings
+from coppice.schema import CLASS_COUNT
+
+# The multipliers and shifts of the SplitMix64 hash.
+_HASH_STEPS = ((0x9E3779B97F4A7C15, 30), (0xBF58476D1CE4E5B9, 27), (0x94D049BB133111EB, 31))
+
+# Nodes are weighed a few at a time, so that the working arrays stay in the processor's cache.
+_COUNTS_AT_ONCE = 32_768
+
+
+def best_splits(histogram: Histogram, fit: Fit) -> Splits:
+    """The split of highest gain for each counted node that has one on offer; ties go to the earliest feature."""
+    return join_splits([_best_of_all_features(piece, fit) for piece in histogram.by_nodes(_COUNTS_AT_ONCE)])
+
+
+def _best_of_all_features(histogram: Histogram, fit: Fit) -> Splits:
+    if not fit.categories:
+        return _best_thresholds(histogram, fit.settings)
+    is_categorical = np.isin(histogram.feature_no, list(fit.categories))
+    by_threshold = _best_thresholds(histogram[~is_categorical], fit.settings)
+    found = join_splits([by_threshold, *_best_category_sets(histogram[is_categorical], fit.settings)])
+    found = found.only(np.lexsort((found.feature_no, -rounded(found.gain), found.place)))
+    return found.only(starts_run(found.place))
+
+
+def draws(histogram: Histogram, seed: int) -> np.ndarray:
+    """For each count, a uniform draw that depends on its node, its feature and the seed only."""
+    state = (histogram.place << 8 | histogram.feature_no).astype(np.uint64) + np.uint64(seed % 2**32 << 32)
+    for multiplier, shift in _HASH_STEPS:
+        state *= np.uint64(multiplier)
+        state ^= state >> np.uint64(shift)
+    return (state >> np.uint64(32)) / 2.0**32
+
+
+def _best_thresholds(histogram: Histogram, settings: TreeSettings) -> Splits:
+    """Weigh a cut after every value or, for the random splitter, one at each scan's drawn threshold."""
+    if not histogram.keys.size:
+        return Splits()
+    opens_scan = histogram.opens_scan
+    if settings.thresholds == "random":
+        drawn = _drawn_thresholds(histogram, opens_scan, settings.seed)
+        opens_part = opens_scan | starts_run(histogram.value > drawn)
+    else:
+        opens_part = histogram.opens_cell
+    starts = np.flatnonzero(opens_part)
+    best, gain, left_counts = _best_cuts(
+        _class_counts(histogram, opens_part), opens_scan.take(starts), histogram.place.take(starts), settings.criterion
+    )
+    first_right = starts[best + 1]
+    left, right = histogram[first_right - 1], histogram[first_right]
+    if settings.thresholds == "random":
+        threshold = drawn[first_right]
+    else:
+        threshold = left.value + 0.5 if settings.thresholds == "bin_edge" else (left.value + right.value) / 2
+    return Splits(left.place, left.feature_no, threshold, np.zeros_like(best), gain, left_counts)
+
+
+def _drawn_thresholds(histogram: Histogram, opens_scan: np.ndarray, seed: int) -> np.ndarray:
+    starts = np.flatnonzero(opens_scan)
+    sizes = run_lengths(starts, len(opens_scan))
+    least, greatest = histogram[starts], histogram[starts + sizes - 1]
+    return np.repeat(least.value + draws(least, seed) * (greatest.value - least.value), sizes)
+
+
+def _best_category_sets(histogram: Histogram, settings: TreeSettings) -> list[Splits]:
+    """Scan the categories once per class, in the order of that class's share in them."""
+    if not histogram.keys.size:
+        return []
+    counts, cells = _class_counts(histogram, histogram.opens_cell), histogram[histogram.opens_cell]
+    opens_scan = cells.opens_scan
+    scan_no = np.cumsum(opens_scan) - 1
+    found = []
+    for share in counts / counts.sum(axis=0):
+        order = np.lexsort((share, scan_no))
+        best, gain, left_counts = _best_cuts(counts.take(order, axis=1), opens_scan, cells.place, settings.criterion)
+        left_mask, _ = _sum_within_scans(1 << cells.value[order], np.flatnonzero(opens_scan))
+        last_left, no_threshold = cells[best], np.full(len(best), np.nan)
+        found.append(Splits(last_left.place, last_left.feature_no, no_threshold, left_mask[best], gain, left_counts))
+    return found
+
+
+def _class_counts(histogram: Histogram, opens_part: np.ndarray) -> np.ndarray:
+    part_no = np.cumsum(opens_part) - 1
+    return by_class(histogram.class_index, part_no, part_no[-1] + 1, histogram.rows)
+
+
+def _sum_within_scans(amounts: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums along the last axis that begin anew at each start, and their totals. Overwrites ``amounts``."""
+    totals = np.add.reduceat(amounts, starts, axis=-1)
+    amounts[..., starts[1:]] -= totals[..., :-1]
+    return np.cumsum(amounts, axis=-1, out=amounts), totals
 
 
 def _weighted_impurity(counts: np.ndarray, criterion: str) -> np.ndarray:
     """The impurity of each column of class counts, times its rows."""
-    counts = counts.astype(np.float64)
-    rows = counts.sum(axis=0)
+    rows = np.maximum(counts.sum(axis=0), 1)
     if criterion == "gini":
         return rows - np.einsum("ij,ij->j", counts, counts) / rows
     return rows * np.log2(rows) - np.einsum("ij,ij->j", counts, np.log2(np.maximum(counts, 1)))
 
 
-def _in_scans(cells: Histogram, categorical: list[int]) -> tuple[Histogram, np.ndarray]:
-    """Arrange cells in scans, whose beginnings are the left sides to weigh, and give each cell's scan.
-
-    A numeric feature has one scan, by value. A categorical one has a scan per class, by that class's share.
-    """
-    scan = np.cumsum(starts_run(cells.node) | starts_run(cells.feature_no)) - 1
-    if not categorical:
-        return cells, scan
-    is_categorical = np.isin(cells.feature_no, categorical)
-    chosen = np.flatnonzero(is_categorical)
-    shares = cells.counts[:, chosen] / cells.counts[:, chosen].sum(axis=0)
-    orders = [np.flatnonzero(~is_categorical), *[chosen[np.lexsort((share, scan[chosen]))] for share in shares]]
-    scan = np.concatenate([scan[order] * len(orders) + no for no, order in enumerate(orders)])
-    order = np.concatenate(orders)
-    return Histogram(*(column.take(order, axis=-1) for column in cells)), np.cumsum(starts_run(scan)) - 1
-
-
-def _running_sums(amounts: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Sums along the last axis that begin anew at each start. Overwrites ``amounts``."""
-    amounts[..., starts[1:]] -= np.add.reduceat(amounts, starts, axis=-1)[..., :-1]
-    return np.cumsum(amounts, axis=-1, out=amounts)
-
-
-def _thresholds(tree: GrowingTree, cells: Histogram, scan: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The threshold on offer after each cell. A random one may well lie outside the gap to the next cell."""
-    match tree.fit.settings.thresholds:
-        case "midpoint":
-            return (cells.value + np.roll(cells.value, -1)) / 2
-        case "bin_edge":
-            return cells.value + 0.5
-    least, greatest = cells.value[starts], cells.value[np.roll(starts, -1) - 1]
-    return (least + tree.draws(cells.node[starts], cells.feature_no[starts]) * (greatest - least))[scan]
-
-
-def best_splits(tree: GrowingTree, histogram: Histogram) -> Splits:
-    """The split of highest gain for each counted node of the tree's last level that has one on offer."""
-    level, criterion, categorical = tree.levels[-1], tree.fit.settings.criterion, list(tree.fit.categories)
-    cells, scan = _in_scans(histogram, categorical)
-    opens_scan = starts_run(scan)
+def _best_cuts(
+    counts: np.ndarray, opens_scan: np.ndarray, place: np.ndarray, criterion: str
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each node, the first part after which a cut gains most, that gain, and the class counts to its left."""
     starts = np.flatnonzero(opens_scan)
-    is_categorical = np.isin(cells.feature_no, categorical)
-    threshold = _thresholds(tree, cells, scan, starts)
-    in_gap = (cells.value <= threshold) & (threshold < np.roll(cells.value, -1))
-    offers = np.flatnonzero(~np.roll(opens_scan, -1) & (is_categorical | in_gap))
-
-    counted = slice(histogram.node[0], histogram.node[-1] + 1)
-    node = cells.node[offers] - counted.start
-    totals = np.ascontiguousarray(level.class_counts[counted].T)
-    left = _running_sums(cells.counts, starts).take(offers, axis=1)
-    removed = _weighted_impurity(totals, criterion)[node] - _weighted_impurity(left, criterion)
-    removed -= _weighted_impurity(totals.take(node, axis=1) - left, criterion)
-    gain = np.maximum(removed / level.rows[counted][node], 0)
-
-    score, top_score = rounded(gain), np.zeros(totals.shape[1])
-    np.maximum.at(top_score, node, score)
-    tied = np.flatnonzero(score == top_score[node])
-    tied = tied[np.argsort(cells.feature_no[offers[tied]], kind="stable")]
-    nodes, first = np.unique(node[tied], return_index=True)
-    best = tied[first]
-    cell = offers[best]
-
-    left_mask = _running_sums(is_categorical << (cells.value * is_categorical), starts)[cell]
-    threshold = np.where(is_categorical[cell], np.nan, threshold[cell])
-    return Splits(counted.start + nodes, cells.feature_no[cell], threshold, left_mask, gain[best], left[:, best].T)
+    sizes = run_lengths(starts, len(opens_scan))
+    left, totals = _sum_within_scans(counts, starts)
+    right = np.repeat(totals, sizes, axis=1)
+    right -= left
+    removed = np.repeat(_weighted_impurity(totals, criterion), sizes)
+    removed -= _weighted_impurity(left, criterion)
+    removed -= _weighted_impurity(right, criterion)
+    gain = np.maximum(removed / np.repeat(totals.sum(axis=0), sizes), 0)
+
+    score = rounded(gain)
+    score[starts - 1] = np.nan
+    node_starts = np.flatnonzero(starts_run(place))
+    top_score = np.repeat(np.fmax.reduceat(score, node_starts), run_lengths(node_starts, len(place)))
+    tied = np.flatnonzero(score == top_score)
+    best = tied[starts_run(place[tied])]
+    return best, gain[best], left[:, best].T.astype(np.int64)

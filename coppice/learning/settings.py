@@ -18,8 +18,8 @@ class TreeSettings:
 
     The ``best`` splitter weighs every midpoint between neighbouring values of a node's rows or, given
     ``max_bins``, the edges of that many equal-frequency bins. The ``random`` splitter weighs one random
-    threshold per feature and node. A split needs a gain of ``min_info_gain``, and its gain times the node's
-    share of all rows has to reach ``min_impurity_decrease``.
+    threshold per feature and node. A split needs a node of ``min_samples_split`` rows and a gain of
+    ``min_info_gain``, and its gain times the node's share of all rows has to reach ``min_impurity_decrease``.
     """
 
     max_depth: int = MAX_TREE_DEPTH
@@ -28,6 +28,7 @@ class TreeSettings:
     min_info_gain: float = 0.0
     splitter: str = "best"
     min_impurity_decrease: float = 0.0
+    min_samples_split: int = 2
     seed: int = DEFAULT_SEED
 
     def __post_init__(self):
@@ -41,6 +42,8 @@ class TreeSettings:
             raise ValueError("max_bins must be at least 2, and applies to the 'best' splitter only.")
         if not (self.min_info_gain >= 0 and self.min_impurity_decrease >= 0):
             raise ValueError("min_info_gain and min_impurity_decrease must not be negative.")
+        if self.min_samples_split < 2:
+            raise ValueError(f"min_samples_split must be at least 2, got {self.min_samples_split}.")
 
     @property
     def thresholds(self) -> str:

@@ -9,10 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.learning.bins import snap_to_bins
-from coppice.learning.blocks import BLOCK_ROWS, pack, parts_of, rows_by_tree, take_rows, unpack
-from coppice.learning.histograms import CACHED_ROWS, ValueCounter, starts_run
-from coppice.learning.levels import GROWN_SCHEMA, GrowingTree, Splits
+from coppice.learning.blocks import BLOCK_ROWS, blocks_with_trees, pack, parts_of, rows_by_level, take_rows, unpack
+from coppice.learning.histograms import ValueCounter, starts_run
+from coppice.learning.levels import GROWN_SCHEMA, GrowingTree, Level
 from coppice.learning.scans import best_splits
 from coppice.schema import CLASS_COUNT
 from coppice.sources.tables import materialize
@@ -62,50 +61,48 @@ def _open_node_rows(trees: Sequence[GrowingTree]) -> np.ndarray:
 
 def _task_count(blocks: DataFrame, trees: Sequence[GrowingTree]) -> int:
     cores = blocks.sparkSession.sparkContext.defaultParallelism
-    return max(2 * cores, int(_open_node_rows(trees).sum()) // BLOCK_ROWS)
+    return int(np.clip(_open_node_rows(trees).sum() // BLOCK_ROWS, 2 * cores, 64 * cores))
 
 
 def _cut_by_node(trees: Sequence[GrowingTree], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One task's rows as a block per tree and open node; rows that have reached a leaf are left behind."""
     sizes = _open_node_rows(trees)
-    for tree, matrix, rows in rows_by_tree(batches, trees):
-        at = np.zeros_like(rows)
-        for level in tree.levels:
-            stopped = np.flatnonzero(level.is_open[at])
-            if stopped.size:
-                stopped = stopped[np.argsort(at[stopped], kind="stable")]
-                starts = np.flatnonzero(starts_run(at[stopped]))
-                nodes = at[stopped[starts]]
+    for matrix, learning in blocks_with_trees(batches, trees):
+        for tree in learning:
+            for level, nodes, rows_of_nodes in _rows_of_open_nodes(tree, matrix):
                 yield pa.record_batch(
                     {
                         "tree_no": np.full(len(nodes), tree.tree_no, np.int32),
                         "place": level.place[nodes],
                         "node_rows": level.rows[nodes],
                         "size_rank": len(sizes) - np.searchsorted(sizes, level.rows[nodes], side="right"),
-                        "data": [pack(take_rows(matrix, part)) for part in np.split(rows[stopped], starts[1:])],
+                        "data": [pack(take_rows(matrix, rows)) for rows in rows_of_nodes],
                     }
                 )
-            rows, at = level.descend(matrix, rows, at)
+
+
+def _rows_of_open_nodes(tree: GrowingTree, matrix: np.ndarray) -> Iterator[tuple[Level, np.ndarray, list[np.ndarray]]]:
+    """Level by level, the open nodes that a block's rows reach, and the rows of each."""
+    for level, rows, at in rows_by_level(tree, matrix):
+        stopped = np.flatnonzero(level.is_open[at])
+        if stopped.size:
+            stopped = stopped[np.argsort(at[stopped], kind="stable")]
+            starts = np.flatnonzero(starts_run(at[stopped]))
+            yield level, at[stopped[starts]], np.split(rows[stopped], starts[1:])
 
 
 def _grow_subtree(tree: GrowingTree, place: int, matrix: np.ndarray) -> pa.Table:
     """The node at ``place`` and everything below it, given all the rows that reach it."""
     values, class_index, _ = parts_of(matrix)
-    snap_to_bins(values, tree)
-    counter = ValueCounter(values, class_index)
-    subtree = replace(tree, levels=[])
+    counter = ValueCounter.of(values, class_index).binned(tree.bin_edges)
+    subtree, nodes = replace(tree, levels=[]), []
     subtree.add_level(place.bit_length() - 1, np.array([place]), np.bincount(class_index, None, CLASS_COUNT)[None])
     rows, at = np.arange(len(values)), np.zeros(len(values), np.int64)
-    while (level := subtree.levels[-1]).is_open.any():
-        groups = _in_groups_of_nodes(np.flatnonzero(level.is_open[at]), at)
-        found = [best_splits(subtree, counter.histogram(rows[group], at[group])) for group in groups]
-        subtree.extend(level.is_open, Splits(*map(np.concatenate, zip(*found))))
+    while subtree.is_growing():
+        level = subtree.levels[-1]
+        searched = np.flatnonzero(level.is_open[at])
+        rows, at = rows[searched], at[searched]
+        best = best_splits(counter.histogram(rows, at, level.place, whole_nodes=True), tree.fit)
+        nodes.append(subtree.close_level(level.is_open, best))
         rows, at = level.descend(values, rows, at)
-    return subtree.closed_nodes()
-
-
-def _in_groups_of_nodes(searched: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
-    """Divide the searched positions of ``at`` into groups of whole nodes, each of about ``CACHED_ROWS`` rows."""
-    searched = searched[np.argsort(at[searched])]
-    nodes = at[searched]
-    return np.split(searched, np.unique(np.searchsorted(nodes, nodes[::CACHED_ROWS]))[1:])
+    return pa.concat_tables(nodes).combine_chunks()

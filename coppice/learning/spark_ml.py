@@ -16,6 +16,7 @@ from coppice.functions.classes import commonest_class
 from coppice.learning.settings import Fit, TreeSettings
 from coppice.operators.splits import in_subsets
 from coppice.schema import CLASS_COUNT, LABEL, TABLE_SCHEMAS
+from coppice.session import cached
 from coppice.sources.folders import scratch_folder
 from coppice.sources.tables import small_table
 from coppice.trees.structure import NODE_COLUMNS
@@ -27,8 +28,8 @@ _SAVED_NODE_SCHEMA = (
 
 
 def _parameters(settings: TreeSettings) -> dict:
-    if settings.max_bins is None or settings.min_impurity_decrease:
-        raise ValueError(f"Spark ML needs max_bins and has no min_impurity_decrease, got {settings}.")
+    if settings.max_bins is None or settings.min_impurity_decrease or settings.min_samples_split > 2:
+        raise ValueError(f"Spark ML needs max_bins and has no min_impurity_decrease or min_samples_split: {settings}.")
     return {
         "featuresCol": "vector",
         "labelCol": "class_index",
@@ -51,11 +52,11 @@ def _fit(estimator, examples: DataFrame, categories: Mapping[int, int]):
     vectors = examples.select(
         array_to_vector(F.col("features")).alias("vector", metadata={"ml_attr": features}),
         (F.col(LABEL) - 1.0).alias("class_index", metadata={"ml_attr": label}),
-    ).persist()
-    try:
+    )
+    with cached(vectors):
+        # Spark ML begins by reading one row, which would fill the first partition's cache with all cores waiting.
+        vectors.count()
         return estimator.fit(vectors)
-    finally:
-        vectors.unpersist()
 
 
 def import_saved_tree(spark: SparkSession, path: str, run_id: int, first_class: int = 1) -> DataFrame:

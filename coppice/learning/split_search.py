@@ -1,6 +1,6 @@
 """Finding the best splits in Spark SQL, for features with any number of values.
 
-The input is a table of class counts by ``tree_no``, ``node``, ``feature_no`` and ``value``. It has one row per
+The input is a table of class counts by ``tree_no``, ``place``, ``feature_no`` and ``value``. It has one row per
 distinct value, however many examples a node holds. Running sums along a feature's values give the left side of
 every possible split at once.
 """
@@ -55,7 +55,7 @@ def candidate_splits(value_counts: DataFrame, fits: Mapping[int, Fit]) -> DataFr
             "IF(is_categorical, shiftleft(1L, int(value)), 0L) AS category_bit",
         )
     )
-    keys, amounts = ["tree_no", "node", "feature_no", "scan"], [*CLASS_COLUMNS, "category_bit"]
+    keys, amounts = ["tree_no", "place", "feature_no", "scan"], [*CLASS_COLUMNS, "category_bit"]
     return (
         sum_along_values(scans, keys, amounts, order="position, value")
         .withColumnRenamed("category_bit_so_far", "left_mask")
@@ -78,7 +78,7 @@ def best_rule_per_feature(examples: DataFrame, names: Sequence[str] = FEATURES)
         examples.select(LABEL, F.posexplode("features").alias("feature_no", "value"))
         .groupBy("feature_no", "value")
         .agg(*count_by_class())
-        .selectExpr("*", f"explode(sequence(0, {len(CRITERIA) - 1})) AS tree_no", "0 AS node", "0D AS draw")
+        .selectExpr("*", f"explode(sequence(0, {len(CRITERIA) - 1})) AS tree_no", "1 AS place", "0D AS draw")
     )
     fits = {tree_no: Fit(TreeSettings(criterion=name)) for tree_no, name in enumerate(CRITERIA)}
     ranking = Window.partitionBy("criterion").orderBy(F.desc("gain"), "feature_no")

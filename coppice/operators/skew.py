@@ -9,19 +9,21 @@ from pyspark.sql import functions as F
 from coppice.sources.tables import materialize
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_WINDOW_ROWS = 500_000
 ROWS_PER_SALT = 500_000
 
+_SO_FAR = "ROWS UNBOUNDED PRECEDING"
+_OVERALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
-def salt_both(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, rows_per_salt: int = ROWS_PER_SALT
-) -> tuple[DataFrame, DataFrame]:
+
+def salt_both(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> tuple[DataFrame, DataFrame]:
     """Add a ``salt`` that cuts each key's rows into groups of bounded size, and copy the lookup to each.
 
-    Only keys with more than ``rows_per_salt`` rows are cut, by a hash of ``spread_by``. The list of such keys
+    Only keys with more than ``ROWS_PER_SALT`` rows are cut, by a hash of ``spread_by``. The list of such keys
     is broadcast if it is short; if it is not, no key stands out and a plain join is balanced.
     """
     hot_keys = materialize(
-        rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts")).where("salts > 1"),
+        rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts")).where("salts > 1"),
         "hot_keys",
     ).withColumnRenamed(key, "hot_key")
     if hot_keys.count() <= MAX_BROADCAST_ROWS:
@@ -38,25 +40,39 @@ def salt_both(
     )
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "left"
-) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
     """Join rows to a table with one row per key: by broadcast if it counts few rows, else with salted keys."""
     if lookup.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), key, how)
-    rows, lookup = salt_both(rows, lookup, key, spread_by, ROWS_PER_SALT)
+    rows, lookup = salt_both(rows, lookup, key, spread_by)
     return rows.join(lookup, [key, "salt"], how).drop("salt")
 
 
-def sum_along_values(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str], order: str = "value") -> DataFrame:
+def sum_along_values(
+    rows: DataFrame, keys: Sequence[str], amounts: Sequence[str], order: str = "value", most_values: int = 2**32
+) -> DataFrame:
     """Running sums over rows that hold each 32-bit ``value`` of a key once.
 
     Adds ``<amount>_so_far`` and ``<amount>_total`` for each amount, the ``next_value``, and the key's
-    ``least_value`` and ``greatest_value``. Values are summed within stretches that share their upper 16 bits,
-    and stretches among themselves, so no window has more than 65,536 rows. ``order`` applies within a stretch.
+    ``least_value`` and ``greatest_value``. A window per key does this if the caller knows that ``most_values``
+    of any key are few. Otherwise values are summed within stretches that share their upper 16 bits, and
+    stretches among themselves, so no window has more than 65,536 rows; ``order`` then applies within a stretch.
     """
+    if most_values > MAX_WINDOW_ROWS:
+        return _sum_along_stretches(rows, keys, amounts, order)
+    within = f"PARTITION BY {', '.join(keys)} ORDER BY {order}"
+    return rows.selectExpr(
+        "*",
+        *[f"sum({name}) OVER ({within} {_SO_FAR}) AS {name}_so_far" for name in amounts],
+        *[f"sum({name}) OVER ({within} {_OVERALL}) AS {name}_total" for name in amounts],
+        f"lead(value) OVER ({within}) AS next_value",
+        f"min(value) OVER ({within} {_OVERALL}) AS least_value",
+        f"max(value) OVER ({within} {_OVERALL}) AS greatest_value",
+    )
+
+
+def _sum_along_stretches(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str], order: str) -> DataFrame:
     across = f"PARTITION BY {', '.join(keys)} ORDER BY stretch"
-    so_far, overall = "ROWS UNBOUNDED PRECEDING", "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     rows = rows.withColumn("stretch", F.shiftright("value", 16))
     stretches = (
         rows.groupBy(*keys, "stretch")
@@ -64,17 +80,17 @@ def sum_along_values(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str
         .selectExpr(
             *keys,
             "stretch",
-            *[f"sum({name}) OVER ({across} {so_far}) - {name} AS {name}_before" for name in amounts],
-            *[f"sum({name}) OVER ({across} {overall}) AS {name}_total" for name in amounts],
+            *[f"sum({name}) OVER ({across} {_SO_FAR}) - {name} AS {name}_before" for name in amounts],
+            *[f"sum({name}) OVER ({across} {_OVERALL}) AS {name}_total" for name in amounts],
             f"lead(low) OVER ({across}) AS value_after",
-            f"min(low) OVER ({across} {overall}) AS least_value",
-            f"max(high) OVER ({across} {overall}) AS greatest_value",
+            f"min(low) OVER ({across} {_OVERALL}) AS least_value",
+            f"max(high) OVER ({across} {_OVERALL}) AS greatest_value",
         )
     )
     within = f"PARTITION BY {', '.join(keys)}, stretch ORDER BY {order}"
     return rows.join(stretches.hint("merge"), [*keys, "stretch"]).selectExpr(
         "*",
-        *[f"{name}_before + sum({name}) OVER ({within} {so_far}) AS {name}_so_far" for name in amounts],
+        *[f"{name}_before + sum({name}) OVER ({within} {_SO_FAR}) AS {name}_so_far" for name in amounts],
         f"coalesce(lead(value) OVER ({within}), value_after) AS next_value",
     )
 

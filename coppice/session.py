@@ -1,10 +1,11 @@
 """Starting and configuring a session, and running independent Spark actions side by side in it."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Fused into one generated method, a scan of all 54 features is recompiled by the JVM whenever another column
 # shows its first null. Below this width operators are still fused; wider ones get small methods of their own.
@@ -24,6 +25,16 @@ def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     return unset
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while they are read repeatedly. Lost partitions are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run actions at the same time, so that one's small stages fill the cores that another leaves idle.
 

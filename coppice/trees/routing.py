@@ -30,7 +30,10 @@ def feature_matrix(features: pa.Array) -> np.ndarray:
 
 def goes_left(values: np.ndarray, thresholds: np.ndarray, masks: np.ndarray) -> np.ndarray:
     """Apply split rules. A numeric rule has an empty mask; a categorical one has NaN as its threshold."""
-    return (values <= thresholds) | ((masks >> (values & MISSING_CATEGORY)) & 1).astype(bool)
+    left = values <= thresholds
+    if masks.any():
+        left |= ((masks >> (values & MISSING_CATEGORY)) & 1).astype(bool)
+    return left
 
 
 def _as_arrays(rules: pa.Table) -> dict[str, np.ndarray]:

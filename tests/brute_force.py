@@ -51,7 +51,7 @@ def grow(all_rows, settings: TreeSettings) -> list[tuple]:
             for no in range(len(columns) if len(path) < settings.max_depth and max(counts) < len(rows) else 0)
             for at in thresholds(rows, no)
         ]
-        if offers:
+        if offers and len(rows) >= settings.min_samples_split:
             loss, feature_no, threshold = min(offers)
             decrease = -loss * (len(rows) / len(all_rows))
             if -loss >= settings.min_info_gain and decrease >= settings.min_impurity_decrease:

@@ -12,6 +12,7 @@ from coppice.learning.blocks import pack, unpack
 from coppice.learning.growth import grow_trees
 from coppice.learning.histograms import ValueCounter, add_up
 from coppice.learning.settings import Fit, TreeSettings
+from coppice.operators import skew
 from coppice.trees import structure
 from tests import brute_force
 from tests.support import examples_of, rows_of
@@ -22,6 +23,7 @@ BEST_SPLIT_SETTINGS = [
     TreeSettings(max_depth=20, min_impurity_decrease=0.01),
     TreeSettings(max_depth=5, max_bins=6),
     TreeSettings(max_depth=4, max_bins=16, criterion="entropy"),
+    TreeSettings(max_depth=8, min_samples_split=30),
     TreeSettings(max_depth=0),
 ]
 RANDOM_FIT = Fit(TreeSettings(max_depth=5, splitter="random"))
@@ -80,6 +82,7 @@ def test_best_splits_equal_brute_force(grown, run_id):
         pytest.param(large_nodes, "ONE_STEP_ROWS", 0, id="packed counts added in two steps"),
         pytest.param(large_nodes, "MAX_PACKED_VALUES", 0, id="counts searched in SQL"),
         pytest.param(growth, "REGROUP_AFTER", 2, id="rows regrouped by node"),
+        pytest.param(skew, "MAX_WINDOW_ROWS", 0, id="bins summed by stretches"),
     ],
 )
 def test_trees_do_not_depend_on_how_the_work_is_spread(spark, grown, monkeypatch, module, limit, value):
@@ -171,10 +174,10 @@ def test_packing_is_exact(kind):
 
 def test_histograms_of_parts_add_up_to_that_of_the_whole():
     values, class_index = np.int32([row[0] for row in ROWS]), np.int32([row[1] - 1 for row in ROWS])
-    counter = ValueCounter(values, class_index)
+    counter = ValueCounter.of(values, class_index)
 
     def counted(rows: np.ndarray) -> np.ndarray:
-        return counter.histogram(rows, np.full(len(rows), 3)).as_matrix()
+        return counter.histogram(rows, np.full(len(rows), 3), np.arange(4, 8)).as_matrix()
 
     everything = np.arange(len(ROWS))
     assert np.array_equal(add_up(map(counted, np.array_split(everything, 40))).as_matrix(), counted(everything))
