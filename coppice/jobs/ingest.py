@@ -1,12 +1,9 @@
 """Moving examples between delivered CSV files and tables."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.operators.examples import labelled
 from coppice.schema import LABEL
-from coppice.session import side_by_side
 from coppice.sources.lines import (
     explain_faults,
     format_line,
@@ -40,10 +37,14 @@ def quarantine_lines(spark: SparkSession, input_path: str, output: str) -> DataF
 
 
 def load_for_training(spark: SparkSession, input_path: str, output: str) -> DataFrame:
-    """Parse the complete, labelled lines once into ``examples``, and set the others aside."""
-    examples = parse_lines(read_lines(spark, input_path).where(is_trainable()), "line_id")
-    load = partial(write_table, examples, output, "examples")
-    return side_by_side(spark, load, partial(quarantine_lines, spark, input_path, output))[0]
+    """Parse the complete, labelled lines once into ``examples``, and set the others aside in ``quarantined_lines``."""
+    lines = read_lines(spark, input_path)
+    written = write_tables(
+        output,
+        examples=parse_lines(lines.where(is_trainable()), "line_id"),
+        quarantined_lines=explain_faults(lines.where(~is_trainable())),
+    )
+    return written["examples"]
 
 
 def export_by_class(parcels: DataFrame, output: str) -> DataFrame:

@@ -16,18 +16,19 @@ _SO_FAR = "ROWS UNBOUNDED PRECEDING"
 _OVERALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
+def broadcast_if_short(rows: DataFrame) -> DataFrame:
+    """Count a stored table of narrow rows, and mark it for broadcast if they are few."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def salt_both(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> tuple[DataFrame, DataFrame]:
     """Add a ``salt`` that cuts each key's rows into groups of bounded size, and copy the lookup to each.
 
     Only keys with more than ``ROWS_PER_SALT`` rows are cut, by a hash of ``spread_by``. The list of such keys
     is broadcast if it is short; if it is not, no key stands out and a plain join is balanced.
     """
-    hot_keys = materialize(
-        rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts")).where("salts > 1"),
-        "hot_keys",
-    ).withColumnRenamed(key, "hot_key")
-    if hot_keys.count() <= MAX_BROADCAST_ROWS:
-        hot_keys = F.broadcast(hot_keys)
+    by_key = rows.groupBy(F.col(key).alias("hot_key")).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts"))
+    hot_keys = broadcast_if_short(materialize(by_key.where("salts > 1"), "hot_keys"))
     salts = F.coalesce("salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

@@ -1,5 +1,6 @@
 """Starting and configuring a session, and running independent Spark actions side by side in it."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,10 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 # shows its first null. Below this width operators are still fused; wider ones get small methods of their own.
 WIDE_TABLE_DEFAULTS = {"spark.sql.codegen.maxFields": "50"}
 
+# An unattended job opens no web page, and doesn't record the Python call site of every column that it builds.
+UNATTENDED_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def start_session(app_name: str = "coppice") -> SparkSession:
     """The session of a command-line job. Master, memory and folders are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=UNATTENDED_SETTINGS).getOrCreate()
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process rather than on a cluster."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:

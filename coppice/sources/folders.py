@@ -1,11 +1,13 @@
 """Folders on the file system that the whole cluster shares."""
 
-import re
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+from coppice.session import is_single_machine
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -15,7 +17,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_single_machine(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="coppice-"))
     return context.getCheckpointDir()
@@ -60,7 +62,22 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder within one file system."""
-    file_system, located = _locate(spark, source)
-    if not file_system.rename(located, _locate(spark, target)[1]):
+    """Rename a file or folder within one file system, to a path that is not taken."""
+    file_system, located = _locate(spark, target)
+    file_system.mkdirs(located.getParent())
+    if file_system.exists(located) or not file_system.rename(_locate(spark, source)[1], located):
         raise OSError(f"Could not move {source} to {target}.")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small, new file."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.create(located, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return stream.readAllBytes().decode()

@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.schema import TABLE_SCHEMAS
+from coppice.session import WIDE_TABLE_DEFAULTS, set_defaults
 from coppice.sources.folders import exists, make_folder, move
-from coppice.sources.tables import read_table
+from coppice.sources.tables import read_table, table_path
 
 Result = TypeVar("Result")
 
 
-def read_inbox(spark: SparkSession, inbox: str, table: str, bytes_per_batch: int | None = None) -> DataFrame:
+def read_inbox(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows that arrive in a folder or its subfolders, with the declared schema of the named table."""
+    set_defaults(spark, WIDE_TABLE_DEFAULTS)
     reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("recursiveFileLookup", True)
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(inbox)
 
 
@@ -27,22 +29,32 @@ def backfill(
     tables: Sequence[str],
     folder: str,
     job: Callable[..., Result],
-    deliveries: int = 3,
+    batches: int = 3,
 ) -> Result:
-    """Run a streaming job over stored tables, which reach it whole and unchanged in several deliveries.
+    """Run a streaming job over stored tables, which reach it whole and unchanged in at least ``batches`` batches.
 
-    Rows are dealt to the deliveries in turn. ``job`` takes one stream per table and is started anew after each
-    delivery, as a scheduler would start it. Returns what its last start returned.
+    ``job`` takes one stream per table. A table of enough files is streamed where it lies. A batch can't hold
+    part of a file, so any other table is divided into deliveries under ``folder``, and the job is started anew
+    after each one. Returns what its last start returned.
     """
-    turn = F.pmod(F.col("_metadata.row_index") + F.hash("_metadata.file_name"), F.lit(deliveries))
+    streams, divided = [], []
     for table in tables:
-        rows = read_table(spark, data_dir, table).withColumn("delivery", turn)
-        rows.write.partitionBy("delivery").parquet(f"{folder}/undelivered/{table}")
-        make_folder(spark, f"{folder}/inbox/{table}")
-    for delivery in range(deliveries):
-        for table in tables:
-            files = f"{folder}/undelivered/{table}/delivery={delivery}"
-            if exists(spark, files):
-                move(spark, files, f"{folder}/inbox/{table}/delivery-{delivery}")
-        result = job(*[read_inbox(spark, f"{folder}/inbox/{table}", table) for table in tables])
+        rows = read_table(spark, data_dir, table)
+        if files_per_batch := len(rows.inputFiles()) // batches:
+            streams.append(read_inbox(spark, table_path(data_dir, table), table, files_per_batch))
+        else:
+            divided.append(f"{folder}/deliveries/{table}")
+            _divide(rows, divided[-1], batches)
+            streams.append(read_inbox(spark, f"{divided[-1]}/inbox", table))
+    for delivery in range(batches if divided else 1):
+        for of_table in divided:
+            if exists(spark, files := f"{of_table}/waiting/delivery={delivery}"):
+                move(spark, files, f"{of_table}/inbox/delivery-{delivery}")
+        result = job(*streams)
     return result
+
+
+def _divide(rows: DataFrame, folder: str, deliveries: int) -> None:
+    turn = F.pmod(F.col("_metadata.row_index") + F.hash("_metadata.file_name"), F.lit(deliveries))
+    rows.withColumn("delivery", turn).write.partitionBy("delivery").parquet(f"{folder}/waiting")
+    make_folder(rows.sparkSession, f"{folder}/inbox")

@@ -1,17 +1,24 @@
 """Upserts on plain Parquet that can be stopped and repeated at any moment."""
 
+import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coppice.sources.folders import exists, list_names
+from coppice.session import cached
+from coppice.sources.folders import list_names, move, read_text, size_in_bytes, write_text
 from coppice.sources.tables import small_table
 
-_DONE = "_SUCCESS"
+# A table starts with one bucket. When they outgrow this size, the next merge divides it into more.
+BUCKET_BYTES = 256 * 2**20
+_BUCKET_GROWTH, _MOST_BUCKETS = 16, 4096
+
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def id_range(column: str) -> str:
@@ -19,13 +26,20 @@ def id_range(column: str) -> str:
     return f"shiftright({column}, 20)"
 
 
+class _Contents(NamedTuple):
+    """The folder of each bucket, None for an empty one, and the number of buckets that the next merge makes."""
+
+    folders: Sequence[str | None] = (None,)
+    next_buckets: int = 1
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, divided into buckets so that a merge rewrites only what it touches.
 
-    Each merge writes its buckets to a new folder, ``<number>-<attempt>-<label>/bucket=<n>``, which counts
-    once Spark has marked it as done. Nothing is changed in place: readers see a merge whole or not at all,
-    and a stopped merge leaves only a folder that is ignored. One job at a time may write.
+    A merge writes its buckets to a new folder under ``data``, and then moves a list of all current bucket
+    folders into ``merges``. Nothing is changed in place: readers see a merge whole or not at all, and a stopped
+    merge leaves only a folder that is ignored. One job at a time may write.
 
     ``locality`` is a SQL expression; rows that agree in it share a bucket.
     """
@@ -35,20 +49,20 @@ class KeyedTable:
     schema: str
     key: Sequence[str]
     locality: str
-    buckets: int = 64
 
     def read(self) -> DataFrame:
         """The rows as of now; later merges don't change the returned DataFrame."""
-        return self._read(range(self.buckets))
+        return self._read(self._contents(self._merges()).folders)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of only those buckets that the given rows fall into."""
-        return self._read(self._buckets_of(rows))
+        folders = self._contents(self._merges()).folders
+        return self._read(folders[bucket] for bucket in self._buckets_of(rows, len(folders)))
 
-    def has_merged(self, label: str) -> bool:
-        """Whether a merge with this label has finished."""
-        attempts = [name for name in list_names(self.spark, self.path) if name.split("-", 2)[-1] == label]
-        return any(exists(self.spark, f"{self.path}/{name}/{_DONE}") for name in attempts)
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced and of stopped merges, which may be removed while no job uses the table."""
+        used = {folder.split("/")[0] for folder in self._contents(self._merges()).folders if folder}
+        return [f"{self.path}/data/{name}" for name in list_names(self.spark, f"{self.path}/data") if name not in used]
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Insert rows, replacing those that have the same key."""
@@ -58,49 +72,59 @@ class KeyedTable:
 
         self.merge(rows, replace, label)
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str = ""
-    ) -> None:
+    def merge(self, changes: DataFrame, combine: Combine, label: str = "") -> None:
         """Replace the buckets that ``changes`` touch by ``combine(their stored rows, changes)``.
 
         A merge with a label takes effect once, however often it is repeated.
         """
-        changes = changes.persist()
-        try:
-            # Evaluated even for a repeated batch: a stream saves its state only when the batch is read.
-            touched = self._buckets_of(changes)
-            if touched and not (label and self.has_merged(label)):
-                self._write(combine(self._read(touched), changes), label)
-        finally:
-            changes.unpersist()
-
-    def _bucket(self) -> Column:
-        return F.expr(f"pmod(xxhash64({self.locality}), {self.buckets})")
-
-    def _buckets_of(self, rows: DataFrame) -> list[int]:
-        return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
-
-    def _read(self, buckets: Collection[int]) -> DataFrame:
-        missing = {f"bucket={bucket}" for bucket in buckets}
-        folders = []
-        for merge in reversed(list_names(self.spark, self.path)):
-            names = list_names(self.spark, f"{self.path}/{merge}")
-            if _DONE in names:
-                folders += [f"{self.path}/{merge}/{name}" for name in names if name in missing]
-                missing.difference_update(names)
-            if not missing:
-                break
-        if not folders:
+        merges = self._merges()
+        if label and any(name.partition("-")[2] == label for name in merges):
+            # A stream saves its state only when the batch is read, so a repeated batch is read all the same.
+            changes.write.format("noop").mode("append").save()
+            return
+        folders, buckets = self._contents(merges)
+        attempt = uuid.uuid4().hex
+        with cached(changes):
+            touched = self._buckets_of(changes, buckets) if buckets == len(folders) else range(len(folders))
+            self._write(combine(self._read(folders[bucket] for bucket in touched), changes), buckets, attempt)
+
+        written = self._bucket_folders(attempt)
+        current = {bucket: folder for bucket, folder in enumerate(folders) if bucket not in touched} | written
+        is_outgrown = size_in_bytes(self.spark, f"{self.path}/data/{attempt}") > BUCKET_BYTES * max(len(written), 1)
+        next_buckets = min(buckets * _BUCKET_GROWTH, _MOST_BUCKETS) if is_outgrown else buckets
+        self._commit(_Contents([*map(current.get, range(buckets))], next_buckets), attempt, merges, label)
+
+    def _merges(self) -> list[str]:
+        return list_names(self.spark, f"{self.path}/merges")
+
+    def _contents(self, merges: Sequence[str]) -> _Contents:
+        if not merges:
+            return _Contents()
+        return _Contents(**json.loads(read_text(self.spark, f"{self.path}/merges/{merges[-1]}")))
+
+    def _commit(self, contents: _Contents, attempt: str, merges: Sequence[str], label: str) -> None:
+        draft = f"{self.path}/data/{attempt}/_contents.json"
+        write_text(self.spark, draft, json.dumps(contents._asdict()))
+        if self._merges() != merges:
+            raise RuntimeError(f"Another job changed {self.path} during this merge, which was not applied.")
+        move(self.spark, draft, f"{self.path}/merges/{len(merges):010d}-{label}")
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.expr(f"pmod(xxhash64({self.locality}), {buckets})")
+
+    def _buckets_of(self, rows: DataFrame, buckets: int) -> set[int]:
+        return {0} if buckets == 1 else {no for (no,) in rows.select(self._bucket(buckets)).distinct().collect()}
+
+    def _bucket_folders(self, attempt: str) -> dict[int, str]:
+        names = list_names(self.spark, f"{self.path}/data/{attempt}")
+        return {int(name.removeprefix("bucket=")): f"{attempt}/{name}" for name in names if name.startswith("bucket=")}
+
+    def _read(self, folders: Iterable[str | None]) -> DataFrame:
+        paths = [f"{self.path}/data/{folder}" for folder in folders if folder]
+        if not paths:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def _write(self, rows: DataFrame, label: str) -> None:
-        number = 1 + max((int(name.split("-")[0]) for name in list_names(self.spark, self.path)), default=0)
-        (
-            rows.to(StructType.fromDDL(self.schema))
-            .withColumn("bucket", self._bucket())
-            .hint("rebalance", "bucket")
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy("bucket")
-            .parquet(f"{self.path}/{number:010d}-{uuid.uuid4().hex[:8]}-{label}")
-        )
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, buckets: int, attempt: str) -> None:
+        bucketed = rows.to(StructType.fromDDL(self.schema)).withColumn("bucket", self._bucket(buckets))
+        bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.path}/data/{attempt}")

@@ -7,8 +7,9 @@ against the format first, and only matching lines are parsed.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coppice.operators.skew import broadcast_if_short
 from coppice.schema import CLASS_COUNT, FEATURES, LABEL, LINE_FIELDS, LINE_SCHEMA, MEASURES
-from coppice.sources.tables import read_as, spread_if_small
+from coppice.sources.tables import materialize, read_as, spread_if_small
 
 # A plain integer is an optional minus and one to nine ASCII digits.
 _INTEGER = "-?+[0-9]{1,9}+"
@@ -31,7 +32,8 @@ def _read_numbered_text(spark: SparkSession, path: str) -> DataFrame:
     """Number the lines of text files without bringing a file into one task.
 
     A task numbers the lines of the blocks it reads; a block's first number follows from the line counts of
-    the blocks before it. A line's id is a hash of its file and number, so a rerun gives the same ids.
+    the blocks before it. The lines are stored in between, as a second scan might cut the files into other
+    blocks. A line's id is a hash of its file and number, so a rerun gives the same ids.
     """
     text = spark.read.text(path, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -39,6 +41,7 @@ def _read_numbered_text(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
     )
+    text = materialize(text, "delivered_text")
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
     shifts = (
         text.groupBy("file_name", "block")
@@ -46,7 +49,7 @@ def _read_numbered_text(spark: SparkSession, path: str) -> DataFrame:
         .select("file_name", "block", (lines_so_far - F.col("last_position")).alias("shift"))
     )
     return (
-        text.join(shifts, ["file_name", "block"])
+        text.join(broadcast_if_short(materialize(shifts, "line_shifts")), ["file_name", "block"])
         .withColumn("line_no", F.col("position") + F.col("shift"))
         .select(F.xxhash64("file_name", "line_no").alias("line_id"), "file_name", "line_no", "line_text")
     )
@@ -98,5 +101,6 @@ def explain_faults(faulty_lines: DataFrame) -> DataFrame:
 
 
 def format_line() -> Column:
-    """A parcel's 55 fields as one line of the delivery format."""
-    return F.expr(f"array_join(CAST(array({', '.join(LINE_FIELDS)}) AS array<string>), ',', '')")
+    """A parcel's 55 fields as one line of the delivery format. Most are 0, which needs no conversion."""
+    fields = [f"IF({name} = 0, '0', coalesce(string({name}), ''))" for name in LINE_FIELDS]
+    return F.expr(f"concat_ws(',', {', '.join(fields)})")

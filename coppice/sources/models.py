@@ -38,7 +38,7 @@ def save_model(model: Model, folder: str) -> None:
 
 def saved_trees(spark: SparkSession, folder: str) -> DataFrame:
     """The nodes of all trees saved in a folder."""
-    return read_or_empty(spark, folder, "tree_nodes", TABLE_SCHEMAS["tree_nodes"]).select(*NODE_COLUMNS)
+    return read_or_empty(spark, folder, "tree_nodes", TABLE_SCHEMAS["tree_nodes"])
 
 
 def load_model(spark: SparkSession, folder: str, run_id: int) -> Model:

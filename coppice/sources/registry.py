@@ -28,7 +28,7 @@ class Registry:
         self.spark = spark
         self.folder = folder
         self.production_folder = f"{folder}/production"
-        self._table = KeyedTable(spark, f"{folder}/versions", _SCHEMA, staging.VERSION_KEY, "model_name", 8)
+        self._table = KeyedTable(spark, f"{folder}/versions", _SCHEMA, staging.VERSION_KEY, "model_name")
 
     def versions(self) -> DataFrame:
         """All versions as of now, with their number of ``promotions`` on request and their ``last_request``."""

@@ -2,7 +2,7 @@
 
 import secrets
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field, fields, replace
 from datetime import datetime, timezone
 from functools import partial
 
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from coppice.learning.settings import TreeSettings
 from coppice.operators.tracking import FINISHED, SEARCH_RUN_NAME, TRIAL_METRIC, find_deployed_run
 from coppice.schema import TABLE_SCHEMAS
-from coppice.search.space import SEARCH_SPACE
 from coppice.session import side_by_side
 from coppice.sources.models import load_model, save_model, saved_trees
 from coppice.sources.tables import append_rows, read_or_empty, small_table
@@ -48,9 +47,10 @@ class RunLog:
         search_id = _new_run_id()
         search = self._run(search_id, SEARCH_RUN_NAME)
         trials = trials.withColumn("run_id", F.col("trial_no") + F.lit(search_id).cast("bigint"))
-        texts = trials.select("run_id", *[F.col(name).cast("string") for name in SEARCH_SPACE])
+        settings = [each.name for each in fields(TreeSettings) if each.name in trials.columns]
+        texts = trials.select("run_id", *[F.col(name).cast("string") for name in settings])
         self._append(
-            run_params=texts.unpivot("run_id", list(SEARCH_SPACE), "param_name", "param_value"),
+            run_params=texts.unpivot("run_id", settings, "param_name", "param_value"),
             run_metrics=trials.selectExpr(
                 "run_id", f"'{TRIAL_METRIC}' AS metric_name", "f1_score AS metric_value", "now() AS logged_at"
             ),

@@ -49,9 +49,11 @@ def read_parcels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_or_empty(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
-    """Read a table that an earlier start of a job may not have written yet."""
+    """Read some columns of a table that an earlier start of a job may not have written yet."""
     path = table_path(folder, name)
-    return spark.read.schema(schema).parquet(path) if exists(spark, path) else small_table(spark, [], schema)
+    if not exists(spark, path):
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(path).selectExpr(*StructType.fromDDL(schema).names)
 
 
 def spread_if_small(rows: DataFrame, path: str, key: str) -> DataFrame:

@@ -15,13 +15,16 @@ from coppice.functions.features import feature_array, name_at
 from coppice.operators.examples import labelled
 from coppice.schema import LABEL, MEASURES
 from coppice.sources.keyed_table import KeyedTable
-from coppice.streaming.scoring import scored_once
+from coppice.sources.tables import read_or_empty
 from coppice.streaming.sinks import catch_up, each_batch, write_batch
 from coppice.trees.model import Model
 
 # A check is compared with the predictions for measurements of up to this many days before it.
 CHECK_WINDOW_DAYS = 14
 
+_PREDICTION = ("message_id", "measured_at", "prediction")
+_CHECK = ("check_id", "checked_at", LABEL)
+
 
 def track_prediction_mix(model: Model, feed: DataFrame, output: str) -> DataFrame:
     """Keep in ``prediction_mix`` each day's predicted classes beside their shares in the training rows."""
@@ -47,9 +50,9 @@ def track_prediction_mix(model: Model, feed: DataFrame, output: str) -> DataFram
     def merge(batch: DataFrame, label: str) -> None:
         table.merge(batch.groupBy(*table.key).agg(F.count("*").alias("messages")), add, label)
 
-    scored = scored_once(model, feed.where("measured_at IS NOT NULL"))
-    dated = scored.select(utc_day("measured_at").alias("measured_day"), "prediction")
-    catch_up(feed.sparkSession, each_batch(dated, output, "prediction_mix", merge))
+    scored = model.score(feed.where("measured_at IS NOT NULL"), "message_id", "measured_at")
+    dated = scored.select("message_id", utc_day("measured_at").alias("measured_day"), "prediction")
+    catch_up(feed.sparkSession, each_batch(dated.dropDuplicates(["message_id"]), output, "prediction_mix", merge))
     return table.read()
 
 
@@ -75,6 +78,9 @@ def track_measures(training_means: Mapping[str, float | None], feed: DataFrame,
             {"mean": F.try_divide("value_sum", "value_count"), "training_mean": means[F.col("feature_name")]}
         )
 
+    def merge(batch: DataFrame, label: str) -> None:
+        table.merge(summarize(batch), add, label)
+
     values = (
         feed.where("measured_at IS NOT NULL")
         .select("message_id", utc_day("measured_at").alias("measured_day"), feature_array(MEASURES).alias("measures"))
@@ -88,43 +94,57 @@ def track_measures(training_means: Mapping[str, float | None], feed: DataFrame,
             *[f"value AS {name}" for name in ("value_sum", "min_value", "max_value")],
         )
     )
-    merging = each_batch(values, output, "measure_summary", lambda batch, label: table.merge(summarize(batch), add, label))
-    catch_up(feed.sparkSession, merging)
+    catch_up(feed.sparkSession, each_batch(values, output, "measure_summary", merge))
     return table.read().drop("value_sum")
 
 
-def match_checks(scored: DataFrame, checks: DataFrame, salts: int = 4) -> DataFrame:
-    """Pair each distinct, valid check with the parcel's predictions from the window before it.
+def match_checks(predictions: DataFrame, checks: DataFrame) -> DataFrame:
+    """Pair each check with its parcel's predictions from the window before it.
 
-    Besides the parcel, the join key has the period of the measurement and a salt. A much-measured parcel is
-    thereby spread over many tasks, and a check meets the messages of two periods only.
+    Besides the parcel, the join key has the ``period``, so a check meets the messages of two periods only.
+    Adaptive execution splits the partition of a parcel that is measured far more often than the others.
     """
-    predictions = scored.where("measured_at IS NOT NULL").withColumns(
-        {
-            "period": F.floor(utc_day_number("measured_at") / CHECK_WINDOW_DAYS),
-            "salt": F.pmod(F.hash("message_id"), F.lit(salts)),
-        }
-    )
-    period = F.floor(utc_day_number("checked_at") / CHECK_WINDOW_DAYS)
-    findings = (
-        labelled(checks)
-        .where("parcel_id IS NOT NULL")
-        .select("check_id", "parcel_id", "checked_at", LABEL)
-        .dropDuplicates(["check_id"])
-        .withColumn("period", F.explode(F.array(period - 1, period)))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    measured = predictions.where("message_id IS NOT NULL").select(*_PREDICTION, "parcel_id", "period")
+    checked = checks.where("check_id IS NOT NULL").selectExpr(
+        *_CHECK, "parcel_id", "explode(array(period - 1, period)) AS period"
     )
     return (
-        predictions.join(findings, ["parcel_id", "period", "salt"])
+        measured.join(checked, ["parcel_id", "period"])
         .where(f"unix_micros(checked_at) - unix_micros(measured_at) BETWEEN 0 AND {CHECK_WINDOW_DAYS * DAY_MICROS}")
-        .select("check_id", "message_id", "parcel_id", "checked_at", "measured_at", LABEL, "prediction")
+        .drop("period")
     )
 
 
+def _observations(model: Model, feed: DataFrame, checks: DataFrame) -> DataFrame:
+    """One stream of the first copies of predictions and valid checks, each with its window-long ``period``."""
+    predicted = model.score(feed.where("measured_at IS NOT NULL"), "message_id", "parcel_id", "measured_at")
+    found = labelled(checks).where("parcel_id IS NOT NULL")
+    day_number = F.coalesce(utc_day_number("measured_at"), utc_day_number("checked_at"))
+    return (
+        predicted.select("parcel_id", *_PREDICTION)
+        .unionByName(found.select("parcel_id", *_CHECK), allowMissingColumns=True)
+        .dropDuplicates(["message_id", "check_id"])
+        .withColumn("period", F.floor(day_number / CHECK_WINDOW_DAYS))
+    )
+
+
+def _new_pairs(observations: DataFrame, label: str) -> DataFrame:
+    """The pairs that one batch completes. Of the earlier batches, only the periods next to its own are read."""
+    arrived = observations.where(F.col("batch") == label)
+    periods = arrived.select(F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1))).distinct()
+    nearby = observations.where(F.col("period").isin([period for (period,) in periods.collect()]))
+    return match_checks(nearby, arrived).union(match_checks(arrived, nearby.where(F.col("batch") != label)))
+
+
 def track_field_checks(model: Model, feed: DataFrame, checks: DataFrame, output: str) -> DataFrame:
-    """Write each pair of a prediction and a check once to ``matched_pairs``, and keep ``weekly_confusion``."""
+    """Write each pair of a prediction and a check once to ``matched_pairs``, and keep ``weekly_confusion``.
+
+    Either side may wait any time for the other. They wait in the table ``observations`` rather than in the
+    state of a stream join, which could never let go of a row.
+    """
+    spark = feed.sparkSession
     table = KeyedTable(
-        feed.sparkSession,
+        spark,
         f"{output}/weekly_confusion",
         "week_start date, cover_type int, prediction int, pairs bigint",
         key=["week_start", LABEL, "prediction"],
@@ -135,9 +155,11 @@ def track_field_checks(model: Model, feed: DataFrame, checks: DataFrame, output:
         return stored.unionByName(arrived).groupBy(*table.key).agg(F.sum("pairs").alias("pairs"))
 
     def record(batch: DataFrame, label: str) -> None:
-        pairs = write_batch(batch, output, "matched_pairs", label).withColumn("week_start", utc_week_start("checked_at"))
-        table.merge(pairs.groupBy(*table.key).agg(F.count("*").alias("pairs")), add, label)
+        write_batch(batch.sortWithinPartitions("period"), label, output, "observations")
+        pairs = _new_pairs(read_or_empty(spark, output, "observations", f"{batch.schema.toDDL()}, batch string"), label)
+        stored_pairs = spark.read.schema(pairs.schema).parquet(write_batch(pairs, label, output, "matched_pairs"))
+        weekly = stored_pairs.withColumn("week_start", utc_week_start("checked_at")).groupBy(*table.key)
+        table.merge(weekly.agg(F.count("*").alias("pairs")), add, label)
 
-    matched = match_checks(scored_once(model, feed), checks)
-    catch_up(feed.sparkSession, each_batch(matched, output, "weekly_confusion", record))
+    catch_up(spark, each_batch(_observations(model, feed, checks), output, "weekly_confusion", record))
     return table.read()

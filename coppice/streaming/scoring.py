@@ -4,36 +4,52 @@ Messages are scored before their copies are dropped: equal features give equal r
 moves a few columns instead of all the features.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.features import is_complete
+from coppice.functions.features import feature_array, is_complete
+from coppice.session import cached
 from coppice.sources.keyed_table import KeyedTable, id_range
-from coppice.streaming.sinks import append_to_tables, appending, catch_up, each_batch
+from coppice.sources.tables import read_or_empty
+from coppice.streaming.sinks import BatchHandler, catch_up, each_batch, write_batch
 from coppice.trees.model import Model
 
+_MESSAGE = ("message_id", "parcel_id", "measured_at")
+_LEAF = ("run_id", "prediction", "leaf_id")
+_PREDICTION_SCHEMA = (
+    "message_id bigint, parcel_id bigint, measured_at timestamp, run_id bigint, prediction int, leaf_id int"
+)
+
 
-def scored_once(model: Model, feed: DataFrame) -> DataFrame:
-    """The prediction and leaf of each complete message, when its first copy arrives."""
-    kept = ["message_id", "parcel_id", "measured_at"]
-    return model.score(feed, *kept).select(*kept, "run_id", "prediction", "leaf_id").dropDuplicates(["message_id"])
+def _score_or_quarantine(model: Model, feed: DataFrame, output: str, name: str, store: BatchHandler) -> None:
+    """Read the feed once. The first copy of a message is either stored with its leaf or quarantined whole."""
+    messages = feed.select(
+        *_MESSAGE,
+        F.when(is_complete(), feature_array(model.feature_order)).alias("features"),
+        F.when(~is_complete(), F.struct("*")).alias("incomplete"),
+    )
 
+    def divide(batch: DataFrame, label: str) -> None:
+        with cached(batch):
+            incomplete = batch.where("incomplete IS NOT NULL").select("incomplete.*")
+            write_batch(incomplete, label, output, "quarantined_messages")
+            store(batch.where("incomplete IS NULL").drop("incomplete"), label)
 
-def _incomplete_once(feed: DataFrame) -> DataFrame:
-    return feed.where(~is_complete()).dropDuplicates(["message_id"])
+    scored = model.predict(messages).select(*_MESSAGE, *_LEAF, "incomplete").dropDuplicates(["message_id"])
+    catch_up(feed.sparkSession, each_batch(scored, output, name, divide))
 
 
 def score_messages(model: Model, feed: DataFrame, output: str) -> DataFrame:
     """Append each message once, either to the returned ``predictions`` or to ``quarantined_messages``."""
-    tables = append_to_tables(
-        output, predictions=scored_once(model, feed), quarantined_messages=_incomplete_once(feed)
-    )
-    return tables["predictions"]
+    _score_or_quarantine(model, feed, output, "predictions", partial(write_batch, output=output, name="predictions"))
+    return read_or_empty(feed.sparkSession, output, "predictions", _PREDICTION_SCHEMA)
 
 
 def _latest_per_parcel(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return (
-        stored.unionByName(arrived)
+        stored.unionByName(arrived.selectExpr(*_MESSAGE, "prediction", "1L AS messages"))
         .groupBy("parcel_id")
         .agg(
             F.max(F.struct("measured_at", "message_id", "prediction")).alias("latest"),
@@ -55,12 +71,9 @@ def update_latest_cover(model: Model, feed: DataFrame, output: str) -> DataFrame
         key=["parcel_id"],
         locality=id_range("parcel_id"),
     )
-    arrived = scored_once(model, feed).selectExpr(
-        "parcel_id", "message_id", "measured_at", "prediction", "1L AS messages"
-    )
-    catch_up(
-        feed.sparkSession,
-        each_batch(arrived, output, "latest_cover", lambda batch, label: table.merge(batch, _latest_per_parcel, label)),
-        appending(_incomplete_once(feed), output, "quarantined_messages"),
-    )
+
+    def upsert(scored: DataFrame, label: str) -> None:
+        table.merge(scored, _latest_per_parcel, label)
+
+    _score_or_quarantine(model, feed, output, "latest_cover", upsert)
     return table.read()

@@ -6,10 +6,13 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from coppice.session import set_defaults
+from coppice.session import is_single_machine, set_defaults
 from coppice.sources.tables import read_or_empty, table_path
 
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_LEAST_PARTITIONS = 64
+
+BatchHandler = Callable[[DataFrame, str], object]
 
 
 def _writer(rows: DataFrame, output: str, name: str) -> DataStreamWriter:
@@ -21,26 +24,29 @@ def appending(rows: DataFrame, output: str, name: str) -> DataStreamWriter:
     return _writer(rows, output, name).format("parquet").option("path", table_path(output, name))
 
 
-def each_batch(
-    rows: DataFrame, output: str, name: str, handle: Callable[[DataFrame, str], None]
-) -> DataStreamWriter:
+def each_batch(rows: DataFrame, output: str, name: str, handle: BatchHandler) -> DataStreamWriter:
     """Pass every batch to ``handle`` with a label that is the same when the batch is repeated."""
     return _writer(rows, output, name).foreachBatch(lambda batch, number: handle(batch, f"{name}_{number}"))
 
 
-def write_batch(rows: DataFrame, output: str, name: str, label: str) -> DataFrame:
-    """Add a batch to a table as a folder of its own, which a repeat replaces. Returns the written rows."""
-    path = f"{table_path(output, name)}/batch={label}"
-    rows.write.parquet(path, "overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def write_batch(rows: DataFrame, label: str, output: str, name: str) -> str:
+    """Add a batch to a table as the partition ``batch=<label>``, which a repeat replaces. Returns its folder."""
+    folder = f"{table_path(output, name)}/batch={label}"
+    rows.write.parquet(folder, "overwrite")
+    return folder
 
 
 def _stream_defaults(spark: SparkSession) -> dict[str, str]:
-    """State on disk with one partition per core, and generated code that is shared between starts."""
+    """State on disk, and generated code that is shared between starts.
+
+    A stream keeps its first number of state partitions for good, so a cluster that may yet grow gets many.
+    """
+    cores = spark.sparkContext.defaultParallelism
     return {
         "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        "spark.sql.shuffle.partitions": str(cores if is_single_machine(spark) else max(cores, _LEAST_PARTITIONS)),
         "spark.sql.artifact.isolation.enabled": "false",
     }
 

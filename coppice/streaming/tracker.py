@@ -10,6 +10,7 @@ from coppice.operators.staging import invalid_requests
 from coppice.schema import TABLE_SCHEMAS
 from coppice.sources.keyed_table import KeyedTable, id_range
 from coppice.sources.registry import Registry
+from coppice.sources.tables import read_as
 from coppice.streaming.sinks import appending, catch_up, each_batch, write_batch
 
 
@@ -76,7 +77,7 @@ def track_leaderboard(runs: DataFrame, metrics: DataFrame, output: str, places:
     """Keep in ``leaderboard`` the leading trials of every search.
 
     A later, lower score can bring a former trial back, so ``trial_scores`` keeps the latest score of them all.
-    Only the searches that a batch touches are ranked again.
+    Only the searches in the buckets that a batch touches are ranked again.
     """
     spark, by_search = metrics.sparkSession, id_range("search_id")
     trial_scores = KeyedTable(
@@ -99,8 +100,8 @@ def track_leaderboard(runs: DataFrame, metrics: DataFrame, output: str, places:
 
     def rank(batch: DataFrame, label: str) -> None:
         trial_scores.merge(batch, keep_latest, label)
-        touched = trial_scores.read_near(batch).join(batch.select("search_id").distinct(), "search_id", "left_semi")
-        leaderboard.upsert(tracking.leading_trials(touched.withColumnRenamed("metric_value", "f1_score"), places), label)
+        touched = trial_scores.read_near(batch).withColumnRenamed("metric_value", "f1_score")
+        leaderboard.upsert(tracking.leading_trials(touched, places), label)
 
     logged = metrics.where((F.col("metric_name") == tracking.TRIAL_METRIC) & tracking.has_finite_value())
     of_trials = logged.drop("metric_name").join(tracking.finished_trials(runs), "run_id")
@@ -115,8 +116,9 @@ def follow_stage_requests(registry: Registry, requests: DataFrame) -> DataFrame:
     """
 
     def apply(batch: DataFrame, label: str) -> None:
-        received = write_batch(batch, registry.folder, "received_requests", label)
-        write_batch(invalid_requests(received, registry.versions()), registry.folder, "rejected_requests", label)
+        folder = write_batch(batch, label, registry.folder, "received_requests")
+        received = read_as(registry.spark, folder, "stage_requests")
+        write_batch(invalid_requests(received, registry.versions()), label, registry.folder, "rejected_requests")
         registry.apply_requests(received, label)
 
     distinct = requests.dropDuplicates(["request_id"])
