@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from coppice.functions import scores
 from coppice.functions.draws import DEFAULT_SEED
 from coppice.learning.fitting import STANDARD_TREE
+from coppice.learning.growth import grow_trees
 from coppice.learning.settings import TreeSettings
 from coppice.learning.spark_ml import fit_spark_ml_trees, predict_with_forest
 from coppice.operators.categories import CategoryIndexer
@@ -16,14 +17,14 @@ from coppice.operators.evaluation import confusion_matrices
 from coppice.operators.examples import assemble, decodable, usable
 from coppice.operators.splits import hold_out, in_subsets
 from coppice.schema import DECODED_FEATURES, MAX_TREE_DEPTH
-from coppice.search.grid import mark_best, score_grid
-from coppice.search.trials import OUTCOME_SCHEMA, Holdout, Outcome, evaluate_settings
+from coppice.search.grid import score_grid
+from coppice.search.trials import OUTCOME_SCHEMA, Holdout, Outcome, evaluate_settings, mark_best
 from coppice.session import side_by_side
 from coppice.sources.tables import small_table
 
 _ON_TEST = Holdout(("train",), "test")
 
-FOREST_TREE = TreeSettings(max_depth=10, max_bins=40)
+MEDIUM_TREE = TreeSettings(max_depth=10, max_bins=40)
 
 
 def compare_encodings(parcels: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -54,6 +55,17 @@ def compare_encodings(parcels: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame
     )
 
 
+def compare_learners(parcels: DataFrame, settings: TreeSettings = MEDIUM_TREE, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Test the same settings under the level-wise learner and under Spark ML, which bins from a sample."""
+    examples = hold_out(assemble(usable(parcels), "parcel_id"), "parcel_id", seed=seed)
+    learners = {"level_wise": grow_trees, "spark_ml": fit_spark_ml_trees}
+    tests = [partial(evaluate_settings, examples, [(settings, _ON_TEST)], learner) for learner in learners.values()]
+    rows = [(name, *outcome) for name, [outcome] in zip(learners, side_by_side(parcels.sparkSession, *tests))]
+    return small_table(parcels.sparkSession, rows, f"learner string, {OUTCOME_SCHEMA}").withColumns(
+        {"accuracy": scores.accuracy(), "weighted_f1": scores.weighted_f1()}
+    )
+
+
 def compare_with_forest(
     parcels: DataFrame, trees: int = 20, features_per_node: int = 8, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -62,10 +74,10 @@ def compare_with_forest(
     train, test = in_subsets(examples, "train"), in_subsets(examples, "test")
 
     def test_forest() -> list[int]:
-        predicted = predict_with_forest(train, test, FOREST_TREE, trees, features_per_node)
+        predicted = predict_with_forest(train, test, MEDIUM_TREE, trees, features_per_node)
         return confusion_matrices(predicted).first().confusion
 
-    test_tree = partial(evaluate_settings, examples, [(FOREST_TREE, _ON_TEST)], fit_spark_ml_trees)
+    test_tree = partial(evaluate_settings, examples, [(MEDIUM_TREE, _ON_TEST)], fit_spark_ml_trees)
     [single], of_forest, used_rows = side_by_side(parcels.sparkSession, test_tree, test_forest, examples.count)
     return small_table(
         parcels.sparkSession,

@@ -42,13 +42,17 @@ def deployed_model(spark: SparkSession, tracker_dir: str, run_name: str = DEPLOY
 def score_batch(
     spark: SparkSession, tracker_dir: str, input_path: str, output: str, run_name: str = DEPLOYED_RUN_NAME
 ) -> DataFrame:
-    """Score the messages in a Parquet file or folder with the model deployed under a run name.
+    """Load the model that is deployed under a run name, and ``score_and_explain`` a batch with it."""
+    return score_and_explain(deployed_model(spark, tracker_dir, run_name), input_path, output)
+
+
+def score_and_explain(model: Model, input_path: str, output: str) -> DataFrame:
+    """Score the messages in a Parquet file or folder.
 
     Writes the model's ``feature_importances`` and the returned ``predictions``, each with its probabilities and
     the nodes that led to it. A message with a null feature keeps its row, without a prediction.
     """
-    model = deployed_model(spark, tracker_dir, run_name)
-    feed = read_as(spark, input_path, "parcel_feed")
+    feed = read_as(model.nodes.sparkSession, input_path, "parcel_feed")
     features = F.when(is_complete(), feature_array(model.feature_order)).alias("features")
     columns = ["message_id", "parcel_id", "run_id", "prediction"]
     predicted = model.predict(feed.select("message_id", "parcel_id", features)).select(*columns, "node_no").distinct()

@@ -1,6 +1,6 @@
 """Jobs that search for tree settings and keep what they find."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 from itertools import groupby
 
@@ -20,8 +20,8 @@ from coppice.operators.splits import TRAIN_DEV_TEST, assign_folds, hold_out, in_
 from coppice.operators.tracking import DEPLOYED_RUN_NAME, TEST_METRIC
 from coppice.schema import LABEL
 from coppice.search.grid import GRID_COLUMNS, GRID_SCHEMA, TREE_GRID, cross_validation, score_grid, search_grid
-from coppice.search.sampled import Score, search_randomly
-from coppice.search.space import SEARCH_SPACE, SPACE_SCHEMA, TRIAL_BUDGET, space_values, with_drawn_settings
+from coppice.search.sampled import AdaptiveSearch, RandomSearch, Search
+from coppice.search.space import SEARCH_SPACE, TRIAL_BUDGET, space_schema, space_values, with_drawn_settings
 from coppice.search.trials import Holdout
 from coppice.session import side_by_side
 from coppice.sources.models import save_model
@@ -32,8 +32,9 @@ from coppice.trees.model import Model
 _ON_VALIDATION = Holdout(("train",), "validation")
 
 _GRID_TRIAL_SCHEMA = f"trial_no int, {GRID_SCHEMA}, attempt int, confusion array<bigint>, weighted_f1 double"
-_QUEUE_SCHEMA = f"search_id bigint, trial_no int, {SPACE_SCHEMA}"
-_TEST_SCHEMA = f"{SPACE_SCHEMA}, train_rows bigint, test_rows bigint, confusion array<bigint>, macro_f1 double"
+_QUEUE_SCHEMA = f"search_id bigint, trial_no int, {space_schema()}"
+_FINISHED_SCHEMA = f"{_QUEUE_SCHEMA}, f1_score double, loss double"
+_TEST_SCHEMA = f"{space_schema()}, train_rows bigint, test_rows bigint, confusion array<bigint>, macro_f1 double"
 
 
 def _examples(parcels: DataFrame) -> DataFrame:
@@ -83,20 +84,18 @@ def continue_grid_search(
     return stored()
 
 
-def search_settings(
-    parcels: DataFrame,
-    output: str,
-    search: Callable = search_randomly,
-    budget: int = TRIAL_BUDGET,
-    learner: Learner = grow_trees,
-    score: Score = scores.macro_f1,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Run a random or adaptive search on a stratified split, write its ``trials`` and log them as runs."""
+def _search_sets(parcels: DataFrame, seed: int) -> DataFrame:
+    return stratify(_examples(parcels), "parcel_id", TRAIN_DEV_TEST, seed)
+
+
+def search_settings(parcels: DataFrame, output: str, search: Search) -> DataFrame:
+    """Run a search on a stratified split, write its ``trials`` and log them as runs.
+
+    The ``search`` holds the trial budget, the space, the learner and the score.
+    """
     spark = parcels.sparkSession
     log = RunLog(spark, output)
-    examples = stratify(_examples(parcels), "parcel_id", TRAIN_DEV_TEST, seed)
-    trials = search(examples, budget, learner, score, seed).trials
+    trials = search.run(_search_sets(parcels, search.seed)).trials
     return side_by_side(spark, partial(write_table, trials, output, "trials"), partial(log.log_search, trials))[0]
 
 
@@ -108,6 +107,18 @@ def requeue_searches(runs: DataFrame, output: str, budget: int = TRIAL_BUDGET, s
     return queue()
 
 
+def run_queue(queue: DataFrame, parcels: DataFrame, output: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Score the queued trials that ``finished_trials`` lacks, add them there, and return that table.
+
+    The trials of all searches are scored together, from one tree per family.
+    """
+    finished = partial(read_or_empty, queue.sparkSession, output, "finished_trials", _FINISHED_SCHEMA)
+    pending = queue.join(finished(), ["search_id", "trial_no"], "left_anti")
+    scored = RandomSearch(seed=seed).score_trials(_search_sets(parcels, seed), pending)
+    append_rows(scored.select(*queue.columns, "f1_score", "loss"), output, "finished_trials")
+    return finished()
+
+
 def _refit_and_test(
     examples: DataFrame, id_column: str, settings: TreeSettings, log: RunLog
 ) -> tuple[Model, DataFrame]:
@@ -143,8 +154,7 @@ def refit_best_trial(parcels: DataFrame, tracker_dir: str, output: str, seed: in
     if best is None:
         return small_table(spark, [], f"trial_id bigint, {_TEST_SCHEMA}")
     settings = TreeSettings(**{name: best[name] for name in SEARCH_SPACE if best[name] is not None}, seed=seed)
-    examples = stratify(_examples(parcels), "parcel_id", TRAIN_DEV_TEST, seed)
-    _, tested = _refit_and_test(examples, "parcel_id", settings, log)
+    _, tested = _refit_and_test(_search_sets(parcels, seed), "parcel_id", settings, log)
     return tested.select(F.lit(best.run_id).cast("bigint").alias("trial_id"), "*")
 
 
@@ -154,7 +164,7 @@ def search_and_publish(
     output: str,
     budget: int = TRIAL_BUDGET,
     publish: bool = True,
-    search: Callable = search_randomly,
+    strategy: type[Search] = AdaptiveSearch,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """From delivered files to production: search, refit the best settings, test once, log and publish.
@@ -166,7 +176,7 @@ def search_and_publish(
     log = RunLog(spark, output)
     parcels = load_for_training(spark, input_path, output)
     examples = stratify(assemble(parcels, "line_id"), "line_id", TRAIN_DEV_TEST, seed)
-    trials, best = search(examples, budget, seed=seed)
+    trials, best = strategy(budget, seed=seed).run(examples)
     (model, tested), winner, _ = side_by_side(
         spark,
         partial(_refit_and_test, examples, "line_id", best, log),

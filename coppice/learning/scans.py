@@ -9,7 +9,6 @@ import numpy as np
 from coppice.learning.histograms import Histogram, by_class, run_lengths, starts_run
 from coppice.learning.levels import Splits, join_splits, rounded
 from coppice.learning.settings import Fit, TreeSettings
-from coppice.schema import CLASS_COUNT
 
 # The multipliers and shifts of the SplitMix64 hash.
 _HASH_STEPS = ((0x9E3779B97F4A7C15, 30), (0xBF58476D1CE4E5B9, 27), (0x94D049BB133111EB, 31))

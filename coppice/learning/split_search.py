@@ -10,12 +10,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coppice.functions.classes import commonest_class, count_by_class
+from coppice.functions.classes import commonest_class
 from coppice.functions.features import name_at
 from coppice.functions.impurity import CRITERIA, gain, rounded_gain
 from coppice.learning.settings import Fit, TreeSettings
 from coppice.operators.skew import sum_along_values
-from coppice.schema import CLASS_COLUMNS, CLASS_COUNT, FEATURES, LABEL
+from coppice.schema import CLASS_COLUMNS, CLASS_COUNT, FEATURES
+from coppice.sources.tables import materialize
 
 LEFT_COLUMNS = tuple(f"{name}_so_far" for name in CLASS_COLUMNS)
 _NODE_COLUMNS = tuple(f"{name}_total" for name in CLASS_COLUMNS)
@@ -33,7 +34,7 @@ def _setting(name: str, fits: Mapping[int, Fit]) -> Column:
     return F.expr(f"CASE tree_no {cases} END")
 
 
-def candidate_splits(value_counts: DataFrame, fits: Mapping[int, Fit]) -> DataFrame:
+def candidate_splits(value_counts: DataFrame, fits: Mapping[int, Fit], most_values: int = 2**32) -> DataFrame:
     """Every split on offer to the fit of each ``tree_no``: ``threshold`` or ``left_mask``, left counts and ``gain``.
 
     A numeric feature is scanned by value. A categorical one is scanned once per class, by that class's share
@@ -57,7 +58,7 @@ def candidate_splits(value_counts: DataFrame, fits: Mapping[int, Fit]) -> DataFr
     )
     keys, amounts = ["tree_no", "place", "feature_no", "scan"], [*CLASS_COLUMNS, "category_bit"]
     return (
-        sum_along_values(scans, keys, amounts, order="position, value")
+        sum_along_values(scans, keys, amounts, "position, value", most_values)
         .withColumnRenamed("category_bit_so_far", "left_mask")
         .withColumns({name: _setting(name, fits) for name in ("criterion", "thresholds")})
         .withColumn("threshold", F.expr(_THRESHOLD))
@@ -72,18 +73,16 @@ def best_per(candidates: DataFrame, *keys: str) -> DataFrame:
     return candidates.withColumn("rank", F.row_number().over(ranking)).where("rank = 1").drop("rank")
 
 
-def best_rule_per_feature(examples: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
-    """The best single threshold of every feature on all examples, under each criterion."""
-    value_counts = (
-        examples.select(LABEL, F.posexplode("features").alias("feature_no", "value"))
-        .groupBy("feature_no", "value")
-        .agg(*count_by_class())
-        .selectExpr("*", f"explode(sequence(0, {len(CRITERIA) - 1})) AS tree_no", "1 AS place", "0D AS draw")
+def best_rule_per_feature(class_counts: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
+    """The best single threshold of every feature under each criterion, from class counts by feature and value."""
+    stored = materialize(class_counts, "classes_by_value")
+    value_counts = stored.selectExpr(
+        "*", f"explode(sequence(0, {len(CRITERIA) - 1})) AS tree_no", "1 AS place", "0D AS draw"
     )
     fits = {tree_no: Fit(TreeSettings(criterion=name)) for tree_no, name in enumerate(CRITERIA)}
     ranking = Window.partitionBy("criterion").orderBy(F.desc("gain"), "feature_no")
     return (
-        best_per(candidate_splits(value_counts, fits), "tree_no", "feature_no")
+        best_per(candidate_splits(value_counts, fits, stored.count()), "tree_no", "feature_no")
         .withColumns(
             {
                 "gain": rounded_gain(),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.classes import is_class
-from coppice.functions.features import decoded, feature_array, is_complete, one_hot
+from coppice.functions.features import decoded, feature_array, one_hot
 from coppice.schema import FEATURES, FLAG_GROUPS, FLAGS, LABEL
 
 
@@ -15,9 +15,14 @@ def labelled(parcels: DataFrame) -> DataFrame:
     return parcels.where(is_class())
 
 
+def complete(parcels: DataFrame) -> DataFrame:
+    """The parcels or messages that have no null feature."""
+    return parcels.dropna(subset=FEATURES)
+
+
 def usable(parcels: DataFrame) -> DataFrame:
     """The parcels that a tree can learn from: labelled, and without a null feature."""
-    return labelled(parcels).where(is_complete())
+    return complete(labelled(parcels))
 
 
 def decodable(parcels: DataFrame) -> DataFrame:
@@ -52,7 +57,7 @@ def encode_flags(checks: DataFrame) -> DataFrame:
 def checked_parcels(feed: DataFrame, checks: DataFrame) -> DataFrame:
     """The parcels that crews labelled, each with its last complete message and its last valid finding."""
     measured = (
-        feed.where(is_complete())
+        complete(feed)
         .select("parcel_id", "message_id", feature_array().alias("features"))
         .groupBy("parcel_id")
         .agg(F.max_by("features", "message_id").alias("features"))

@@ -1,6 +1,6 @@
 """Looking at the examples before training: summaries, class mixes and rule checks.
 
-Per-column statistics unpivot each row and aggregate by column. That reads the table once and keeps the
+Per-column statistics unpivot the rows and aggregate by column. That reads each column once and keeps the
 generated code small, where hundreds of side-by-side aggregates would not be compiled at all.
 """
 
@@ -15,6 +15,7 @@ from coppice.operators.categories import MAX_CATEGORIES
 from coppice.operators.examples import decodable, labelled
 from coppice.schema import (
     CATALOG_FEATURES,
+    CLASS_COLUMNS,
     CLASSES,
     FEATURES,
     FLAG_GROUPS,
@@ -36,14 +37,21 @@ def _values_of(names: Sequence[str]) -> Column:
     return F.posexplode(feature_array(names)).alias("position", "value")
 
 
-def _statistics() -> list[Column]:
-    return [
-        F.count("value").alias("value_count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    ]
+def _weighted_values(parcels: DataFrame, *derived: Column, id_column: str = "NULL") -> DataFrame:
+    """Every ``value`` by ``position``: those of the 54 features, then those ``derived`` from flags and label.
+
+    A row stands for a number of ``parcels`` with one label, of which ``first_id`` is the lowest id. Parcels
+    show few patterns of flags, so they are counted by pattern first, and only the patterns are unpivoted.
+    """
+    measures = parcels.select(LABEL, F.expr("1L AS parcels"), F.expr(f"{id_column} AS first_id"), _values_of(MEASURES))
+    flags = (
+        parcels.groupBy(LABEL, *FLAGS)
+        .agg(F.expr("count(*) AS parcels"), F.expr(f"min(bigint({id_column})) AS first_id"))
+        .withColumn("values", F.concat(feature_array(FLAGS), F.array(*derived)))
+        .selectExpr(LABEL, "parcels", "first_id", "posexplode(values) AS (position, value)")
+        .withColumn("position", F.col("position") + len(MEASURES))
+    )
+    return measures.unionByName(flags)
 
 
 def _for_every_name(by_position: DataFrame, names: Sequence[str], name_column: str) -> DataFrame:
@@ -69,16 +77,34 @@ def preview(parcels: DataFrame, id_column: str = "parcel_id", rows: int = 5) ->
 
 
 def summarize_columns(parcels: DataFrame) -> DataFrame:
-    """Counts, mean, sample standard deviation and range of every feature and the label."""
-    statistics = (
-        parcels.select(_values_of(LINE_FIELDS))
+    """Counts, mean, sample standard deviation and range of every feature and the label.
+
+    The sums are exact decimals. Squares are taken around the mean's ``whole`` part, so nothing cancels out.
+    """
+    sums = (
+        _weighted_values(parcels, F.col(LABEL))
+        .groupBy("position", "value")
+        .agg(F.sum("parcels").alias("parcels"))
         .groupBy("position")
-        .agg(*_statistics(), F.count_if(F.isnull("value")).alias("null_count"))
+        .agg(
+            F.expr("sum(IF(value IS NULL, NULL, parcels)) AS value_count"),
+            F.expr("sum(IF(value IS NULL, parcels, NULL)) AS null_count"),
+            F.expr("sum(decimal(value) * parcels) AS total"),
+            F.expr("sum(decimal(value) * value * parcels) AS squares"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        )
+        .selectExpr("*", "total DIV value_count AS whole", "total % value_count AS rest")
     )
-    return (
-        _for_every_name(statistics, LINE_FIELDS, "column_name")
-        .fillna(0, ["value_count", "null_count"])
-        .select("column_name", "value_count", "null_count", "mean", "stddev", "min_value", "max_value")
+    squared_deviations = "double(squares - whole * (total + rest)) - pow(rest, 2) / value_count"
+    return _for_every_name(sums, LINE_FIELDS, "column_name").selectExpr(
+        "column_name",
+        "zeroifnull(value_count) AS value_count",
+        "zeroifnull(null_count) AS null_count",
+        "double(total) / value_count AS mean",
+        f"sqrt(try_divide({squared_deviations}, value_count - 1)) AS stddev",
+        "min_value",
+        "max_value",
     )
 
 
@@ -88,11 +114,24 @@ def summarize_by_class(parcels: DataFrame) -> DataFrame:
         labelled(parcels)
         .select(LABEL, _values_of(MEASURES))
         .groupBy(LABEL, "position")
-        .agg(name_at(MEASURES, "position").alias("feature_name"), *_statistics())
+        .agg(
+            name_at(MEASURES, "position").alias("feature_name"),
+            F.count("value").alias("value_count"),
+            F.avg("value").alias("mean"),
+            F.stddev_samp("value").alias("stddev"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        )
         .drop("position")
     )
 
 
+def classes_by_value(parcels: DataFrame) -> DataFrame:
+    """The class counts of every ``feature_no`` and ``value``."""
+    counts = [F.expr(f"sum(IF({LABEL} = {no}, parcels, 0)) AS {name}") for no, name in zip(CLASSES, CLASS_COLUMNS)]
+    return _weighted_values(parcels).groupBy(F.col("position").alias("feature_no"), "value").agg(*counts)
+
+
 def measure_means(parcels: DataFrame) -> dict[str, float | None]:
     """The mean of each of the ten measures."""
     return parcels.agg(*[F.avg(name).alias(name) for name in MEASURES]).first().asDict()
@@ -154,15 +193,14 @@ def count_rule_failures(parcels: DataFrame, catalog: DataFrame) -> DataFrame:
         )
         .withColumn("is_group", F.col("subject").isin(*FLAG_GROUPS))
     )
-    checked = F.concat(feature_array(LINE_FIELDS), F.array(*map(raised_flags, FLAG_GROUPS)))
     broken_rule = """IF(is_group, IF(value = 0, 'no_flag', 'several_flags'),
                                   IF(value IS NULL, 'missing', 'out_of_range'))"""
     failures = (
-        parcels.select("parcel_id", F.posexplode(checked).alias("position", "value"))
+        _weighted_values(parcels, F.col(LABEL), *map(raised_flags, FLAG_GROUPS), id_column="parcel_id")
         .join(F.broadcast(ranges), "position")
         .where("value IS NULL OR value < lowest OR value > highest")
         .groupBy("subject", F.expr(broken_rule).alias("rule_name"))
-        .agg(F.count("*").alias("failed_rows"), F.min("parcel_id").alias("first_parcel_id"))
+        .agg(F.sum("parcels").alias("failed_rows"), F.min("first_id").alias("first_parcel_id"))
     )
     rules = ranges.selectExpr(
         "subject",
@@ -203,9 +241,10 @@ def estimate_cardinalities(parcels: DataFrame) -> DataFrame:
     """The number of distinct values of each feature, from sketches of fixed size."""
     estimate = F.theta_sketch_estimate(F.theta_sketch_agg("value", _SKETCH_SIZE_BITS))
     estimates = (
-        parcels.select(_values_of(CATALOG_FEATURES))
+        _weighted_values(parcels, *map(decoded, FLAG_GROUPS))
+        .where("value IS NOT NULL")
         .groupBy("position")
-        .agg(F.count("value").alias("value_count"), estimate.alias("distinct_estimate"))
+        .agg(F.sum("parcels").alias("value_count"), estimate.alias("distinct_estimate"))
     )
     return (
         _for_every_name(estimates, CATALOG_FEATURES, "feature_name")

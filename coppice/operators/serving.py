@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from coppice.functions.features import feature_array, is_complete
 from coppice.operators import staging
+from coppice.operators.examples import complete
 from coppice.operators.skew import join_lookup
 from coppice.schema import CATALOG_FEATURES
 from coppice.sources.tables import materialize
@@ -41,7 +42,7 @@ def score_with_production(feed: DataFrame, versions: DataFrame, nodes: DataFrame
 def score_as_received(feed: DataFrame, requests: DataFrame, versions: DataFrame, nodes: DataFrame) -> DataFrame:
     """Score each complete message with the version that was in production when it was received."""
     chosen = materialize(staging.versions_at_receipt(feed, requests, versions), "versions_at_receipt")
-    messages = feed.where(is_complete()).select("message_id", feature_array(CATALOG_FEATURES).alias("features"))
+    messages = complete(feed).select("message_id", feature_array(CATALOG_FEATURES).alias("features"))
     return (
         Router(trees_of(nodes, chosen))
         .route(messages.distinct().join(chosen, "message_id"), "message_id")
@@ -59,9 +60,7 @@ def compare_with_newest(feed: DataFrame, versions: DataFrame, nodes: DataFrame)
     old, new = staging.production_versions(versions), staging.newest_versions(versions)
     pairs = materialize(with_tree(old, "old").join(with_tree(new, "new"), "model_name"), "version_pairs")
     router = Router(trees_of(nodes, pairs.selectExpr("explode(array(old_run_id, new_run_id)) AS run_id")))
-    messages = feed.where(is_complete()).select(
-        "message_id", "model_name", feature_array(CATALOG_FEATURES).alias("features")
-    )
+    messages = complete(feed).select("message_id", "model_name", feature_array(CATALOG_FEATURES).alias("features"))
     scored = join_lookup(messages.distinct(), pairs, "model_name", spread_by="message_id", how="inner")
     for age in ("old", "new"):
         routed = router.route(scored.withColumn("run_id", F.col(f"{age}_run_id")), "message_id")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from coppice.functions.draws import DEFAULT_SEED, random_bits, uniform
 from coppice.schema import LABEL
+from coppice.session import cached
 
 HOLDOUT_SHARE = 0.1
 
@@ -69,25 +70,23 @@ def subset_sizes(rows: DataFrame) -> Counter:
     return Counter(dict(rows.groupBy("subset").count().collect()))
 
 
-def stratify(
-    rows: DataFrame, id_column: str, shares: Mapping[str, Fraction], seed: int = DEFAULT_SEED
-) -> DataFrame:
+def stratify(rows: DataFrame, id_column: str, shares: Mapping[str, Fraction], seed: int = DEFAULT_SEED) -> DataFrame:
     """Split every class exactly: the first subsets together get their share of its rows, rounded down.
 
     Rows must be labelled and have distinct ids. Each draws a random ticket, and a subset is a range of a
     class's tickets. Ranking the tickets would sort a whole class in one task. Instead, the ticket at each
-    boundary is found by counting rows in ever narrower ranges: two passes over the ids for a million rows per
-    class, and one more for every further factor of a thousand.
+    boundary is found by counting rows in ever narrower ranges: two passes over the tickets for a million rows
+    per class, and one more for every further factor of a thousand.
     """
     if sum(shares.values()) != 1 or min(shares.values()) <= 0:
         raise ValueError(f"Shares must be positive and add up to 1, got {dict(shares)}.")
     *leading, last = shares
     ticket = random_bits("stratify", seed, id_column)
-    tickets = rows.select(LABEL, ticket.alias("ticket"))
-    subset = F.when(F.lit(False), last)
-    for boundary in _find_boundaries(tickets, {name: shares[name] for name in leading}):
-        subset = subset.when((F.col(LABEL) == boundary.label) & (ticket < boundary.prefix), boundary.subset)
-    return rows.withColumn("subset", subset.otherwise(last))
+    with cached(rows.select(LABEL, ticket.alias("ticket"))) as tickets:
+        boundaries = _find_boundaries(tickets, {name: shares[name] for name in leading})
+    cases = [f"WHEN {LABEL} = {each.label} AND ticket < {each.prefix} THEN '{each.subset}'" for each in boundaries]
+    subset = F.expr(f"CASE {' '.join(cases)} WHEN true THEN '{last}' END")
+    return rows.withColumn("ticket", ticket).withColumn("subset", subset).drop("ticket")
 
 
 @dataclass

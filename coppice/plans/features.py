@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coppice.functions.features import feature_array, is_complete
+from coppice.functions.features import feature_array
 from coppice.jobs import preparation
 from coppice.operators import examples, splits
 from coppice.operators.categories import CategoryIndexer, learn_category_maps
-from coppice.operators.examples import assemble, decodable, labelled, usable
+from coppice.operators.examples import assemble, complete, decodable, labelled, usable
 from coppice.schema import DECODED_FEATURES, FLAG_GROUPS, LABEL, MEASURES
 from coppice.sources.folders import scratch_folder
 from coppice.sources.tables import read_table, write_table
@@ -67,7 +67,7 @@ def category_maps(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_skip_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the category maps to the feed. Messages with an unseen value are skipped and counted aside."""
     indexer = CategoryIndexer.from_maps(category_maps(spark, data_dir))
-    feed = decodable(read_table(spark, data_dir, "parcel_feed").where(is_complete()))
+    feed = decodable(complete(read_table(spark, data_dir, "parcel_feed")))
     messages = feed.select("message_id", "parcel_id", feature_array(DECODED_FEATURES).alias("features")).distinct()
     skipped = indexer.unseen_values(messages).groupBy("feature_name", "unseen_value")
     write_table(skipped.agg(F.count("*").alias("messages")), scratch_folder(spark, "index"), "skipped_messages")

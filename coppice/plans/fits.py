@@ -78,6 +78,11 @@ def onehot_vs_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.compare_encodings(read_parcels(spark, data_dir))
 
 
+def learner_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the level-wise learner's tree scores like Spark ML's, a check before switching from one to the other."""
+    return comparisons.compare_learners(read_parcels(spark, data_dir))
+
+
 def random_forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a forest of 20 trees beats a single tree on held-out parcels."""
     return comparisons.compare_with_forest(read_parcels(spark, data_dir))

@@ -29,6 +29,11 @@ def tree_description(spark: SparkSession, data_dir: str) -> DataFrame:
     return described
 
 
+def tree_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored tree as indented if/else text."""
+    return explain.render_trees(explain.describe_nodes(*read_tables(spark, data_dir, "tree_nodes", "feature_catalog")))
+
+
 def leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaf of every stored tree as a rule: the range or categories that each feature must have."""
     return explain.rules_of_leaves(*read_tables(spark, data_dir, "tree_nodes", "feature_catalog"))
@@ -75,6 +80,11 @@ def model_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.lead_over_baseline(deployed_model(spark, data_dir), read_table(spark, data_dir, "parcels"))
 
 
+def deployed_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deployed tree's precision, true-positive rate and F1 for each class, to see which covers it misses."""
+    return diagnostics.quality_by_class(deployed_model(spark, data_dir), read_table(spark, data_dir, "parcels"))
+
+
 def tract_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed tree's scores in every tract, and the mistake it makes most there."""
     return diagnostics.quality_by_tract(deployed_model(spark, data_dir), read_table(spark, data_dir, "parcels"))

@@ -121,6 +121,8 @@ SELECT run_id, scored_rows, (SELECT count(*) FROM parcels) - scored_rows AS skip
        macro_f1, baseline_f1, weighted_f1 / baseline_f1 AS lift
 FROM scores"""
 
+DEPLOYED_CLASS_METRICS = f"WITH RECURSIVE {ROUTED_PARCELS}, {WALK}, {scores_by('run_id')} FROM by_class"
+
 TRACT_MODEL_QUALITY = f"""
 WITH RECURSIVE {ROUTED_PARCELS}, {WALK}, {scores_by("tract_id")},
 mistakes AS (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coppice.learning.split_search import best_rule_per_feature
 from coppice.operators import profile
-from coppice.operators.examples import assemble, usable
+from coppice.operators.examples import usable
 from coppice.search.grid import TREE_GRID
 from coppice.sources.tables import read_parcels, read_table
 
@@ -58,4 +58,4 @@ def feature_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def root_split_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best single rule that each feature offers, under gini and under entropy."""
-    return best_rule_per_feature(assemble(usable(read_table(spark, data_dir, "parcels"))))
+    return best_rule_per_feature(profile.classes_by_value(usable(read_table(spark, data_dir, "parcels"))))

@@ -1,12 +1,10 @@
 """Searching for tree settings."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.jobs import tuning
 from coppice.search.grid import GRID_COLUMNS, TREE_GRID
-from coppice.search.sampled import search_adaptively, search_randomly
+from coppice.search.sampled import AdaptiveSearch, RandomSearch, Search
 from coppice.search.space import SEARCH_SPACE
 from coppice.sources.folders import scratch_folder
 from coppice.sources.tables import read_parcels, read_table, table_path
@@ -18,6 +16,13 @@ def grid_search_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     return trials.select(*GRID_COLUMNS, "used_rows", "train_rows", "depth", "confusion", "weighted_f1", "is_best")
 
 
+def best_model_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All parameters of the tree that the grid search delivers, as they were logged with it."""
+    output = scratch_folder(spark, "grid")
+    tuning.tune_on_validation(read_parcels(spark, data_dir), output)
+    return read_table(spark, output, "run_params").drop("run_id")
+
+
 def cross_validation_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 16 settings of the grid scored on each of three folds, with the best mean marked."""
     trials = tuning.tune_on_folds(read_parcels(spark, data_dir), scratch_folder(spark, "folds"))
@@ -31,7 +36,7 @@ def resume_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.continue_grid_search(parcels, output)
 
 
-def _sampled_trials(spark: SparkSession, data_dir: str, search: Callable) -> DataFrame:
+def _sampled_trials(spark: SparkSession, data_dir: str, search: Search) -> DataFrame:
     trials = tuning.search_settings(read_parcels(spark, data_dir), scratch_folder(spark, "search"), search)
     return trials.selectExpr(
         "trial_no", *SEARCH_SPACE, "train_rows", "dev_rows", "confusion", "f1_score AS macro_f1", "loss", "is_best"
@@ -40,12 +45,12 @@ def _sampled_trials(spark: SparkSession, data_dir: str, search: Callable) -> Dat
 
 def random_search_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """A thousand randomly drawn settings, each scored by macro F1 on the development set."""
-    return _sampled_trials(spark, data_dir, search_randomly)
+    return _sampled_trials(spark, data_dir, RandomSearch())
 
 
 def adaptive_search_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """A thousand settings proposed two at a time from earlier losses, scored like the random ones."""
-    return _sampled_trials(spark, data_dir, search_adaptively)
+    return _sampled_trials(spark, data_dir, AdaptiveSearch())
 
 
 def search_and_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +63,12 @@ def requeue_stopped_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.requeue_searches(read_table(spark, data_dir, "runs"), scratch_folder(spark, "queue"))
 
 
+def run_queued_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The queued trials of all unfinished searches, each scored by macro F1 on today's development set."""
+    queue = requeue_stopped_searches(spark, data_dir)
+    return tuning.run_queue(queue, read_parcels(spark, data_dir), scratch_folder(spark, "queued-trials"))
+
+
 def refit_best_logged_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best trial on record, refitted on today's parcels and tested once."""
     return tuning.refit_best_trial(read_parcels(spark, data_dir), data_dir, scratch_folder(spark, "refit"))

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from itertools import product
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from coppice.functions import scores
 from coppice.learning.growth import grow_trees
 from coppice.learning.settings import Learner, TreeSettings
 from coppice.operators.splits import fold_names
-from coppice.search.trials import OUTCOME_SCHEMA, Holdout, evaluate_settings
+from coppice.search.trials import OUTCOME_SCHEMA, Holdout, SearchResult, evaluate_settings, mark_best
 from coppice.sources.tables import small_table
 
 
@@ -34,13 +33,6 @@ def grid_values(settings: TreeSettings) -> tuple:
     return settings.max_depth, settings.max_bins, settings.criterion, settings.min_info_gain
 
 
-class SearchResult(NamedTuple):
-    """A table of scored trials with ``is_best`` marked, and the settings of the best."""
-
-    trials: DataFrame
-    best: TreeSettings
-
-
 def cross_validation(folds: int) -> list[Holdout]:
     """Each fold judged by a tree that learned from all the others."""
     names = fold_names(folds)
@@ -69,12 +61,6 @@ def score_grid(
     )
 
 
-def mark_best(trials: DataFrame, settings: Sequence[TreeSettings], score: str) -> SearchResult:
-    """Pick the trial with the highest score; ties go to the lowest ``trial_no``, which counts from 1."""
-    best_no = trials.orderBy(F.desc(score), "trial_no").select("trial_no").first().trial_no
-    return SearchResult(trials.withColumn("is_best", F.col("trial_no") == best_no), settings[best_no - 1])
-
-
 def search_grid(
     examples: DataFrame,
     holdouts: Sequence[Holdout],

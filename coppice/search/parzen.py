@@ -1,11 +1,13 @@
 """Proposing settings from earlier losses with a tree-structured Parzen estimator (Bergstra et al., 2011).
 
-A point of the search space is one position in the values of each setting.
+A point of a search space is one position in the values of each setting.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 
-from coppice.search.space import SEARCH_SPACE, is_numeric
+from coppice.search.space import SearchSpace, are_steps
 
 # Trials drawn blindly before any loss is used, and candidates weighed for each later proposal.
 STARTUP_TRIALS = 20
@@ -15,26 +17,33 @@ _CANDIDATES = 24
 _GOOD_SHARE = 0.15
 
 
-def _density(name: str, observed: np.ndarray) -> np.ndarray:
+def _density(values: Sequence, observed: np.ndarray) -> np.ndarray:
     """A flat prior plus one kernel per observed position; a number's kernel spills over to nearby steps."""
-    positions = np.arange(len(SEARCH_SPACE[name]))
+    positions = np.arange(len(values))
     kernels = np.eye(len(positions))
-    if is_numeric(name):
-        width = max(len(positions) / (1 + len(observed)), 0.5)
+    if are_steps(values):
+        width = max(len(positions) / (1 + len(observed)), 1.0)
         kernels = np.exp(-0.5 * ((positions - positions[:, None]) / width) ** 2)
     kernels /= kernels.sum(axis=1, keepdims=True)
     mixture = 1 / len(positions) + np.bincount(observed, minlength=len(positions)) @ kernels
     return mixture / mixture.sum()
 
 
-def propose(tried: np.ndarray, losses: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """The next point: of some candidates like the good trials, the one least like the other trials."""
+def propose(
+    space: SearchSpace, tried: np.ndarray, losses: np.ndarray, count: int, random: np.random.Generator
+) -> np.ndarray:
+    """The next ``count`` points. Each is, of some candidates like the good trials, the one least like the others.
+
+    A point always gives the same loss, so one that was tried is taken only if all the candidates were.
+    """
+    shape = [len(values) for values in space.values()]
     if len(losses) < STARTUP_TRIALS:
-        return random.integers([len(values) for values in SEARCH_SPACE.values()])
+        return random.integers(shape, size=(count, len(shape)))
     good, others = np.split(tried[np.argsort(losses, kind="stable")], [int(np.ceil(_GOOD_SHARE * len(losses)))])
-    candidates, promise = [], np.ones(_CANDIDATES)
-    for column, name in enumerate(SEARCH_SPACE):
-        among_good, among_others = _density(name, good[:, column]), _density(name, others[:, column])
-        candidates.append(random.choice(len(among_good), _CANDIDATES, p=among_good))
+    candidates, promise = [], np.ones((count, _CANDIDATES))
+    for column, values in enumerate(space.values()):
+        among_good, among_others = _density(values, good[:, column]), _density(values, others[:, column])
+        candidates.append(random.choice(len(values), promise.shape, p=among_good))
         promise *= (among_good / among_others)[candidates[-1]]
-    return np.array(candidates)[:, promise.argmax()]
+    is_new = ~np.isin(np.ravel_multi_index(candidates, shape), np.ravel_multi_index(tried.T, shape))
+    return np.stack(candidates, axis=-1)[np.arange(count), np.lexsort((promise, is_new))[:, -1]]

@@ -1,10 +1,8 @@
-"""Searches that spend a budget of trials on the search space: at random, or adaptively.
+"""Searches that spend a budget of trials on a space of settings: at random, or adaptively."""
 
-Trees learn from the subset ``train`` and are judged on ``dev``. ``score`` builds the column to maximize from a
-``confusion`` column; a trial's ``f1_score`` is its value, and its ``loss`` the negative of that.
-"""
-
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from itertools import product
 
 import numpy as np
@@ -16,83 +14,118 @@ from coppice.functions.draws import DEFAULT_SEED
 from coppice.learning.growth import grow_trees
 from coppice.learning.settings import Learner, TreeSettings
 from coppice.search import parzen
-from coppice.search.grid import SearchResult, mark_best
-from coppice.search.space import SEARCH_SPACE, SPACE_SCHEMA, TRIAL_BUDGET, space_values, with_drawn_settings
-from coppice.search.trials import OUTCOME_SCHEMA, Holdout, Outcome, evaluate_settings
+from coppice.search.space import (
+    SEARCH_SPACE,
+    TRIAL_BUDGET,
+    SearchSpace,
+    space_schema,
+    space_values,
+    with_drawn_settings,
+)
+from coppice.search.trials import (
+    OUTCOME_SCHEMA,
+    Holdout,
+    Outcome,
+    SearchResult,
+    evaluate_settings,
+    family,
+    mark_best,
+)
 from coppice.sources.tables import small_table
 
-ON_DEV = Holdout(("train",), "dev")
-
-Score = Callable[[], Column]
-
-
-def _settings(values: Sequence, seed: int) -> TreeSettings:
-    return TreeSettings(**dict(zip(SEARCH_SPACE, values)), seed=seed)
-
-
-def _trial_table(
-    spark: SparkSession, tried: Sequence[TreeSettings], outcomes: Sequence[Outcome], score: Score
-) -> DataFrame:
-    rows = [
-        (trial_no, *space_values(settings), *outcome)
-        for trial_no, (settings, outcome) in enumerate(zip(tried, outcomes), 1)
-    ]
-    return (
-        small_table(spark, rows, f"trial_no int, {SPACE_SCHEMA}, {OUTCOME_SCHEMA}")
-        .withColumns({"dev_rows": scores.scored_rows(), "f1_score": score()})
-        .withColumn("loss", -F.col("f1_score"))
-    )
-
-
-def _check_budget(budget: int) -> None:
-    if budget < 1:
-        raise ValueError(f"A search needs at least one trial, got a budget of {budget}.")
-
-
-def search_randomly(
-    examples: DataFrame,
-    budget: int = TRIAL_BUDGET,
-    learner: Learner = grow_trees,
-    score: Score = scores.macro_f1,
-    seed: int = DEFAULT_SEED,
-) -> SearchResult:
-    """Draw every trial's settings independently."""
-    _check_budget(budget)
-    spark = examples.sparkSession
-    drawn = with_drawn_settings(spark.range(1, budget + 1, numPartitions=1), "id", seed=seed)
-    tried = [_settings(values, seed) for _, *values in sorted(drawn.collect())]
-    outcomes = evaluate_settings(examples, [(settings, ON_DEV) for settings in tried], learner)
-    return mark_best(_trial_table(spark, tried, outcomes, score), tried, "f1_score")
-
-
-def search_adaptively(
-    examples: DataFrame,
-    budget: int = TRIAL_BUDGET,
-    learner: Learner = grow_trees,
-    score: Score = scores.macro_f1,
-    seed: int = DEFAULT_SEED,
-    at_a_time: int = 2,
-) -> SearchResult:
-    """Propose trials ``at_a_time``, each group from the losses of all the groups before it.
-
-    The blind trials at the start reach all four families of trees anyway, and cuts of a grown tree cost next
-    to nothing. The trees are therefore grown and cut once beforehand, and a trial looks up its outcome instead
-    of making passes of its own. A proposal sees the losses of earlier trials only.
+_ON_DEV = Holdout(("train",), "dev")
+
+
+@dataclass(frozen=True)
+class Search(ABC):
+    """Trees learn from the subset ``train`` and are judged on ``dev``.
+
+    ``score`` builds the column to maximize from a ``confusion`` column. A trial's ``f1_score`` is its value, and
+    its ``loss`` the negative of that.
+    """
+
+    budget: int = TRIAL_BUDGET
+    space: SearchSpace = field(default_factory=lambda: SEARCH_SPACE)
+    learner: Learner = grow_trees
+    score: Callable[[], Column] = scores.macro_f1
+    seed: int = DEFAULT_SEED
+
+    def __post_init__(self):
+        if self.budget < 1:
+            raise ValueError(f"A search needs at least one trial, got a budget of {self.budget}.")
+
+    @abstractmethod
+    def run(self, examples: DataFrame) -> SearchResult:
+        """Spend the budget: one row per ``trial_no``, from 1, with the best marked."""
+
+    def score_trials(self, examples: DataFrame, trials: DataFrame) -> DataFrame:
+        """Add the outcome and score to a table of any number of trials, which has a column per setting.
+
+        Only the distinct settings are collected and evaluated, and there are no more than the space has points.
+        """
+        distinct = [self._settings(values) for values in sorted(trials.select(*self.space).distinct().collect())]
+        scored = self._table(examples.sparkSession, distinct, self._evaluate(examples, distinct))
+        return trials.join(F.broadcast(scored.drop("trial_no")), list(self.space))
+
+    def _settings(self, values: Sequence) -> TreeSettings:
+        return TreeSettings(**{"seed": self.seed, **dict(zip(self.space, values))})
+
+    def _evaluate(self, examples: DataFrame, settings: Sequence[TreeSettings]) -> dict[TreeSettings, Outcome]:
+        return dict(zip(settings, evaluate_settings(examples, [(each, _ON_DEV) for each in settings], self.learner)))
+
+    def _table(
+        self, spark: SparkSession, tried: Sequence[TreeSettings], outcomes: Mapping[TreeSettings, Outcome]
+    ) -> DataFrame:
+        rows = [(no, *space_values(each, self.space), *outcomes[each]) for no, each in enumerate(tried, 1)]
+        return (
+            small_table(spark, rows, f"trial_no int, {space_schema(self.space)}, {OUTCOME_SCHEMA}")
+            .withColumns({"dev_rows": scores.scored_rows(), "f1_score": self.score()})
+            .withColumn("loss", -F.col("f1_score"))
+        )
+
+
+@dataclass(frozen=True)
+class RandomSearch(Search):
+    """Draws every trial's settings independently."""
+
+    def run(self, examples: DataFrame) -> SearchResult:
+        spark = examples.sparkSession
+        trial_nos = spark.range(1, self.budget + 1, numPartitions=1)
+        drawn = with_drawn_settings(trial_nos, "id", space=self.space, seed=self.seed)
+        tried = [self._settings(values) for _, *values in sorted(drawn.collect())]
+        return mark_best(self._table(spark, tried, self._evaluate(examples, tried)), tried, "f1_score")
+
+
+@dataclass(frozen=True)
+class AdaptiveSearch(Search):
+    """Proposes trials ``at_a_time``, each group from the losses of all the trials before it.
+
+    The first trial of a family of trees grows the family's loosest tree and scores all its cuts, so later
+    trials of that family need no pass of their own. A proposal sees the losses of earlier trials only.
     """
-    _check_budget(budget)
-    spark = examples.sparkSession
-    space = [_settings(values, seed) for values in product(*SEARCH_SPACE.values())]
-    outcomes = evaluate_settings(examples, [(settings, ON_DEV) for settings in space], learner)
-    scored = _trial_table(spark, space, outcomes, score).select("trial_no", "loss")
-    losses = np.array([loss for _, loss in sorted(scored.collect())])
-
-    shape = [len(values) for values in SEARCH_SPACE.values()]
-    random, points = np.random.default_rng(seed), np.empty((0, len(shape)), int)
-    while len(points) < budget:
-        known = losses[np.ravel_multi_index(points.T, shape)]
-        proposals = [parzen.propose(points, known, random) for _ in range(min(at_a_time, budget - len(points)))]
-        points = np.vstack([points, *proposals])
-
-    chosen = np.ravel_multi_index(points.T, shape)
-    tried = [space[index] for index in chosen]
-    return mark_best(_trial_table(spark, tried, [outcomes[index] for index in chosen], score), tried, "f1_score")
+
+    at_a_time: int = 2
+
+    def __post_init__(self):
+        super().__post_init__()
+        if self.at_a_time < 1:
+            raise ValueError(f"at_a_time must be at least 1, got {self.at_a_time}.")
+
+    def run(self, examples: DataFrame) -> SearchResult:
+        spark, random = examples.sparkSession, np.random.default_rng(self.seed)
+        positions = product(*[range(len(values)) for values in self.space.values()])
+        settings_at = dict(zip(positions, map(self._settings, product(*self.space.values()))))
+        points, losses = np.empty((0, len(self.space)), int), np.empty(0)
+        tried, outcomes, loss_of = [], {}, {}
+        while left := self.budget - len(tried):
+            group_size = min(self.at_a_time if tried else parzen.STARTUP_TRIALS, left)
+            proposed = parzen.propose(self.space, points, losses, group_size, random)
+            group = [settings_at[tuple(point)] for point in proposed]
+            if new_families := {family(each) for each in group if each not in outcomes}:
+                members = [each for each in settings_at.values() if family(each) in new_families]
+                outcomes |= self._evaluate(examples, members)
+                scored = self._table(spark, members, outcomes).select("trial_no", "loss").collect()
+                loss_of |= {members[trial_no - 1]: loss for trial_no, loss in scored}
+            tried += group
+            points, losses = np.vstack([points, proposed]), np.append(losses, [loss_of[each] for each in group])
+        return mark_best(self._table(spark, tried, outcomes), tried, "f1_score")

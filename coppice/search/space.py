@@ -1,4 +1,6 @@
-"""The space of settings that random and adaptive searches explore."""
+"""Spaces of settings for random and adaptive searches to explore."""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,40 +10,51 @@ from coppice.functions.impurity import CRITERIA
 from coppice.learning.settings import SPLITTERS, TreeSettings
 from coppice.schema import MAX_TREE_DEPTH
 
+# The values that some fields of ``TreeSettings`` may take. Numbers are the ascending steps of a range.
+SearchSpace = Mapping[str, Sequence[int] | Sequence[float] | Sequence[str]]
+
 TRIAL_BUDGET = 1000
 
-# The values of each setting: depths 1 to 20, and impurity decreases 0 to 0.1 in steps of 0.01.
-SEARCH_SPACE = {
+# The standard space: depths 1 to 20, and impurity decreases 0 to 0.1 in steps of 0.01.
+SEARCH_SPACE: SearchSpace = {
     "max_depth": tuple(range(1, MAX_TREE_DEPTH + 1)),
     "splitter": SPLITTERS,
     "criterion": CRITERIA,
     "min_impurity_decrease": tuple(step / 100 for step in range(11)),
 }
-SPACE_SCHEMA = "max_depth int, splitter string, criterion string, min_impurity_decrease double"
 
 MAX_IMPURITY_DECREASE = max(SEARCH_SPACE["min_impurity_decrease"])
 
+_COLUMN_TYPES = {int: "int", float: "double", str: "string"}
+
+
+def space_schema(space: SearchSpace = SEARCH_SPACE) -> str:
+    """The schema text for one column per searched setting."""
+    return ", ".join(f"{name} {_COLUMN_TYPES[type(values[-1])]}" for name, values in space.items())
+
 
-def space_values(settings: TreeSettings) -> list:
-    """The values of the four searched settings, in the order of ``SPACE_SCHEMA``."""
-    return [getattr(settings, name) for name in SEARCH_SPACE]
+def space_values(settings: TreeSettings, space: SearchSpace = SEARCH_SPACE) -> list:
+    """The values of the searched settings, in the order of ``space_schema``."""
+    return [getattr(settings, name) for name in space]
 
 
-def is_numeric(name: str) -> bool:
+def are_steps(values: Sequence) -> bool:
     """Whether a setting's values are steps along a range rather than unrelated choices."""
-    return not isinstance(SEARCH_SPACE[name][0], str)
+    return not isinstance(values[0], str)
 
 
-def with_drawn_settings(trials: DataFrame, *keys: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def with_drawn_settings(
+    trials: DataFrame, *keys: str, space: SearchSpace = SEARCH_SPACE, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Draw each setting independently for every row.
 
     Choices are equally likely. A number is uniform over its range and then rounded to its step, so the two
     ends are half as likely as the steps between them.
     """
 
-    def drawn(name: str) -> Column:
-        values, draw = SEARCH_SPACE[name], uniform(name, seed, *keys)
-        position = F.floor(draw * (len(values) - 1) + 0.5 if is_numeric(name) else draw * len(values))
+    def drawn(name: str, values: Sequence) -> Column:
+        draw = uniform(name, seed, *keys)
+        position = F.floor(draw * (len(values) - 1) + 0.5 if are_steps(values) else draw * len(values))
         return F.get(F.lit(list(values)), position.cast("int"))
 
-    return trials.withColumns({name: drawn(name) for name in SEARCH_SPACE})
+    return trials.withColumns({name: drawn(name, values) for name, values in space.items()})

@@ -1,6 +1,6 @@
 """Scoring many settings while growing few trees.
 
-Settings that differ only in depth or minimum gain form a family: each one's tree is a cut of the family's
+Settings that differ only in depth or minimums form a family: each one's tree is a cut of the family's
 loosest tree. A 16-setting grid needs four trees, and so does a search of any number of trials.
 """
 
@@ -15,7 +15,7 @@ from coppice.learning.growth import grow_trees
 from coppice.learning.settings import Fit, Learner, TreeSettings
 from coppice.operators.splits import in_subsets
 from coppice.schema import CLASS_COUNT, LABEL
-from coppice.trees.cuts import Cut, count_at_leaves, score_cuts
+from coppice.trees.cuts import Cut, Minimums, count_at_leaves, score_cuts
 from coppice.trees.routing import Router
 
 
@@ -39,9 +39,22 @@ class Outcome(NamedTuple):
 OUTCOME_SCHEMA = "depth int, leaves bigint, train_rows bigint, train_hits bigint, confusion array<bigint>"
 
 
+class SearchResult(NamedTuple):
+    """A table of scored trials with ``is_best`` marked, and the settings of the best."""
+
+    trials: DataFrame
+    best: TreeSettings
+
+
+def mark_best(trials: DataFrame, settings: Sequence[TreeSettings], score: str) -> SearchResult:
+    """Pick the trial with the highest score; ties go to the lowest ``trial_no``, which counts from 1."""
+    best_no = trials.orderBy(F.desc(score), "trial_no").select("trial_no").first().trial_no
+    return SearchResult(trials.withColumn("is_best", F.col("trial_no") == best_no), settings[best_no - 1])
+
+
 def family(settings: TreeSettings) -> TreeSettings:
     """What remains of the settings without the limits that a cut can apply."""
-    return replace(settings, max_depth=0, min_info_gain=0.0, min_impurity_decrease=0.0)
+    return replace(settings, max_depth=0, min_info_gain=0.0, min_impurity_decrease=0.0, min_samples_split=2)
 
 
 def _loosest(members: Sequence[TreeSettings]) -> TreeSettings:
@@ -50,9 +63,25 @@ def _loosest(members: Sequence[TreeSettings]) -> TreeSettings:
         max_depth=max(member.max_depth for member in members),
         min_info_gain=min(member.min_info_gain for member in members),
         min_impurity_decrease=min(member.min_impurity_decrease for member in members),
+        min_samples_split=min(member.min_samples_split for member in members),
     )
 
 
+def _cut(run_id: int, settings: TreeSettings) -> Cut:
+    minimums = Minimums(settings.min_info_gain, settings.min_impurity_decrease, settings.min_samples_split)
+    return Cut(run_id, settings.max_depth, minimums)
+
+
+def _held_out_rows(examples: DataFrame, judged: Sequence[str]) -> DataFrame:
+    """Each example once for every ``run_id`` at whose position in ``judged`` its subset stands."""
+    cases = [
+        F.when(F.col("subset") == subset, F.lit([run_id for run_id, name in enumerate(judged) if name == subset]))
+        for subset in sorted(set(judged))
+    ]
+    run_ids = F.coalesce(*cases).cast("array<bigint>")
+    return in_subsets(examples, *set(judged)).select(F.explode(run_ids).alias("run_id"), "features", LABEL)
+
+
 def evaluate_settings(
     examples: DataFrame,
     trials: Sequence[tuple[TreeSettings, Holdout]],
@@ -64,25 +93,18 @@ def evaluate_settings(
     All families are grown together, and the held-out rows are routed once. One row per distinct trial is
     collected.
     """
+    if not trials:
+        return []
     distinct = list(dict.fromkeys(trials))
     families: dict[tuple[TreeSettings, Holdout], list[TreeSettings]] = {}
     for settings, holdout in distinct:
         families.setdefault((family(settings), holdout), []).append(settings)
-    run_ids = {key: run_id for run_id, key in enumerate(families)}
     fits = [Fit(_loosest(members), holdout.train, categories or {}) for (_, holdout), members in families.items()]
     nodes = learner(examples, fits)
 
-    judges: dict[str, list[str]] = {}
-    for (_, holdout), run_id in run_ids.items():
-        judges.setdefault(holdout.judged, []).append(f"{run_id}L")
-    trees_judged = [F.when(F.col("subset") == name, F.expr(f"array({', '.join(ids)})")) for name, ids in judges.items()]
-    held_out = in_subsets(examples, *judges).select(
-        F.explode(F.coalesce(*trees_judged)).alias("run_id"), "features", LABEL
-    )
-    cuts = [
-        Cut(run_ids[family(each), holdout], each.max_depth, each.min_info_gain, each.min_impurity_decrease)
-        for each, holdout in distinct
-    ]
+    run_ids = {key: run_id for run_id, key in enumerate(families)}
+    cuts = [_cut(run_ids[family(settings), holdout], settings) for settings, holdout in distinct]
+    held_out = _held_out_rows(examples, [holdout.judged for _, holdout in families])
     scored = score_cuts(nodes, count_at_leaves(Router(nodes).route(held_out, "features")), cuts)
     outcomes = {distinct[row.cut_no]: Outcome(*[row[name] for name in Outcome._fields]) for row in scored.collect()}
     return [outcomes.get(trial, Outcome()) for trial in trials]

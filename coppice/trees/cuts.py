@@ -27,17 +27,20 @@ from coppice.trees.structure import (
 )
 
 
+class Minimums(NamedTuple):
+    """What a split needs. Its impurity ``decrease`` is its gain times its node's share of all rows."""
+
+    gain: float = 0.0
+    decrease: float = 0.0
+    rows: int = 0
+
+
 class Cut(NamedTuple):
-    """A run's tree under limits. A split's impurity decrease is its gain times its share of all rows."""
+    """A run's tree under limits."""
 
     run_id: int
     max_depth: int
-    min_info_gain: float = 0.0
-    min_impurity_decrease: float = 0.0
-
-    @property
-    def minimums(self) -> tuple[float, float]:
-        return self.min_info_gain, self.min_impurity_decrease
+    minimums: Minimums = Minimums()
 
 
 def _remains(still_splits: Column) -> Column:
@@ -80,8 +83,8 @@ def score_cuts(nodes: DataFrame, leaf_counts: DataFrame, cuts: Sequence[Cut]) ->
     """
     minimums = sorted({cut.minimums for cut in cuts})
     splits_under = [
-        F.expr(f"split_rule.feature_no >= 0 AND gain >= {gain!r}D AND gain * row_share >= {decrease!r}D")
-        for gain, decrease in minimums
+        ~is_leaf() & F.expr(f"gain >= {gain}D AND gain * row_share >= {decrease}D AND raw_count >= {rows}")
+        for gain, decrease, rows in minimums
     ]
     alike_nodes = (
         sum_through_nodes(nodes, leaf_counts)

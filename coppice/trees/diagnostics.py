@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from coppice.functions import scores
 from coppice.functions.classes import commonest_class
-from coppice.operators.evaluation import confusion_matrices
+from coppice.operators.evaluation import class_metrics, confusion_matrices
 from coppice.operators.examples import labelled
 from coppice.schema import CLASS_COLUMNS, LABEL, MAX_TREE_DEPTH
 from coppice.trees import structure
@@ -66,12 +66,15 @@ def lead_over_baseline(model: Model, parcels: DataFrame) -> DataFrame:
         )
         .withColumn("skipped_rows", parcels.agg(F.count("*")).scalar() - F.col("scored_rows"))
         .withColumn("lift", F.col("weighted_f1") / F.col("baseline_f1"))
-        .select(
-            "run_id", "scored_rows", "skipped_rows", "accuracy", "weighted_f1", "macro_f1", "baseline_f1", "lift"
-        )
+        .select("run_id", "scored_rows", "skipped_rows", "accuracy", "weighted_f1", "macro_f1", "baseline_f1", "lift")
     )
 
 
+def quality_by_class(model: Model, parcels: DataFrame) -> DataFrame:
+    """The model's precision, recall (true-positive rate) and F1 for each class."""
+    return class_metrics(confusion_matrices(model.score(labelled(parcels), LABEL), "run_id"), "run_id")
+
+
 def quality_by_tract(model: Model, parcels: DataFrame) -> DataFrame:
     """The model's scores within every tract, and the mistake it makes most there."""
     scored = model.score(labelled(parcels).where("tract_id IS NOT NULL"), "tract_id", LABEL)
@@ -122,7 +125,5 @@ def trace_decisions(model: Model, feed: DataFrame, catalog: DataFrame) -> DataFr
         along_paths(routed.join(F.broadcast(leaves), "node_no").drop("node_no"))
         .join(F.broadcast(rules), "place")
         .withColumn("feature_value", F.get("features", "feature_no"))
-        .select(
-            "message_id", "depth", "node_no", "feature_name", "feature_value", "threshold", "turn", "prediction"
-        )
+        .select("message_id", "depth", "node_no", "feature_name", "feature_value", "threshold", "turn", "prediction")
     )

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.classes import class_shares
-from coppice.functions.features import feature_array, is_complete
+from coppice.functions.features import feature_array
+from coppice.operators.examples import complete
 from coppice.schema import CATALOG_FEATURES, MAX_TREE_NODES
 from coppice.sources.tables import small_table
 from coppice.trees.routing import Router
@@ -51,7 +52,7 @@ class Model:
     def score(self, parcels: DataFrame, *kept: str) -> DataFrame:
         """``predict`` for the ``kept`` columns of the parcels or messages that have no null feature."""
         features = feature_array(self.feature_order).alias("features")
-        return self.predict(parcels.where(is_complete()).select(*kept, features))
+        return self.predict(complete(parcels).select(*kept, features))
 
     def with_probabilities(self, predicted: DataFrame) -> DataFrame:
         """Add the leaf's training rows by class as ``raw_prediction``, and their shares as ``probability``."""
