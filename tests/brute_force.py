@@ -1,6 +1,7 @@
 """Slow and obvious versions of what the library computes, in plain Python."""
 
 import math
+import re
 from collections import Counter
 from itertools import pairwise
 
@@ -93,3 +94,15 @@ def weighted_f1(matrix) -> float:
 
 def macro_f1(matrix) -> float:
     return sum(f1 for f1, _ in _f1_and_true_rows(matrix)) / len(CLASSES)
+
+
+def decode(values) -> list[int | None]:
+    """The ten measures, then the place of the first 1 in each flag group."""
+    return [*values[:10], *[group.index(1) if 1 in group else None for group in (values[10:14], values[14:])]]
+
+
+def trainable_examples(lines: list[dict]) -> list[tuple[list[int], int]]:
+    """The values and label of each line of 55 plain integers that ends in a class."""
+    cut = [line["line_text"].split(",") for line in lines]
+    numbers = [[*map(int, fields)] for fields in cut if all(re.fullmatch("-?[0-9]{1,9}", field) for field in fields)]
+    return [(fields[:-1], fields[-1]) for fields in numbers if len(fields) == 55 and fields[-1] in CLASSES]

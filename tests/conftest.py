@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from coppice.session import UNATTENDED_SETTINGS
 from tests import odd_tables
 
 
@@ -14,7 +15,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
+        .config(map=UNATTENDED_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -39,13 +40,13 @@ def medium_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory) -> str:
+def odd_dir(spark, tmp_path_factory) -> str:
     """Small tables full of nulls, copies, ties and extreme values."""
     return odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.build())
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
+def empty_dir(spark, tmp_path_factory) -> str:
     """The feature catalog, and all other tables without rows."""
     return odd_tables.write(tmp_path_factory.mktemp("empty"), {})
 

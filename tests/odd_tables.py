@@ -63,7 +63,7 @@ def _tree_shape(random: Random, depth: int):
     return feature_no, rules.get(feature_no, random.randrange(120) / 2), gain, *sides
 
 
-def _survey_tables(random: Random) -> dict[str, list[dict]]:
+def _parcel_tables(random: Random) -> dict[str, list[dict]]:
     def moment():
         return at(random.choice([-1, 0, 23.99, 24, 168, 336, 336.01, 360, 700]))
 
@@ -157,7 +157,7 @@ def _registry_tables(random: Random) -> dict[str, list[dict]]:
 def build(seed: int = 7) -> dict[str, list[dict]]:
     """The rows of every table but the catalog."""
     random = Random(seed)
-    return _survey_tables(random) | _tracker_tables(random) | _registry_tables(random)
+    return _parcel_tables(random) | _tracker_tables(random) | _registry_tables(random)
 
 
 def write(folder: Path, tables: dict[str, list[dict]]) -> str:

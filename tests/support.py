@@ -1,27 +1,22 @@
 """Building small tables, and comparing results."""
 
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
+from io import StringIO
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from coppice.schema import CLASS_COUNT, FLAGS, LABEL, MEASURES, TABLE_SCHEMAS
+from coppice.schema import CLASS_COUNT, CLASSES, FEATURES, FLAGS, LABEL, MEASURES, TABLE_SCHEMAS
 
 START = datetime(2025, 1, 6, tzinfo=timezone.utc)
 
-_ARROW_TYPES = {
-    "int": pa.int32(),
-    "bigint": pa.int64(),
-    "double": pa.float64(),
-    "string": pa.string(),
-    "timestamp": pa.timestamp("us", "UTC"),
-    "array<double>": pa.list_(pa.float64()),
-    "array<bigint>": pa.list_(pa.int64()),
-    "struct": pa.struct({"feature_no": pa.int32(), "left_values": pa.list_(pa.float64()), "num_categories": pa.int32()}),
-}
-
 
 def at(hours: float) -> datetime:
     """The instant some hours after a Monday's midnight, UTC."""
@@ -30,8 +25,7 @@ def at(hours: float) -> datetime:
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows of an input table; columns that a row leaves out are null."""
-    columns = [column.split() for column in TABLE_SCHEMAS[name].split("<feature_no")[0].split(", ")]
-    return pa.Table.from_pylist(rows, pa.schema({column: _ARROW_TYPES[kind] for column, kind in columns}))
+    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name])))
 
 
 def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
@@ -39,6 +33,23 @@ def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), TABLE_SCHEMAS[name])
 
 
+def deliver(inbox: Path, name: str, rows: list[dict]) -> None:
+    """Put one more file of a table's rows into an inbox."""
+    inbox.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(name, rows), inbox / f"delivery-{len(list(inbox.iterdir()))}.parquet")
+
+
+def stored_rows(data_dir: str, name: str) -> list[dict]:
+    """The rows of an input table."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def usable_examples(data_dir: str) -> dict[int, tuple[list[int], int]]:
+    """The feature values and the label of each labelled parcel without a null feature, by id."""
+    examples = {row["parcel_id"]: ([*map(row.get, FEATURES)], row[LABEL]) for row in stored_rows(data_dir, "parcels")}
+    return {no: (values, label) for no, (values, label) in examples.items() if label in CLASSES and None not in values}
+
+
 def measured(wilderness: int = 1, soil: int = 1, **columns) -> dict:
     """Sound values for all 54 features, overridden or extended by ``columns``."""
     flags = {**dict.fromkeys(FLAGS, 0), f"wilderness_area_{wilderness}": 1, f"soil_type_{soil}": 1}
@@ -102,6 +113,13 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())
