@@ -98,7 +98,9 @@ def train_on_flags(spark: SparkSession, input_path: str, output: str, seed: int
             "macro_recall": scores.macro_recall(),
         }
     )
-    return write_tables(output, report=report, class_metrics=class_metrics(report, "model"))["report"]
+    report = write_table(report, output, "report")
+    write_table(class_metrics(report, "model"), output, "class_metrics")
+    return report
 
 
 def train_on_categories(spark: SparkSession, input_path: str, output: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -12,9 +12,10 @@ SELECT parcel_id, [{MEASURE_LIST}] AS measures, [{", ".join(FLAGS)}] AS flags, c
 FROM parcels ORDER BY parcel_id LIMIT 5"""
 
 COLUMN_SUMMARY = f"""
-SELECT feature_name AS column_name, count(value) AS value_count, count(*) - count(value) AS null_count,
+SELECT feature_name AS column_name, count(value) AS value_count, count(parcel_id) - count(value) AS null_count,
        {_STATISTICS}
-FROM (SELECT {unpivoted(LINE_FIELDS)} FROM parcels) GROUP BY feature_name"""
+FROM (SELECT unnest({list(LINE_FIELDS)}) AS feature_name)
+LEFT JOIN (SELECT parcel_id, {unpivoted(LINE_FIELDS)} FROM parcels) USING (feature_name) GROUP BY feature_name"""
 
 _RAISED = ", ".join(f"len([1 FOR flag IN [{', '.join(flags)}] IF flag = 1])" for flags in FLAG_GROUPS.values())
 
@@ -26,10 +27,14 @@ checks AS (
     FROM (SELECT parcel_id, {unpivoted(LINE_FIELDS)} FROM parcels) JOIN ranges USING (feature_name)
     UNION ALL
     SELECT parcel_id, feature_name, unnest(['no_flag', 'several_flags']), unnest([value = 0, value > 1])
-    FROM (SELECT parcel_id, {unpivoted(tuple(FLAG_GROUPS), f"[{_RAISED}]")} FROM parcels))
+    FROM (SELECT parcel_id, {unpivoted(tuple(FLAG_GROUPS), f"[{_RAISED}]")} FROM parcels)),
+rules AS (
+    SELECT feature_name, unnest(IF(feature_name IN {tuple(FLAG_GROUPS)}, ['no_flag', 'several_flags'],
+                                   ['missing', 'out_of_range'])) AS rule_name
+    FROM ranges)
 SELECT feature_name AS subject, rule_name, count(*) FILTER (failed) AS failed_rows,
        min(parcel_id) FILTER (failed) AS first_parcel_id
-FROM checks GROUP BY ALL"""
+FROM rules LEFT JOIN checks USING (feature_name, rule_name) GROUP BY ALL"""
 
 CLASS_DISTRIBUTION = f"""
 WITH counts AS (

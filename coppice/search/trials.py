@@ -47,9 +47,14 @@ class SearchResult(NamedTuple):
 
 
 def mark_best(trials: DataFrame, settings: Sequence[TreeSettings], score: str) -> SearchResult:
-    """Pick the trial with the highest score; ties go to the lowest ``trial_no``, which counts from 1."""
-    best_no = trials.orderBy(F.desc(score), "trial_no").select("trial_no").first().trial_no
-    return SearchResult(trials.withColumn("is_best", F.col("trial_no") == best_no), settings[best_no - 1])
+    """Pick the trial with the highest score; ties go to the lowest ``trial_no``, which counts from 1.
+
+    The returned trials hold their scores as plain values. Spark works out the columns of a small table while
+    it plans, and array functions give wrong results if two threads plan from the same table at once.
+    """
+    scored = trials.sparkSession.createDataFrame(trials.toArrow())
+    _, best_no = min((-value, trial_no) for value, trial_no in scored.select(score, "trial_no").collect())
+    return SearchResult(scored.withColumn("is_best", F.col("trial_no") == best_no), settings[best_no - 1])
 
 
 def family(settings: TreeSettings) -> TreeSettings:
