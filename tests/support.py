@@ -5,6 +5,7 @@ from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from io import StringIO
 from pathlib import Path
+from random import Random
 
 import duckdb
 import pyarrow as pa
@@ -56,6 +57,18 @@ def measured(wilderness: int = 1, soil: int = 1, **columns) -> dict:
     return {**dict.fromkeys(MEASURES, 100), **flags, **columns}
 
 
+def noisy_rows(count: int = 240) -> list[tuple[list[int], int]]:
+    """Noisy rows with extreme values, a flag and its copy, a category, a constant and repeats."""
+    random = Random(3)
+    rows = []
+    for _ in range(count):
+        height = random.choice([*range(-20, 20), -(2**31), 2**31 - 1, 70_000, -70_000])
+        flag, category = random.randrange(2), random.randrange(6)
+        label = 1 + (height > 3) + 2 * (category in (1, 4)) + flag * (height < -8) * 3
+        rows.append(([height, flag, flag, category, 9], label if random.random() < 0.8 else random.randint(1, 7)))
+    return rows + rows[:20]
+
+
 def examples_of(spark: SparkSession, rows, subsets=None) -> DataFrame:
     """Examples for a learner from pairs of feature values and a label."""
     columns = {

@@ -15,7 +15,7 @@ from coppice.learning.settings import Fit, TreeSettings
 from coppice.operators import skew
 from coppice.trees import structure
 from tests import brute_force
-from tests.support import examples_of, rows_of
+from tests.support import examples_of, noisy_rows, rows_of
 
 BEST_SPLIT_SETTINGS = [
     TreeSettings(max_depth=6),
@@ -29,21 +29,7 @@ BEST_SPLIT_SETTINGS = [
 RANDOM_FIT = Fit(TreeSettings(max_depth=5, splitter="random"))
 CATEGORICAL_FIT = Fit(TreeSettings(max_depth=4, max_bins=8), categories={3: 6})
 ALL_FITS = [*map(Fit, BEST_SPLIT_SETTINGS), RANDOM_FIT, CATEGORICAL_FIT]
-
-
-def make_rows(count: int = 240) -> list[tuple[list[int], int]]:
-    """Noisy rows with extreme values, a flag and its copy, a category, a constant and repeats."""
-    random = Random(3)
-    rows = []
-    for _ in range(count):
-        height = random.choice([*range(-20, 20), -(2**31), 2**31 - 1, 70_000, -70_000])
-        flag, category = random.randrange(2), random.randrange(6)
-        label = 1 + (height > 3) + 2 * (category in (1, 4)) + flag * (height < -8) * 3
-        rows.append(([height, flag, flag, category, 9], label if random.random() < 0.8 else random.randint(1, 7)))
-    return rows + rows[:20]
-
-
-ROWS = make_rows()
+ROWS = noisy_rows()
 
 
 def listed(nodes, run_id: int) -> list[tuple]:
