@@ -30,6 +30,11 @@ def feature_array(names: Sequence[str] = FEATURES) -> Column:
     return F.expr(f"array({', '.join(map(_value_sql, names))})")
 
 
+def feature_columns(array: str) -> list[str]:
+    """SQL for the 54 named columns that an array of the features stands for."""
+    return [f"{array}[{position}] AS {name}" for position, name in enumerate(FEATURES)]
+
+
 def raised_flags(group: str) -> Column:
     """How many flags of the group equal 1; a sound group has exactly one."""
     return F.expr(" + ".join(f"int({flag} <=> 1)" for flag in FLAG_GROUPS[group]))

@@ -69,7 +69,7 @@ def continue_grid_search(
 ) -> DataFrame:
     """Run the grid's trials that the stored ``trials`` lack, at most ``max_trials`` of them in this start.
 
-    Trials of one depth share their passes, so they finish together and are stored together, in one file.
+    Trials of one depth share their passes, so they finish together and are stored together.
     Each records the ``attempt`` that stored it. Returns the stored trials.
     """
     stored = partial(read_or_empty, parcels.sparkSession, output, "trials", _GRID_TRIAL_SCHEMA)

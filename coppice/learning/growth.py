@@ -29,6 +29,7 @@ from coppice.learning.small_nodes import finish_small_nodes, regroup_by_node
 from coppice.operators.splits import in_subsets
 from coppice.schema import CLASS_COLUMNS
 from coppice.session import cached
+from coppice.sources.folders import temporary_folder
 from coppice.sources.tables import materialize
 from coppice.trees.structure import NODE_COLUMNS, number_nodes
 
@@ -48,28 +49,29 @@ def grow_trees(examples: DataFrame, fits: Sequence[Fit], task_rows: int | None =
     in the shared folder. A fit without rows gives no tree. ``task_rows`` overrides the number of rows up to
     which one task finishes a node; it affects speed only.
     """
+    spark = examples.sparkSession
     subsets = sorted({subset for fit in fits for subset in fit.subsets or ()})
     if all(fit.subsets for fit in fits):
         examples = in_subsets(examples, *subsets)
-    with cached(to_blocks(examples, subsets)) as packed:
+    with cached(to_blocks(examples, subsets)) as packed, temporary_folder(spark, "regrouped-rows") as folder:
         class_counts = count_classes(packed, subsets)
         trees = [_plant(tree_no, fit, subsets, class_counts, task_rows) for tree_no, fit in enumerate(fits)]
         blocks = packed.select("tree_no", "data")
         learn_bins(blocks, trees)
-        blocks, tops = _grow_tops(blocks, trees)
-        grown = examples.sparkSession.createDataFrame(tops, GROWN_SCHEMA)
+        blocks, tops = _grow_tops(blocks, trees, folder)
+        grown = spark.createDataFrame(tops, GROWN_SCHEMA)
         if any(tree.has_open_nodes() for tree in trees):
             grown = finish_small_nodes(blocks, trees).union(grown)
         return materialize(_in_stored_form(grown, fits), "grown_trees")
 
 
-def _grow_tops(blocks: DataFrame, trees: Sequence[GrowingTree]) -> tuple[DataFrame, pa.Table]:
+def _grow_tops(blocks: DataFrame, trees: Sequence[GrowingTree], folder: str) -> tuple[DataFrame, pa.Table]:
     """Split large nodes until none is left. Returns the blocks as they lie by then, and the finished nodes."""
     tops, growing, regrouped_at = [], trees, 1
     while growing:
         widest = max(int(tree.large_nodes().sum()) for tree in growing)
         if widest >= regrouped_at * REGROUP_AFTER:
-            blocks, regrouped_at = regroup_by_node(blocks, trees), widest
+            blocks, regrouped_at = regroup_by_node(blocks, trees, f"{folder}/{widest}-nodes"), widest
         best = search_large_nodes(blocks, [tree for tree in growing if tree.large_nodes().any()]) if widest else {}
         tops += [tree.close_level(tree.large_nodes(), best.get(tree.tree_no, Splits())) for tree in growing]
         growing = [tree for tree in growing if tree.is_growing()]

@@ -14,12 +14,11 @@ from coppice.learning.histograms import ValueCounter, starts_run
 from coppice.learning.levels import GROWN_SCHEMA, GrowingTree, Level
 from coppice.learning.scans import best_splits
 from coppice.schema import CLASS_COUNT
-from coppice.sources.tables import materialize
 
 _NODE_BLOCK_SCHEMA = "tree_no int, place bigint, node_rows bigint, size_rank bigint, data binary"
 
 
-def regroup_by_node(blocks: DataFrame, trees: Sequence[GrowingTree]) -> DataFrame:
+def regroup_by_node(blocks: DataFrame, trees: Sequence[GrowingTree], path: str) -> DataFrame:
     """Store the rows so that each task reads those of few nodes.
 
     A task that holds a handful of rows of thousands of nodes gains nothing by counting them before the
@@ -31,8 +30,10 @@ def regroup_by_node(blocks: DataFrame, trees: Sequence[GrowingTree]) -> DataFram
         .withColumn("salt", F.spark_partition_id() % F.ceil(F.col("node_rows") / BLOCK_ROWS))
         .repartition(_task_count(blocks, trees), "tree_no", "place", "salt")
         .sortWithinPartitions("tree_no", "place")
+        .select("tree_no", "data")
     )
-    return materialize(regrouped.select("tree_no", "data"), "regrouped_rows")
+    regrouped.write.parquet(path)
+    return blocks.sparkSession.read.schema(regrouped.schema).parquet(path)
 
 
 def finish_small_nodes(blocks: DataFrame, trees: Sequence[GrowingTree]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.classes import is_class
-from coppice.functions.features import decoded, feature_array, one_hot
+from coppice.functions.features import decoded, feature_array, feature_columns, one_hot
 from coppice.schema import FEATURES, FLAG_GROUPS, FLAGS, LABEL
 
 
@@ -63,5 +63,4 @@ def checked_parcels(feed: DataFrame, checks: DataFrame) -> DataFrame:
         .agg(F.max_by("features", "message_id").alias("features"))
     )
     found = labelled(checks).groupBy("parcel_id").agg(F.max_by(LABEL, "check_id").alias(LABEL))
-    columns = [f"features[{position}] AS {name}" for position, name in enumerate(FEATURES)]
-    return measured.join(found, "parcel_id").selectExpr("parcel_id", *columns, LABEL)
+    return measured.join(found, "parcel_id").selectExpr("parcel_id", *feature_columns("features"), LABEL)

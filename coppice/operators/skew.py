@@ -8,17 +8,25 @@ from pyspark.sql import functions as F
 
 from coppice.sources.tables import materialize
 
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_WINDOW_ROWS = 500_000
 ROWS_PER_SALT = 500_000
 
+_FIELD_BYTES = 8
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
 _OVERALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
-def broadcast_if_short(rows: DataFrame) -> DataFrame:
-    """Count a stored table of narrow rows, and mark it for broadcast if they are few."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether a table of numbers and strings is small enough to be broadcast."""
+    sizes = [f"zeroifnull(octet_length({name}))" for name, data_type in rows.dtypes if data_type == "string"]
+    row_bytes = " + ".join([f"{_FIELD_BYTES * (1 + len(rows.columns))}L", *sizes])
+    return rows.selectExpr(f"zeroifnull(sum({row_bytes}))").first()[0] <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it fits."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def salt_both(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> tuple[DataFrame, DataFrame]:
@@ -28,7 +36,7 @@ def salt_both(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> t
     is broadcast if it is short; if it is not, no key stands out and a plain join is balanced.
     """
     by_key = rows.groupBy(F.col(key).alias("hot_key")).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts"))
-    hot_keys = broadcast_if_short(materialize(by_key.where("salts > 1"), "hot_keys"))
+    hot_keys = broadcast_if_small(materialize(by_key.where("salts > 1"), "hot_keys"))
     salts = F.coalesce("salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -42,8 +50,8 @@ def salt_both(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> t
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
-    """Join rows to a table with one row per key: by broadcast if it counts few rows, else with salted keys."""
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    """Join rows to a table with one row per key: by broadcast if that table is small, else with salted keys."""
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     rows, lookup = salt_both(rows, lookup, key, spread_by)
     return rows.join(lookup, [key, "salt"], how).drop("salt")

@@ -37,9 +37,11 @@ def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while they are read repeatedly. Lost partitions are computed again."""
-    rows.persist()
-    try:
+    if rows.is_cached:
         yield rows
+        return
+    try:
+        yield rows.persist()
     finally:
         rows.unpersist()
 

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +35,18 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new scratch folder, and remove that one folder when the work in it is done."""
+    folder = scratch_folder(spark, purpose)
+    file_system, made = _locate(spark, folder)
+    file_system.mkdirs(made)
+    try:
+        yield folder
+    finally:
+        file_system.delete(made, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, located = _locate(spark, path)

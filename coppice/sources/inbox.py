@@ -5,6 +5,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coppice.schema import TABLE_SCHEMAS
 from coppice.session import WIDE_TABLE_DEFAULTS, set_defaults
@@ -14,13 +15,18 @@ from coppice.sources.tables import read_table, table_path
 Result = TypeVar("Result")
 
 
-def read_inbox(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows that arrive in a folder or its subfolders, with the declared schema of the named table."""
+def _read_stream(spark: SparkSession, path: str, table: str, **options) -> DataFrame:
     set_defaults(spark, WIDE_TABLE_DEFAULTS)
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+    schema = StructType.fromDDL(TABLE_SCHEMAS[table])
+    return spark.readStream.schema(schema).options(**options).parquet(path).selectExpr(*schema.names)
+
+
+def read_inbox(spark: SparkSession, inbox: str, table: str, **options) -> DataFrame:
+    """The rows that arrive in a folder or its subfolders, with the declared schema of the named table.
+
+    ``options`` are those of Spark's file source, such as ``maxBytesPerTrigger``.
+    """
+    return _read_stream(spark, inbox, table, recursiveFileLookup=True, **options)
 
 
 def backfill(
@@ -41,7 +47,7 @@ def backfill(
     for table in tables:
         rows = read_table(spark, data_dir, table)
         if files_per_batch := len(rows.inputFiles()) // batches:
-            streams.append(read_inbox(spark, table_path(data_dir, table), table, files_per_batch))
+            streams.append(_read_stream(spark, table_path(data_dir, table), table, maxFilesPerTrigger=files_per_batch))
         else:
             divided.append(f"{folder}/deliveries/{table}")
             _divide(rows, divided[-1], batches)

@@ -7,7 +7,7 @@ against the format first, and only matching lines are parsed.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coppice.operators.skew import broadcast_if_short
+from coppice.operators.skew import broadcast_if_small
 from coppice.schema import CLASS_COUNT, FEATURES, LABEL, LINE_FIELDS, LINE_SCHEMA, MEASURES
 from coppice.sources.tables import materialize, read_as, spread_if_small
 
@@ -49,7 +49,7 @@ def _read_numbered_text(spark: SparkSession, path: str) -> DataFrame:
         .select("file_name", "block", (lines_so_far - F.col("last_position")).alias("shift"))
     )
     return (
-        text.join(broadcast_if_short(materialize(shifts, "line_shifts")), ["file_name", "block"])
+        text.join(broadcast_if_small(materialize(shifts, "line_shifts")), ["file_name", "block"])
         .withColumn("line_no", F.col("position") + F.col("shift"))
         .select(F.xxhash64("file_name", "line_no").alias("line_id"), "file_name", "line_no", "line_text")
     )

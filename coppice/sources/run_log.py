@@ -86,6 +86,6 @@ class RunLog:
         return small_table(self.spark, [row], TABLE_SCHEMAS["runs"])
 
     def _append(self, **tables: DataFrame) -> None:
-        """Add a file to each table. A run's few rows go into one, so that they appear together."""
+        """Add a run's few rows to each table, as one file."""
         appends = [partial(append_rows, rows.coalesce(1), self.folder, name) for name, rows in tables.items()]
         side_by_side(self.spark, *appends)

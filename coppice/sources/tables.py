@@ -4,6 +4,7 @@ Inputs and outputs share this layout, so one job's output folder can be another'
 """
 
 import logging
+import uuid
 from collections.abc import Iterable, Sequence
 from functools import partial
 
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from coppice.schema import TABLE_SCHEMAS
 from coppice.session import WIDE_TABLE_DEFAULTS, set_defaults, side_by_side
-from coppice.sources.folders import exists, scratch_folder, size_in_bytes
+from coppice.sources.folders import exists, move, scratch_folder, size_in_bytes
 
 log = logging.getLogger(__name__)
 
@@ -27,10 +28,16 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Exactly the schema's columns in its order, however the table is partitioned."""
+    rows = spark.read.schema(schema).parquet(path)
+    return rows if rows.columns == schema.names else rows.selectExpr(*schema.names)
+
+
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a Parquet file or folder with the declared schema of the named table, so that nothing is inferred."""
     set_defaults(spark, WIDE_TABLE_DEFAULTS)
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    return _read(spark, path, StructType.fromDDL(TABLE_SCHEMAS[name]))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,7 +60,7 @@ def read_or_empty(spark: SparkSession, folder: str, name: str, schema: str) -> D
     path = table_path(folder, name)
     if not exists(spark, path):
         return small_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(path).selectExpr(*StructType.fromDDL(schema).names)
+    return _read(spark, path, StructType.fromDDL(schema))
 
 
 def spread_if_small(rows: DataFrame, path: str, key: str) -> DataFrame:
@@ -68,7 +75,7 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[
     path = table_path(folder, name)
     rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
     log.info("Wrote %s", path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+    return _read(rows.sparkSession, path, rows.schema)
 
 
 def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -79,13 +86,21 @@ def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
 
 
 def append_rows(rows: DataFrame, folder: str, name: str) -> None:
-    """Add rows to a table, creating it if need be."""
-    rows.write.mode("append").parquet(table_path(folder, name))
+    """Add rows to a table, all or none, creating it if need be.
+
+    They are written aside and then moved in as a partition of their own. Spark's own appends share one working
+    folder, where a second writer, or the remains of a stopped one, would lose or repeat rows.
+    """
+    path, part = table_path(folder, name), f"part_{uuid.uuid4().hex}"
+    rows.write.parquet(f"{path}/_unfinished/{part}")
+    move(rows.sparkSession, f"{path}/_unfinished/{part}", f"{path}/appended={part}")
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute rows once into the shared folder. This cuts their lineage and survives lost executors."""
-    return write_table(rows, scratch_folder(rows.sparkSession, "interim"), name)
+    path = scratch_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return _read(rows.sparkSession, path, rows.schema)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

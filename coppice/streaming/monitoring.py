@@ -16,6 +16,7 @@ from coppice.operators.examples import labelled
 from coppice.schema import LABEL, MEASURES
 from coppice.sources.keyed_table import KeyedTable
 from coppice.sources.tables import read_or_empty
+from coppice.streaming.copies import first_copies, thin_copies
 from coppice.streaming.sinks import catch_up, each_batch, write_batch
 from coppice.trees.model import Model
 
@@ -52,7 +53,7 @@ def track_prediction_mix(model: Model, feed: DataFrame, output: str) -> DataFram
 
     scored = model.score(feed.where("measured_at IS NOT NULL"), "message_id", "measured_at")
     dated = scored.select("message_id", utc_day("measured_at").alias("measured_day"), "prediction")
-    catch_up(feed.sparkSession, each_batch(dated.dropDuplicates(["message_id"]), output, "prediction_mix", merge))
+    catch_up(feed.sparkSession, each_batch(first_copies(dated, "message_id"), output, "prediction_mix", merge))
     return table.read()
 
 
@@ -81,10 +82,11 @@ def track_measures(training_means: Mapping[str, float | None], feed: DataFrame,
     def merge(batch: DataFrame, label: str) -> None:
         table.merge(summarize(batch), add, label)
 
+    dated = feed.where("measured_at IS NOT NULL").select(
+        "message_id", utc_day("measured_at").alias("measured_day"), feature_array(MEASURES).alias("measures")
+    )
     values = (
-        feed.where("measured_at IS NOT NULL")
-        .select("message_id", utc_day("measured_at").alias("measured_day"), feature_array(MEASURES).alias("measures"))
-        .dropDuplicates(["message_id"])
+        first_copies(dated, "message_id")
         .select("measured_day", F.posexplode("measures").alias("position", "value"))
         .withColumn("feature_name", name_at(MEASURES, "position"))
         .selectExpr(
@@ -118,11 +120,11 @@ def match_checks(predictions: DataFrame, checks: DataFrame) -> DataFrame:
 def _observations(model: Model, feed: DataFrame, checks: DataFrame) -> DataFrame:
     """One stream of the first copies of predictions and valid checks, each with its window-long ``period``."""
     predicted = model.score(feed.where("measured_at IS NOT NULL"), "message_id", "parcel_id", "measured_at")
-    found = labelled(checks).where("parcel_id IS NOT NULL")
+    found = labelled(checks).where("parcel_id IS NOT NULL").select("parcel_id", *_CHECK)
     day_number = F.coalesce(utc_day_number("measured_at"), utc_day_number("checked_at"))
     return (
-        predicted.select("parcel_id", *_PREDICTION)
-        .unionByName(found.select("parcel_id", *_CHECK), allowMissingColumns=True)
+        thin_copies(predicted.select("parcel_id", *_PREDICTION), "message_id")
+        .unionByName(thin_copies(found, "check_id"), allowMissingColumns=True)
         .dropDuplicates(["message_id", "check_id"])
         .withColumn("period", F.floor(day_number / CHECK_WINDOW_DAYS))
     )

@@ -8,9 +8,11 @@ from coppice.operators import tracking
 from coppice.operators.evaluation import confusion_matrices
 from coppice.operators.staging import invalid_requests
 from coppice.schema import TABLE_SCHEMAS
+from coppice.session import cached
 from coppice.sources.keyed_table import KeyedTable, id_range
 from coppice.sources.registry import Registry
 from coppice.sources.tables import read_as
+from coppice.streaming.copies import first_copies
 from coppice.streaming.sinks import appending, catch_up, each_batch, write_batch
 
 
@@ -99,13 +101,13 @@ def track_leaderboard(runs: DataFrame, metrics: DataFrame, output: str, places:
         return tracking.latest_values(stored.unionByName(arrived), *trial_scores.key)
 
     def rank(batch: DataFrame, label: str) -> None:
-        trial_scores.merge(batch, keep_latest, label)
-        touched = trial_scores.read_near(batch).withColumnRenamed("metric_value", "f1_score")
+        with cached(tracking.finished_trials(runs).join(tracking.latest_values(batch, "run_id"), "run_id")) as arrived:
+            trial_scores.merge(arrived, keep_latest, label)
+            touched = trial_scores.read_near(arrived).withColumnRenamed("metric_value", "f1_score")
         leaderboard.upsert(tracking.leading_trials(touched, places), label)
 
-    logged = metrics.where((F.col("metric_name") == tracking.TRIAL_METRIC) & tracking.has_finite_value())
-    of_trials = logged.drop("metric_name").join(tracking.finished_trials(runs), "run_id")
-    catch_up(spark, each_batch(of_trials, output, "leaderboard", rank))
+    logged = metrics.where(F.col("metric_name") == tracking.TRIAL_METRIC)
+    catch_up(spark, each_batch(logged, output, "leaderboard", rank))
     return leaderboard.read()
 
 
@@ -121,6 +123,5 @@ def follow_stage_requests(registry: Registry, requests: DataFrame) -> DataFrame:
         write_batch(invalid_requests(received, registry.versions()), label, registry.folder, "rejected_requests")
         registry.apply_requests(received, label)
 
-    distinct = requests.dropDuplicates(["request_id"])
-    catch_up(registry.spark, each_batch(distinct, registry.folder, "stage_requests", apply))
+    catch_up(registry.spark, each_batch(first_copies(requests, "request_id"), registry.folder, "stage_requests", apply))
     return registry.versions()

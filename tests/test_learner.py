@@ -77,6 +77,16 @@ def test_trees_do_not_depend_on_how_the_work_is_spread(spark, grown, monkeypatch
     assert rows_of(spread.drop("gain")) == rows_of(grown.drop("gain"))
 
 
+def test_trees_survive_losing_the_cached_rows_before_every_pass(spark, grown, monkeypatch):
+    def search_after_a_loss(blocks, trees):
+        spark.catalog.clearCache()
+        return large_nodes.search_large_nodes(blocks, trees)
+
+    monkeypatch.setattr(growth, "search_large_nodes", search_after_a_loss)
+    regrown = grow_trees(examples_of(spark, ROWS), ALL_FITS, task_rows=120)
+    assert rows_of(regrown.drop("gain")) == rows_of(grown.drop("gain"))
+
+
 @pytest.mark.parametrize("fit", ALL_FITS)
 def test_stored_counts_and_gains_are_those_of_the_rows_that_reach_each_node(grown, fit):
     nodes = tree_of(grown, fit)

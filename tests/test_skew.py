@@ -30,7 +30,7 @@ def lookup(spark):
 
 @pytest.fixture
 def low_limits(monkeypatch):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 2)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 60)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 20)
 
 

@@ -1,15 +1,18 @@
 """Keyed tables, saved models and the shared folder."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from coppice.schema import FEATURES
+from coppice.session import side_by_side
 from coppice.sources import folders, keyed_table
 from coppice.sources.keyed_table import KeyedTable
 from coppice.sources.models import load_model, save_model, saved_trees
-from coppice.sources.tables import materialize, small_table
+from coppice.sources.tables import append_rows, materialize, read_or_empty, small_table
 from coppice.trees.model import Model
 from tests.support import rows_of, stored_tree, table
 
@@ -85,6 +88,15 @@ def test_grown_table_is_divided_and_then_rewrites_only_touched_buckets(names, ba
     assert names.read().count() == 100 - len(neighbours)
 
 
+def test_appends_at_the_same_time_all_arrive_and_a_failed_one_adds_nothing(spark, output, batch):
+    failing = spark.range(8, numPartitions=8).selectExpr("id", "IF(id = 7, raise_error('full'), 'elm') AS name")
+    with pytest.raises(PySparkException, match="full"):
+        append_rows(failing, output, "names")
+    assert rows_of(read_or_empty(spark, output, "names", SCHEMA)) == []
+    side_by_side(spark, *[partial(append_rows, batch((no, "ash")), output, "names") for no in range(6)])
+    assert rows_of(read_or_empty(spark, output, "names", SCHEMA)) == [(no, "ash") for no in range(6)]
+
+
 def test_saved_model_comes_back_whole_and_once(spark, output):
     nodes = table(spark, "tree_nodes", stored_tree(-4, (0, 2.5, 0.3, 1, (55, [0, 39], 0.1, 2, 3))) + stored_tree(9, 5))
     for run_id in (-4, 9, -4):

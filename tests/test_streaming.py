@@ -13,10 +13,11 @@ from coppice.schema import FEATURES
 from coppice.sources import keyed_table
 from coppice.sources.inbox import backfill, read_inbox
 from coppice.sources.registry import Registry
-from coppice.sources.tables import read_table, table_path
+from coppice.sources.tables import append_rows, read_table, table_path
 from coppice.streaming import monitoring, scoring, sinks, tracker
+from coppice.streaming.copies import thin_copies
 from coppice.streaming.loading import load_lines
-from tests.support import assert_same_rows, deliver, rows_of, run_sql, stored_rows
+from tests.support import assert_same_rows, deliver, executed_plan, rows_of, run_sql, stored_rows
 
 
 @pytest.fixture
@@ -146,8 +147,8 @@ def test_a_start_reads_only_what_is_new(spark, odd_dir, tmp_path, output):
 
 def test_table_of_many_files_is_streamed_without_a_copy(spark, odd_dir, tmp_path, output, assert_stated):
     for part in range(4):
-        rows = stored_rows(odd_dir, "trial_predictions")[part::4]
-        deliver(tmp_path / "trial_predictions.parquet", "trial_predictions", rows)
+        rows = read_table(spark, odd_dir, "trial_predictions").where(f"parcel_id % 4 = {part}")
+        append_rows(rows, str(tmp_path), "trial_predictions")
     job = partial(tracker.track_run_scores, output=output)
     scores = backfill(spark, str(tmp_path), ["trial_predictions"], output, job)
     assert_stated(scores, tracker_sql.STREAM_RUNNING_METRICS)
@@ -160,3 +161,11 @@ def test_settings_for_streams_do_not_stay_in_the_session(spark, odd_dir, output)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert spark.streams.active == []
+
+
+def test_flood_of_copies_is_thinned_before_the_shuffle(spark):
+    flooded = spark.range(60_000, numPartitions=2).selectExpr("IF(id % 3 = 0, -1L, id) AS message_id")
+    thinned = thin_copies(flooded, "message_id")
+    assert "Exchange" not in executed_plan(thinned)
+    assert thinned.distinct().count() == 40_001
+    assert thinned.where("message_id = -1").count() <= 6
