@@ -16,11 +16,6 @@ def count_by_class() -> list[Column]:
     return [F.expr(f"count_if({LABEL} = {label}) AS {name}") for label, name in zip(CLASSES, CLASS_COLUMNS)]
 
 
-def sum_by_class() -> list[Column]:
-    """Aggregates that add up partial ``class_1`` to ``class_7`` counts; no counts add up to zero."""
-    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in CLASS_COLUMNS]
-
-
 def commonest_class(counts: str) -> Column:
     """The class with the highest count; ties go to the lowest class."""
     return F.expr(f"int(array_position({counts}, array_max({counts})))")

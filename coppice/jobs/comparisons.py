@@ -18,9 +18,10 @@ from coppice.operators.examples import assemble, decodable, usable
 from coppice.operators.splits import hold_out, in_subsets
 from coppice.schema import DECODED_FEATURES, MAX_TREE_DEPTH
 from coppice.search.grid import score_grid
-from coppice.search.trials import OUTCOME_SCHEMA, Holdout, Outcome, evaluate_settings, mark_best
+from coppice.search.trials import Holdout, evaluate_settings, mark_best
 from coppice.session import side_by_side
 from coppice.sources.tables import small_table
+from coppice.trees.cuts import OUTCOME_SCHEMA, Outcome
 
 _ON_TEST = Holdout(("train",), "test")
 

@@ -33,8 +33,9 @@ from coppice.sources.folders import temporary_folder
 from coppice.sources.tables import materialize
 from coppice.trees.structure import NODE_COLUMNS, number_nodes
 
-# One task finishes a node that has at most this share of its tree's rows, within these bounds.
-_TASK_SHARE = 1 / 4
+# One task finishes a node that has at most a share of its tree's rows, within these bounds. Several trees keep
+# the cores busy with fewer, larger nodes each.
+_SHARE_OF_ONLY_TREE, _SHARE_OF_EACH_TREE = 1 / 4, 1 / 2
 _LEAST_TASK_ROWS, _MOST_TASK_ROWS = 4_096, 300_000
 
 # Rows are regrouped by node whenever the large nodes of a tree have multiplied by this much.
@@ -54,8 +55,7 @@ def grow_trees(examples: DataFrame, fits: Sequence[Fit], task_rows: int | None =
     if all(fit.subsets for fit in fits):
         examples = in_subsets(examples, *subsets)
     with cached(to_blocks(examples, subsets)) as packed, temporary_folder(spark, "regrouped-rows") as folder:
-        class_counts = count_classes(packed, subsets)
-        trees = [_plant(tree_no, fit, subsets, class_counts, task_rows) for tree_no, fit in enumerate(fits)]
+        trees = _plant(fits, subsets, count_classes(packed, subsets), task_rows)
         blocks = packed.select("tree_no", "data")
         learn_bins(blocks, trees)
         blocks, tops = _grow_tops(blocks, trees, folder)
@@ -78,16 +78,21 @@ def _grow_tops(blocks: DataFrame, trees: Sequence[GrowingTree], folder: str) ->
     return blocks, pa.concat_tables(tops).combine_chunks()
 
 
-def _plant(tree_no: int, fit: Fit, subsets: list[str], class_counts: np.ndarray, task_rows: int | None) -> GrowingTree:
-    subset_nos = [no for no, name in enumerate([None, *subsets]) if not fit.subsets or name in fit.subsets]
-    root = class_counts[subset_nos].sum(axis=0, keepdims=True)
-    rows = int(root.sum())
-    if task_rows is None:
-        task_rows = int(np.clip(rows * _TASK_SHARE, _LEAST_TASK_ROWS, _MOST_TASK_ROWS))
-    tree = GrowingTree(tree_no, fit, tuple(subset_nos), rows, min(task_rows, MAX_COUNTED_ROWS))
-    roots = 1 if rows else 0
-    tree.add_level(0, np.ones(roots, np.int64), root[:roots])
-    return tree
+def _plant(
+    fits: Sequence[Fit], subsets: Sequence[str], class_counts: np.ndarray, task_rows: int | None
+) -> list[GrowingTree]:
+    """A tree per fit, with just its root, or with no node if the fit has no rows."""
+    trees, share = [], _SHARE_OF_ONLY_TREE if len(fits) == 1 else _SHARE_OF_EACH_TREE
+    for tree_no, fit in enumerate(fits):
+        subset_nos = [no for no, name in enumerate([None, *subsets]) if not fit.subsets or name in fit.subsets]
+        root = class_counts[subset_nos].sum(axis=0, keepdims=True)
+        rows = int(root.sum())
+        own_task_rows = task_rows or int(np.clip(rows * share, _LEAST_TASK_ROWS, _MOST_TASK_ROWS))
+        tree = GrowingTree(tree_no, fit, tuple(subset_nos), rows, min(own_task_rows, MAX_COUNTED_ROWS))
+        roots = 1 if rows else 0
+        tree.add_level(0, np.ones(roots, np.int64), root[:roots])
+        trees.append(tree)
+    return trees
 
 
 def _in_stored_form(grown: DataFrame, fits: Sequence[Fit]) -> DataFrame:

@@ -120,7 +120,7 @@ class _Boundary:
 
 def _count_ranges(ranges: DataFrame) -> dict[int, list[tuple[int, int]]]:
     counted: dict[int, list[tuple[int, int]]] = {}
-    for group, prefix, rows in ranges.groupBy(*ranges.columns).count().collect():
+    for group, prefix, rows in zip(*ranges.groupBy(*ranges.columns).count().toArrow().to_pydict().values()):
         counted.setdefault(group, []).append((prefix, rows))
     return counted
 

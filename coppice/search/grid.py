@@ -10,8 +10,9 @@ from coppice.functions import scores
 from coppice.learning.growth import grow_trees
 from coppice.learning.settings import Learner, TreeSettings
 from coppice.operators.splits import fold_names
-from coppice.search.trials import OUTCOME_SCHEMA, Holdout, SearchResult, evaluate_settings, mark_best
+from coppice.search.trials import Holdout, SearchResult, evaluate_settings, mark_best
 from coppice.sources.tables import small_table
+from coppice.trees.cuts import OUTCOME_SCHEMA
 
 
 def settings_grid(**choices: Sequence) -> list[TreeSettings]:

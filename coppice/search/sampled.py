@@ -22,16 +22,9 @@ from coppice.search.space import (
     space_values,
     with_drawn_settings,
 )
-from coppice.search.trials import (
-    OUTCOME_SCHEMA,
-    Holdout,
-    Outcome,
-    SearchResult,
-    evaluate_settings,
-    family,
-    mark_best,
-)
+from coppice.search.trials import Holdout, SearchResult, evaluate_settings, family, mark_best
 from coppice.sources.tables import small_table
+from coppice.trees.cuts import OUTCOME_SCHEMA, Outcome
 
 _ON_DEV = Holdout(("train",), "dev")
 

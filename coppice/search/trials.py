@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from coppice.learning.growth import grow_trees
 from coppice.learning.settings import Fit, Learner, TreeSettings
 from coppice.operators.splits import in_subsets
-from coppice.schema import CLASS_COUNT, LABEL
-from coppice.trees.cuts import Cut, Minimums, count_at_leaves, score_cuts
+from coppice.schema import LABEL
+from coppice.trees.cuts import Cut, Minimums, Outcome, count_at_leaves, score_cuts
 from coppice.trees.routing import Router
 
 
@@ -26,19 +26,6 @@ class Holdout(NamedTuple):
     judged: str
 
 
-class Outcome(NamedTuple):
-    """A fitted tree's size, how many training rows it predicts rightly, and its held-out confusion counts."""
-
-    depth: int = 0
-    leaves: int = 0
-    train_rows: int = 0
-    train_hits: int = 0
-    confusion: Sequence[int] = (0,) * CLASS_COUNT**2
-
-
-OUTCOME_SCHEMA = "depth int, leaves bigint, train_rows bigint, train_hits bigint, confusion array<bigint>"
-
-
 class SearchResult(NamedTuple):
     """A table of scored trials with ``is_best`` marked, and the settings of the best."""
 
@@ -111,5 +98,5 @@ def evaluate_settings(
     cuts = [_cut(run_ids[family(settings), holdout], settings) for settings, holdout in distinct]
     held_out = _held_out_rows(examples, [holdout.judged for _, holdout in families])
     scored = score_cuts(nodes, count_at_leaves(Router(nodes).route(held_out, "features")), cuts)
-    outcomes = {distinct[row.cut_no]: Outcome(*[row[name] for name in Outcome._fields]) for row in scored.collect()}
+    outcomes = {distinct[cut_no]: Outcome(*outcome) for cut_no, *outcome in scored.collect()}
     return [outcomes.get(trial, Outcome()) for trial in trials]

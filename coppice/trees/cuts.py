@@ -7,22 +7,22 @@ tree for stricter limits is thus the top of the tree for looser ones, and one gr
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.classes import count_by_class, sum_by_class
+from coppice.functions.classes import count_by_class
 from coppice.functions.impurity import rounded_gain
-from coppice.schema import CLASS_COLUMNS, CLASS_COUNT
-from coppice.sources.tables import small_table
+from coppice.schema import CLASS_COLUMNS, CLASS_COUNT, CLASSES, MAX_TREE_DEPTH, typed
 from coppice.trees.structure import (
     NODE_COLUMNS,
-    at_root,
     earlier_nodes,
     is_leaf,
     left_edge,
     number_nodes,
     right_edge,
-    sum_through_nodes,
     with_places,
 )
 
@@ -43,19 +43,27 @@ class Cut(NamedTuple):
     minimums: Minimums = Minimums()
 
 
-def _remains(still_splits: Column) -> Column:
-    """True for a node that lies below no node that has stopped splitting."""
-    cut_off_until = F.max(F.when(~still_splits, right_edge())).over(earlier_nodes())
-    return F.zeroifnull(cut_off_until) <= left_edge()
+class Outcome(NamedTuple):
+    """A tree's size, how many training rows it predicts rightly, and its confusion counts on routed rows."""
+
+    depth: int = 0
+    leaves: int = 0
+    train_rows: int = 0
+    train_hits: int = 0
+    confusion: Sequence[int] = (0,) * CLASS_COUNT**2
+
+
+OUTCOME_SCHEMA = "depth int, leaves bigint, train_rows bigint, train_hits bigint, confusion array<bigint>"
 
 
 def prune(nodes: DataFrame, min_gain: float) -> DataFrame:
     """Turn splits with a lower gain into leaves. The result is renumbered, and keeps the ``old_node_no``."""
     still_splits = ~is_leaf() & (F.col("gain") >= min_gain)
     no_rule = F.expr("struct(-1 AS feature_no, CAST(array() AS array<double>) left_values, -1 AS num_categories)")
+    cut_off_until = F.max(F.when(~still_splits, right_edge())).over(earlier_nodes())
     remaining = (
         with_places(nodes)
-        .withColumn("remains", _remains(still_splits))
+        .withColumn("remains", F.zeroifnull(cut_off_until) <= left_edge())
         .where("remains")
         .withColumns(
             {
@@ -76,44 +84,54 @@ def count_at_leaves(predicted: DataFrame) -> DataFrame:
 def score_cuts(nodes: DataFrame, leaf_counts: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
     """Evaluate any number of cuts from one routing of the rows, given as ``count_at_leaves``.
 
-    One row per cut, by its position ``cut_no``: the cut tree's ``depth`` and ``leaves``, its ``train_rows``
-    and the ``train_hits`` among them, and the ``confusion`` of the routed rows.
-
-    Nodes that every cut treats alike are added up first, so each cut meets a few thousand rows at most.
+    One row per cut of a tree that exists, by its position ``cut_no``, with the fields of its ``Outcome``. A task
+    gets one tree and a row of counts per leaf, however many rows were routed.
     """
-    minimums = sorted({cut.minimums for cut in cuts})
-    splits_under = [
-        ~is_leaf() & F.expr(f"gain >= {gain}D AND gain * row_share >= {decrease}D AND raw_count >= {rows}")
-        for gain, decrease, rows in minimums
-    ]
-    alike_nodes = (
-        sum_through_nodes(nodes, leaf_counts)
-        .withColumns({"gain": rounded_gain(), "row_share": F.col("raw_count") / at_root("raw_count")})
-        .withColumns({"splits": F.array(*splits_under), "remains": F.array(*map(_remains, splits_under))})
-        .groupBy("run_id", "depth", "splits", "remains", F.col("prediction").cast("int").alias("prediction"))
-        .agg(
-            F.count("*").alias("leaves"),
-            F.sum("raw_count").alias("train_rows"),
-            F.expr("sum(class_counts[int(prediction) - 1]) AS train_hits"),
-            *sum_by_class(),
-        )
-    )
-    limits = small_table(
-        nodes.sparkSession,
-        [(cut_no, cut.run_id, cut.max_depth, minimums.index(cut.minimums)) for cut_no, cut in enumerate(cuts)],
-        "cut_no int, run_id bigint, max_depth int, minimum_no int",
-    )
-    sizes = [F.max("depth").alias("depth"), *[F.sum(n).alias(n) for n in ("leaves", "train_rows", "train_hits")]]
-    confusion = f"""transform(sequence(0, {CLASS_COUNT**2 - 1}), cell -> coalesce(
-        try_element_at(by_prediction, cell % {CLASS_COUNT} + 1)[cell DIV {CLASS_COUNT}], 0L))"""
+
+    def score_tree(key: tuple[pa.Scalar], own_nodes: pa.Table, own_counts: pa.Table) -> pa.Table:
+        own_cuts = {cut_no: cut for cut_no, cut in enumerate(cuts) if cut.run_id == key[0].as_py()}
+        tree = _CountedTree(own_nodes, own_counts)
+        return pa.Table.from_pylist([{"cut_no": no, **tree.outcome(cut)._asdict()} for no, cut in own_cuts.items()])
+
+    columns = "node_no", "right_child", "prediction", "class_counts", "raw_count", rounded_gain().alias("gain")
     return (
-        alike_nodes.join(F.broadcast(limits), "run_id")
-        .where("remains[minimum_no] AND (depth = max_depth OR depth < max_depth AND NOT splits[minimum_no])")
-        .groupBy("cut_no", "prediction")
-        .agg(*sizes, *sum_by_class())
-        .withColumn("entry", F.struct("prediction", F.array(*CLASS_COLUMNS)))
-        .groupBy("cut_no")
-        .agg(*sizes, F.map_from_entries(F.collect_list("entry")).alias("by_prediction"))
-        .withColumn("confusion", F.expr(confusion))
-        .drop("by_prediction")
+        nodes.select("run_id", *columns)
+        .groupBy("run_id")
+        .cogroup(leaf_counts.where("node_no IS NOT NULL").groupBy("run_id"))
+        .applyInArrow(score_tree, f"{typed(('cut_no', *Outcome._fields[:-1]), 'bigint')}, confusion array<bigint>")
     )
+
+
+class _CountedTree:
+    """One tree's nodes by number, with the classes of the routed rows that pass each."""
+
+    def __init__(self, nodes: pa.Table, leaf_counts: pa.Table):
+        nodes = nodes.sort_by("node_no")
+        self.right_child = nodes["right_child"].to_numpy()
+        self.gain = nodes["gain"].to_numpy()
+        self.rows = nodes["raw_count"].to_numpy()
+        self.predicts = nodes["prediction"].to_numpy()[:, None] == CLASSES
+        self.hits = pc.list_flatten(nodes["class_counts"]).to_numpy()[self.predicts.ravel()]
+
+        self.routed = np.zeros(self.predicts.shape, np.int64)
+        self.routed[leaf_counts["node_no"].to_numpy()] = np.column_stack(leaf_counts.select(CLASS_COLUMNS).columns)
+        for splits, _ in reversed(self._levels(MAX_TREE_DEPTH, Minimums())):
+            self.routed[splits] = self.routed[splits + 1] + self.routed[self.right_child[splits]]
+
+    def outcome(self, cut: Cut) -> Outcome:
+        """Add up the leaves of a cut."""
+        levels = self._levels(cut.max_depth, cut.minimums)
+        leaves = np.concatenate([leaves for _, leaves in levels])
+        confusion = (self.routed[leaves].T @ self.predicts[leaves]).ravel().tolist()
+        return Outcome(len(levels) - 1, len(leaves), self.rows[leaves].sum(), self.hits[leaves].sum(), confusion)
+
+    def _levels(self, max_depth: int, minimums: Minimums) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The splits and the leaves at each depth of the tree under limits."""
+        levels, reached = [], np.array([0])
+        while reached.size:
+            gain, rows = self.gain[reached], self.rows[reached]
+            splits = (self.right_child[reached] >= 0) & (len(levels) < max_depth) & (rows >= minimums.rows)
+            splits &= (gain >= minimums.gain) & (gain * (rows / self.rows[0]) >= minimums.decrease)
+            levels.append((reached[splits], reached[~splits]))
+            reached = np.concatenate([reached[splits] + 1, self.right_child[reached[splits]]])
+        return levels

@@ -44,7 +44,7 @@ def quality_by_depth(model: Model, parcels: DataFrame) -> DataFrame:
     cuts = [Cut(model.run_id, depth) for depth in range(1, MAX_TREE_DEPTH + 1)]
     has_rows = scores.scored_rows() > 0
     return score_cuts(model.nodes, count_at_leaves(model.score(labelled(parcels), LABEL)), cuts).select(
-        (F.col("cut_no") + 1).alias("max_depth"),
+        F.expr("int(cut_no) + 1 AS max_depth"),
         "leaves",
         F.when(has_rows, scores.accuracy()).alias("accuracy"),
         F.when(has_rows, scores.weighted_f1()).alias("weighted_f1"),
