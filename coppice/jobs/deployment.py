@@ -21,7 +21,7 @@ from coppice.session import side_by_side
 from coppice.sources.models import save_model, save_trees, saved_trees
 from coppice.sources.registry import Registry
 from coppice.sources.run_log import RunLog
-from coppice.sources.tables import read_as, read_table, small_table, write_table, write_tables
+from coppice.sources.tables import materialize, read_as, read_tables, small_table, write_table, write_tables
 from coppice.trees.explain import rank_features
 from coppice.trees.model import Model
 
@@ -34,9 +34,13 @@ _RELEASE_SCORES_SCHEMA = (
 
 
 def deployed_model(spark: SparkSession, tracker_dir: str, run_name: str = DEPLOYED_RUN_NAME) -> Model:
-    """Load the saved model that a run name stands for. If there is none, the model scores no rows."""
-    nodes = read_table(spark, tracker_dir, "tree_nodes")
-    return Model.of_run(nodes, find_deployed_run(read_table(spark, tracker_dir, "runs"), nodes, run_name))
+    """Load the saved model that a run name stands for. If there is none, the model scores no rows.
+
+    Its nodes are copied out once, so that later uses don't search the table of all trees again.
+    """
+    runs, nodes = read_tables(spark, tracker_dir, "runs", "tree_nodes")
+    model = Model.of_run(nodes, find_deployed_run(runs, nodes, run_name))
+    return Model(model.run_id, materialize(model.nodes, "deployed_tree"))
 
 
 def score_batch(

@@ -16,10 +16,13 @@ from coppice.operators.categories import CategoryIndexer, learn_category_maps
 from coppice.operators.evaluation import class_metrics, confusion_matrices, confusion_of_each
 from coppice.operators.examples import assemble, decodable
 from coppice.operators.splits import hold_out_twice, in_subsets, subset_sizes
+from coppice.operators.tracking import DEPLOYED_RUN_NAME
 from coppice.schema import DECODED_FEATURES, LABEL
 from coppice.search.grid import GRID_COLUMNS, GRID_SCHEMA, SearchResult, grid_values, search_grid
 from coppice.search.trials import Holdout
 from coppice.session import side_by_side
+from coppice.sources.models import save_model
+from coppice.sources.run_log import RunLog
 from coppice.sources.tables import small_table, write_table, write_tables
 from coppice.trees import explain
 from coppice.trees.model import Model
@@ -40,9 +43,7 @@ def _row_counts(examples: DataFrame) -> dict:
 
 
 def _report_on_data(parcels: DataFrame, output: str) -> None:
-    write_tables(
-        output, preview=profile.preview(parcels, "line_id"), column_summary=profile.summarize_columns(parcels)
-    )
+    write_tables(output, preview=profile.preview(parcels, "line_id"), column_summary=profile.summarize_columns(parcels))
 
 
 def _fit_and_describe_shallow(examples: DataFrame, output: str) -> Model:
@@ -65,8 +66,10 @@ def train_on_flags(spark: SparkSession, input_path: str, output: str, seed: int
 
     Writes ``examples``, ``quarantined_lines``, ``preview``, ``column_summary``, ``shallow_description``,
     ``shallow_importances``, ``validation_scores``, ``test_predictions``, ``class_metrics`` (with each class's
-    true-positive rate as ``class_recall``) and the returned ``report``, which has one row per model.
+    true-positive rate as ``class_recall``) and the returned ``report``, which has one row per model. The tuned
+    tree is logged as a run, so ``output`` can serve as a tracker to deploy from.
     """
+    log = RunLog(spark, output)
     parcels = load_for_training(spark, input_path, output)
     examples = hold_out_twice(assemble(parcels, "line_id"), "line_id", seed=seed)
     (search, tuned), shallow, baseline, row_counts, _ = side_by_side(
@@ -86,7 +89,11 @@ def train_on_flags(spark: SparkSession, input_path: str, output: str, seed: int
     }
     named = [rows.withColumn("model", F.lit(name)) for name, rows in by_model.items()]
     predictions = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
-    written = write_tables(output, test_predictions=predictions, validation_scores=search.trials)
+    written, _ = side_by_side(
+        spark,
+        partial(write_tables, output, test_predictions=predictions, validation_scores=search.trials),
+        partial(log.log_fit, DEPLOYED_RUN_NAME, tuned, search.best),
+    )
 
     untuned = (None,) * len(GRID_COLUMNS)
     settings = [(name, *(grid_values(search.best) if name == "tuned" else untuned)) for name in by_model]
@@ -108,7 +115,8 @@ def train_on_categories(spark: SparkSession, input_path: str, output: str, seed:
 
     Each fit learns its category maps from its own rows, and rows with a category that it never saw are left
     out of its evaluation. Writes ``examples``, ``quarantined_lines``, ``category_maps``,
-    ``validation_scores``, ``test_predictions`` and the returned one-row ``report``.
+    ``validation_scores``, ``test_predictions`` and the returned one-row ``report``. The tree is saved under
+    ``model``; it takes rows that were indexed with the saved maps.
     """
     parcels = decodable(load_for_training(spark, input_path, output))
     examples = hold_out_twice(assemble(parcels, "line_id", features=DECODED_FEATURES), "line_id", seed=seed)
@@ -124,8 +132,11 @@ def train_on_categories(spark: SparkSession, input_path: str, output: str, seed:
     search, indexer, row_counts = side_by_side(spark, tune, learn_final_maps, partial(_row_counts, examples))
     indexed = indexer.index(examples)
     model = fit_model(indexed, Fit(search.best, _TRAINING, indexer.category_counts), feature_order=DECODED_FEATURES)
-    written = write_tables(
-        output, test_predictions=_predictions(model, in_subsets(indexed, "test")), validation_scores=search.trials
+    predictions = _predictions(model, in_subsets(indexed, "test"))
+    written, _ = side_by_side(
+        spark,
+        partial(write_tables, output, test_predictions=predictions, validation_scores=search.trials),
+        partial(save_model, model, f"{output}/model"),
     )
 
     report = (

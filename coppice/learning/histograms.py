@@ -98,18 +98,18 @@ class Histogram:
         return np.stack([self.keys, self.rows]).T
 
 
-def add_up(matrices: Iterable[np.ndarray]) -> Histogram:
-    """The total of any number of histograms, given as matrices, of which few are held at a time."""
+def add_up(histograms: Iterable[Histogram]) -> Histogram:
+    """The total of any number of histograms, of which few are held at a time."""
     held = []
-    for matrix in matrices:
-        held.append(matrix)
+    for histogram in histograms:
+        held.append(histogram)
         if len(held) == _ADDED_AT_ONCE:
-            held = [_summed(held).as_matrix()]
+            held = [_summed(held)]
     return _summed(held)
 
 
-def _summed(matrices: list[np.ndarray]) -> Histogram:
-    parts = Histogram(*np.concatenate(matrices).T)
+def _summed(held: list[Histogram]) -> Histogram:
+    parts = Histogram(np.concatenate([each.keys for each in held]), np.concatenate([each.rows for each in held]))
     parts = parts[np.argsort(parts.keys, kind="stable")]
     starts = np.flatnonzero(starts_run(parts.keys))
     return Histogram(parts.keys[starts], np.add.reduceat(parts.rows, starts))

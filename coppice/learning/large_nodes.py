@@ -25,6 +25,8 @@ MAX_PACKED_VALUES = 250_000
 # With more training rows than this, a node's counts are added up in two steps rather than by one task.
 ONE_STEP_ROWS = 64 * BLOCK_ROWS
 
+_MOST_HELD_COUNTS = 500_000
+
 _RULE_COLUMNS = ("place", "feature_no", "threshold", "left_mask", "gain")
 _SPLIT_SCHEMA = (
     "tree_no int, place bigint, feature_no bigint, threshold double, left_mask bigint, gain double, "
@@ -71,8 +73,23 @@ def _histograms(
                 yield tree, counter.binned(tree.bin_edges).histogram(row_no[rows], at, tree.levels[-1].place)
 
 
-def _packed_counts(trees: Sequence[GrowingTree], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _task_totals(
+    trees: Sequence[GrowingTree], batches: Iterable[pa.RecordBatch]
+) -> Iterator[tuple[GrowingTree, Histogram]]:
+    """Add up each tree's histograms over a task's blocks. A total that has grown large is passed on early."""
+    totals = {}
     for tree, histogram in _histograms(trees, batches):
+        if tree in totals:
+            histogram = add_up([totals.pop(tree), histogram])
+        if len(histogram.keys) > _MOST_HELD_COUNTS:
+            yield tree, histogram
+        else:
+            totals[tree] = histogram
+    yield from totals.items()
+
+
+def _packed_counts(trees: Sequence[GrowingTree], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for tree, histogram in _task_totals(trees, batches):
         level, of_nodes = tree.levels[-1], histogram.by_nodes()
         places = np.concatenate([of_node[:1].place for of_node in of_nodes])
         yield pa.record_batch(
@@ -86,7 +103,7 @@ def _packed_counts(trees: Sequence[GrowingTree], batches: Iterable[pa.RecordBatc
 
 
 def _total(batches: Iterable[pa.RecordBatch]) -> Histogram:
-    return add_up(unpack(data.as_py()) for batch in batches for data in batch["data"])
+    return add_up(Histogram(*unpack(data.as_py()).T) for batch in batches for data in batch["data"])
 
 
 def _subtotal(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +126,7 @@ def _search_packed_counts(blocks: DataFrame, trees: Sequence[GrowingTree], fits:
 
 
 def _counts_by_value(trees: Sequence[GrowingTree], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tree, histogram in _histograms(trees, batches):
+    for tree, histogram in _task_totals(trees, batches):
         yield pa.record_batch(
             {
                 "tree_no": np.full(len(histogram.keys), tree.tree_no, np.int32),

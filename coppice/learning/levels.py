@@ -66,7 +66,7 @@ class Level:
         return rows, right_child.take(at) - goes_left(tested, self.threshold.take(at), self.left_mask.take(at))
 
 
-@dataclass
+@dataclass(eq=False)
 class GrowingTree:
     """A tree, or the subtree below one of its nodes, with everything that its growth depends on."""
 

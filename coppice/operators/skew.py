@@ -29,13 +29,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def salt_both(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> tuple[DataFrame, DataFrame]:
+def salt_both(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, rows_per_salt: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Add a ``salt`` that cuts each key's rows into groups of bounded size, and copy the lookup to each.
 
-    Only keys with more than ``ROWS_PER_SALT`` rows are cut, by a hash of ``spread_by``. The list of such keys
+    Only keys with more than ``rows_per_salt`` rows are cut, by a hash of ``spread_by``. The list of such keys
     is broadcast if it is short; if it is not, no key stands out and a plain join is balanced.
     """
-    by_key = rows.groupBy(F.col(key).alias("hot_key")).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts"))
+    groups = F.ceil(F.count("*") / (rows_per_salt or ROWS_PER_SALT))
+    by_key = rows.groupBy(F.col(key).alias("hot_key")).agg(groups.alias("salts"))
     hot_keys = broadcast_if_small(materialize(by_key.where("salts > 1"), "hot_keys"))
     salts = F.coalesce("salts", F.lit(1))
 

@@ -11,7 +11,7 @@ from coppice.operators.profile import measure_means
 from coppice.sources.folders import scratch_folder
 from coppice.sources.inbox import backfill
 from coppice.sources.tables import read_table, read_tables, table_path, write_table
-from coppice.streaming import monitoring, scoring
+from coppice.streaming import field_checks, monitoring, scoring
 
 
 def _with_deployed_model(spark: SparkSession, data_dir: str, job: Callable, *tables: str) -> DataFrame:
@@ -65,4 +65,4 @@ def stream_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_field_check_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly confusion counts of the deployed model, from matching its predictions with the crews' findings."""
-    return _with_deployed_model(spark, data_dir, monitoring.track_field_checks, "parcel_feed", "field_checks")
+    return _with_deployed_model(spark, data_dir, field_checks.track_field_checks, "parcel_feed", "field_checks")

@@ -8,9 +8,13 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Fused into one generated method, a scan of all 54 features is recompiled by the JVM whenever another column
-# shows its first null. Below this width operators are still fused; wider ones get small methods of their own.
-WIDE_TABLE_DEFAULTS = {"spark.sql.codegen.maxFields": "50"}
+WIDE_TABLE_DEFAULTS = {
+    # Fused into one generated method, a scan of all 54 features is recompiled by the JVM whenever another column
+    # shows its first null. Below this width operators are still fused; wider ones get small methods of their own.
+    "spark.sql.codegen.maxFields": "50",
+    # A task keeps a file open per subset or class, instead of sorting its wide rows to write one after the other.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
 
 # An unattended job opens no web page, and doesn't record the Python call site of every column that it builds.
 UNATTENDED_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}

@@ -127,4 +127,6 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, buckets: int, attempt: str) -> None:
         bucketed = rows.to(StructType.fromDDL(self.schema)).withColumn("bucket", self._bucket(buckets))
-        bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.path}/data/{attempt}")
+        if buckets > 1:
+            bucketed = bucketed.hint("rebalance", "bucket")
+        bucketed.write.partitionBy("bucket").parquet(f"{self.path}/data/{attempt}")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coppice.learning.settings import TreeSettings
 from coppice.operators.tracking import FINISHED, SEARCH_RUN_NAME, TRIAL_METRIC, find_deployed_run
-from coppice.schema import TABLE_SCHEMAS
+from coppice.schema import CATALOG_FEATURES, TABLE_SCHEMAS
 from coppice.session import side_by_side
 from coppice.sources.models import load_model, save_model, saved_trees
 from coppice.sources.tables import append_rows, read_or_empty, small_table
@@ -63,6 +63,8 @@ class RunLog:
         self, run_name: str, model: Model, settings: TreeSettings, metrics: Mapping[str, float] | None = None
     ) -> Model:
         """Log a final fit under a new run and save its model there. Returns the model with that run's id."""
+        if tuple(model.feature_order) != CATALOG_FEATURES[: len(model.feature_order)]:
+            raise ValueError("Logged trees are served together, so they must number their features like the catalog.")
         run_id = _new_run_id()
         model = replace(model, run_id=run_id, nodes=model.nodes.withColumn("run_id", F.expr(f"{run_id}L")))
         params = {**asdict(settings), "feature_list": ",".join(model.feature_order)}

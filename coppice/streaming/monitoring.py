@@ -1,7 +1,7 @@
-"""Watching a deployed model: what it predicts, what it is fed and what crews find on the ground.
+"""Watching a deployed model: what it predicts and what it is fed.
 
 Each table holds counts that can be added up, so a batch is aggregated on its own and then merged into the days
-or weeks that it touches. Late rows count where they belong.
+that it touches. Late rows count where they belong.
 """
 
 from collections.abc import Mapping
@@ -10,22 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.functions.classes import class_shares
-from coppice.functions.dates import DAY_MICROS, utc_day, utc_day_number, utc_week_start
+from coppice.functions.dates import utc_day
 from coppice.functions.features import feature_array, name_at
-from coppice.operators.examples import labelled
-from coppice.schema import LABEL, MEASURES
+from coppice.schema import MEASURES
 from coppice.sources.keyed_table import KeyedTable
-from coppice.sources.tables import read_or_empty
-from coppice.streaming.copies import first_copies, thin_copies
-from coppice.streaming.sinks import catch_up, each_batch, write_batch
+from coppice.streaming.copies import first_copies
+from coppice.streaming.sinks import catch_up, each_batch
 from coppice.trees.model import Model
 
-# A check is compared with the predictions for measurements of up to this many days before it.
-CHECK_WINDOW_DAYS = 14
-
-_PREDICTION = ("message_id", "measured_at", "prediction")
-_CHECK = ("check_id", "checked_at", LABEL)
-
 
 def track_prediction_mix(model: Model, feed: DataFrame, output: str) -> DataFrame:
     """Keep in ``prediction_mix`` each day's predicted classes beside their shares in the training rows."""
@@ -98,70 +90,3 @@ def track_measures(training_means: Mapping[str, float | None], feed: DataFrame,
     )
     catch_up(feed.sparkSession, each_batch(values, output, "measure_summary", merge))
     return table.read().drop("value_sum")
-
-
-def match_checks(predictions: DataFrame, checks: DataFrame) -> DataFrame:
-    """Pair each check with its parcel's predictions from the window before it.
-
-    Besides the parcel, the join key has the ``period``, so a check meets the messages of two periods only.
-    Adaptive execution splits the partition of a parcel that is measured far more often than the others.
-    """
-    measured = predictions.where("message_id IS NOT NULL").select(*_PREDICTION, "parcel_id", "period")
-    checked = checks.where("check_id IS NOT NULL").selectExpr(
-        *_CHECK, "parcel_id", "explode(array(period - 1, period)) AS period"
-    )
-    return (
-        measured.join(checked, ["parcel_id", "period"])
-        .where(f"unix_micros(checked_at) - unix_micros(measured_at) BETWEEN 0 AND {CHECK_WINDOW_DAYS * DAY_MICROS}")
-        .drop("period")
-    )
-
-
-def _observations(model: Model, feed: DataFrame, checks: DataFrame) -> DataFrame:
-    """One stream of the first copies of predictions and valid checks, each with its window-long ``period``."""
-    predicted = model.score(feed.where("measured_at IS NOT NULL"), "message_id", "parcel_id", "measured_at")
-    found = labelled(checks).where("parcel_id IS NOT NULL").select("parcel_id", *_CHECK)
-    day_number = F.coalesce(utc_day_number("measured_at"), utc_day_number("checked_at"))
-    return (
-        thin_copies(predicted.select("parcel_id", *_PREDICTION), "message_id")
-        .unionByName(thin_copies(found, "check_id"), allowMissingColumns=True)
-        .dropDuplicates(["message_id", "check_id"])
-        .withColumn("period", F.floor(day_number / CHECK_WINDOW_DAYS))
-    )
-
-
-def _new_pairs(observations: DataFrame, label: str) -> DataFrame:
-    """The pairs that one batch completes. Of the earlier batches, only the periods next to its own are read."""
-    arrived = observations.where(F.col("batch") == label)
-    periods = arrived.select(F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1))).distinct()
-    nearby = observations.where(F.col("period").isin([period for (period,) in periods.collect()]))
-    return match_checks(nearby, arrived).union(match_checks(arrived, nearby.where(F.col("batch") != label)))
-
-
-def track_field_checks(model: Model, feed: DataFrame, checks: DataFrame, output: str) -> DataFrame:
-    """Write each pair of a prediction and a check once to ``matched_pairs``, and keep ``weekly_confusion``.
-
-    Either side may wait any time for the other. They wait in the table ``observations`` rather than in the
-    state of a stream join, which could never let go of a row.
-    """
-    spark = feed.sparkSession
-    table = KeyedTable(
-        spark,
-        f"{output}/weekly_confusion",
-        "week_start date, cover_type int, prediction int, pairs bigint",
-        key=["week_start", LABEL, "prediction"],
-        locality="trunc(week_start, 'quarter')",
-    )
-
-    def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return stored.unionByName(arrived).groupBy(*table.key).agg(F.sum("pairs").alias("pairs"))
-
-    def record(batch: DataFrame, label: str) -> None:
-        write_batch(batch.sortWithinPartitions("period"), label, output, "observations")
-        pairs = _new_pairs(read_or_empty(spark, output, "observations", f"{batch.schema.toDDL()}, batch string"), label)
-        stored_pairs = spark.read.schema(pairs.schema).parquet(write_batch(pairs, label, output, "matched_pairs"))
-        weekly = stored_pairs.withColumn("week_start", utc_week_start("checked_at")).groupBy(*table.key)
-        table.merge(weekly.agg(F.count("*").alias("pairs")), add, label)
-
-    catch_up(spark, each_batch(_observations(model, feed, checks), output, "weekly_confusion", record))
-    return table.read()

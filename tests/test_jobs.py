@@ -6,10 +6,15 @@ from pathlib import Path
 import pytest
 
 from coppice.jobs import training, tuning
+from coppice.jobs.deployment import deployed_model
+from coppice.learning.settings import TreeSettings
 from coppice.operators import tracking
+from coppice.operators.categories import CategoryIndexer
+from coppice.operators.examples import assemble
 from coppice.plans.catalog import QUERIES
 from coppice.search.grid import GRID_COLUMNS
 from coppice.sources.models import load_model, saved_trees
+from coppice.sources.run_log import RunLog
 from coppice.sources.tables import read_table, read_tables, table_path
 from tests import brute_force, odd_tables
 from tests.support import at, rows_of, stored_rows
@@ -25,11 +30,16 @@ def written(spark, output):
     return lambda name: spark.read.parquet(table_path(output, name))
 
 
+@pytest.fixture
+def held_out_lines(written):
+    return lambda: written("examples").join(written("test_predictions"), "line_id", "left_semi")
+
+
 def confusion_of(predictions) -> list[int]:
     return brute_force.confusion(rows_of(predictions, "cover_type", "prediction"))
 
 
-def test_trees_on_flags_beat_the_baseline(spark, medium_dir, output, examples, written):
+def test_trees_on_flags_beat_the_baseline(spark, medium_dir, output, examples, written, held_out_lines):
     report = training.train_on_flags(spark, table_path(medium_dir, "parcel_lines"), output)
     baseline, shallow, tuned = sorted(report.collect())
     for row in (baseline, shallow, tuned):
@@ -47,9 +57,10 @@ def test_trees_on_flags_beat_the_baseline(spark, medium_dir, output, examples, w
     reports = ("preview", "column_summary", "shallow_description", "class_metrics")
     assert [written(name).count() for name in reports] == [5, 55, 1, 21]
     assert sum(row.importance for row in written("shallow_importances").collect()) == pytest.approx(1)
+    assert confusion_of(deployed_model(spark, output).score(held_out_lines(), "cover_type")) == tuned.confusion
 
 
-def test_tree_on_categories_accounts_for_every_line(spark, medium_dir, output, examples, written):
+def test_tree_on_categories_accounts_for_every_line(spark, medium_dir, output, examples, written, held_out_lines):
     [row] = training.train_on_categories(spark, table_path(medium_dir, "parcel_lines"), output).collect()
     assert row.used_rows == sum(None not in brute_force.decode(values) for values, _ in examples)
     assert row.used_rows == row.train_rows + row.skipped_rows + sum(row.confusion)
@@ -58,8 +69,14 @@ def test_tree_on_categories_accounts_for_every_line(spark, medium_dir, output, e
     assert row.weighted_f1 >= 0.6
     assert written("validation_scores").count() == 16
 
+    saved, indexer = load_model(spark, f"{output}/model", 0), CategoryIndexer.from_maps(written("category_maps"))
+    indexed = indexer.index(assemble(held_out_lines(), features=saved.feature_order))
+    assert confusion_of(saved.predict(indexed)) == row.confusion
+    with pytest.raises(ValueError, match="like the catalog"):
+        RunLog(spark, output).log_fit("best_tree", saved, TreeSettings())
+
 
-def test_searched_model_is_logged_published_and_predicts_as_tested(spark, medium_dir, output, examples, written):
+def test_searched_model_is_logged_and_published(spark, medium_dir, output, examples, written, held_out_lines):
     [row] = tuning.search_and_publish(spark, table_path(medium_dir, "parcel_lines"), output).collect()
     sizes = Counter(label for _, label in examples).values()
     assert row.train_rows == sum(4 * size // 5 for size in sizes)
@@ -74,8 +91,7 @@ def test_searched_model_is_logged_published_and_predicts_as_tested(spark, medium
     assert (final.run_name, final.test_f1) == (row.run_name, row.test_macro_f1)
 
     published = load_model(spark, f"{output}/production", final.run_id)
-    tested = written("examples").join(written("test_predictions"), "line_id", "left_semi")
-    assert confusion_of(published.score(tested, "cover_type")) == row.confusion
+    assert confusion_of(published.score(held_out_lines(), "cover_type")) == row.confusion
 
 
 def test_unreadable_logged_settings_are_refitted_with_their_defaults(spark, odd_dir, tmp_path, output):

@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
-from coppice.learning import growth, large_nodes
+from coppice.learning import blocks, growth, large_nodes
 from coppice.learning.blocks import pack, unpack
 from coppice.learning.growth import grow_trees
-from coppice.learning.histograms import ValueCounter, add_up
+from coppice.learning.histograms import Histogram, ValueCounter, add_up
 from coppice.learning.settings import Fit, TreeSettings
 from coppice.operators import skew
 from coppice.trees import structure
@@ -68,6 +68,7 @@ def test_best_splits_equal_brute_force(grown, run_id):
         pytest.param(large_nodes, "ONE_STEP_ROWS", 0, id="packed counts added in two steps"),
         pytest.param(large_nodes, "MAX_PACKED_VALUES", 0, id="counts searched in SQL"),
         pytest.param(growth, "REGROUP_AFTER", 2, id="rows regrouped by node"),
+        pytest.param(blocks, "BLOCK_ROWS", 16, id="many blocks per task"),
         pytest.param(skew, "MAX_WINDOW_ROWS", 0, id="bins summed by stretches"),
     ],
 )
@@ -78,9 +79,9 @@ def test_trees_do_not_depend_on_how_the_work_is_spread(spark, grown, monkeypatch
 
 
 def test_trees_survive_losing_the_cached_rows_before_every_pass(spark, grown, monkeypatch):
-    def search_after_a_loss(blocks, trees):
+    def search_after_a_loss(*arguments):
         spark.catalog.clearCache()
-        return large_nodes.search_large_nodes(blocks, trees)
+        return large_nodes.search_large_nodes(*arguments)
 
     monkeypatch.setattr(growth, "search_large_nodes", search_after_a_loss)
     regrown = grow_trees(examples_of(spark, ROWS), ALL_FITS, task_rows=120)
@@ -172,8 +173,9 @@ def test_histograms_of_parts_add_up_to_that_of_the_whole():
     values, class_index = np.int32([row[0] for row in ROWS]), np.int32([row[1] - 1 for row in ROWS])
     counter = ValueCounter.of(values, class_index)
 
-    def counted(rows: np.ndarray) -> np.ndarray:
-        return counter.histogram(rows, np.full(len(rows), 3), np.arange(4, 8)).as_matrix()
+    def counted(rows: np.ndarray) -> Histogram:
+        return counter.histogram(rows, np.full(len(rows), 3), np.arange(4, 8))
 
     everything = np.arange(len(ROWS))
-    assert np.array_equal(add_up(map(counted, np.array_split(everything, 40))).as_matrix(), counted(everything))
+    total = add_up(map(counted, np.array_split(everything, 40)))
+    assert np.array_equal(total.as_matrix(), counted(everything).as_matrix())

@@ -14,7 +14,7 @@ from coppice.sources import keyed_table
 from coppice.sources.inbox import backfill, read_inbox
 from coppice.sources.registry import Registry
 from coppice.sources.tables import append_rows, read_table, table_path
-from coppice.streaming import monitoring, scoring, sinks, tracker
+from coppice.streaming import field_checks, monitoring, scoring, sinks, tracker
 from coppice.streaming.copies import thin_copies
 from coppice.streaming.loading import load_lines
 from tests.support import assert_same_rows, deliver, executed_plan, rows_of, run_sql, stored_rows
@@ -34,7 +34,7 @@ def run_with_a_crash(spark, odd_dir, tmp_path, monkeypatch):
 
         return sinks.each_batch(rows, output, name, handle_and_crash)
 
-    for module in (monitoring, scoring, tracker):
+    for module in (field_checks, monitoring, scoring, tracker):
         monkeypatch.setattr(module, "each_batch", each_batch_crashing_once)
 
     def run(job, *tables):
@@ -88,8 +88,11 @@ def test_measures_are_counted_once(spark, odd_dir, output, run_with_a_crash, ass
     assert_stated(run_with_a_crash(job, "parcel_feed"), scoring_sql.STREAM_FEATURE_SUMMARY)
 
 
-def test_each_pair_of_a_check_and_a_prediction_is_written_once(spark, output, model, run_with_a_crash, assert_stated):
-    job = partial(monitoring.track_field_checks, model, output=output)
+def test_each_pair_of_a_check_and_a_salted_prediction_is_written_once(
+    spark, output, model, monkeypatch, run_with_a_crash, assert_stated
+):
+    monkeypatch.setattr(field_checks, "MESSAGES_PER_SALT", 10)
+    job = partial(field_checks.track_field_checks, model, output=output)
     weekly = run_with_a_crash(job, "parcel_feed", "field_checks")
     assert_stated(weekly, scoring_sql.STREAM_FIELD_CHECK_CONFUSION)
 
