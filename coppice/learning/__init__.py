@@ -1 +1,7 @@
-"""Learners: functions from examples and a list of fits to a table of stored trees."""
+"""Learners: functions from examples and a list of fits to a table of stored trees.
+
+``growth`` is the level-wise learner. It packs the examples (``blocks``), finds their ``bins``, and runs two kinds
+of Spark job: a pass per level for the ``large_nodes``, and one shuffle to finish the ``small_nodes``. Within a
+task, ``histograms`` counts rows and ``scans`` picks splits; ``split_search`` picks them in Spark SQL when a node
+has too many values for a task. ``spark_ml`` offers Spark ML's trees through the same interface.
+"""

@@ -27,7 +27,7 @@ from coppice.learning.levels import GROWN_SCHEMA, GrowingTree, Splits
 from coppice.learning.settings import Fit
 from coppice.learning.small_nodes import finish_small_nodes, regroup_by_node
 from coppice.operators.splits import in_subsets
-from coppice.schema import CLASS_COLUMNS
+from coppice.schema import CLASS_COLUMNS, MAX_SPLIT_CATEGORIES
 from coppice.session import cached
 from coppice.sources.folders import temporary_folder
 from coppice.sources.tables import materialize
@@ -50,6 +50,8 @@ def grow_trees(examples: DataFrame, fits: Sequence[Fit], task_rows: int | None =
     in the shared folder. A fit without rows gives no tree. ``task_rows`` overrides the number of rows up to
     which one task finishes a node; it affects speed only.
     """
+    if not fits:
+        raise ValueError("There is no tree to fit.")
     spark = examples.sparkSession
     subsets = sorted({subset for fit in fits for subset in fit.subsets or ()})
     if all(fit.subsets for fit in fits):
@@ -101,11 +103,12 @@ def _in_stored_form(grown: DataFrame, fits: Sequence[Fit]) -> DataFrame:
         for tree_no, fit in enumerate(fits)
         for feature_no, count in fit.categories.items()
     )
+    left_categories = f"filter(sequence(0, {MAX_SPLIT_CATEGORIES - 1}), no -> getbit(left_mask, no) = 1)"
     split_rule = f"""struct(
         feature_no,
         CASE WHEN feature_no < 0 THEN array()
              WHEN left_mask = 0 THEN array(threshold)
-             ELSE CAST(filter(sequence(0, 62), no -> getbit(left_mask, no) = 1) AS array<double>)
+             ELSE CAST({left_categories} AS array<double>)
         END AS left_values,
         CASE WHEN left_mask = 0 THEN -1 {category_counts} END AS num_categories)"""
     nodes = (

@@ -9,6 +9,7 @@ import numpy as np
 from coppice.learning.histograms import Histogram, by_class, run_lengths, starts_run
 from coppice.learning.levels import Splits, join_splits, rounded
 from coppice.learning.settings import Fit, TreeSettings
+from coppice.schema import MAX_SPLIT_CATEGORIES
 
 # The multipliers and shifts of the SplitMix64 hash.
 _HASH_STEPS = ((0x9E3779B97F4A7C15, 30), (0xBF58476D1CE4E5B9, 27), (0x94D049BB133111EB, 31))
@@ -76,6 +77,8 @@ def _best_category_sets(histogram: Histogram, settings: TreeSettings) -> list[Sp
     if not histogram.keys.size:
         return []
     counts, cells = _class_counts(histogram, histogram.opens_cell), histogram[histogram.opens_cell]
+    if not np.isin(cells.value, range(MAX_SPLIT_CATEGORIES)).all():
+        raise ValueError("Categorical features must hold category numbers, such as those of a CategoryIndexer.")
     opens_scan = cells.opens_scan
     scan_no = np.cumsum(opens_scan) - 1
     found = []
@@ -123,6 +126,7 @@ def _best_cuts(
     gain = np.maximum(removed / np.repeat(totals.sum(axis=0), sizes), 0)
 
     score = rounded(gain)
+    # After a scan's last part nothing is left for the right side.
     score[starts - 1] = np.nan
     node_starts = np.flatnonzero(starts_run(place))
     top_score = np.repeat(np.fmax.reduceat(score, node_starts), run_lengths(node_starts, len(place)))

@@ -43,7 +43,7 @@ def finish_small_nodes(blocks: DataFrame, trees: Sequence[GrowingTree]) -> DataF
     def finish(node_blocks: pa.Table) -> pa.Table:
         tree_no, place = (node_blocks[name][0].as_py() for name in ("tree_no", "place"))
         matrix = np.concatenate([unpack(data) for data in node_blocks["data"].to_pylist()])
-        return _grow_subtree(bare_trees[tree_no], place, matrix)
+        return grow_subtree(bare_trees[tree_no], place, matrix)
 
     tasks = min(_task_count(blocks, trees), len(_open_node_rows(trees)))
     return (
@@ -92,7 +92,7 @@ def _rows_of_open_nodes(tree: GrowingTree, matrix: np.ndarray) -> Iterator[tuple
             yield level, at[stopped[starts]], np.split(rows[stopped], starts[1:])
 
 
-def _grow_subtree(tree: GrowingTree, place: int, matrix: np.ndarray) -> pa.Table:
+def grow_subtree(tree: GrowingTree, place: int, matrix: np.ndarray) -> pa.Table:
     """The node at ``place`` and everything below it, given all the rows that reach it."""
     values, class_index, _ = parts_of(matrix)
     counter = ValueCounter.of(values, class_index).binned(tree.bin_edges)

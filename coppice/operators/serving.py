@@ -34,7 +34,7 @@ def score_with_production(feed: DataFrame, versions: DataFrame, nodes: DataFrame
                       ELSE 'scored' END AS outcome"""
     return (
         Router(trees_of(nodes, serving))
-        .route(join_lookup(messages, serving, "model_name", spread_by="message_id"), "message_id")
+        .route(join_lookup(messages, serving, "model_name", spread_by="message_id"))
         .selectExpr("message_id", "model_name", "version_no", "run_id", outcome, "prediction")
     )
 
@@ -45,7 +45,7 @@ def score_as_received(feed: DataFrame, requests: DataFrame, versions: DataFrame,
     messages = complete(feed).select("message_id", feature_array(CATALOG_FEATURES).alias("features"))
     return (
         Router(trees_of(nodes, chosen))
-        .route(messages.distinct().join(chosen, "message_id"), "message_id")
+        .route(messages.distinct().join(chosen, "message_id"))
         .select("message_id", "model_name", "version_no", "request_id", "prediction")
     )
 
@@ -63,7 +63,7 @@ def compare_with_newest(feed: DataFrame, versions: DataFrame, nodes: DataFrame)
     messages = complete(feed).select("message_id", "model_name", feature_array(CATALOG_FEATURES).alias("features"))
     scored = join_lookup(messages.distinct(), pairs, "model_name", spread_by="message_id", how="inner")
     for age in ("old", "new"):
-        routed = router.route(scored.withColumn("run_id", F.col(f"{age}_run_id")), "message_id")
+        routed = router.route(scored.withColumn("run_id", F.col(f"{age}_run_id")))
         scored = routed.withColumnRenamed("prediction", f"{age}_prediction").drop("node_no", "leaf_id")
     return (
         scored.groupBy("model_name", "old_prediction", "new_prediction", "old_version_no", "new_version_no")

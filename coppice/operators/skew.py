@@ -30,7 +30,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def salt_both(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, rows_per_salt: int | None = None
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str | Column, rows_per_salt: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``salt`` that cuts each key's rows into groups of bounded size, and copy the lookup to each.
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from coppice.learning.growth import grow_trees
 from coppice.learning.settings import Fit, Learner, TreeSettings
 from coppice.operators.splits import in_subsets
-from coppice.schema import LABEL
 from coppice.trees.cuts import Cut, Minimums, Outcome, count_at_leaves, score_cuts
 from coppice.trees.routing import Router
 
@@ -71,7 +70,7 @@ def _held_out_rows(examples: DataFrame, judged: Sequence[str]) -> DataFrame:
         for subset in sorted(set(judged))
     ]
     run_ids = F.coalesce(*cases).cast("array<bigint>")
-    return in_subsets(examples, *set(judged)).select(F.explode(run_ids).alias("run_id"), "features", LABEL)
+    return in_subsets(examples, *set(judged)).withColumn("run_id", F.explode(run_ids))
 
 
 def evaluate_settings(
@@ -97,6 +96,6 @@ def evaluate_settings(
     run_ids = {key: run_id for run_id, key in enumerate(families)}
     cuts = [_cut(run_ids[family(settings), holdout], settings) for settings, holdout in distinct]
     held_out = _held_out_rows(examples, [holdout.judged for _, holdout in families])
-    scored = score_cuts(nodes, count_at_leaves(Router(nodes).route(held_out, "features")), cuts)
+    scored = score_cuts(nodes, count_at_leaves(Router(nodes).route(held_out)), cuts)
     outcomes = {distinct[cut_no]: Outcome(*outcome) for cut_no, *outcome in scored.collect()}
     return [outcomes.get(trial, Outcome()) for trial in trials]

@@ -17,7 +17,7 @@ from coppice.trees.model import Model
 CHECK_WINDOW_DAYS = 14
 
 # Each message may meet many checks, so a much-measured parcel is salted into small groups.
-MESSAGES_PER_SALT = 2_000
+MESSAGES_PER_SALT = 500
 
 _PREDICTION = ("message_id", "measured_at", "prediction")
 _CHECK = ("check_id", "checked_at", LABEL)

@@ -29,9 +29,7 @@ class Model:
     feature_order: Sequence[str] = CATALOG_FEATURES
 
     @classmethod
-    def of_run(
-        cls, nodes: DataFrame, run_id: int | None, feature_order: Sequence[str] = CATALOG_FEATURES
-    ) -> "Model":
+    def of_run(cls, nodes: DataFrame, run_id: int | None, feature_order: Sequence[str] = CATALOG_FEATURES) -> "Model":
         """Pick one run's tree from a table of many."""
         return cls(run_id, nodes.where(F.col("run_id") == F.lit(run_id)), feature_order)
 
@@ -47,7 +45,7 @@ class Model:
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add ``run_id`` and the ``node_no``, ``leaf_id`` and ``prediction`` of the leaf ``features`` reach."""
         rows = examples.withColumn("run_id", F.lit(self.run_id).cast("bigint")).where("run_id IS NOT NULL")
-        return self._router.route(rows, "features")
+        return self._router.route(rows)
 
     def score(self, parcels: DataFrame, *kept: str) -> DataFrame:
         """``predict`` for the ``kept`` columns of the parcels or messages that have no null feature."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from coppice.operators.skew import salt_both
-from coppice.schema import MAX_TREE_NODES
+from coppice.schema import MAX_SPLIT_CATEGORIES, MAX_TREE_NODES
 from coppice.trees.structure import left_mask, threshold
 
 # About 180 MB of arrays. Any single tree fits.
@@ -20,11 +20,13 @@ MAX_BROADCAST_NODES = 2 * MAX_TREE_NODES
 LEAF_SCHEMA = "node_no int, leaf_id int, prediction int"
 
 # A missing value gets the last bit of a category mask, which no category has, so it goes right.
-MISSING_CATEGORY = 63
+MISSING_CATEGORY = MAX_SPLIT_CATEGORIES
 
 
 def feature_matrix(features: pa.Array) -> np.ndarray:
     """Equally long arrays of integers as the rows of a matrix."""
+    if len(features.value_lengths().unique()) > 1:
+        raise ValueError("All rows must have the same number of features.")
     return features.flatten().fill_null(MISSING_CATEGORY).to_numpy().reshape(len(features), -1)
 
 
@@ -88,13 +90,13 @@ class Router:
         if (nodes.count() if node_count is None else node_count) <= MAX_BROADCAST_NODES:
             self._shared = nodes.sparkSession.sparkContext.broadcast(_as_arrays(self._rules.toArrow()))
 
-    def route(self, rows: DataFrame, spread_by: str) -> DataFrame:
+    def route(self, rows: DataFrame) -> DataFrame:
         """Add the ``node_no``, ``leaf_id`` and ``prediction`` of the leaf that ``features`` reach in ``run_id``.
 
         They are null for a row whose features are null or whose run has no tree. If rows have to be shuffled,
-        a hash of the column ``spread_by`` divides those of one tree.
+        a hash of all their columns divides those of one tree, so they should bring their ids along.
         """
-        routed = self._route_shuffled(rows, spread_by) if self._shared is None else self._route_in_place(rows)
+        routed = self._route_shuffled(rows) if self._shared is None else self._route_in_place(rows)
         return routed.select(*rows.columns, "leaf.*")
 
     def _route_in_place(self, rows: DataFrame) -> DataFrame:
@@ -107,12 +109,12 @@ class Router:
         # Unless told that the call is not deterministic, the optimizer repeats it in every filter on the leaf.
         return rows.withColumn("leaf", leaf_reached.asNondeterministic()("run_id", "features"))
 
-    def _route_shuffled(self, rows: DataFrame, spread_by: str) -> DataFrame:
+    def _route_shuffled(self, rows: DataFrame) -> DataFrame:
         def route_group(group: pa.Table, rules: pa.Table) -> pa.Table:
             run_ids, features = (group[name].combine_chunks() for name in ("run_id", "features"))
             return group.append_column("leaf", _find_leaves(_as_arrays(rules), run_ids, features))
 
-        rows, rules = salt_both(rows, self._rules, "run_id", spread_by)
+        rows, rules = salt_both(rows, self._rules, "run_id", spread_by=F.struct(*rows.columns))
         schema = StructType([*rows.schema.toNullable(), StructField("leaf", StructType.fromDDL(LEAF_SCHEMA))])
         groups = rows.groupBy("run_id", "salt").cogroup(rules.groupBy("run_id", "salt"))
         return groups.applyInArrow(route_group, schema).drop("salt")

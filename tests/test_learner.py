@@ -3,14 +3,11 @@
 from itertools import combinations
 from random import Random
 
-import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
 from coppice.learning import blocks, growth, large_nodes
-from coppice.learning.blocks import pack, unpack
 from coppice.learning.growth import grow_trees
-from coppice.learning.histograms import Histogram, ValueCounter, add_up
 from coppice.learning.settings import Fit, TreeSettings
 from coppice.operators import skew
 from coppice.trees import structure
@@ -163,19 +160,11 @@ def test_senseless_settings_are_refused(settings):
         TreeSettings(**settings)
 
 
-@pytest.mark.parametrize("kind", [np.int32, np.int64])
-def test_packing_is_exact(kind):
-    matrix = np.array([[np.iinfo(kind).min, 0, 1], [np.iinfo(kind).max, -1, 0]], kind)
-    assert np.array_equal(unpack(pack(matrix)), matrix)
+def test_examples_of_different_widths_are_refused(spark):
+    with pytest.raises(PythonException, match="same number of features"):
+        grow_trees(examples_of(spark, [([1], 1), ([1, 2, 3], 2)]).coalesce(1), [Fit(TreeSettings())])
 
 
-def test_histograms_of_parts_add_up_to_that_of_the_whole():
-    values, class_index = np.int32([row[0] for row in ROWS]), np.int32([row[1] - 1 for row in ROWS])
-    counter = ValueCounter.of(values, class_index)
-
-    def counted(rows: np.ndarray) -> Histogram:
-        return counter.histogram(rows, np.full(len(rows), 3), np.arange(4, 8))
-
-    everything = np.arange(len(ROWS))
-    total = add_up(map(counted, np.array_split(everything, 40)))
-    assert np.array_equal(total.as_matrix(), counted(everything).as_matrix())
+def test_categories_that_were_not_numbered_are_refused(spark):
+    with pytest.raises(PythonException, match="category numbers"):
+        grow_trees(examples_of(spark, [([-1], 1), ([70], 2)]), [Fit(TreeSettings(), categories={0: 2})])

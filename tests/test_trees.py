@@ -32,7 +32,7 @@ def test_rows_reach_the_leaves_that_a_plain_walk_reaches(spark, odd_dir, monkeyp
         rows.append((no, run_ids[no % len(run_ids)], features))
 
     router = Router(read_table(spark, odd_dir, "tree_nodes"))
-    routed = router.route(spark.createDataFrame(rows, "no int, run_id bigint, features array<int>"), "no")
+    routed = router.route(spark.createDataFrame(rows, "no int, run_id bigint, features array<int>"))
     assert rows_of(routed, "no", "node_no") == [
         (no, brute_force.walk(trees[run_id], values)[-1] if values and run_id in trees else None)
         for no, run_id, values in rows
