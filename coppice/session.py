@@ -16,8 +16,13 @@ WIDE_TABLE_DEFAULTS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
-# An unattended job opens no web page, and doesn't record the Python call site of every column that it builds.
-UNATTENDED_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+# An unattended job opens no web page and keeps no debugging details, but does keep its generated code for reuse.
+UNATTENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 
 
 def start_session(app_name: str = "coppice") -> SparkSession:
