@@ -75,8 +75,8 @@ def mix_sources(docs: DataFrame, weights: Weights, block_documents: int = BLOCK_
     """Give every row its place in the mixture. Reads ``source``, and ``doc_id`` for the order within a source.
 
     Adds ``target_weight``; the row's ``block_no`` within its source, with that block's ``release``, ``deadline`` and
-    ``slot``; ``mix_position``, by which to order the rows; and ``in_mix``. The mixture ends at the first slot whose
-    source has run out. Later rows keep their slots, for a caller who wants everything, but ``in_mix`` is false.
+    ``slot``; ``mix_position``, by which to order the rows; and ``in_mix``. The mixture ends where a block would be
+    released that its source lacks. Later rows keep their slots, for a caller who wants all, but ``in_mix`` is false.
     A source's last block may be short.
 
     The weight of the null source is ``weights[None]``. Rows of a source without weight, or with less than one slot
@@ -94,10 +94,7 @@ def mix_sources(docs: DataFrame, weights: Weights, block_documents: int = BLOCK_
     rows = docs.join(F.broadcast(sources), F.col("source").cast("string").eqNullSafe(F.col(name)), "left")
     rows, sizes = _with_rank(rows.fillna({source_no: -1}), source_no, F.xxhash64(F.lit(seed), "doc_id"), rank)
 
-    def slot_of(no: int, block_no: int) -> int:
-        return block_no // len(order[no]) * period + order[no][block_no % len(order[no])]
-
-    end = min((slot_of(no, -(-sizes.get(no, 0) // block_documents)) for no in range(len(order))), default=0)
+    end = min((-(-sizes.get(no, 0) // block_documents) * period // count for _, no, count in listed), default=0)
     turns = [(no * period + k, slot) for no, slots in enumerate(order) for k, slot in enumerate(slots)]
     block = f"({rank} div {block_documents})"
     slot = F.expr(f"{block} div {share} * {period} + {offset}")
