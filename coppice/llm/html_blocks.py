@@ -57,6 +57,7 @@ class Block(NamedTuple):
 
     text: str
     path: int  # a hash of the tags and classes from the root down to the block
+    parent: int  # the number, within the page, of the element around the block's own
     joint: int  # how many enclosing elements it shares with the block before
     mark: int
     is_headline: bool
@@ -92,9 +93,9 @@ def page_blocks(page: str) -> list[Block]:
             reader.start(found["tag"].lower(), found["attributes"])
     reader.text(page[position:])
     reader.end_block()
-    marks = _marks(reader.elements)
+    marks, numbers = _marks(reader.elements), {element: no for no, element in enumerate([None, *reader.elements])}
     return [
-        Block(text, element.path, joint, marks[element], element.tag == "h1", is_link)
+        Block(text, element.path, numbers[element.parent], joint, marks[element], element.tag == "h1", is_link)
         for text, element, joint, is_link in reader.blocks
     ]
 
@@ -193,7 +194,9 @@ def _marks(elements: list[_Element]) -> dict[_Element, int]:
         if element.parent in inside:
             inside.add(element)
         if element in inside:
-            marks[element] = FURNITURE if element.is_furniture and element.tag != "h1" else ARTICLE
+            # A page's main element may hold more than its article.
+            own_mark = ARTICLE if article.tag == "article" else UNMARKED
+            marks[element] = FURNITURE if element.is_furniture and element.tag != "h1" else own_mark
         else:
             may_belong = article is None or element.tag == "h1" and not article.has_headline
             marks[element] = UNMARKED if may_belong and not element.is_furniture else FURNITURE

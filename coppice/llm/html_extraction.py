@@ -30,9 +30,10 @@ _BYTES_PER_PAGE = 2**13
 _NEARLY_ALL = 0.8
 # Text that the markup calls the article's is only overruled by this many pages.
 _PAGES_AGAINST_MARKUP = 4
-_SHARE_WITH_HEADLINE, _SHARE_WITHOUT = 0.2, 0.6
+# An element around the headline is the article if it holds this much of the page's unique text.
+_ARTICLE_SHARE = 0.2
 
-_BLOCKS = "blocks array<struct<text string, path long, joint int, mark int, is_headline boolean, is_link boolean>>"
+_BLOCK = "text string, path long, parent int, joint int, mark int, is_headline boolean, is_link boolean"
 _RESULT = "page_id long, url string, text string, repeated_chars long, marked_chars long"
 
 
@@ -59,7 +60,7 @@ def extract_main_text(
     def extract(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_extract(group, bool(key[0].as_py()), min_tokens) for group in _gathered(batches, 4 * group_bytes))
 
-    blocks = text_function(_parse, _BLOCKS)("html")["blocks"].alias("blocks")
+    blocks = text_function(_parse, f"blocks array<struct<{_BLOCK}>>")("html")["blocks"].alias("blocks")
     return (
         pages.select("host", F.hash("page_id", "url", "html").alias("draw"), "page_id", "url", blocks)
         .join(broadcast_if_small(large_hosts), "host", "left")
@@ -95,7 +96,7 @@ def _extract(group: pa.RecordBatch, has_host: bool, min_tokens: int) -> pa.Recor
     for page in map(slice, pages.bounds, pages.bounds[1:]):
         if kept[page].any() and ARTICLE not in blocks.mark[page]:
             kept[page] &= ~blocks.is_link[page] | blocks.is_headline[page]
-            kept[page] &= _main_run(chars[page] * kept[page], blocks.joint[page], blocks.is_headline[page])
+            kept[page] &= _main_run(chars[page] * kept[page], Block(*(field[page] for field in blocks)))
         texts.append("\n\n".join(blocks.text[page][kept[page]]))
     found = {
         "text": pa.array(texts, pa.string()),
@@ -105,20 +106,37 @@ def _extract(group: pa.RecordBatch, has_host: bool, min_tokens: int) -> pa.Recor
     return pa.record_batch({"page_id": group["page_id"], "url": group["url"], **found})
 
 
-def _main_run(weights: np.ndarray, joints: np.ndarray, is_headline: np.ndarray) -> np.ndarray:
-    """For a page that marks no article, the blocks of the element that most likely is one.
+def _main_run(unique_chars: np.ndarray, blocks: Block) -> np.ndarray:
+    """For a page that marks no article, the run of blocks that most likely is one.
 
-    That is the smallest element around the headline with a fair part of the remaining text. Without a headline it is
-    the smallest that has the longest block, some other block, and most of that text.
+    Its paragraphs are the siblings with the most unique text, near the headline if there is one. From the first and
+    the last block of their kind, the run goes on up to the nearest boilerplate or the end of their common element.
     """
-    headlines = np.flatnonzero(is_headline & (weights > 0))
-    anchor, share = (headlines[0], _SHARE_WITH_HEADLINE) if len(headlines) else (weights.argmax(), _SHARE_WITHOUT)
-    before, after = np.minimum.accumulate(joints[anchor:0:-1])[::-1], np.minimum.accumulate(joints[anchor + 1 :])
-    shared_depths = np.concatenate([before, [joints.max() + 1], after])
-    weights = weights * ~is_headline
-    held = np.cumsum(np.bincount(shared_depths, weights)[::-1])[::-1]
-    enough = (held >= share * weights.sum()) & (held > weights[anchor])
-    return shared_depths >= np.flatnonzero(enough).max(initial=0)
+    weights, headlines = unique_chars * ~blocks.is_headline, np.flatnonzero(unique_chars * blocks.is_headline)
+    if not weights.any():
+        return unique_chars > 0
+
+    def paragraph_among(candidates: np.ndarray) -> int:
+        parent = np.bincount(blocks.parent, candidates).argmax()
+        return (candidates * (blocks.parent == parent)).argmax()
+
+    headline = headlines[headlines < paragraph_among(weights)][-1:]
+    if len(headline):
+        depths = _shared_depths(blocks.joint, headline[0])
+        held = np.cumsum(np.bincount(depths, weights)[::-1])[::-1]
+        weights = weights * (depths >= np.flatnonzero(held >= _ARTICLE_SHARE * weights.sum())[-1])
+    paragraph = paragraph_among(weights)
+    is_sibling = blocks.parent == blocks.parent[paragraph]
+    core = np.append(headline, np.flatnonzero(weights * (is_sibling | (blocks.path == blocks.path[paragraph]))))
+    depths, run_numbers = _shared_depths(blocks.joint, paragraph), np.cumsum(unique_chars == 0)
+    in_reach = (run_numbers >= run_numbers[core].min()) & (run_numbers <= run_numbers[core].max())
+    return in_reach & (depths >= depths[core].min())
+
+
+def _shared_depths(joints: np.ndarray, block: int) -> np.ndarray:
+    """How many enclosing elements each block of a page shares with the given one, which itself gets the most."""
+    before, after = np.minimum.accumulate(joints[block:0:-1])[::-1], np.minimum.accumulate(joints[block + 1 :])
+    return np.concatenate([before, [joints.max() + 1], after])
 
 
 def _boilerplate(blocks: Block, pages: Spans, min_tokens: int) -> np.ndarray:

@@ -39,6 +39,19 @@ def semantic_page(no: int) -> str:
     )
 
 
+def nested_page(no: int) -> str:
+    """Meaningless class names. Teasers and readers' remarks are unique, and the remarks outweigh the article."""
+    headline, *paragraphs, last_item = article(no)
+    tag, remarks = ("h1", "h2")[no % 2], [" ".join(prose(-9 * no - part, 25)) for part in range(6)]
+    return (
+        f"<div class=k1><a href=/>Start</a> | <a href=/{no}>Page {no}</a></div><table><tr><td><div class=k2>"
+        f"<{tag}>{headline}</{tag}><p>{paragraphs[0]}<div class=k3>Advertisement</div><p>{'<p>'.join(paragraphs[1:])}"
+        f"<ul><li>{last_item}</ul><div class=k4><h3>What our readers say</h3>"
+        + "".join(f"<div><p>{remark}</p><a href=#>Reply</a></div>" for remark in remarks)
+        + f"</div></div><td><p>{' '.join(prose(9000 + no, 12))}</table>"
+    )
+
+
 def main_blocks(page: str) -> list[str]:
     return [block.text for block in page_blocks(page) if block.mark != FURNITURE]
 
@@ -52,6 +65,13 @@ def test_templates_go_and_articles_stay_whole(spark, group_bytes):
     assert all(row.repeated_chars > 0 and (row.marked_chars > 0) == (row.page_id >= 120) for row in found)
 
 
+def test_unique_run_around_the_paragraphs_is_kept_and_other_unique_text_is_not(spark):
+    numbers = [no for no in range(30) if no % 4]
+    rows = [(no, f"https://nested.example.com/{no}", nested_page(no)) for no in numbers]
+    found = rows_of(extract_main_text(small_table(spark, rows, PAGE_SCHEMA)), "page_id", "text")
+    assert found == [(no, "\n\n".join(article(no))) for no in numbers]
+
+
 def test_copies_and_versions_of_an_article_keep_their_text(spark):
     versions = [[*article(1), f"Revision {no}"] for no in range(6)]
     rows = [(no, "//example.org/a", f"<article>{marked_up(blocks)}</article>") for no, blocks in enumerate(versions)]
