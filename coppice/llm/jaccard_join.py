@@ -56,27 +56,12 @@ class JaccardJoin:
         to nothing. The ``n_rows`` rows with one id are one document; if their texts differ, one of them stands for it,
         the same in any row order. Rows with a null id cannot be named and are left out.
         """
-        docs = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).where("doc_id IS NOT NULL")
-        with temporary_folder(docs.sparkSession, "jaccard_join") as folder:
-            sketches = stored(self._sketches(docs), "sketches", folder)
-            sets = stored(_distinct_sets(sketches), "sets", folder)
-            candidates = stored(self._with_ngrams(_candidates(sets, folder), docs), "candidates", folder)
-            cores = stored(self._cores(candidates), "cores", folder)
-            links = stored(self._links(self._tiles(candidates, cores, folder)), "links", folder)
-            edges = cores.select("doc_id", "core").union(links.select("doc_id", "least"))
-            linked = stored(_linked_sets(sets, cores, links, least_connected(edges, folder)), "linked", folder)
-            classes = join_lookup(sketches.drop("bands"), linked, "digest", "doc_id").select(
-                "doc_id",
-                F.coalesce("class_id", "doc_id").alias("class_id"),
-                F.zeroifnull("n_links").alias("n_links"),
-                F.coalesce("copy_of", "doc_id").alias("copy_of"),
-                "n_rows",
-            )
-            return stored(classes, "similarity_classes")
+        return self._classes(docs, core_similarity=(1 + self._ratio) / 2)
 
     def drop_duplicates(self, docs: DataFrame) -> DataFrame:
         """Keep one row of each class, that with the least ``doc_id``. Rows with a null id all stay."""
-        classes = self.classes(docs)
+        # No links are counted here, so a core need only be connected: it can take in all that are linked to its leader.
+        classes = self._classes(docs, core_similarity=self._ratio)
 
         def matching(condition: str, how: str) -> DataFrame:
             ids = broadcast_if_small(classes.where(condition).select("doc_id"))
@@ -93,6 +78,25 @@ class JaccardJoin:
         """The threshold in whole numbers, so that a pair exactly on it is not lost to rounding."""
         return Fraction(self.threshold).limit_denominator(10**6)
 
+    def _classes(self, docs: DataFrame, core_similarity: Fraction) -> DataFrame:
+        docs = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).where("doc_id IS NOT NULL")
+        with temporary_folder(docs.sparkSession, "jaccard_join") as folder:
+            sketches = stored(self._sketches(docs), "sketches", folder)
+            sets = stored(_distinct_sets(sketches), "sets", folder)
+            candidates = stored(self._with_ngrams(_candidates(sets, folder), docs), "candidates", folder)
+            cores = stored(_cores(candidates, core_similarity), "cores", folder)
+            links = stored(self._links(self._tiles(candidates, cores, folder)), "links", folder)
+            edges = cores.select("doc_id", "core").union(links.select("doc_id", "least"))
+            linked = stored(_linked_sets(sets, cores, links, least_connected(edges, folder)), "linked", folder)
+            classes = join_lookup(sketches.drop("bands"), linked, "digest", "doc_id").select(
+                "doc_id",
+                F.coalesce("class_id", "doc_id").alias("class_id"),
+                F.zeroifnull("n_links").alias("n_links"),
+                F.coalesce("copy_of", "doc_id").alias("copy_of"),
+                "n_rows",
+            )
+            return stored(classes, "similarity_classes")
+
     def _sketches(self, docs: DataFrame) -> DataFrame:
         banding = Banding.for_recall(self.threshold, self.recall, self.max_hashes)
 
@@ -127,21 +131,6 @@ class JaccardJoin:
             .dropDuplicates(["doc_id", "digest"])
         )
 
-    def _cores(self, candidates: DataFrame) -> DataFrame:
-        """Each candidate's ``core``: its least leader if that is within half the allowed distance, else itself."""
-        followers = candidates.withColumn("anchor", F.array_min("leaders"))
-        anchors = candidates.selectExpr("doc_id AS anchor", "ngrams AS anchor_ngrams")
-        followers, anchors = salt_both(followers, anchors, "anchor", "doc_id", _SETS_PER_SALT)
-        halfway = (1 + self._ratio) / 2
-        either = F.size("ngrams") - F.col("both") + F.size("anchor_ngrams")
-        is_close = F.col("both") * halfway.denominator >= either * halfway.numerator
-        return (
-            followers.join(anchors, ["anchor", "salt"])
-            .withColumn("both", F.size(F.array_intersect("ngrams", "anchor_ngrams")).cast("long"))
-            .withColumn("core", F.when(is_close, F.col("anchor")).otherwise(F.col("doc_id")))
-            .select("doc_id", "copies", "leaders", "core", (F.size("ngrams") + _LOAD_PER_SET).alias("load"))
-        )
-
     def _tiles(self, candidates: DataFrame, cores: DataFrame, folder: str) -> DataFrame:
         """Deal each leader's followers into blocks, and send a block to every tile, or pair of blocks, that it is in.
 
@@ -229,6 +218,21 @@ def _candidates(sets: DataFrame, folder: str) -> DataFrame:
     return stored(followers, "followers", folder)
 
 
+def _cores(candidates: DataFrame, similarity: Fraction) -> DataFrame:
+    """Each candidate's ``core``: its least leader if it has this similarity to that, else itself."""
+    followers = candidates.withColumn("anchor", F.array_min("leaders"))
+    anchors = candidates.selectExpr("doc_id AS anchor", "ngrams AS anchor_ngrams")
+    followers, anchors = salt_both(followers, anchors, "anchor", "doc_id", _SETS_PER_SALT)
+    either = F.size("ngrams") - F.col("both") + F.size("anchor_ngrams")
+    is_close = F.col("both") * similarity.denominator >= either * similarity.numerator
+    return (
+        followers.join(anchors, ["anchor", "salt"])
+        .withColumn("both", F.size(F.array_intersect("ngrams", "anchor_ngrams")).cast("long"))
+        .withColumn("core", F.when(is_close, F.col("anchor")).otherwise(F.col("doc_id")))
+        .select("doc_id", "copies", "leaders", "core", (F.size("ngrams") + _LOAD_PER_SET).alias("load"))
+    )
+
+
 def _first_meet_under(leader: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Which pairs share a bucket, and have this leader in the first band in which they do."""
     owned = np.zeros((len(left), len(right)), bool)

@@ -75,6 +75,12 @@ def test_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch):
     assert compared == [0]
 
 
+def test_the_least_document_of_each_class_of_all_pairs_stays(spark):
+    rows = mixed_corpus()
+    kept = JaccardJoin(block_load=6000).drop_duplicates(corpus(spark, rows))
+    assert rows_of(kept, "doc_id") == [(doc_id,) for doc_id, class_id, _ in by_all_pairs(rows) if doc_id == class_id]
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text, other = " ".join(prose(1, 100)), " ".join(prose(2, 100))
     rows = [(5, text), (5, text), (6, text + " more"), (7, other), (8, None), (9, None), (None, text), (None, text)]
