@@ -18,11 +18,24 @@ from coppice.llm.tables import read_corpus_table
 from coppice.llm.text_measures import MEASURES, measure_texts
 from coppice.llm.token_counts import count_tokens, frequent_lengths
 
+__all__ = [
+    "decontamination",
+    "html_extraction",
+    "language_id",
+    "ngram_jaccard_join",
+    "quality_classifier",
+    "quality_rules",
+    "sharding",
+    "source_mixing",
+    "substring_dedup",
+    "token_counts",
+]
+
 TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 
 
-def is_held_out(folds: int, fold: int) -> Column:
+def _is_held_out(folds: int, fold: int) -> Column:
     """Whether a document is in the fold that is kept from training, by the CRC-32 of its id as text."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
@@ -36,7 +49,7 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, learned from the labels of the two thirds that are not held out."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    held_out = is_held_out(3, 1)
+    held_out = _is_held_out(3, 1)
     scored = score_quality(docs, fit_quality_model(docs, labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
@@ -54,7 +67,7 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language, learned from the three quarters that are not held out."""
-    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", is_held_out(4, 2))
+    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", _is_held_out(4, 2))
     model = fit_language_model(docs.where("NOT held_out"))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
