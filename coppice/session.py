@@ -8,20 +8,14 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-WIDE_TABLE_DEFAULTS = {
-    # Fused into one generated method, a scan of all 54 features is recompiled by the JVM whenever another column
-    # shows its first null. Below this width operators are still fused; wider ones get small methods of their own.
-    "spark.sql.codegen.maxFields": "50",
-    # A task keeps a file open per subset or class, instead of sorting its wide rows to write one after the other.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
-}
-
 # An unattended job opens no web page and keeps no debugging details, but does keep its generated code for reuse.
 UNATTENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A task keeps a file open per subset or class, instead of sorting its wide rows to write one after the other.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 
@@ -66,6 +60,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Give rows a partition per core at least. Only for steps whose result is the same in any partitioning."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run actions at the same time, so that one's small stages fill the cores that another leaves idle.
 

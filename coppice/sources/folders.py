@@ -1,6 +1,6 @@
 """Folders on the file system that the whole cluster shares."""
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -10,18 +10,21 @@ from pyspark.sql import SparkSession
 from coppice.session import is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "COPPICE_SCRATCH_DIR"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder that the session names. Only a single-machine session may go without one."""
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    """The shared folder that the session names.
+
+    Only a single-machine session may go without one. It uses the folder in ``COPPICE_SCRATCH_DIR``, or else its
+    warehouse.
+    """
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not is_single_machine(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="coppice-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -14,14 +14,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from coppice.schema import TABLE_SCHEMAS
-from coppice.session import WIDE_TABLE_DEFAULTS, set_defaults, side_by_side
-from coppice.sources.folders import exists, move, scratch_folder, size_in_bytes
+from coppice.session import side_by_side
+from coppice.sources.folders import exists, move, scratch_folder
 
 log = logging.getLogger(__name__)
 
-# Spark gives a scan task at least this much of a file, so smaller inputs leave cores idle.
-_SMALLEST_SCAN_BYTES = 4 * 2**20
-
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder keeps the named table."""
@@ -36,7 +33,6 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a Parquet file or folder with the declared schema of the named table, so that nothing is inferred."""
-    set_defaults(spark, WIDE_TABLE_DEFAULTS)
     return _read(spark, path, StructType.fromDDL(TABLE_SCHEMAS[name]))
 
 
@@ -50,11 +46,6 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
-def read_parcels(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the parcels for work that is heavy per row, such as training, so that it uses all cores."""
-    return spread_if_small(read_table(spark, folder, "parcels"), table_path(folder, "parcels"), "parcel_id")
-
-
 def read_or_empty(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
     """Read some columns of a table that an earlier start of a job may not have written yet."""
     path = table_path(folder, name)
@@ -63,13 +54,6 @@ def read_or_empty(spark: SparkSession, folder: str, name: str, schema: str) -> D
     return _read(spark, path, StructType.fromDDL(schema))
 
 
-def spread_if_small(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """Deal rows read from a small input over all cores. Large inputs keep their scan's partitions."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = size_in_bytes(rows.sparkSession, path) < cores * _SMALLEST_SCAN_BYTES / 2
-    return rows.repartition(cores, key) if is_small else rows
-
-
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table in place of any earlier one, and return what it now holds."""
     path = table_path(folder, name)
