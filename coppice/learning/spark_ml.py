@@ -21,6 +21,8 @@ from coppice.sources.folders import scratch_folder
 from coppice.sources.tables import small_table
 from coppice.trees.structure import NODE_COLUMNS
 
+_LEAST_PARTITIONS, _ROWS_PER_PARTITION = 8, 500_000
+
 _SAVED_NODE_SCHEMA = (
     "id int, impurity double, impurityStats array<double>, rawCount bigint, gain double, leftChild int, "
     "rightChild int, split struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>"
@@ -42,16 +44,25 @@ def _parameters(settings: TreeSettings) -> dict:
 
 
 def _fit(estimator, examples: DataFrame, categories: Mapping[int, int]):
-    """Fit an estimator, or return None without examples. Declaring the columns saves Spark ML two passes."""
-    sample = examples.select(F.size("features")).first()
-    if sample is None:
+    """Fit an estimator, or return None without examples. Declaring the columns saves Spark ML two passes.
+
+    Spark ML draws its bins and its resamples partition by partition. The rows are therefore laid out by their own
+    hash and number, which makes the model the same however they came.
+    """
+    rows, width = examples.agg(F.count("*"), F.max(F.size("features"))).first()
+    if not rows:
         return None
     nominal = [{"idx": position, "num_vals": count} for position, count in categories.items() if count > 1]
-    features = {"num_attrs": sample[0], **({"attrs": {"nominal": nominal}} if nominal else {})}
+    features = {"num_attrs": width, **({"attrs": {"nominal": nominal}} if nominal else {})}
     label = {"type": "nominal", "num_vals": CLASS_COUNT}
-    vectors = examples.select(
-        array_to_vector(F.col("features")).alias("vector", metadata={"ml_attr": features}),
-        (F.col(LABEL) - 1.0).alias("class_index", metadata={"ml_attr": label}),
+    vectors = (
+        examples.select("features", LABEL, F.xxhash64(*examples.columns).alias("ticket"))
+        .repartition(_LEAST_PARTITIONS + rows // _ROWS_PER_PARTITION, "ticket")
+        .sortWithinPartitions("ticket")
+        .select(
+            array_to_vector(F.col("features")).alias("vector", metadata={"ml_attr": features}),
+            (F.col(LABEL) - 1.0).alias("class_index", metadata={"ml_attr": label}),
+        )
     )
     with cached(vectors):
         # Spark ML begins by reading one row, which would fill the first partition's cache with all cores waiting.
@@ -60,7 +71,7 @@ def _fit(estimator, examples: DataFrame, categories: Mapping[int, int]):
 
 
 def import_saved_tree(spark: SparkSession, path: str, run_id: int, first_class: int = 1) -> DataFrame:
-    """Read a saved ``DecisionTreeClassificationModel`` as a stored tree.
+    """Read a saved ``DecisionTreeClassificationModel`` as a stored tree, of any depth that Spark ML allows.
 
     ``first_class`` is the label that the model knew class 1 by.
     """

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from coppice.functions import scores
 from coppice.learning.settings import Fit, TreeSettings
-from coppice.learning.spark_ml import fit_spark_ml_trees, import_saved_tree
+from coppice.learning.spark_ml import fit_spark_ml_trees, import_saved_tree, predict_with_forest
 from coppice.operators import evaluation
 from coppice.operators.categories import CategoryIndexer
 from coppice.operators.examples import assemble, decodable, usable
@@ -86,6 +86,16 @@ def test_both_learners_score_alike_on_held_out_parcels(spark, medium_dir):
     assert level_wise.weighted_f1 > 0.6
 
 
+def test_fits_do_not_depend_on_how_the_rows_are_laid_out(spark, medium_dir):
+    examples, settings = assemble(usable(read_table(spark, medium_dir, "parcels")), "parcel_id"), TreeSettings(3, 32)
+
+    def fitted_on(rows) -> tuple:
+        forest = predict_with_forest(rows, examples, settings, trees=3, features_per_node=8)
+        return rows_of(fit_spark_ml_trees(rows, [Fit(settings)])), rows_of(forest, "parcel_id", "prediction")
+
+    assert fitted_on(examples) == fitted_on(examples.repartition(5))
+
+
 def test_settings_that_spark_ml_lacks_are_refused(spark):
     with pytest.raises(ValueError, match="Spark ML needs max_bins"):
         fit_spark_ml_trees(examples_of(spark, [([1], 1)]), [Fit(TreeSettings(splitter="random"))])
