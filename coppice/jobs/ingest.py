@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.operators.examples import labelled
-from coppice.schema import LABEL
-from coppice.sources.lines import (
-    explain_faults,
-    format_line,
-    is_trainable,
-    is_well_formed,
-    parse_lines,
-    read_lines,
-    typed_examples,
-)
-from coppice.sources.tables import write_table, write_tables
+from coppice.schema import LABEL, LINE_FIELDS
+from coppice.sources.folders import make_folder, move
+from coppice.sources.lines import classify_lines, explain_faults, format_line, is_trainable, is_well_formed, read_lines
+from coppice.sources.tables import read_as, table_path, write_table
+
+
+def _store(classified: DataFrame, output: str) -> DataFrame:
+    """Write all lines in one pass, and then move the folder of the faulty ones out of the table's sight."""
+    spark, path = classified.sparkSession, table_path(output, "examples")
+    write_table(classified, output, "examples", partition_by=["is_loaded"])
+    make_folder(spark, f"{path}/is_loaded=false")
+    move(spark, f"{path}/is_loaded=false", f"{path}/_set_aside/lines")
+    write_table(explain_faults(read_as(spark, f"{path}/_set_aside/lines", "parcel_lines")), output, "quarantined_lines")
+    return spark.read.schema(classified.schema).parquet(path).select("line_id", *LINE_FIELDS)
 
 
 def load_deliveries(spark: SparkSession, input_path: str, output: str) -> DataFrame:
@@ -21,13 +24,7 @@ def load_deliveries(spark: SparkSession, input_path: str, output: str) -> DataFr
 
     Values aren't checked here: empty fields, bad labels and broken flag groups all load.
     """
-    lines = read_lines(spark, input_path)
-    written = write_tables(
-        output,
-        examples=typed_examples(lines, "line_id"),
-        quarantined_lines=explain_faults(lines.where(~is_well_formed())),
-    )
-    return written["examples"]
+    return _store(classify_lines(read_lines(spark, input_path), is_well_formed()), output)
 
 
 def quarantine_lines(spark: SparkSession, input_path: str, output: str) -> DataFrame:
@@ -38,13 +35,7 @@ def quarantine_lines(spark: SparkSession, input_path: str, output: str) -> DataF
 
 def load_for_training(spark: SparkSession, input_path: str, output: str) -> DataFrame:
     """Parse the complete, labelled lines once into ``examples``, and set the others aside in ``quarantined_lines``."""
-    lines = read_lines(spark, input_path)
-    written = write_tables(
-        output,
-        examples=parse_lines(lines.where(is_trainable()), "line_id"),
-        quarantined_lines=explain_faults(lines.where(~is_trainable())),
-    )
-    return written["examples"]
+    return _store(classify_lines(read_lines(spark, input_path), is_trainable(), as_doubles=()), output)
 
 
 def export_by_class(parcels: DataFrame, output: str) -> DataFrame:

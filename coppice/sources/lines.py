@@ -4,12 +4,15 @@ A CSV parser alone is too forgiving, as it pads short lines and trims fields. Ea
 against the format first, and only matching lines are parsed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coppice.operators.skew import broadcast_if_small
 from coppice.schema import CLASS_COUNT, FEATURES, LABEL, LINE_FIELDS, LINE_SCHEMA, MEASURES
-from coppice.sources.tables import materialize, read_as, spread_if_small
+from coppice.session import over_all_cores
+from coppice.sources.tables import materialize, read_as
 
 # A plain integer is an optional minus and one to nine ASCII digits.
 _INTEGER = "-?+[0-9]{1,9}+"
@@ -21,11 +24,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     A path that ends in ``.parquet`` is a table of such lines. Any other names CSV files or folders of them.
     """
-    if path.rstrip("/").endswith(".parquet"):
-        lines = read_as(spark, path, "parcel_lines")
-    else:
-        lines = _read_numbered_text(spark, path)
-    return spread_if_small(lines, path, "line_id")
+    is_table = path.rstrip("/").endswith(".parquet")
+    return over_all_cores(read_as(spark, path, "parcel_lines") if is_table else _read_numbered_text(spark, path))
 
 
 def _read_numbered_text(spark: SparkSession, path: str) -> DataFrame:
@@ -65,16 +65,16 @@ def is_trainable() -> Column:
     return F.col("line_text").rlike(rf"\A(?:{_INTEGER},){{{len(FEATURES)}}}{_CLASS}\z")
 
 
-def parse_lines(lines: DataFrame, *kept: str) -> DataFrame:
-    """Turn well-formed lines into the ``kept`` columns and 55 named integers; an empty field is null."""
-    fields = F.from_csv("line_text", LINE_SCHEMA, {"header": "false", "mode": "FAILFAST"})
-    return lines.select(*kept, fields.alias("fields")).select(*kept, "fields.*")
-
+def classify_lines(lines: DataFrame, loads: Column, as_doubles: Sequence[str] = (*MEASURES, LABEL)) -> DataFrame:
+    """Match each line once. One that ``loads`` becomes 55 named numbers, and only the others keep their text.
 
-def typed_examples(lines: DataFrame, *kept: str) -> DataFrame:
-    """The well-formed lines as named columns, with the measures and the label as doubles."""
-    columns = [f"double({name}) AS {name}" if name in (*MEASURES, LABEL) else name for name in LINE_FIELDS]
-    return parse_lines(lines.where(is_well_formed()), *kept).selectExpr(*kept, *columns)
+    Adds ``is_loaded``. An empty field is null, and fields are integers unless they are among ``as_doubles``.
+    """
+    fields = F.when(F.col("is_loaded"), F.from_csv("line_text", LINE_SCHEMA, {"header": "false", "mode": "FAILFAST"}))
+    numbers = [f"{'double' if name in as_doubles else 'int'}(fields.{name}) AS {name}" for name in LINE_FIELDS]
+    text = "IF(is_loaded, NULL, line_text) AS line_text"
+    parsed = lines.withColumn("is_loaded", loads).withColumn("fields", fields)
+    return parsed.selectExpr("line_id", *numbers, "file_name", "line_no", text, "is_loaded")
 
 
 def explain_faults(faulty_lines: DataFrame) -> DataFrame:

@@ -5,24 +5,30 @@ from pyspark.sql import functions as F
 
 from coppice.functions.classes import count_by_class
 from coppice.schema import CLASS_COLUMNS, LABEL
-from coppice.sources.lines import explain_faults, is_well_formed, typed_examples
-from coppice.streaming.sinks import append_to_tables
+from coppice.session import cached
+from coppice.sources.lines import classify_lines, explain_faults, is_well_formed
+from coppice.sources.tables import read_or_empty
+from coppice.streaming.sinks import catch_up, each_batch, write_batch
 
 
 def load_lines(lines: DataFrame, output: str) -> DataFrame:
-    """Append well-formed lines to ``examples`` and the others to ``quarantined_lines``.
+    """Append well-formed lines to ``examples`` and the others to ``quarantined_lines``, reading each once.
 
     Returns a tally per file, counted from the two tables: lines loaded, lines quarantined and lines by class.
     """
-    tables = append_to_tables(
-        output,
-        examples=typed_examples(lines, "line_id", "file_name"),
-        quarantined_lines=explain_faults(lines.where(~is_well_formed())),
-    )
-    loaded = tables["examples"].selectExpr("file_name", "true AS is_loaded", LABEL)
-    quarantined = tables["quarantined_lines"].selectExpr("file_name", "false AS is_loaded")
+
+    def divide(batch: DataFrame, label: str) -> None:
+        with cached(batch):
+            write_batch(batch.where("is_loaded").drop("is_loaded", "line_text"), label, output, "examples")
+            write_batch(explain_faults(batch.where("NOT is_loaded")), label, output, "quarantined_lines")
+
+    spark = lines.sparkSession
+    catch_up(spark, each_batch(classify_lines(lines, is_well_formed()), output, "lines", divide))
+    loaded = read_or_empty(spark, output, "examples", f"file_name string, {LABEL} double")
+    quarantined = read_or_empty(spark, output, "quarantined_lines", "file_name string")
     return (
-        loaded.unionByName(quarantined, allowMissingColumns=True)
+        loaded.withColumn("is_loaded", F.lit(True))
+        .unionByName(quarantined.withColumn("is_loaded", F.lit(False)), allowMissingColumns=True)
         .groupBy("file_name")
         .agg(
             F.expr("count_if(is_loaded) AS loaded_lines"),

@@ -6,8 +6,8 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from coppice.session import is_single_machine, set_defaults
-from coppice.sources.tables import read_or_empty, table_path
+from coppice.session import is_single_machine, with_settings
+from coppice.sources.tables import table_path
 
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _LEAST_PARTITIONS = 64
@@ -58,20 +58,9 @@ def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
     """
     with ExitStack() as running:
         queries = []
-        defaulted = set_defaults(spark, _stream_defaults(spark))
-        try:
+        with with_settings(spark, _stream_defaults(spark)):
             for writer in writers:
                 queries.append(writer.trigger(availableNow=True).start())
                 running.callback(queries[-1].stop)
-        finally:
-            for key in defaulted:
-                spark.conf.unset(key)
         for query in queries:
             query.awaitTermination()
-
-
-def append_to_tables(output: str, **streams: DataFrame) -> dict[str, DataFrame]:
-    """Append each stream exactly once to the table of its keyword, and return what the tables then hold."""
-    spark = next(iter(streams.values())).sparkSession
-    catch_up(spark, *[appending(rows, output, name) for name, rows in streams.items()])
-    return {name: read_or_empty(spark, output, name, rows.schema.toDDL()) for name, rows in streams.items()}

@@ -50,6 +50,14 @@ def test_every_line_is_loaded_or_quarantined_and_a_rerun_changes_nothing(spark,
     ]
 
 
+def test_lines_are_read_once(spark, odd_dir, output, monkeypatch):
+    lines, read = read_table(spark, odd_dir, "parcel_lines"), spark.sparkContext.accumulator(0)
+    counted = lines.mapInArrow(lambda batches: (read.add(len(batch)) or batch for batch in batches), lines.schema)
+    monkeypatch.setattr(ingest, "read_lines", lambda *_: counted)
+    ingest.load_deliveries(spark, "any path", output).count()
+    assert read.value == lines.count()
+
+
 def test_exported_files_load_back_unchanged(spark, small_dir, output):
     parcels = read_table(spark, small_dir, "parcels")
     ingest.export_by_class(parcels, output)
