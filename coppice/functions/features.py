@@ -13,6 +13,11 @@ def is_complete() -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FEATURES))
 
 
+def is_decodable() -> Column:
+    """True when both flag groups have a 1."""
+    return F.expr(" AND ".join(f"1 IN ({', '.join(flags)})" for flags in FLAG_GROUPS.values()))
+
+
 def _value_sql(name: str) -> str:
     if name not in FLAG_GROUPS:
         return name
@@ -20,9 +25,9 @@ def _value_sql(name: str) -> str:
     return f"CASE {hits} END"
 
 
-def decoded(group: str) -> Column:
-    """The zero-based place of the group's first flag that equals 1, or null if none does."""
-    return F.expr(_value_sql(group))
+def value_of(name: str) -> Column:
+    """A feature. That of a flag group is the zero-based place of its first flag that equals 1, or null if none does."""
+    return F.expr(_value_sql(name))
 
 
 def feature_array(names: Sequence[str] = FEATURES) -> Column:

@@ -8,8 +8,7 @@ import pyarrow as pa
 
 from coppice.functions.impurity import GAIN_SCALE
 from coppice.learning.settings import Fit
-from coppice.schema import CLASS_COLUMNS, CLASS_COUNT, typed
-from coppice.trees.routing import goes_left
+from coppice.schema import CLASS_COLUMNS, CLASS_COUNT, MAX_SPLIT_CATEGORIES, typed
 
 GROWN_SCHEMA = (
     "tree_no int, depth int, place bigint, feature_no int, threshold double, left_mask bigint, gain double, "
@@ -22,6 +21,14 @@ def rounded(gain: np.ndarray) -> np.ndarray:
     return np.floor(gain * GAIN_SCALE + 0.5) / GAIN_SCALE
 
 
+def _goes_left(values: np.ndarray, thresholds: np.ndarray, masks: np.ndarray) -> np.ndarray:
+    """Apply split rules. A numeric rule has an empty mask; a categorical one has NaN as its threshold."""
+    left = values <= thresholds
+    if masks.any():
+        left |= ((masks >> values.clip(0, MAX_SPLIT_CATEGORIES)) & 1).astype(bool)
+    return left
+
+
 class Splits(NamedTuple):
     """Ways to split the nodes at some places. A split has either a ``threshold`` or a ``left_mask`` of categories."""
 
@@ -63,7 +70,7 @@ class Level:
             rows, at = rows.take(going_on), at.take(going_on)
         column_start, right_child = self.feature_no.astype(np.int64) * len(values), 2 * np.cumsum(splits) - 1
         tested = values.T.ravel().take(column_start.take(at) + rows)
-        return rows, right_child.take(at) - goes_left(tested, self.threshold.take(at), self.left_mask.take(at))
+        return rows, right_child.take(at) - _goes_left(tested, self.threshold.take(at), self.left_mask.take(at))
 
 
 @dataclass(eq=False)
@@ -75,7 +82,7 @@ class GrowingTree:
     subset_nos: tuple[int, ...]
     train_rows: int
     task_rows: int
-    # At least the number of values, or bins, of all features together; no node's histogram has more cells.
+    # About how many values, or bins, all features have together, and so how large a node's histogram can get.
     cell_count: int = 0
     bin_edges: np.ndarray | None = None
     levels: list[Level] = field(default_factory=list)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.classes import is_class
-from coppice.functions.features import decoded, feature_array, feature_columns, one_hot
+from coppice.functions.features import feature_array, feature_columns, is_decodable, one_hot, value_of
 from coppice.schema import FEATURES, FLAG_GROUPS, FLAGS, LABEL
 
 
@@ -27,7 +27,7 @@ def usable(parcels: DataFrame) -> DataFrame:
 
 def decodable(parcels: DataFrame) -> DataFrame:
     """The parcels that have a 1 in both flag groups."""
-    return parcels.where(" AND ".join(f"1 IN ({', '.join(flags)})" for flags in FLAG_GROUPS.values()))
+    return parcels.where(is_decodable())
 
 
 def assemble(parcels: DataFrame, *kept: str, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -37,12 +37,12 @@ def assemble(parcels: DataFrame, *kept: str, features: Sequence[str] = FEATURES)
 
 def decode_flags(parcels: DataFrame) -> DataFrame:
     """Replace the 44 flags by the category numbers ``wilderness`` and ``soil``."""
-    return parcels.withColumns({group: decoded(group) for group in FLAG_GROUPS}).drop(*FLAGS)
+    return parcels.withColumns({group: value_of(group) for group in FLAG_GROUPS}).drop(*FLAGS)
 
 
 def count_undecodable(parcels: DataFrame) -> DataFrame:
     """For each flag group, the number of rows in which no flag equals 1."""
-    counts = parcels.agg(*[F.count_if(decoded(group).isNull()).alias(group) for group in FLAG_GROUPS])
+    counts = parcels.agg(*[F.count_if(value_of(group).isNull()).alias(group) for group in FLAG_GROUPS])
     return counts.unpivot([], list(FLAG_GROUPS), "flag_group", "rows_without_flag")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.functions.classes import count_by_class, is_class
-from coppice.functions.features import decoded, feature_array, name_at, raised_flags
+from coppice.functions.features import feature_array, name_at, raised_flags, value_of
 from coppice.operators.categories import MAX_CATEGORIES
 from coppice.operators.examples import decodable, labelled
 from coppice.schema import (
@@ -169,7 +169,7 @@ def classes_by_category(parcels: DataFrame) -> DataFrame:
     """The class counts of every pair of wilderness area and soil."""
     return (
         decodable(labelled(parcels))
-        .groupBy(*[decoded(group).alias(group) for group in FLAG_GROUPS])
+        .groupBy(*[value_of(group).alias(group) for group in FLAG_GROUPS])
         .agg(*count_by_class(), F.count("*").alias("parcels"))
     )
 

@@ -17,16 +17,20 @@ _SO_FAR = "ROWS UNBOUNDED PRECEDING"
 _OVERALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether a table of numbers and strings is small enough to be broadcast."""
-    sizes = [f"zeroifnull(octet_length({name}))" for name, data_type in rows.dtypes if data_type == "string"]
+def measure_bytes(rows: DataFrame) -> int:
+    """About how much memory a table takes. A nested value counts as long as its text."""
+    sizes = [
+        f"zeroifnull(octet_length(string(`{name}`)))"
+        for name, data_type in rows.dtypes
+        if data_type.startswith(("string", "binary", "array", "map", "struct"))
+    ]
     row_bytes = " + ".join([f"{_FIELD_BYTES * (1 + len(rows.columns))}L", *sizes])
-    return rows.selectExpr(f"zeroifnull(sum({row_bytes}))").first()[0] <= MAX_BROADCAST_BYTES
+    return rows.selectExpr(f"zeroifnull(sum({row_bytes}))").first()[0]
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if it fits."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    return F.broadcast(rows) if measure_bytes(rows) <= MAX_BROADCAST_BYTES else rows
 
 
 def salt_both(
@@ -52,9 +56,19 @@ def salt_both(
     )
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
-    """Join rows to a table with one row per key: by broadcast if that table is small, else with salted keys."""
-    if fits_broadcast(lookup):
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: str | Column,
+    how: str = "left",
+    lookup_bytes: int | None = None,
+) -> DataFrame:
+    """Join rows to a table with one row per key: by broadcast if that table is small, else with salted keys.
+
+    The table is measured unless the caller knows its ``lookup_bytes``.
+    """
+    if (measure_bytes(lookup) if lookup_bytes is None else lookup_bytes) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), key, how)
     rows, lookup = salt_both(rows, lookup, key, spread_by)
     return rows.join(lookup, [key, "salt"], how).drop("salt")

@@ -34,11 +34,14 @@ CLASSES = (1, 2, 3, 4, 5, 6, 7)
 CLASS_COUNT = len(CLASSES)
 CLASS_COLUMNS = tuple(f"class_{label}" for label in CLASSES)
 
-# No tree is deeper than this, which bounds the size of any one model whatever the size of the data.
+# No tree is grown deeper than this, which bounds the size of a fitted model whatever the size of the data.
 MAX_TREE_DEPTH = 20
 MAX_TREE_NODES = 2 ** (MAX_TREE_DEPTH + 1) - 1
 
-# The categories that a split sends left are the bits of one positive 64-bit integer.
+# An imported tree may be as deep as Spark ML allows.
+MAX_STORED_DEPTH = 30
+
+# While a tree grows, and in leaf rules, sets of categories are the bits of one positive 64-bit integer.
 MAX_SPLIT_CATEGORIES = 63
 
 

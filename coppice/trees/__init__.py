@@ -1,6 +1,6 @@
 """Stored trees: their structure, routing rows through them, explaining them and cutting them back.
 
 A tree is a set of rows in the form of the ``tree_nodes`` table, identified by ``run_id``. Its nodes are
-numbered from 0 in preorder, left first. Since no tree is more than 20 splits deep, a window over one tree is
+numbered from 0 in preorder, left first. Since the depth of a tree is limited, a window over one tree is
 bounded whatever the number of trees or training rows.
 """

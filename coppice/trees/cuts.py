@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from coppice.functions.classes import count_by_class
 from coppice.functions.impurity import rounded_gain
-from coppice.schema import CLASS_COLUMNS, CLASS_COUNT, CLASSES, MAX_TREE_DEPTH, typed
+from coppice.schema import CLASS_COLUMNS, CLASS_COUNT, CLASSES, typed
 from coppice.trees.structure import (
     NODE_COLUMNS,
     earlier_nodes,
@@ -90,19 +90,32 @@ def score_cuts(nodes: DataFrame, leaf_counts: DataFrame, cuts: Sequence[Cut]) ->
 
     def score_tree(key: tuple[pa.Scalar], own_nodes: pa.Table, own_counts: pa.Table) -> pa.Table:
         own_cuts = {cut_no: cut for cut_no, cut in enumerate(cuts) if cut.run_id == key[0].as_py()}
-        tree = _CountedTree(own_nodes, own_counts)
+        tree = CountedTree(own_nodes, own_counts)
         return pa.Table.from_pylist([{"cut_no": no, **tree.outcome(cut)._asdict()} for no, cut in own_cuts.items()])
 
-    columns = "node_no", "right_child", "prediction", "class_counts", "raw_count", rounded_gain().alias("gain")
     return (
-        nodes.select("run_id", *columns)
+        _for_cutting(nodes)
         .groupBy("run_id")
         .cogroup(leaf_counts.where("node_no IS NOT NULL").groupBy("run_id"))
         .applyInArrow(score_tree, f"{typed(('cut_no', *Outcome._fields[:-1]), 'bigint')}, confusion array<bigint>")
     )
 
 
-class _CountedTree:
+def counted_trees(nodes: DataFrame, leaf_counts: DataFrame) -> dict[int, "CountedTree"]:
+    """Fetch a few grown trees with their ``count_at_leaves``, to score cuts that are not known beforehand."""
+    trees, counts = _for_cutting(nodes).toArrow(), leaf_counts.where("node_no IS NOT NULL").toArrow()
+    return {
+        run_id: CountedTree(*(table.filter(pc.field("run_id") == run_id) for table in (trees, counts)))
+        for run_id in trees["run_id"].unique().to_pylist()
+    }
+
+
+def _for_cutting(nodes: DataFrame) -> DataFrame:
+    gain = rounded_gain().alias("gain")
+    return nodes.select("run_id", "node_no", "right_child", "prediction", "class_counts", "raw_count", gain)
+
+
+class CountedTree:
     """One tree's nodes by number, with the classes of the routed rows that pass each."""
 
     def __init__(self, nodes: pa.Table, leaf_counts: pa.Table):
@@ -115,7 +128,7 @@ class _CountedTree:
 
         self.routed = np.zeros(self.predicts.shape, np.int64)
         self.routed[leaf_counts["node_no"].to_numpy()] = np.column_stack(leaf_counts.select(CLASS_COLUMNS).columns)
-        for splits, _ in reversed(self._levels(MAX_TREE_DEPTH, Minimums())):
+        for splits, _ in reversed(self._levels(len(nodes), Minimums(-np.inf, -np.inf))):
             self.routed[splits] = self.routed[splits + 1] + self.routed[self.right_child[splits]]
 
     def outcome(self, cut: Cut) -> Outcome:

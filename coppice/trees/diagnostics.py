@@ -10,12 +10,13 @@ from coppice.functions import scores
 from coppice.functions.classes import commonest_class
 from coppice.operators.evaluation import class_metrics, confusion_matrices
 from coppice.operators.examples import labelled
-from coppice.schema import CLASS_COLUMNS, LABEL, MAX_TREE_DEPTH
+from coppice.schema import CLASS_COLUMNS, FLAG_GROUPS, LABEL, MAX_TREE_DEPTH
 from coppice.trees import structure
 from coppice.trees.cuts import Cut, count_at_leaves, score_cuts
 from coppice.trees.explain import with_feature_names
 from coppice.trees.model import Model
-from coppice.trees.structure import along_paths, at_root, is_leaf, sum_through_nodes, with_places
+from coppice.trees.routing import MISSING_CATEGORY
+from coppice.trees.structure import at_root, sum_through_nodes
 
 
 def leaf_quality(model: Model, parcels: DataFrame) -> DataFrame:
@@ -110,20 +111,25 @@ def traffic_by_node(model: Model, feed: DataFrame) -> DataFrame:
 
 def trace_decisions(model: Model, feed: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per message and node that it passes, with the value tested there and the turn taken."""
-    nodes = with_places(model.nodes)
-    leaves = nodes.where(is_leaf()).select("node_no", "depth", "place")
-    rules = with_feature_names(nodes.select("*", "split_rule.feature_no"), catalog).select(
-        "place",
-        "node_no",
-        "feature_no",
-        "feature_name",
-        structure.threshold().alias("threshold"),
-        F.col("prediction").cast("int"),
+    rules = with_feature_names(model.nodes.select("*", "split_rule.feature_no"), catalog).select(
+        "node_no", "feature_name", structure.threshold().alias("threshold"), F.col("prediction").cast("int")
+    )
+    steps = (
+        model.score(feed, "message_id", traced=True)
+        .select("message_id", "node_path", "tested_values")
+        .distinct()
+        .select("*", F.posexplode("node_path").alias("depth", "node_no"))
+        .selectExpr(
+            "message_id",
+            "depth",
+            "node_no",
+            "get(tested_values, depth) AS tested",
+            "CASE get(node_path, depth + 1) = node_no + 1 WHEN true THEN 'left' WHEN false THEN 'right' END AS turn",
+        )
     )
-    routed = model.score(feed, "message_id").select("message_id", "features", "node_no").distinct()
+    is_missing = F.col("feature_name").isin(*FLAG_GROUPS) & (F.col("tested") == MISSING_CATEGORY)
     return (
-        along_paths(routed.join(F.broadcast(leaves), "node_no").drop("node_no"))
-        .join(F.broadcast(rules), "place")
-        .withColumn("feature_value", F.get("features", "feature_no"))
+        model.join_nodes(steps, rules)
+        .withColumn("feature_value", F.when(~is_missing, F.col("tested")))
         .select("message_id", "depth", "node_no", "feature_name", "feature_value", "threshold", "turn", "prediction")
     )

@@ -1,32 +1,37 @@
 """One tree, ready to score rows."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.classes import class_shares
-from coppice.functions.features import feature_array
+from coppice.functions.features import feature_array, is_complete, value_of
 from coppice.operators.examples import complete
-from coppice.schema import CATALOG_FEATURES, MAX_TREE_NODES
+from coppice.operators.skew import join_lookup
+from coppice.schema import CATALOG_FEATURES
 from coppice.sources.tables import small_table
 from coppice.trees.routing import Router
-from coppice.trees.structure import along_paths, is_leaf, with_places
+from coppice.trees.structure import is_leaf
+
+# The most that a row of numbers and names about one node takes.
+_BYTES_PER_NODE = 200
 
 
 @dataclass(frozen=True, eq=False)
 class Model:
     """The ``nodes`` of one run's tree, and the names that its feature numbers stand for.
 
-    A tree has at most ``MAX_TREE_NODES`` nodes, so whatever is derived from it per node or leaf is broadcast.
-    A model without a run scores no rows.
+    A tree that was fitted on categories has ``category_maps``: by feature number, the values that it saw, in the order
+    of their category numbers. It skips rows with any other. A model without a run scores no rows.
     """
 
     run_id: int | None
     nodes: DataFrame
     feature_order: Sequence[str] = CATALOG_FEATURES
+    category_maps: Mapping[int, Sequence[int]] = field(default_factory=dict)
 
     @classmethod
     def of_run(cls, nodes: DataFrame, run_id: int | None, feature_order: Sequence[str] = CATALOG_FEATURES) -> "Model":
@@ -35,22 +40,37 @@ class Model:
 
     @cached_property
     def _router(self) -> Router:
-        return Router(self.nodes, node_count=MAX_TREE_NODES)
+        return Router(self.nodes)
 
     def feature_names(self) -> DataFrame:
         """The model's own catalog: ``feature_no`` and ``feature_name``."""
         names = enumerate(self.feature_order)
         return small_table(self.nodes.sparkSession, names, "feature_no bigint, feature_name string")
 
-    def predict(self, examples: DataFrame) -> DataFrame:
-        """Add ``run_id`` and the ``node_no``, ``leaf_id`` and ``prediction`` of the leaf ``features`` reach."""
-        rows = examples.withColumn("run_id", F.lit(self.run_id).cast("bigint")).where("run_id IS NOT NULL")
-        return self._router.route(rows)
+    def accepts(self) -> Column:
+        """True for a parcel or message that has no null feature and no category that the model never saw."""
+        return is_complete() & self._has_seen()
+
+    def features(self) -> Column:
+        """A parcel's ``features`` as the model takes them; null unless it ``accepts`` the parcel."""
+        return F.when(self.accepts(), feature_array(self.feature_order)).alias("features")
 
-    def score(self, parcels: DataFrame, *kept: str) -> DataFrame:
-        """``predict`` for the ``kept`` columns of the parcels or messages that have no null feature."""
+    def examples(self, parcels: DataFrame, *kept: str) -> DataFrame:
+        """The ``kept`` columns and the ``features`` of the parcels or messages that the model accepts."""
         features = feature_array(self.feature_order).alias("features")
-        return self.predict(complete(parcels).select(*kept, features))
+        return complete(parcels).where(self._has_seen()).select(*kept, features)
+
+    def predict(self, examples: DataFrame, traced: bool = False) -> DataFrame:
+        """Add ``run_id`` and what ``Router.route`` says of the leaf that ``features`` reach."""
+        return self._router.route(self._with_run(examples), traced)
+
+    def predict_thinned(self, examples: DataFrame, id_column: str) -> DataFrame:
+        """``predict`` by ``Router.route_thinned``, for a stream whose copies are dropped next."""
+        return self._router.route_thinned(self._with_run(examples), id_column)
+
+    def score(self, parcels: DataFrame, *kept: str, traced: bool = False) -> DataFrame:
+        """``predict`` for the ``examples`` among raw parcels or messages."""
+        return self.predict(self.examples(parcels, *kept), traced)
 
     def with_probabilities(self, predicted: DataFrame) -> DataFrame:
         """Add the leaf's training rows by class as ``raw_prediction``, and their shares as ``probability``."""
@@ -59,17 +79,18 @@ class Model:
             F.col("class_counts").alias("raw_prediction"),
             class_shares("class_counts", "raw_count").alias("probability"),
         )
-        return predicted.join(F.broadcast(leaves), "node_no", "left")
-
-    def with_node_paths(self, predicted: DataFrame) -> DataFrame:
-        """Add ``node_path``, the numbers of the nodes from the root to the leaf."""
-        nodes = with_places(self.nodes)
-        leaves = nodes.where(is_leaf()).select(F.col("node_no").alias("leaf_no"), "depth", "place")
-        paths = (
-            along_paths(leaves)
-            .join(nodes.select("place", "node_no"), "place")
-            .groupBy("leaf_no")
-            .agg(F.sort_array(F.collect_list("node_no")).alias("node_path"))
-            .withColumnRenamed("leaf_no", "node_no")
-        )
-        return predicted.join(F.broadcast(paths), "node_no", "left")
+        return self.join_nodes(predicted, leaves)
+
+    def join_nodes(self, rows: DataFrame, by_node: DataFrame) -> DataFrame:
+        """Add a table with a row per ``node_no``: by broadcast if the tree's size allows, else with salted keys."""
+        size = self._router.node_count * _BYTES_PER_NODE
+        return join_lookup(rows, by_node, "node_no", F.struct(*rows.columns), lookup_bytes=size)
+
+    def _has_seen(self) -> Column:
+        seen = F.lit(True)
+        for feature_no, values in self.category_maps.items():
+            seen &= value_of(self.feature_order[feature_no]).isin(*values).eqNullSafe(True)
+        return seen
+
+    def _with_run(self, examples: DataFrame) -> DataFrame:
+        return examples.withColumn("run_id", F.lit(self.run_id).cast("bigint")).where("run_id IS NOT NULL")

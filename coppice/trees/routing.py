@@ -4,6 +4,8 @@ A tree of thousands of nodes makes a SQL expression too large to compile, and a
 slower than walking all the rows of an Arrow batch down the tree at once, which is what happens here.
 """
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,61 +13,84 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from coppice.operators.skew import salt_both
-from coppice.schema import MAX_SPLIT_CATEGORIES, MAX_TREE_NODES
-from coppice.trees.structure import left_mask, threshold
+from coppice.schema import MAX_TREE_NODES
+from coppice.trees.structure import left_categories, threshold
 
-# About 180 MB of arrays. Any single tree fits.
+# About 150 MB of arrays. Any single tree that is grown here fits.
 MAX_BROADCAST_NODES = 2 * MAX_TREE_NODES
 
-LEAF_SCHEMA = "node_no int, leaf_id int, prediction int"
+_LEAF_SCHEMA = "node_no int, leaf_id int, prediction int"
+_TRACED_SCHEMA = f"{_LEAF_SCHEMA}, node_path array<int>, tested_values array<int>"
 
-# A missing value gets the last bit of a category mask, which no category has, so it goes right.
-MISSING_CATEGORY = MAX_SPLIT_CATEGORIES
+# Only a decoded feature can be missing. No category of one is negative, so this goes right.
+MISSING_CATEGORY = -1
 
 
 def feature_matrix(features: pa.Array) -> np.ndarray:
     """Equally long arrays of integers as the rows of a matrix."""
     if len(features.value_lengths().unique()) > 1:
         raise ValueError("All rows must have the same number of features.")
-    return features.flatten().fill_null(MISSING_CATEGORY).to_numpy().reshape(len(features), -1)
+    values = features.flatten().fill_null(MISSING_CATEGORY).to_numpy()
+    return values.reshape(len(features), len(values) // max(len(features), 1))
 
 
-def goes_left(values: np.ndarray, thresholds: np.ndarray, masks: np.ndarray) -> np.ndarray:
-    """Apply split rules. A numeric rule has an empty mask; a categorical one has NaN as its threshold."""
-    left = values <= thresholds
-    if masks.any():
-        left |= ((masks >> (values & MISSING_CATEGORY)) & 1).astype(bool)
-    return left
+def _pairs(nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """One number for a node's position and a 32-bit value, ascending with both."""
+    return (nodes.astype(np.int64) << 32) + values
 
 
 def _as_arrays(rules: pa.Table) -> dict[str, np.ndarray]:
     rules = rules.sort_by([("run_id", "ascending"), ("node_no", "ascending")])
-    arrays = {name: rules[name].to_numpy() for name in rules.column_names}
-    is_leaf = arrays["feature_no"] < 0
+    arrays = {name: rules[name].to_numpy() for name in rules.column_names if name != "left_categories"}
+    is_leaf, listed = arrays["feature_no"] < 0, rules["left_categories"].combine_chunks()
     arrays["leaves_before"] = np.cumsum(is_leaf, dtype=np.int32) - is_leaf
+    arrays["left_pairs"] = _pairs(listed.value_parent_indices().to_numpy(), listed.flatten().to_numpy())
     return arrays
 
 
-def _find_leaves(nodes: dict[str, np.ndarray], run_ids: pa.Array, features: pa.Array) -> pa.Array:
+def _goes_left(nodes: dict[str, np.ndarray], at: np.ndarray, tested: np.ndarray) -> np.ndarray:
+    thresholds, listed = nodes["threshold"][at], nodes["left_pairs"]
+    left, by_category = tested <= thresholds, np.flatnonzero(np.isnan(thresholds))
+    pairs = _pairs(at[by_category], tested[by_category])
+    left[by_category] = np.searchsorted(listed, pairs) < np.searchsorted(listed, pairs, side="right")
+    return left
+
+
+def _find_leaves(nodes: dict[str, np.ndarray], run_ids: pa.Array, features: pa.Array, traced: bool) -> pa.Array:
     """The leaf that each row reaches in the tree of its run; null without features or such a tree."""
     wanted = run_ids.fill_null(0).to_numpy()
     roots = np.searchsorted(nodes["run_id"], wanted)
     routed = roots < np.searchsorted(nodes["run_id"], wanted, side="right")
     routed &= np.asarray(run_ids.is_valid()) & np.asarray(features.is_valid())
-    leaves = np.zeros((3, len(wanted)), np.int32)
-    if routed.any():
-        values = feature_matrix(features if routed.all() else features.filter(routed))
-        roots = roots[routed]
-        at = roots.copy()
-        moving = np.arange(len(at))
-        while (moving := moving[nodes["feature_no"][at[moving]] >= 0]).size:
-            node = at[moving]
-            tested = values[moving, nodes["feature_no"][node]]
-            left = goes_left(tested, nodes["threshold"][node], nodes["left_mask"][node])
-            at[moving] = np.where(left, node + 1, roots[moving] + nodes["right_child"][node])
-        leaf_ids = nodes["leaves_before"][at] - nodes["leaves_before"][roots]
-        leaves[:, routed] = at - roots, leaf_ids, nodes["prediction"][at]
-    return pa.StructArray.from_arrays(list(leaves), ["node_no", "leaf_id", "prediction"], mask=pa.array(~routed))
+    values, roots = feature_matrix(features if routed.all() else features.filter(routed)), roots[routed]
+    at, moving, steps = roots.copy(), np.arange(len(roots)), []
+    while (moving := moving[nodes["feature_no"][at[moving]] >= 0]).size:
+        node = at[moving]
+        tested = values[moving, nodes["feature_no"][node]]
+        at[moving] = np.where(_goes_left(nodes, node, tested), node + 1, roots[moving] + nodes["right_child"][node])
+        steps.append((moving, node, tested))
+    found = {
+        "node_no": nodes["node_no"][at],
+        "leaf_id": nodes["leaves_before"][at] - nodes["leaves_before"][roots],
+        "prediction": nodes["prediction"][at],
+        **(_traces(nodes["node_no"], steps, at) if traced else {}),
+    }
+    leaves = pa.StructArray.from_arrays(list(found.values()), list(found))
+    return leaves if routed.all() else leaves.take(pa.array(np.cumsum(routed) - 1, mask=~routed))
+
+
+def _traces(node_nos: np.ndarray, steps: list[tuple], leaves: np.ndarray) -> dict[str, pa.Array]:
+    """Gather, from the rows, nodes and values of each step, a list of nodes and one of tested values per row."""
+    passed = np.full((len(leaves), len(steps) + 1), -1, np.int32)
+    tested_values = np.zeros((len(leaves), len(steps)), np.int32)
+    passed[:, -1] = node_nos[leaves]
+    for depth, (rows, at, tested) in enumerate(steps):
+        passed[rows, depth], tested_values[rows, depth] = node_nos[at], tested
+
+    def lists(matrix: np.ndarray, filled: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(np.append(0, filled.sum(1).cumsum()).astype(np.int32), matrix[filled])
+
+    return {"node_path": lists(passed, passed >= 0), "tested_values": lists(tested_values, passed[:, :-1] >= 0)}
 
 
 class Router:
@@ -76,7 +101,7 @@ class Router:
     and a tree with many rows is copied to as many groups.
     """
 
-    def __init__(self, nodes: DataFrame, node_count: int | None = None):
+    def __init__(self, nodes: DataFrame):
         self._rules = nodes.select(
             "run_id",
             "node_no",
@@ -84,37 +109,55 @@ class Router:
             "split_rule.feature_no",
             F.col("prediction").cast("int"),
             F.coalesce(threshold(), F.lit(np.nan)).alias("threshold"),
-            F.zeroifnull(left_mask()).alias("left_mask"),
+            F.coalesce(left_categories(), F.array()).alias("left_categories"),
         )
-        self._shared = None
-        if (nodes.count() if node_count is None else node_count) <= MAX_BROADCAST_NODES:
+        self.node_count, self._shared = nodes.count(), None
+        if self.node_count <= MAX_BROADCAST_NODES:
             self._shared = nodes.sparkSession.sparkContext.broadcast(_as_arrays(self._rules.toArrow()))
 
-    def route(self, rows: DataFrame) -> DataFrame:
+    def route(self, rows: DataFrame, traced: bool = False) -> DataFrame:
         """Add the ``node_no``, ``leaf_id`` and ``prediction`` of the leaf that ``features`` reach in ``run_id``.
 
-        They are null for a row whose features are null or whose run has no tree. If rows have to be shuffled,
+        If ``traced``, also add the ``node_path`` from the root to that leaf, and the ``tested_values`` of its splits.
+        All are null for a row whose features are null or whose run has no tree. If rows have to be shuffled,
         a hash of all their columns divides those of one tree, so they should bring their ids along.
         """
-        routed = self._route_shuffled(rows) if self._shared is None else self._route_in_place(rows)
-        return routed.select(*rows.columns, "leaf.*")
+        route = self._route_shuffled if self._shared is None else self._route_in_place
+        return route(rows, traced).select(*rows.columns, "leaf.*")
 
-    def _route_in_place(self, rows: DataFrame) -> DataFrame:
+    def route_thinned(self, rows: DataFrame, id_column: str) -> DataFrame:
+        """``route`` for a stream with copies: each Arrow batch keeps one row per id, and gives up its ``features``."""
+        shared, kept = self._shared, rows.drop("features").schema
+        if shared is None:
+            raise ValueError(f"A stream can be scored with at most {MAX_BROADCAST_NODES} nodes, not {self.node_count}.")
+
+        def thin_and_route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                batch = batch.take(np.unique(batch[id_column].to_numpy(), return_index=True)[1])
+                leaves = _find_leaves(shared.value, batch["run_id"], batch["features"], traced=False)
+                yield batch.select(kept.names).append_column("leaf", leaves)
+
+        return rows.mapInArrow(thin_and_route, _with_leaf(kept, traced=False)).select(*kept.names, "leaf.*")
+
+    def _route_in_place(self, rows: DataFrame, traced: bool) -> DataFrame:
         shared = self._shared
 
-        @F.arrow_udf(LEAF_SCHEMA)
+        @F.arrow_udf(_TRACED_SCHEMA if traced else _LEAF_SCHEMA)
         def leaf_reached(run_ids: pa.Array, features: pa.Array) -> pa.Array:
-            return _find_leaves(shared.value, run_ids, features)
+            return _find_leaves(shared.value, run_ids, features, traced)
 
         # Unless told that the call is not deterministic, the optimizer repeats it in every filter on the leaf.
         return rows.withColumn("leaf", leaf_reached.asNondeterministic()("run_id", "features"))
 
-    def _route_shuffled(self, rows: DataFrame) -> DataFrame:
+    def _route_shuffled(self, rows: DataFrame, traced: bool) -> DataFrame:
         def route_group(group: pa.Table, rules: pa.Table) -> pa.Table:
             run_ids, features = (group[name].combine_chunks() for name in ("run_id", "features"))
-            return group.append_column("leaf", _find_leaves(_as_arrays(rules), run_ids, features))
+            return group.append_column("leaf", _find_leaves(_as_arrays(rules), run_ids, features, traced))
 
         rows, rules = salt_both(rows, self._rules, "run_id", spread_by=F.struct(*rows.columns))
-        schema = StructType([*rows.schema.toNullable(), StructField("leaf", StructType.fromDDL(LEAF_SCHEMA))])
         groups = rows.groupBy("run_id", "salt").cogroup(rules.groupBy("run_id", "salt"))
-        return groups.applyInArrow(route_group, schema).drop("salt")
+        return groups.applyInArrow(route_group, _with_leaf(rows.schema.toNullable(), traced)).drop("salt")
+
+
+def _with_leaf(schema: StructType, traced: bool) -> StructType:
+    return StructType([*schema, StructField("leaf", StructType.fromDDL(_TRACED_SCHEMA if traced else _LEAF_SCHEMA))])

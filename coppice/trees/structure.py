@@ -7,7 +7,7 @@ of a place spell the turns from the root, so depths and ancestors are plain arit
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from coppice.schema import MAX_TREE_DEPTH
+from coppice.schema import MAX_SPLIT_CATEGORIES, MAX_STORED_DEPTH
 
 NODE_COLUMNS = (
     "run_id",
@@ -22,6 +22,9 @@ NODE_COLUMNS = (
     "split_rule",
 )
 
+_LEFT_CATEGORIES = """IF(split_rule.feature_no >= 0 AND split_rule.num_categories >= 0,
+                         sort_array(CAST(split_rule.left_values AS array<int>)), NULL)"""
+
 
 def is_leaf() -> Column:
     """True for a node that does not split."""
@@ -33,6 +36,11 @@ def runs_with_tree(nodes: DataFrame) -> DataFrame:
     return nodes.where("node_no = 0").select("run_id")
 
 
+def trees_of(nodes: DataFrame, runs: DataFrame) -> DataFrame:
+    """The nodes of the trees of some runs, which may be listed repeatedly."""
+    return nodes.join(runs.select("run_id").distinct(), "run_id", "left_semi")
+
+
 def earlier_nodes() -> WindowSpec:
     """The window over the nodes that come before a node in its tree."""
     return Window.partitionBy("run_id").orderBy("node_no").rowsBetween(Window.unboundedPreceding, -1)
@@ -49,6 +57,7 @@ def with_outline(nodes: DataFrame) -> DataFrame:
     Before a node, the splits outnumber the leaves by its left turns from the root. Its subtree ends at the next
     leaf with as many left turns. Its depth is the number of subtrees begun but not ended before it, and the
     leaves before it, each worth half as much per level, add up to its position across the tree.
+    A tree deeper than ``MAX_STORED_DEPTH`` is an error.
     """
     later_with_same_turns = (
         Window.partitionBy("run_id", "left_turns")
@@ -57,11 +66,13 @@ def with_outline(nodes: DataFrame) -> DataFrame:
     )
     subtrees_ended = F.when(is_leaf(), F.count("*").over(Window.partitionBy("run_id", "last_no")))
     position = F.sum(F.when(is_leaf(), F.pow(0.5, "depth"))).over(earlier_nodes())
+    too_deep = F.raise_error(f"A stored tree can be at most {MAX_STORED_DEPTH} splits deep.")
     return (
         nodes.withColumn("left_turns", F.col("node_no") - 2 * F.count_if(is_leaf()).over(earlier_nodes()))
         .withColumn("last_no", F.min(F.when(is_leaf(), F.col("node_no"))).over(later_with_same_turns))
         .withColumn("ended", subtrees_ended)
         .withColumn("depth", (F.col("node_no") - F.zeroifnull(F.sum("ended").over(earlier_nodes()))).cast("int"))
+        .withColumn("depth", F.when(F.col("depth") <= MAX_STORED_DEPTH, F.col("depth")).otherwise(too_deep))
         .withColumn("place", ((1 + F.zeroifnull(position)) * F.pow(2.0, "depth")).cast("bigint"))
         .drop("left_turns", "ended")
     )
@@ -74,12 +85,12 @@ def with_places(nodes: DataFrame) -> DataFrame:
 
 def left_edge() -> Column:
     """The first of the places at the greatest possible depth that lie below a node."""
-    return F.expr(f"shiftleft(place, {MAX_TREE_DEPTH} - depth)")
+    return F.expr(f"shiftleft(place, {MAX_STORED_DEPTH} - depth)")
 
 
 def right_edge() -> Column:
     """The first of the places at the greatest possible depth that lie to the right of a node."""
-    return F.expr(f"shiftleft(place + 1, {MAX_TREE_DEPTH} - depth)")
+    return F.expr(f"shiftleft(place + 1, {MAX_STORED_DEPTH} - depth)")
 
 
 def number_nodes(nodes: DataFrame) -> DataFrame:
@@ -111,16 +122,15 @@ def threshold() -> Column:
 
 def left_categories() -> Column:
     """The ascending categories that a categorical split sends left; null on other nodes."""
-    is_categorical = "split_rule.feature_no >= 0 AND split_rule.num_categories >= 0"
-    return F.expr(f"IF({is_categorical}, sort_array(CAST(split_rule.left_values AS array<int>)), NULL)")
+    return F.expr(_LEFT_CATEGORIES)
 
 
 def left_mask() -> Column:
-    """The categories that a categorical split sends left, as one bit each; null on other nodes."""
-    no_bits = F.lit(0).cast("bigint")
-    return F.aggregate(
-        left_categories(), no_bits, lambda mask, no: mask.bitwiseOR(F.call_function("shiftleft", no_bits + 1, no))
-    )
+    """``left_categories`` as one bit each. A category for which there is no bit is an error."""
+    return F.expr(f"""aggregate({_LEFT_CATEGORIES}, 0L, (mask, no) -> mask | IF(
+        no >= 0 AND greatest(no + 1, split_rule.num_categories) <= {MAX_SPLIT_CATEGORIES},
+        shiftleft(1L, no),
+        raise_error('Leaf rules need categories from 0 to {MAX_SPLIT_CATEGORIES - 1}.')))""")
 
 
 def along_paths(rows: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from coppice.operators import skew
 from coppice.operators.skew import OrderedRows, join_lookup, salt_both, sum_along_values
-from coppice.plans import scoring, scoring_sql
+from coppice.plans.catalog import QUERIES
 from coppice.trees import routing
 from tests.support import assert_same_rows, rows_of, run_sql
+from tests.test_sql_agreement import statement_of
 
 
 @pytest.fixture(scope="module")
@@ -77,8 +78,18 @@ def test_sums_by_stretches_equal_those_of_one_window(spark):
     assert rows_of(sum_along_values(table, ["key"], ["amount"]), *in_one_window.columns) == rows_of(in_one_window)
 
 
-@pytest.mark.parametrize("name", ["score_by_registered_model", "score_as_of_promotion", "promotion_impact"])
-def test_many_models_are_served_alike_when_nothing_may_be_broadcast(spark, odd_dir, monkeypatch, low_limits, name):
+@pytest.mark.parametrize(
+    "name",
+    [
+        "score_by_registered_model",
+        "score_as_of_promotion",
+        "promotion_impact",
+        "serve_from_production_job",
+        "decision_paths",
+        "deploy_batch_scoring",
+    ],
+)
+def test_models_are_served_alike_when_nothing_may_be_broadcast(spark, odd_dir, monkeypatch, low_limits, name):
     monkeypatch.setattr(routing, "MAX_BROADCAST_NODES", 0)
-    expected = run_sql(odd_dir, getattr(scoring_sql, name.upper()))
-    assert_same_rows(rows_of(getattr(scoring, name)(spark, odd_dir)), rows_of(expected))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    assert_same_rows(rows_of(QUERIES[name](spark, odd_dir)), rows_of(run_sql(odd_dir, statement_of(name))))

@@ -1,11 +1,12 @@
 """Routing rows through stored trees, printing trees and pruning them."""
 
 import pytest
+from pyspark.errors import PySparkException
 
 from coppice.plans import inspection
 from coppice.schema import CATALOG_FEATURES, FEATURES
 from coppice.sources.tables import read_table
-from coppice.trees import cuts, explain, routing
+from coppice.trees import cuts, diagnostics, explain, routing
 from coppice.trees.model import Model
 from coppice.trees.routing import Router
 from tests import brute_force
@@ -46,9 +47,9 @@ def test_threshold_itself_goes_left_and_a_missing_category_goes_right(spark, mod
         measured(parcel_id=3, elevation=101),
         measured(parcel_id=4, elevation=101, slope=None),
     ]
-    scored = model.score(table(spark, "parcels", parcels), "parcel_id")
+    scored = model.score(table(spark, "parcels", parcels), "parcel_id", traced=True)
     assert "Exchange" not in executed_plan(scored)
-    assert rows_of(model.with_node_paths(scored), "parcel_id", "prediction", "leaf_id", "node_path") == [
+    assert rows_of(scored, "parcel_id", "prediction", "leaf_id", "node_path") == [
         (1, 2, 0, (0, 1, 2)),
         (2, 3, 1, (0, 1, 3, 4)),
         (3, 7, 3, (0, 6)),
@@ -90,3 +91,32 @@ def test_pruned_tree_can_score_and_is_not_pruned_further(spark, model):
 
     parcels = table(spark, "parcels", [measured(), measured(elevation=101)])
     assert rows_of(Model(1, pruned).score(parcels), "node_no", "prediction") == [(1, 4), (2, 7)]
+
+
+def chain(depth: int):
+    """A tree that sends an elevation to the left at that depth, and anything higher to class 5 at the very end."""
+    shape = 5
+    for level in reversed(range(depth)):
+        shape = (0, float(level), 0.1, 1, shape)
+    return shape
+
+
+def test_tree_deeper_than_any_grown_here_keeps_all_its_nodes_and_rows(spark):
+    model = Model(1, table(spark, "tree_nodes", stored_tree(1, chain(23))))
+    heights = [0] * 10 + [99] * 90
+    parcels = table(spark, "parcels", [measured(elevation=height, cover_type=5 if height else 1) for height in heights])
+    assert rows_of(cuts.prune(model.nodes, 0.0).drop("old_node_no")) == rows_of(model.nodes)
+    assert rows_of(diagnostics.quality_by_depth(model, parcels), "accuracy") == [(0.1,)] * 20
+    assert diagnostics.lead_over_baseline(model, parcels).first().accuracy == 1
+    with pytest.raises(PySparkException, match="at most 30 splits deep"):
+        cuts.prune(table(spark, "tree_nodes", stored_tree(1, chain(31))), 0.0).collect()
+
+
+def test_categories_of_any_value_are_routed_rightly_and_refused_in_leaf_rules(spark):
+    nodes = stored_tree(1, (2, 0.0, 0.1, 3, 4))
+    nodes[0]["split_rule"] |= {"left_values": [-7, 1, 70], "num_categories": 80}
+    model = Model(1, table(spark, "tree_nodes", nodes))
+    parcels = table(spark, "parcels", [measured(slope=slope) for slope in (-7, 1, 6, 57, 65, 70)])
+    assert rows_of(model.score(parcels, "slope").where("prediction = 3"), "slope") == [(-7,), (1,), (70,)]
+    with pytest.raises(PySparkException, match="categories from 0 to 62"):
+        explain.rules_of_leaves(model.nodes, model.feature_names()).collect()
