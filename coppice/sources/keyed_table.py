@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coppice.operators.skew import measure_bytes
 from coppice.session import cached
 from coppice.sources.folders import list_names, move, read_text, size_in_bytes, write_text
 from coppice.sources.tables import small_table
 
-# A table starts with one bucket. When they outgrow this size, the next merge divides it into more.
+# A merge that would take the buckets beyond this size on average first divides the table into more.
 BUCKET_BYTES = 256 * 2**20
-_BUCKET_GROWTH, _MOST_BUCKETS = 16, 4096
+_BUCKET_GROWTH = 4
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -27,10 +28,10 @@ def id_range(column: str) -> str:
 
 
 class _Contents(NamedTuple):
-    """The folder of each bucket, None for an empty one, and the number of buckets that the next merge makes."""
+    """The folder of each bucket, None for an empty one, and about how many bytes each holds."""
 
     folders: Sequence[str | None] = (None,)
-    next_buckets: int = 1
+    sizes: Sequence[int] = (0,)
 
 
 @dataclass(frozen=True)
@@ -82,17 +83,21 @@ class KeyedTable:
             # A stream saves its state only when the batch is read, so a repeated batch is read all the same.
             changes.write.format("noop").mode("append").save()
             return
-        folders, buckets = self._contents(merges)
-        attempt = uuid.uuid4().hex
+        folders, sizes = self._contents(merges)
+        attempt, buckets = uuid.uuid4().hex, len(folders)
         with cached(changes):
+            expected_bytes = sum(sizes) + measure_bytes(changes)
+            while buckets * BUCKET_BYTES < expected_bytes:
+                buckets *= _BUCKET_GROWTH
             touched = self._buckets_of(changes, buckets) if buckets == len(folders) else range(len(folders))
             self._write(combine(self._read(folders[bucket] for bucket in touched), changes), buckets, attempt)
 
         written = self._bucket_folders(attempt)
-        current = {bucket: folder for bucket, folder in enumerate(folders) if bucket not in touched} | written
-        is_outgrown = size_in_bytes(self.spark, f"{self.path}/data/{attempt}") > BUCKET_BYTES * max(len(written), 1)
-        next_buckets = min(buckets * _BUCKET_GROWTH, _MOST_BUCKETS) if is_outgrown else buckets
-        self._commit(_Contents([*map(current.get, range(buckets))], next_buckets), attempt, merges, label)
+        mean_size = size_in_bytes(self.spark, f"{self.path}/data/{attempt}") // max(len(written), 1)
+        current = {bucket: entry for bucket, entry in enumerate(zip(folders, sizes)) if bucket not in touched}
+        current |= {bucket: (folder, mean_size) for bucket, folder in written.items()}
+        entries = [current.get(bucket, (None, 0)) for bucket in range(buckets)]
+        self._commit(_Contents(*zip(*entries)), attempt, merges, label)
 
     def _merges(self) -> list[str]:
         return list_names(self.spark, f"{self.path}/merges")

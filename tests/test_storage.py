@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from coppice.schema import FEATURES
 from coppice.session import side_by_side
 from coppice.sources import folders, keyed_table
+from coppice.sources.inbox import read_inbox
 from coppice.sources.keyed_table import KeyedTable
 from coppice.sources.models import load_model, save_model, saved_trees
-from coppice.sources.tables import append_rows, materialize, read_or_empty, small_table
+from coppice.sources.tables import append_rows, materialize, read_or_empty, read_table, small_table
 from coppice.trees.model import Model
 from tests.support import rows_of, stored_tree, table
 
@@ -71,11 +72,11 @@ def test_merge_is_refused_if_another_finished_meanwhile(names, batch):
     assert rows_of(names.read()) == [(1, "ash")]
 
 
-def test_grown_table_is_divided_and_then_rewrites_only_touched_buckets(names, batch, monkeypatch):
-    with monkeypatch.context() as tiny:
-        tiny.setattr(keyed_table, "BUCKET_BYTES", 1)
-        names.upsert(batch(*[(no, "ash") for no in range(100)]))
+def test_growing_table_is_divided_at_once_and_then_rewrites_only_touched_buckets(names, batch, monkeypatch):
     names.upsert(batch((0, "elm")))
+    with monkeypatch.context() as tiny:
+        tiny.setattr(keyed_table, "BUCKET_BYTES", 400)
+        names.upsert(batch(*[(no, "ash") for no in range(1, 100)]))
     divided = set(names.read().inputFiles())
     names.upsert(batch((1, "oak")))
     assert len(divided) > 8
@@ -101,7 +102,7 @@ def test_saved_model_comes_back_whole_and_once(spark, output):
     nodes = table(spark, "tree_nodes", stored_tree(-4, (0, 2.5, 0.3, 1, (55, [0, 39], 0.1, 2, 3))) + stored_tree(9, 5))
     for run_id in (-4, 9, -4):
         save_model(Model.of_run(nodes, run_id, FEATURES[::-1]), output)
-    assert rows_of(saved_trees(spark, output)) == rows_of(nodes)
+    assert rows_of(saved_trees(spark, output), *nodes.columns) == rows_of(nodes)
 
     loaded = load_model(spark, output, -4)
     assert loaded.feature_order == FEATURES[::-1]
@@ -115,9 +116,21 @@ def test_interim_tables_go_to_the_folder_that_the_session_names(spark):
     assert all(file.startswith(shared) for file in materialize(spark.range(3), "numbers").inputFiles())
 
 
-def test_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
+def test_reading_changes_no_setting(spark, odd_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    read_table(session, odd_dir, "parcels").count()
+    read_inbox(session, odd_dir, "parcels")
+    assert session.conf.getAll == before
+
+
+def test_only_a_single_machine_may_go_without_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(folders, "SHARED_FOLDER_SETTING", "spark.unset.dir")
-    monkeypatch.setattr(folders, "is_single_machine", lambda _: False)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setenv(folders.LOCAL_FOLDER_VARIABLE, "/scratch")
+    assert folders.shared_root(spark) == "/scratch"
+    monkeypatch.delenv(folders.LOCAL_FOLDER_VARIABLE)
+    assert folders.shared_root(spark) == spark.conf.get("spark.sql.warehouse.dir")
+    monkeypatch.setattr(folders, "is_single_machine", lambda _: False)
     with pytest.raises(RuntimeError, match="every executor can reach"):
         folders.scratch_folder(spark, "anything")
