@@ -31,19 +31,19 @@ class _Binning(NamedTuple):
 
 
 def learn_bins(blocks: DataFrame, trees: Sequence[GrowingTree]) -> None:
-    """Set each tree's ``cell_count`` and, if it has ``max_bins``, the ``bin_edges`` of its own rows.
+    """Give trees that have ``max_bins`` the ``bin_edges`` of their own rows, and their number as ``cell_count``.
 
     An edge is the greatest value of its bin. In a categorical feature, and in one that has no more values than
     bins, every value is a bin.
     """
+    if not trees:
+        return
     counts = blocks.mapInArrow(_count_values, typed(_COUNT_COLUMNS, "bigint"))
-    binnings = list(dict.fromkeys(_Binning.of(tree) for tree in trees if tree.fit.settings.max_bins))
     with cached(counts.groupBy(*_COUNT_COLUMNS[:-1]).agg(F.sum("rows").alias("rows"))) as counts:
-        cell_count = counts.count()
-        edges = _edges(counts, cell_count, binnings) if binnings else {}
+        edges = _edges(counts, counts.count(), list(dict.fromkeys(map(_Binning.of, trees))))
     for tree in trees:
-        tree.bin_edges = edges.get(_Binning.of(tree))
-        tree.cell_count = cell_count if tree.bin_edges is None else len(tree.bin_edges)
+        tree.bin_edges = edges[_Binning.of(tree)]
+        tree.cell_count = len(tree.bin_edges)
 
 
 def _count_values(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.learning.histograms import MAX_FEATURES
+from coppice.learning.histograms import MAX_FEATURES, cell_of
 from coppice.learning.levels import GrowingTree, Level
 from coppice.schema import CLASS_COUNT, CLASSES, LABEL
 from coppice.trees.routing import feature_matrix
@@ -25,6 +25,9 @@ BLOCK_ROWS = 125_000
 
 _HEADER = "<qqq"
 
+# A block notes the values whose hash is a multiple of this prime, from which their number in all blocks is estimated.
+_VALUES_PER_NOTED = 61
+
 
 def pack(matrix: np.ndarray) -> bytes:
     """Compress a matrix of integers, column by column, behind its shape and the size of its numbers."""
@@ -104,16 +107,21 @@ def _checked_matrix(examples: pa.RecordBatch) -> np.ndarray:
 def _pack_examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pieces = (batch.slice(start, BLOCK_ROWS) for batch in batches for start in range(0, len(batch), BLOCK_ROWS))
     for _, matrix in _joined((SHARED, _checked_matrix(piece)) for piece in pieces):
-        _, class_index, subset_no = parts_of(matrix)
-        tally = np.bincount(subset_no * CLASS_COUNT + class_index)
-        yield pa.record_batch({"tree_no": np.int32([SHARED]), "data": [pack(matrix)], "tally": [tally]})
+        values, class_index, subset_no = parts_of(matrix)
+        summary = {"tally": [np.bincount(subset_no * CLASS_COUNT + class_index)], "noted": [_noted_values(values)]}
+        yield pa.record_batch({"tree_no": np.int32([SHARED]), "data": [pack(matrix)], **summary})
+
+
+def _noted_values(values: np.ndarray) -> np.ndarray:
+    is_noted = (values.view(np.uint32) * np.uint32(0x9E3779B1) + 1) % _VALUES_PER_NOTED == 0
+    return np.concatenate([cell_of(no, np.unique(own[is_noted[:, no]])) for no, own in enumerate(values.T)])
 
 
 def to_blocks(examples: DataFrame, subsets: Sequence[str]) -> DataFrame:
     """Pack examples where they are. The listed subsets are numbered from 1, and all other rows get 0."""
     subset_no = F.zeroifnull(F.array_position(F.lit(list(subsets)), F.col("subset"))) if subsets else F.lit(0)
     rows = examples.select("features", LABEL, subset_no.cast("int").alias("subset_no"))
-    return rows.mapInArrow(_pack_examples, "tree_no int, data binary, tally array<bigint>")
+    return rows.mapInArrow(_pack_examples, "tree_no int, data binary, tally array<bigint>, noted array<bigint>")
 
 
 def count_classes(blocks: DataFrame, subsets: Sequence[str]) -> np.ndarray:
@@ -122,3 +130,8 @@ def count_classes(blocks: DataFrame, subsets: Sequence[str]) -> np.ndarray:
     for slot, rows in blocks.select(F.posexplode("tally")).groupBy("pos").sum("col").collect():
         counts[slot] = rows
     return counts.reshape(-1, CLASS_COUNT)
+
+
+def estimate_values(blocks: DataFrame) -> int:
+    """About how many distinct values the features of the packed rows have together, without unpacking any."""
+    return blocks.select(F.explode("noted")).agg(F.count_distinct("col")).first()[0] * _VALUES_PER_NOTED

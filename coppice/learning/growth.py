@@ -2,14 +2,16 @@
 
 The design follows PLANET (Panda et al., VLDB 2009). While a node is large, every task counts its own rows by
 feature value, and the counts are shuffled and added up to pick the split. Once a node is small enough for one
-task, its rows are shuffled to a task that finishes the whole subtree. All the trees of a search share each pass,
-so there are at most ``max_depth`` passes however many trees or nodes there are.
+task, its rows are shuffled to a task that finishes the whole subtree. Trees grow in waves of a few, which share
+each pass. A row is shuffled once for each tree of a wave, so the wave bounds what a shuffle holds.
 
 Only bin edges and the chosen splits of large nodes are collected. Given the same examples and seed, the trees
 are the same in any row order and partitioning.
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from coppice.functions.classes import commonest_class
 from coppice.functions.features import name_at
 from coppice.functions.impurity import impurity
 from coppice.learning.bins import learn_bins
-from coppice.learning.blocks import count_classes, to_blocks
+from coppice.learning.blocks import count_classes, estimate_values, to_blocks
 from coppice.learning.histograms import MAX_COUNTED_ROWS
 from coppice.learning.large_nodes import search_large_nodes
 from coppice.learning.levels import GROWN_SCHEMA, GrowingTree, Splits
@@ -28,15 +30,17 @@ from coppice.learning.settings import Fit
 from coppice.learning.small_nodes import finish_small_nodes, regroup_by_node
 from coppice.operators.splits import in_subsets
 from coppice.schema import CLASS_COLUMNS, MAX_SPLIT_CATEGORIES
-from coppice.session import cached
+from coppice.session import cached, over_all_cores
 from coppice.sources.folders import temporary_folder
 from coppice.sources.tables import materialize
 from coppice.trees.structure import NODE_COLUMNS, number_nodes
 
-# One task finishes a node that has at most a share of its tree's rows, within these bounds. Several trees keep
+# One task finishes a node that has at most a share of its tree's rows, up to a bound. Several trees keep
 # the cores busy with fewer, larger nodes each.
 _SHARE_OF_ONLY_TREE, _SHARE_OF_EACH_TREE = 1 / 4, 1 / 2
-_LEAST_TASK_ROWS, _MOST_TASK_ROWS = 4_096, 300_000
+_MOST_TASK_ROWS = 300_000
+
+TREES_PER_WAVE = 4
 
 # Rows are regrouped by node whenever the large nodes of a tree have multiplied by this much.
 REGROUP_AFTER = 128
@@ -52,34 +56,41 @@ def grow_trees(examples: DataFrame, fits: Sequence[Fit], task_rows: int | None =
     """
     if not fits:
         raise ValueError("There is no tree to fit.")
-    spark = examples.sparkSession
     subsets = sorted({subset for fit in fits for subset in fit.subsets or ()})
     if all(fit.subsets for fit in fits):
         examples = in_subsets(examples, *subsets)
-    with cached(to_blocks(examples, subsets)) as packed, temporary_folder(spark, "regrouped-rows") as folder:
+    with cached(to_blocks(over_all_cores(examples), subsets)) as packed:
         trees = _plant(fits, subsets, count_classes(packed, subsets), task_rows)
         blocks = packed.select("tree_no", "data")
-        learn_bins(blocks, trees)
-        blocks, tops = _grow_tops(blocks, trees, folder)
-        grown = spark.createDataFrame(tops, GROWN_SCHEMA)
+        learn_bins(blocks, [tree for tree in trees if tree.fit.settings.max_bins])
+        if unbinned := [tree for tree in trees if tree.bin_edges is None]:
+            value_count = estimate_values(packed)
+            for tree in unbinned:
+                tree.cell_count = value_count
+        waves = [trees[first : first + TREES_PER_WAVE] for first in range(0, len(trees), TREES_PER_WAVE)]
+        return reduce(DataFrame.union, [_grow_wave(blocks, wave, fits) for wave in waves])
+
+
+def _grow_wave(blocks: DataFrame, trees: Sequence[GrowingTree], fits: Sequence[Fit]) -> DataFrame:
+    """Split large nodes until none is left, finish the small ones, and store the trees."""
+    spark, tops, growing, regrouped_at = blocks.sparkSession, [], trees, 1
+    with ExitStack() as regrouped_rows:
+        while growing:
+            widest = max(int(tree.large_nodes().sum()) for tree in growing)
+            if widest >= regrouped_at * REGROUP_AFTER:
+                # Leaving this block removes the rows as they were regrouped before.
+                with regrouped_rows.pop_all():
+                    folder = regrouped_rows.enter_context(temporary_folder(spark, "regrouped-rows"))
+                    blocks, regrouped_at = regroup_by_node(blocks, trees, f"{folder}/blocks"), widest
+            best = search_large_nodes(blocks, [tree for tree in growing if tree.large_nodes().any()]) if widest else {}
+            tops += [tree.close_level(tree.large_nodes(), best.get(tree.tree_no, Splits())) for tree in growing]
+            growing = [tree for tree in growing if tree.is_growing()]
+        grown = spark.createDataFrame(pa.concat_tables(tops).combine_chunks(), GROWN_SCHEMA)
         if any(tree.has_open_nodes() for tree in trees):
             grown = finish_small_nodes(blocks, trees).union(grown)
         return materialize(_in_stored_form(grown, fits), "grown_trees")
 
 
-def _grow_tops(blocks: DataFrame, trees: Sequence[GrowingTree], folder: str) -> tuple[DataFrame, pa.Table]:
-    """Split large nodes until none is left. Returns the blocks as they lie by then, and the finished nodes."""
-    tops, growing, regrouped_at = [], trees, 1
-    while growing:
-        widest = max(int(tree.large_nodes().sum()) for tree in growing)
-        if widest >= regrouped_at * REGROUP_AFTER:
-            blocks, regrouped_at = regroup_by_node(blocks, trees, f"{folder}/{widest}-nodes"), widest
-        best = search_large_nodes(blocks, [tree for tree in growing if tree.large_nodes().any()]) if widest else {}
-        tops += [tree.close_level(tree.large_nodes(), best.get(tree.tree_no, Splits())) for tree in growing]
-        growing = [tree for tree in growing if tree.is_growing()]
-    return blocks, pa.concat_tables(tops).combine_chunks()
-
-
 def _plant(
     fits: Sequence[Fit], subsets: Sequence[str], class_counts: np.ndarray, task_rows: int | None
 ) -> list[GrowingTree]:
@@ -89,7 +100,7 @@ def _plant(
         subset_nos = [no for no, name in enumerate([None, *subsets]) if not fit.subsets or name in fit.subsets]
         root = class_counts[subset_nos].sum(axis=0, keepdims=True)
         rows = int(root.sum())
-        own_task_rows = task_rows or int(np.clip(rows * share, _LEAST_TASK_ROWS, _MOST_TASK_ROWS))
+        own_task_rows = task_rows or min(int(rows * share), _MOST_TASK_ROWS)
         tree = GrowingTree(tree_no, fit, tuple(subset_nos), rows, min(own_task_rows, MAX_COUNTED_ROWS))
         roots = 1 if rows else 0
         tree.add_level(0, np.ones(roots, np.int64), root[:roots])

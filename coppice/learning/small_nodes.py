@@ -38,7 +38,7 @@ def regroup_by_node(blocks: DataFrame, trees: Sequence[GrowingTree], path: str)
 
 def finish_small_nodes(blocks: DataFrame, trees: Sequence[GrowingTree]) -> DataFrame:
     """Grow the subtree of every node that is still open. Nodes are dealt to tasks in order of size."""
-    bare_trees = [replace(tree, levels=[]) for tree in trees]
+    bare_trees = {tree.tree_no: replace(tree, levels=[]) for tree in trees}
 
     def finish(node_blocks: pa.Table) -> pa.Table:
         tree_no, place = (node_blocks[name][0].as_py() for name in ("tree_no", "place"))

@@ -1,12 +1,13 @@
 """The tree learner against a brute-force one, along each of the ways that it can take."""
 
 from itertools import combinations
+from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.errors import PythonException
 
-from coppice.learning import blocks, growth, large_nodes
+from coppice.learning import blocks, growth, large_nodes, small_nodes
 from coppice.learning.growth import grow_trees
 from coppice.learning.settings import Fit, TreeSettings
 from coppice.operators import skew
@@ -75,6 +76,22 @@ def test_trees_do_not_depend_on_how_the_work_is_spread(spark, grown, monkeypatch
     assert rows_of(spread.drop("gain")) == rows_of(grown.drop("gain"))
 
 
+def test_waves_are_bounded_and_keep_one_copy_of_their_regrouped_rows(spark, monkeypatch):
+    def copies() -> int:
+        return len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("coppice/regrouped-rows-*/blocks")))
+
+    def regroup(rows, trees, path):
+        seen.append((len(trees), copies()))
+        return small_nodes.regroup_by_node(rows, trees, path)
+
+    seen = []
+    monkeypatch.setattr(growth, "REGROUP_AFTER", 2)
+    monkeypatch.setattr(growth, "regroup_by_node", regroup)
+    grow_trees(examples_of(spark, ROWS), [Fit(TreeSettings(max_depth=5))] * 5, task_rows=2)
+    assert seen == [(4, 0), (4, 1), (4, 1), (1, 0), (1, 1), (1, 1)]
+    assert copies() == 0
+
+
 def test_trees_survive_losing_the_cached_rows_before_every_pass(spark, grown, monkeypatch):
     def search_after_a_loss(*arguments):
         spark.catalog.clearCache()
@@ -111,7 +128,8 @@ def test_random_splitter_never_loses_to_a_flag_and_stops_only_when_it_must(grown
             assert node["gain"] >= brute_force.gain(rows, lambda values: values[1] == 0) - 1e-9
 
 
-def test_random_thresholds_are_uniform_over_seeds(spark):
+def test_random_thresholds_are_uniform_over_seeds(spark, monkeypatch):
+    monkeypatch.setattr(growth, "TREES_PER_WAVE", 60)
     fits = [Fit(TreeSettings(max_depth=1, splitter="random", seed=seed)) for seed in range(60)]
     roots = grow_trees(examples_of(spark, [([0], 1), ([1000], 2)]), fits).where("node_no = 0")
     thresholds = [threshold for (threshold,) in rows_of(roots.select(structure.threshold()))]
