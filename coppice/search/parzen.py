@@ -19,13 +19,11 @@ _GOOD_SHARE = 0.15
 
 def _density(values: Sequence, observed: np.ndarray) -> np.ndarray:
     """A flat prior plus one kernel per observed position; a number's kernel spills over to nearby steps."""
-    positions = np.arange(len(values))
-    kernels = np.eye(len(positions))
-    if are_steps(values):
-        width = max(len(positions) / (1 + len(observed)), 1.0)
-        kernels = np.exp(-0.5 * ((positions - positions[:, None]) / width) ** 2)
-    kernels /= kernels.sum(axis=1, keepdims=True)
-    mixture = 1 / len(positions) + np.bincount(observed, minlength=len(positions)) @ kernels
+    positions, (centres, counts) = np.arange(len(values)), np.unique(observed, return_counts=True)
+    distances = positions - centres[:, None]
+    width = max(len(positions) / (1 + len(observed)), 1.0)
+    kernels = np.exp(-0.5 * (distances / width) ** 2) if are_steps(values) else distances == 0
+    mixture = 1 / len(positions) + (counts / kernels.sum(axis=1)) @ kernels
     return mixture / mixture.sum()
 
 

@@ -1,9 +1,9 @@
 """Searches that spend a budget of trials on a space of settings: at random, or adaptively."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
-from itertools import product
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from operator import getitem
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +22,7 @@ from coppice.search.space import (
     space_values,
     with_drawn_settings,
 )
-from coppice.search.trials import Holdout, SearchResult, evaluate_settings, family, mark_best
+from coppice.search.trials import LOOSEST, FamilyTrees, Holdout, SearchResult, evaluate_settings, mark_best
 from coppice.sources.tables import small_table
 from coppice.trees.cuts import OUTCOME_SCHEMA, Outcome
 
@@ -60,7 +60,7 @@ class Search(ABC):
         scored = self._table(examples.sparkSession, distinct, self._evaluate(examples, distinct))
         return trials.join(F.broadcast(scored.drop("trial_no")), list(self.space))
 
-    def _settings(self, values: Sequence) -> TreeSettings:
+    def _settings(self, values: Iterable) -> TreeSettings:
         return TreeSettings(**{"seed": self.seed, **dict(zip(self.space, values))})
 
     def _evaluate(self, examples: DataFrame, settings: Sequence[TreeSettings]) -> dict[TreeSettings, Outcome]:
@@ -93,8 +93,8 @@ class RandomSearch(Search):
 class AdaptiveSearch(Search):
     """Proposes trials ``at_a_time``, each group from the losses of all the trials before it.
 
-    The first trial of a family of trees grows the family's loosest tree and scores all its cuts, so later
-    trials of that family need no pass of their own. A proposal sees the losses of earlier trials only.
+    Only proposed settings are evaluated, each once, so the work follows the budget and not the size of the space.
+    The first trial of a family of trees grows the family's loosest tree, and later ones are cuts of it.
     """
 
     at_a_time: int = 2
@@ -106,19 +106,19 @@ class AdaptiveSearch(Search):
 
     def run(self, examples: DataFrame) -> SearchResult:
         spark, random = examples.sparkSession, np.random.default_rng(self.seed)
-        positions = product(*[range(len(values)) for values in self.space.values()])
-        settings_at = dict(zip(positions, map(self._settings, product(*self.space.values()))))
-        points, losses = np.empty((0, len(self.space)), int), np.empty(0)
-        tried, outcomes, loss_of = [], {}, {}
+        trees, loss = FamilyTrees(examples, _ON_DEV, self.learner, self._loosen), -self.score()
+        points, tried, outcomes, loss_of = np.empty((0, len(self.space)), int), [], {}, {}
         while left := self.budget - len(tried):
-            group_size = min(self.at_a_time if tried else parzen.STARTUP_TRIALS, left)
-            proposed = parzen.propose(self.space, points, losses, group_size, random)
-            group = [settings_at[tuple(point)] for point in proposed]
-            if new_families := {family(each) for each in group if each not in outcomes}:
-                members = [each for each in settings_at.values() if family(each) in new_families]
-                outcomes |= self._evaluate(examples, members)
-                scored = self._table(spark, members, outcomes).select("trial_no", "loss").collect()
-                loss_of |= {members[trial_no - 1]: loss for trial_no, loss in scored}
-            tried += group
-            points, losses = np.vstack([points, proposed]), np.append(losses, [loss_of[each] for each in group])
+            losses = np.array([loss_of[each] for each in tried])
+            proposed = parzen.propose(self.space, points, losses, min(self.at_a_time, left), random)
+            group = [self._settings(map(getitem, self.space.values(), point)) for point in proposed]
+            if new := [each for each in dict.fromkeys(group) if each not in outcomes]:
+                outcomes |= zip(new, trees.evaluate(new))
+                scored = small_table(spark, map(outcomes.get, new), OUTCOME_SCHEMA).select(loss).collect()
+                loss_of |= {each: value for each, (value,) in zip(new, scored)}
+            points, tried = np.vstack([points, proposed]), tried + group
         return mark_best(self._table(spark, tried, outcomes), tried, "f1_score")
+
+    def _loosen(self, settings: TreeSettings) -> TreeSettings:
+        limits = {name: LOOSEST[name](values) for name, values in self.space.items() if name in LOOSEST}
+        return replace(settings, **limits)

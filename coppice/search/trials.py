@@ -4,7 +4,7 @@ Settings that differ only in depth or minimums form a family: each one's tree is
 loosest tree. A 16-setting grid needs four trees, and so does a search of any number of trials.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from coppice.learning.growth import grow_trees
 from coppice.learning.settings import Fit, Learner, TreeSettings
 from coppice.operators.splits import in_subsets
-from coppice.trees.cuts import Cut, Minimums, Outcome, count_at_leaves, score_cuts
+from coppice.trees.cuts import CountedTree, Cut, Minimums, Outcome, count_at_leaves, counted_trees, score_cuts
 from coppice.trees.routing import Router
 
+# The settings that a cut can apply, each with the way to find the loosest of some values.
+LOOSEST = {"max_depth": max, "min_info_gain": min, "min_impurity_decrease": min, "min_samples_split": min}
+
 
 class Holdout(NamedTuple):
     """The subsets that a tree learns from, and the subset that it is judged on."""
@@ -49,13 +52,8 @@ def family(settings: TreeSettings) -> TreeSettings:
 
 
 def _loosest(members: Sequence[TreeSettings]) -> TreeSettings:
-    return replace(
-        members[0],
-        max_depth=max(member.max_depth for member in members),
-        min_info_gain=min(member.min_info_gain for member in members),
-        min_impurity_decrease=min(member.min_impurity_decrease for member in members),
-        min_samples_split=min(member.min_samples_split for member in members),
-    )
+    limits = {name: loosest(getattr(member, name) for member in members) for name, loosest in LOOSEST.items()}
+    return replace(members[0], **limits)
 
 
 def _cut(run_id: int, settings: TreeSettings) -> Cut:
@@ -99,3 +97,27 @@ def evaluate_settings(
     scored = score_cuts(nodes, count_at_leaves(Router(nodes).route(held_out)), cuts)
     outcomes = {distinct[cut_no]: Outcome(*outcome) for cut_no, *outcome in scored.collect()}
     return [outcomes.get(trial, Outcome()) for trial in trials]
+
+
+class FamilyTrees:
+    """Scores trials that are proposed a few at a time, growing a family's tree when its first member comes up.
+
+    ``loosen`` gives the loosest settings that a trial's family may be asked for. A grown tree is kept with the
+    held-out rows counted at its leaves, so the family's later trials read no rows. The depth limit bounds its size.
+    """
+
+    def __init__(
+        self, examples: DataFrame, holdout: Holdout, learner: Learner, loosen: Callable[[TreeSettings], TreeSettings]
+    ):
+        self._examples, self._holdout, self._learner, self._loosen = examples, holdout, learner, loosen
+        self._trees: dict[TreeSettings, CountedTree | None] = {}
+
+    def evaluate(self, trials: Sequence[TreeSettings]) -> list[Outcome]:
+        """The outcome of each trial, exactly as if its tree had been fitted on its own."""
+        if missing := [each for each in dict.fromkeys(map(self._loosen, trials)) if each not in self._trees]:
+            nodes = self._learner(self._examples, [Fit(each, self._holdout.train) for each in missing])
+            held_out = _held_out_rows(self._examples, [self._holdout.judged] * len(missing))
+            grown = counted_trees(nodes, count_at_leaves(Router(nodes).route(held_out)))
+            self._trees |= {each: grown.get(run_id) for run_id, each in enumerate(missing)}
+        trees = [self._trees[self._loosen(trial)] for trial in trials]
+        return [tree.outcome(_cut(0, trial)) if tree else Outcome() for tree, trial in zip(trees, trials)]

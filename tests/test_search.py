@@ -16,9 +16,11 @@ from coppice.search import parzen
 from coppice.search.grid import GRID_COLUMNS, settings_grid
 from coppice.search.sampled import AdaptiveSearch, RandomSearch
 from coppice.search.space import SEARCH_SPACE, are_steps, with_drawn_settings
-from coppice.search.trials import Holdout, evaluate_settings
+from coppice.search.trials import Holdout, evaluate_settings, mark_best
+from coppice.session import side_by_side
 from coppice.sources.run_log import RunLog
-from coppice.sources.tables import read_table, read_tables
+from coppice.sources.tables import read_table, read_tables, small_table
+from coppice.trees.cuts import CountedTree
 from tests import brute_force
 from tests.support import examples_of, noisy_rows, rows_of, stored_rows, usable_examples
 
@@ -99,6 +101,24 @@ def test_search_takes_its_budget_space_learner_and_score(examples, recording_lea
     assert best == TreeSettings(**{name: winner[name] for name in space})
 
 
+@pytest.mark.parametrize("budget", [2, 30])
+def test_adaptive_search_evaluates_only_its_proposals_of_a_hundred_million_points(examples, monkeypatch, budget):
+    evaluated, outcome = [], CountedTree.outcome
+    monkeypatch.setattr(CountedTree, "outcome", lambda tree, cut: evaluated.append(cut) or outcome(tree, cut))
+    gains = [step / 10**5 for step in range(10**4)]
+    space = {"max_depth": range(1, 21), "min_samples_split": range(2, 502), "min_info_gain": gains}
+    trials = AdaptiveSearch(budget, space).run(examples).trials
+    assert trials.count() == budget
+    assert len(evaluated) == trials.select(*space).distinct().count()
+
+
+def test_adaptive_search_moves_towards_good_settings(spark, small_dir):
+    trials = sorted(searches.adaptive_search_trials(spark, small_dir).collect())
+    blind = [trial.macro_f1 for trial in searches.random_search_trials(spark, small_dir).collect()]
+    assert len(trials) == 1000
+    assert np.median([trial.macro_f1 for trial in trials[500:]]) >= np.quantile(blind, 0.9)
+
+
 @pytest.mark.parametrize("arguments", [{"budget": 0}, {"at_a_time": 0}])
 def test_search_without_trials_is_refused(arguments):
     with pytest.raises(ValueError):
@@ -126,6 +146,14 @@ def test_drawn_numbers_are_uniform_before_rounding_and_choices_are_even(spark):
             assert abs(counts[value] - expected) <= 5 * math.sqrt(expected)
 
 
+def test_marked_trials_can_be_read_by_many_threads_at_once(spark):
+    matrices = np.random.default_rng(0).integers(99, size=(300, 49)).tolist()
+    trials = small_table(spark, enumerate(matrices, 1), "trial_no int, confusion array<bigint>")
+    marked = mark_best(trials.withColumn("f1", scores.macro_f1()), [TreeSettings()] * 300, "f1").trials
+    for rows in side_by_side(spark, *[lambda: marked.select("trial_no", "f1").collect()] * 8):
+        assert [f1 for _, f1 in sorted(rows)] == pytest.approx(list(map(brute_force.macro_f1, matrices)))
+
+
 def test_grid_marks_its_best_trial_and_delivers_it_refitted_on_all_rows(spark, small_dir, grid):
     trials, folder = sorted(grid[0].collect()), grid[1]
     used_rows = len(usable_examples(small_dir))
@@ -143,13 +171,20 @@ def test_grid_marks_its_best_trial_and_delivers_it_refitted_on_all_rows(spark, s
     assert [logged[name] for name in names] == [str(best[name]) for name in GRID_COLUMNS]
 
 
-def test_resumed_grid_fits_only_what_is_missing_and_scores_the_same(spark, small_dir, output, grid, recording_learner):
+def test_grid_that_is_stopped_between_trees_keeps_their_trials(spark, small_dir, output, grid, recording_learner):
+    def stopping_learner(examples, fits):
+        if len(recording_learner.calls) == 6:
+            raise InterruptedError
+        return recording_learner(examples, fits)
+
     parcels = read_table(spark, small_dir, "parcels")
-    assert tuning.continue_grid_search(parcels, output, max_trials=8).count() == 8
+    assert tuning.continue_grid_search(parcels, output, max_trials=8, learner=recording_learner).count() == 8
+    with pytest.raises(InterruptedError):
+        tuning.continue_grid_search(parcels, output, learner=stopping_learner)
     for _ in range(2):
         resumed = tuning.continue_grid_search(parcels, output, learner=recording_learner)
-    assert [[settings.max_depth for settings in call] for call in recording_learner.calls] == [[20] * 4]
-    assert rows_of(resumed, "trial_no", "attempt") == [(no, 1 if no <= 8 else 2) for no in range(1, 17)]
+    assert [[settings.max_depth for settings in call] for call in recording_learner.calls] == [[1]] * 4 + [[20]] * 4
+    assert rows_of(resumed, "trial_no", "attempt") == list(enumerate([1] * 8 + [2] * 4 + [3] * 4, 1))
     assert rows_of(resumed.drop("attempt")) == rows_of(grid[0], *resumed.drop("attempt").columns)
 
 
