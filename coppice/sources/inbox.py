@@ -8,25 +8,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coppice.schema import TABLE_SCHEMAS
-from coppice.session import WIDE_TABLE_DEFAULTS, set_defaults
 from coppice.sources.folders import exists, make_folder, move
-from coppice.sources.tables import read_table, table_path
+from coppice.sources.tables import read_table
+
+# The files of one batch. A batch holds at least one file, however large.
+MAX_BATCH_BYTES = 16 * 2**30
 
 Result = TypeVar("Result")
 
 
-def _read_stream(spark: SparkSession, path: str, table: str, **options) -> DataFrame:
-    set_defaults(spark, WIDE_TABLE_DEFAULTS)
+def read_inbox(spark: SparkSession, inbox: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """The rows that arrive in a folder or its subfolders, with the declared schema of the named table."""
     schema = StructType.fromDDL(TABLE_SCHEMAS[table])
-    return spark.readStream.schema(schema).options(**options).parquet(path).selectExpr(*schema.names)
-
-
-def read_inbox(spark: SparkSession, inbox: str, table: str, **options) -> DataFrame:
-    """The rows that arrive in a folder or its subfolders, with the declared schema of the named table.
-
-    ``options`` are those of Spark's file source, such as ``maxBytesPerTrigger``.
-    """
-    return _read_stream(spark, inbox, table, recursiveFileLookup=True, **options)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
+    return reader.parquet(inbox)
 
 
 def backfill(
@@ -35,25 +30,22 @@ def backfill(
     tables: Sequence[str],
     folder: str,
     job: Callable[..., Result],
-    batches: int = 3,
+    starts: int = 3,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> Result:
-    """Run a streaming job over stored tables, which reach it whole and unchanged in at least ``batches`` batches.
+    """Replay stored tables, whole and unchanged, to a streaming job that is started as by a schedule.
 
-    ``job`` takes one stream per table. A table of enough files is streamed where it lies. A batch can't hold
-    part of a file, so any other table is divided into deliveries under ``folder``, and the job is started anew
-    after each one. Returns what its last start returned.
+    ``job`` takes one stream per table. However its files lie, each table is divided into ``starts`` deliveries under
+    ``folder``, and the job is started anew after each. A start works through its delivery in batches of bounded size.
+    A replay into the same folder takes up where the last one ended. Returns what the last start returned.
     """
-    streams, divided = [], []
-    for table in tables:
-        rows = read_table(spark, data_dir, table)
-        if files_per_batch := len(rows.inputFiles()) // batches:
-            streams.append(_read_stream(spark, table_path(data_dir, table), table, maxFilesPerTrigger=files_per_batch))
-        else:
-            divided.append(f"{folder}/deliveries/{table}")
-            _divide(rows, divided[-1], batches)
-            streams.append(read_inbox(spark, f"{divided[-1]}/inbox", table))
-    for delivery in range(batches if divided else 1):
-        for of_table in divided:
+    folders = [f"{folder}/deliveries/{table}" for table in tables]
+    for table, of_table in zip(tables, folders):
+        if not exists(spark, f"{of_table}/inbox"):
+            _divide(read_table(spark, data_dir, table), of_table, starts)
+    streams = [read_inbox(spark, f"{path}/inbox", table, max_batch_bytes) for table, path in zip(tables, folders)]
+    for delivery in range(starts):
+        for of_table in folders:
             if exists(spark, files := f"{of_table}/waiting/delivery={delivery}"):
                 move(spark, files, f"{of_table}/inbox/delivery-{delivery}")
         result = job(*streams)
@@ -62,5 +54,5 @@ def backfill(
 
 def _divide(rows: DataFrame, folder: str, deliveries: int) -> None:
     turn = F.pmod(F.col("_metadata.row_index") + F.hash("_metadata.file_name"), F.lit(deliveries))
-    rows.withColumn("delivery", turn).write.partitionBy("delivery").parquet(f"{folder}/waiting")
+    rows.withColumn("delivery", turn).write.partitionBy("delivery").parquet(f"{folder}/waiting", "overwrite")
     make_folder(rows.sparkSession, f"{folder}/inbox")

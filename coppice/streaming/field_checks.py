@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from coppice.functions.dates import DAY_MICROS, utc_day_number, utc_week_start
 from coppice.operators.examples import labelled
-from coppice.operators.skew import salt_both
+from coppice.operators.skew import broadcast_if_small
 from coppice.schema import LABEL
+from coppice.session import cached
 from coppice.sources.keyed_table import KeyedTable
 from coppice.sources.tables import read_or_empty
 from coppice.streaming.copies import thin_copies
@@ -16,8 +17,8 @@ from coppice.trees.model import Model
 # A check is compared with the predictions for measurements of up to this many days before it.
 CHECK_WINDOW_DAYS = 14
 
-# Each message may meet many checks, so a much-measured parcel is salted into small groups.
-MESSAGES_PER_SALT = 500
+# Each message may meet many checks, so a task gets about this many of a parcel's messages, and as many of its checks.
+ROWS_PER_SALT = 500
 
 _PREDICTION = ("message_id", "measured_at", "prediction")
 _CHECK = ("check_id", "checked_at", LABEL)
@@ -43,8 +44,10 @@ def track_field_checks(model: Model, feed: DataFrame, checks: DataFrame, output:
 
     def record(batch: DataFrame, label: str) -> None:
         write_batch(batch.sortWithinPartitions("period"), label, output, "observations")
-        pairs = _new_pairs(read_or_empty(spark, output, "observations", f"{batch.schema.toDDL()}, batch string"), label)
-        stored_pairs = spark.read.schema(pairs.schema).parquet(write_batch(pairs, label, output, "matched_pairs"))
+        observations = read_or_empty(spark, output, "observations", f"{batch.schema.toDDL()}, batch string")
+        with cached(_concerned(observations, label)) as concerned:
+            pairs = _new_pairs(*salted_sides(concerned))
+            stored_pairs = spark.read.schema(pairs.schema).parquet(write_batch(pairs, label, output, "matched_pairs"))
         weekly = stored_pairs.withColumn("week_start", utc_week_start("checked_at")).groupBy(*table.key)
         table.merge(weekly.agg(F.count("*").alias("pairs")), add, label)
 
@@ -54,33 +57,57 @@ def track_field_checks(model: Model, feed: DataFrame, checks: DataFrame, output:
 
 def _observations(model: Model, feed: DataFrame, checks: DataFrame) -> DataFrame:
     """One stream of the first copies of predictions and valid checks, each with its window-long ``period``."""
-    predicted = model.score(feed.where("measured_at IS NOT NULL"), "message_id", "parcel_id", "measured_at")
+    messages = model.examples(feed.where("measured_at IS NOT NULL"), "message_id", "parcel_id", "measured_at")
     found = labelled(checks).where("parcel_id IS NOT NULL").select("parcel_id", *_CHECK)
     day_number = F.coalesce(utc_day_number("measured_at"), utc_day_number("checked_at"))
     return (
-        thin_copies(predicted.select("parcel_id", *_PREDICTION), "message_id")
+        model.predict_thinned(messages, "message_id")
+        .select("parcel_id", *_PREDICTION)
         .unionByName(thin_copies(found, "check_id"), allowMissingColumns=True)
         .dropDuplicates(["message_id", "check_id"])
         .withColumn("period", F.floor(day_number / CHECK_WINDOW_DAYS))
     )
 
 
-def _new_pairs(observations: DataFrame, label: str) -> DataFrame:
-    """The pairs that one batch completes. Of the earlier batches, only the periods next to its own are read."""
-    is_new = F.col("batch") == label
-    periods = observations.where(is_new).selectExpr("explode(sequence(period - 1, period + 1))").distinct()
+def _concerned(observations: DataFrame, label: str) -> DataFrame:
+    """One batch, marked ``is_new``, and what earlier ones hold of its parcels in the periods next to its own."""
+    observations = observations.withColumn("is_new", F.col("batch") == label)
+    arrived = observations.where("is_new")
+    periods = arrived.selectExpr("explode(sequence(period - 1, period + 1))").distinct()
     nearby = observations.where(F.col("period").isin([period for (period,) in periods.collect()]))
-    sides = nearby.where("message_id IS NOT NULL"), nearby.where("check_id IS NOT NULL")
-    predictions, checks = salt_both(*sides, "parcel_id", "message_id", MESSAGES_PER_SALT)
-    return _pairs(predictions, checks.where(is_new)).union(_pairs(predictions.where(is_new), checks.where(~is_new)))
+    return nearby.join(broadcast_if_small(arrived.select("parcel_id").distinct()), "parcel_id", "left_semi")
 
 
-def _pairs(predictions: DataFrame, checks: DataFrame) -> DataFrame:
-    """Each check with its parcel's predictions from the window before it, which lie in two periods at most."""
-    key = ["parcel_id", "salt", "period"]
+def salted_sides(observations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The predictions and the checks. Those of a crowded parcel are cut into groups, and every two groups meet once."""
+    groups = [F.ceil(F.count(f"{side}_id") / ROWS_PER_SALT).alias(f"{side}_salts") for side in ("message", "check")]
+    crowded = observations.groupBy("parcel_id").agg(*groups).where("message_salts > 1 OR check_salts > 1")
+    sized = observations.join(broadcast_if_small(crowded), "parcel_id", "left")
+
+    def salted(side: str, other: str) -> DataFrame:
+        return sized.where(f"{side}_id IS NOT NULL").selectExpr(
+            "*",
+            f"pmod(xxhash64({side}_id), greatest({side}_salts, 1)) AS {side}_salt",
+            f"explode(sequence(0, greatest({other}_salts, 1) - 1)) AS {other}_salt",
+        )
+
+    return salted("message", "check"), salted("check", "message")
+
+
+def _new_pairs(predictions: DataFrame, checks: DataFrame) -> DataFrame:
+    """Each check with its parcel's predictions from the window before it, if either is new.
+
+    Those predictions lie in the check's period or in the one before.
+    """
+    key = ["parcel_id", "message_salt", "check_salt", "period"]
+    checks = checks.withColumn("period", F.expr("explode(array(period - 1, period))"))
+
+    def paired(some_predictions: DataFrame, some_checks: DataFrame) -> DataFrame:
+        return some_predictions.select(*key, *_PREDICTION).join(some_checks.select(*key, *_CHECK), key)
+
     return (
-        predictions.select(*key, *_PREDICTION)
-        .join(checks.withColumn("period", F.expr("explode(array(period - 1, period))")).select(*key, *_CHECK), key)
+        paired(predictions, checks.where("is_new"))
+        .union(paired(predictions.where("is_new"), checks.where("NOT is_new")))
         .where(f"unix_micros(checked_at) - unix_micros(measured_at) BETWEEN 0 AND {CHECK_WINDOW_DAYS * DAY_MICROS}")
-        .drop("salt", "period")
+        .select("parcel_id", *_PREDICTION, *_CHECK)
     )

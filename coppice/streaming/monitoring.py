@@ -43,9 +43,10 @@ def track_prediction_mix(model: Model, feed: DataFrame, output: str) -> DataFram
     def merge(batch: DataFrame, label: str) -> None:
         table.merge(batch.groupBy(*table.key).agg(F.count("*").alias("messages")), add, label)
 
-    scored = model.score(feed.where("measured_at IS NOT NULL"), "message_id", "measured_at")
-    dated = scored.select("message_id", utc_day("measured_at").alias("measured_day"), "prediction")
-    catch_up(feed.sparkSession, each_batch(first_copies(dated, "message_id"), output, "prediction_mix", merge))
+    dated = feed.where("measured_at IS NOT NULL").withColumn("measured_day", utc_day("measured_at"))
+    scored = model.predict_thinned(model.examples(dated, "message_id", "measured_day"), "message_id")
+    first = scored.select("message_id", *table.key).dropDuplicates(["message_id"])
+    catch_up(feed.sparkSession, each_batch(first, output, "prediction_mix", merge))
     return table.read()
 
 

@@ -9,12 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.features import feature_array, feature_columns, is_complete
+from coppice.functions.features import feature_array, feature_columns
 from coppice.schema import FEATURES
 from coppice.session import cached
 from coppice.sources.keyed_table import KeyedTable, id_range
 from coppice.sources.tables import read_or_empty
-from coppice.streaming.copies import first_copies
 from coppice.streaming.sinks import BatchHandler, catch_up, each_batch, write_batch
 from coppice.trees.model import Model
 
@@ -28,21 +27,18 @@ _PREDICTION_SCHEMA = (
 def _score_or_quarantine(model: Model, feed: DataFrame, output: str, name: str, store: BatchHandler) -> None:
     """Read the feed once. The first copy of a message is either stored with its leaf or quarantined whole."""
     envelope = [name for name in feed.columns if name not in FEATURES]
-    messages = feed.select(
-        *_MESSAGE,
-        F.when(is_complete(), feature_array(model.feature_order)).alias("features"),
-        F.when(~is_complete(), F.struct(*envelope, feature_array().alias("features"))).alias("incomplete"),
-    )
-    as_received = [f"incomplete.{name}" for name in envelope] + feature_columns("incomplete.features")
+    whole = F.struct(*envelope, feature_array().alias("features"))
+    messages = feed.select(*_MESSAGE, model.features(), F.when(~model.accepts(), whole).alias("refused"))
+    as_received = [f"refused.{name}" for name in envelope] + feature_columns("refused.features")
 
     def divide(batch: DataFrame, label: str) -> None:
         with cached(batch):
-            incomplete = batch.where("incomplete IS NOT NULL").selectExpr(*as_received)
-            write_batch(incomplete, label, output, "quarantined_messages")
-            store(batch.where("incomplete IS NULL").drop("incomplete"), label)
+            refused = batch.where("refused IS NOT NULL").selectExpr(*as_received)
+            write_batch(refused, label, output, "quarantined_messages")
+            store(batch.where("refused IS NULL").drop("refused"), label)
 
-    scored = first_copies(model.predict(messages).select(*_MESSAGE, *_LEAF, "incomplete"), "message_id")
-    catch_up(feed.sparkSession, each_batch(scored, output, name, divide))
+    scored = model.predict_thinned(messages, "message_id").select(*_MESSAGE, *_LEAF, "refused")
+    catch_up(feed.sparkSession, each_batch(scored.dropDuplicates(["message_id"]), output, name, divide))
 
 
 def score_messages(model: Model, feed: DataFrame, output: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from coppice.functions import scores
 from coppice.operators import tracking
 from coppice.operators.evaluation import confusion_matrices
+from coppice.operators.skew import broadcast_if_small
 from coppice.operators.staging import invalid_requests
 from coppice.schema import TABLE_SCHEMAS
 from coppice.session import cached
@@ -79,7 +80,7 @@ def track_leaderboard(runs: DataFrame, metrics: DataFrame, output: str, places:
     """Keep in ``leaderboard`` the leading trials of every search.
 
     A later, lower score can bring a former trial back, so ``trial_scores`` keeps the latest score of them all.
-    Only the searches in the buckets that a batch touches are ranked again.
+    Only the searches that a batch touches are ranked again.
     """
     spark, by_search = metrics.sparkSession, id_range("search_id")
     trial_scores = KeyedTable(
@@ -101,10 +102,13 @@ def track_leaderboard(runs: DataFrame, metrics: DataFrame, output: str, places:
         return tracking.latest_values(stored.unionByName(arrived), *trial_scores.key)
 
     def rank(batch: DataFrame, label: str) -> None:
-        with cached(tracking.finished_trials(runs).join(tracking.latest_values(batch, "run_id"), "run_id")) as arrived:
-            trial_scores.merge(arrived, keep_latest, label)
-            touched = trial_scores.read_near(arrived).withColumnRenamed("metric_value", "f1_score")
-        leaderboard.upsert(tracking.leading_trials(touched, places), label)
+        with cached(tracking.latest_values(batch, "run_id")) as latest:
+            with cached(tracking.finished_trials(runs).join(broadcast_if_small(latest), "run_id")) as arrived:
+                trial_scores.merge(arrived, keep_latest, label)
+                searches = broadcast_if_small(arrived.select("search_id").distinct())
+                touched = trial_scores.read_near(arrived).join(searches, "search_id", "left_semi")
+                leaders = tracking.leading_trials(touched.withColumnRenamed("metric_value", "f1_score"), places)
+                leaderboard.upsert(leaders, label)
 
     logged = metrics.where(F.col("metric_name") == tracking.TRIAL_METRIC)
     catch_up(spark, each_batch(logged, output, "leaderboard", rank))

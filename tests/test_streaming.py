@@ -1,20 +1,23 @@
 """Streaming jobs that are stopped in the middle of a batch end with the same tables as undisturbed ones."""
 
 from functools import partial
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from coppice.jobs import serving
 from coppice.jobs.deployment import deployed_model
 from coppice.operators.profile import measure_means
-from coppice.plans import registry_sql, scoring_sql, tracker_sql
+from coppice.operators.staging import production_versions
+from coppice.plans import deliveries_sql, registry_sql, scoring_sql, tracker_sql
 from coppice.schema import FEATURES
 from coppice.sources import keyed_table
 from coppice.sources.inbox import backfill, read_inbox
+from coppice.sources.models import saved_trees
+from coppice.sources.production import Production
 from coppice.sources.registry import Registry
-from coppice.sources.tables import append_rows, read_table, table_path
-from coppice.streaming import field_checks, monitoring, scoring, sinks, tracker
+from coppice.sources.tables import read_table, table_path, write_table
+from coppice.streaming import field_checks, loading, monitoring, scoring, sinks, tracker
 from coppice.streaming.copies import thin_copies
 from coppice.streaming.loading import load_lines
 from tests.support import assert_same_rows, deliver, executed_plan, rows_of, run_sql, stored_rows
@@ -34,7 +37,7 @@ def run_with_a_crash(spark, odd_dir, tmp_path, monkeypatch):
 
         return sinks.each_batch(rows, output, name, handle_and_crash)
 
-    for module in (field_checks, monitoring, scoring, tracker):
+    for module in (field_checks, loading, monitoring, scoring, serving, tracker):
         monkeypatch.setattr(module, "each_batch", each_batch_crashing_once)
 
     def run(job, *tables):
@@ -91,7 +94,7 @@ def test_measures_are_counted_once(spark, odd_dir, output, run_with_a_crash, ass
 def test_each_pair_of_a_check_and_a_salted_prediction_is_written_once(
     spark, output, model, monkeypatch, run_with_a_crash, assert_stated
 ):
-    monkeypatch.setattr(field_checks, "MESSAGES_PER_SALT", 10)
+    monkeypatch.setattr(field_checks, "ROWS_PER_SALT", 10)
     job = partial(field_checks.track_field_checks, model, output=output)
     weekly = run_with_a_crash(job, "parcel_feed", "field_checks")
     assert_stated(weekly, scoring_sql.STREAM_FIELD_CHECK_CONFUSION)
@@ -100,6 +103,28 @@ def test_each_pair_of_a_check_and_a_salted_prediction_is_written_once(
     assert len(pairs) == len(set(pairs)) == sum(row.pairs for row in weekly.collect()) > 0
 
 
+def test_parcel_with_few_messages_and_many_checks_is_split(spark):
+    ids = "IF(id < 3, id, NULL) AS message_id", "IF(id < 3, NULL, id) AS check_id"
+    predictions, checks = field_checks.salted_sides(spark.range(5003).selectExpr("1L AS parcel_id", *ids))
+    groups = [rows for *_, rows in checks.groupBy("message_salt", "check_salt").count().collect()]
+    assert (len(groups), sum(groups), predictions.count()) == (10, 5000, 30)
+    assert max(groups) < 1.2 * field_checks.ROWS_PER_SALT
+
+
+def test_each_line_is_loaded_or_quarantined_once(output, run_with_a_crash, assert_stated):
+    tally = run_with_a_crash(partial(load_lines, output=output), "parcel_lines")
+    assert_stated(tally, deliveries_sql.STREAM_LOAD_PARCEL_FILES)
+
+
+def test_stream_is_served_like_a_batch(spark, odd_dir, output, run_with_a_crash):
+    production = Production(spark, f"{output}/production")
+    production.publish(production_versions(read_table(spark, odd_dir, "model_versions")), saved_trees(spark, odd_dir))
+    streamed = run_with_a_crash(partial(serving.serve_messages, production, output=output), "parcel_feed")
+    at_once = serving.serve(spark, production.folder, table_path(odd_dir, "parcel_feed"), f"{output}/at_once")
+    assert rows_of(streamed) == rows_of(at_once)
+    assert set(rows_of(streamed, "outcome")) == {("scored",), ("incomplete",), ("not_published",)}
+
+
 def test_scored_rows_are_counted_once(output, run_with_a_crash, assert_stated):
     scores = run_with_a_crash(partial(tracker.track_run_scores, output=output), "trial_predictions")
     assert_stated(scores, tracker_sql.STREAM_RUNNING_METRICS)
@@ -116,7 +141,7 @@ def test_each_metric_is_merged_or_rejected(spark, odd_dir, output, run_with_a_cr
 def test_leaderboard_is_right_in_a_table_of_many_buckets(
     spark, odd_dir, output, monkeypatch, run_with_a_crash, assert_stated
 ):
-    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 1)
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 300)
     monkeypatch.setattr(tracker, "id_range", lambda column: column)
     job = partial(tracker.track_leaderboard, read_table(spark, odd_dir, "runs"), output=output)
     assert_stated(run_with_a_crash(job, "run_metrics"), tracker_sql.STREAM_TRIAL_LEADERBOARD)
@@ -148,19 +173,25 @@ def test_a_start_reads_only_what_is_new(spark, odd_dir, tmp_path, output):
     assert lines_counted() == lines_counted() == len(lines)
 
 
-def test_table_of_many_files_is_streamed_without_a_copy(spark, odd_dir, tmp_path, output, assert_stated):
-    for part in range(4):
-        rows = read_table(spark, odd_dir, "trial_predictions").where(f"parcel_id % 4 = {part}")
-        append_rows(rows, str(tmp_path), "trial_predictions")
-    job = partial(tracker.track_run_scores, output=output)
-    scores = backfill(spark, str(tmp_path), ["trial_predictions"], output, job)
-    assert_stated(scores, tracker_sql.STREAM_RUNNING_METRICS)
-    assert len(list(Path(output, "run_scores", "merges").glob("0*"))) == 4
-    assert not Path(output, "deliveries").exists()
+@pytest.mark.parametrize("files", [1, 9])
+def test_replay_has_the_same_starts_and_rows_in_any_layout_and_bounded_batches(spark, odd_dir, tmp_path, output, files):
+    rows, starts = read_table(spark, odd_dir, "field_checks"), []
+    write_table(rows.repartition(files), str(tmp_path), "field_checks")
+
+    def job(stream) -> None:
+        batches = []
+        sinks.catch_up(spark, sinks.each_batch(stream, output, "seen", lambda batch, _: batches.append(rows_of(batch))))
+        starts.append(batches)
+
+    backfill(spark, str(tmp_path), ["field_checks"], output, job, max_batch_bytes=1)
+    delivered = [list(tmp_path.glob(f"**/inbox/delivery-{no}/*.parquet")) for no in range(3)]
+    assert list(map(len, starts)) == list(map(len, delivered))
+    assert (len(starts[0]) > 1) == (files > 1)
+    assert_same_rows([row for batches in starts for batch in batches for row in batch], rows_of(rows))
 
 
 def test_settings_for_streams_do_not_stay_in_the_session(spark, odd_dir, output):
-    backfill(spark, odd_dir, ["parcel_lines"], output, partial(load_lines, output=output), batches=2)
+    backfill(spark, odd_dir, ["parcel_lines"], output, partial(load_lines, output=output), starts=2)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert spark.streams.active == []
