@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coppice.functions import scores
 from coppice.functions.draws import DEFAULT_SEED
 from coppice.jobs.ingest import load_for_training
-from coppice.learning.fitting import fit_model, fit_shallow_model
+from coppice.learning.fitting import fit_categorical_model, fit_model, fit_shallow_model
 from coppice.learning.settings import Fit
 from coppice.operators import profile
 from coppice.operators.baseline import Baseline
@@ -21,7 +21,6 @@ from coppice.schema import DECODED_FEATURES, LABEL
 from coppice.search.grid import GRID_COLUMNS, GRID_SCHEMA, SearchResult, grid_values, search_grid
 from coppice.search.trials import Holdout
 from coppice.session import side_by_side
-from coppice.sources.models import save_model
 from coppice.sources.run_log import RunLog
 from coppice.sources.tables import small_table, write_table, write_tables
 from coppice.trees import explain
@@ -115,11 +114,12 @@ def train_on_categories(spark: SparkSession, input_path: str, output: str, seed:
 
     Each fit learns its category maps from its own rows, and rows with a category that it never saw are left
     out of its evaluation. Writes ``examples``, ``quarantined_lines``, ``category_maps``,
-    ``validation_scores``, ``test_predictions`` and the returned one-row ``report``. The tree is saved under
-    ``model``; it takes rows that were indexed with the saved maps.
+    ``validation_scores``, ``test_predictions`` and the returned one-row ``report``. The tree is logged as a run
+    together with its maps, so ``output`` can serve as a tracker to deploy from.
     """
-    parcels = decodable(load_for_training(spark, input_path, output))
-    examples = hold_out_twice(assemble(parcels, "line_id", features=DECODED_FEATURES), "line_id", seed=seed)
+    log = RunLog(spark, output)
+    parcels = hold_out_twice(decodable(load_for_training(spark, input_path, output)), "line_id", seed=seed)
+    examples = assemble(parcels, "subset", features=DECODED_FEATURES)
 
     def tune() -> SearchResult:
         indexer = CategoryIndexer.fit(in_subsets(examples, *_ON_VALIDATION.train))
@@ -130,13 +130,12 @@ def train_on_categories(spark: SparkSession, input_path: str, output: str, seed:
         return CategoryIndexer.from_maps(write_table(maps, output, "category_maps"))
 
     search, indexer, row_counts = side_by_side(spark, tune, learn_final_maps, partial(_row_counts, examples))
-    indexed = indexer.index(examples)
-    model = fit_model(indexed, Fit(search.best, _TRAINING, indexer.category_counts), feature_order=DECODED_FEATURES)
-    predictions = _predictions(model, in_subsets(indexed, "test"))
+    model = fit_categorical_model(examples, indexer, search.best, _TRAINING)
+    predictions = _predictions(model, model.examples(in_subsets(parcels, "test"), "line_id", LABEL))
     written, _ = side_by_side(
         spark,
         partial(write_tables, output, test_predictions=predictions, validation_scores=search.trials),
-        partial(save_model, model, f"{output}/model"),
+        partial(log.log_fit, DEPLOYED_RUN_NAME, model, search.best),
     )
 
     report = (

@@ -3,12 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coppice.learning.growth import grow_trees
 from coppice.learning.settings import Fit, Learner, TreeSettings
 from coppice.learning.spark_ml import fit_spark_ml_trees
-from coppice.schema import FEATURES
+from coppice.operators.categories import CategoryIndexer
+from coppice.schema import CATALOG_FEATURES, FEATURES, FLAG_GROUPS
 from coppice.trees.model import Model
+from coppice.trees.structure import left_categories
 
 # The small tree that people can read, and the full-size tree that is deployed.
 SHALLOW_TREE = TreeSettings(max_depth=2, max_bins=32)
@@ -25,3 +28,24 @@ def fit_model(
 def fit_shallow_model(examples: DataFrame, subsets: tuple[str, ...] | None = None) -> Model:
     """Fit the depth-2 tree with Spark ML."""
     return fit_model(examples, Fit(SHALLOW_TREE, subsets), fit_spark_ml_trees)
+
+
+def fit_categorical_model(
+    examples: DataFrame, indexer: CategoryIndexer, settings: TreeSettings, subsets: tuple[str, ...] | None = None
+) -> Model:
+    """Fit a tree that treats the indexer's features as unordered, as one model that scores raw rows.
+
+    The tree is grown on category numbers. Its splits are then restated in the original values and in the feature
+    numbers of the catalog, like those of any stored tree, and the maps stay with it to skip unseen categories.
+    """
+    grown = grow_trees(indexer.index(examples), [Fit(settings, subsets, indexer.category_counts)])
+    catalog_nos = [CATALOG_FEATURES.index(name) for name in indexer.names]
+    sizes = [len(FLAG_GROUPS.get(name, indexer.values.get(no, ()))) for no, name in enumerate(indexer.names)]
+    position, values = F.col("split_rule.feature_no"), indexer.original_values("split_rule.feature_no", "numbers")
+    rule = F.struct(
+        F.coalesce(F.get(F.lit(catalog_nos), position), position).alias("feature_no"),
+        F.coalesce(values.cast("array<double>"), "split_rule.left_values").alias("left_values"),
+        F.nvl2("numbers", F.get(F.lit(sizes), position), F.lit(-1)).alias("num_categories"),
+    )
+    nodes = grown.withColumn("numbers", left_categories()).withColumn("split_rule", rule).drop("numbers")
+    return Model(0, nodes, CATALOG_FEATURES, {catalog_nos[no]: seen for no, seen in indexer.values.items()})

@@ -1,6 +1,6 @@
 """Saved models: a ``tree_nodes`` table with one folder per run id."""
 
-from collections.abc import Sequence
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,20 +11,19 @@ from coppice.sources.tables import read_or_empty, table_path
 from coppice.trees.model import Model
 from coppice.trees.structure import NODE_COLUMNS
 
-# The root of a saved tree also holds the names that the tree's feature numbers stand for.
-_SAVED_SCHEMA = f"{TABLE_SCHEMAS['tree_nodes']}, feature_order array<string>"
+# The root of a saved tree also holds the rest of its model. Without these, a tree has the catalog's features.
+_MAPS_TYPE = "array<struct<feature_no: int, seen: array<int>>>"
+_SAVED_SCHEMA = f"{TABLE_SCHEMAS['tree_nodes']}, feature_order array<string>, category_maps {_MAPS_TYPE}"
 
 
-def save_trees(nodes: DataFrame, folder: str, feature_order: Sequence[str] = CATALOG_FEATURES) -> None:
-    """Save each tree as one file in its run's folder, leaving other runs alone.
+def save_trees(saved: DataFrame, folder: str) -> None:
+    """Save each of some ``saved_trees`` as one file in its run's folder, leaving other runs alone.
 
     A run's folder is written aside and then renamed into place, so saving again, also after a stop, leaves
     one whole copy.
     """
-    names = F.split(F.lit(",".join(feature_order)), ",")
     (
-        nodes.select(*NODE_COLUMNS, F.when(F.col("node_no") == 0, names).alias("feature_order"))
-        .repartition(nodes.sparkSession.sparkContext.defaultParallelism, "run_id")
+        saved.repartition(saved.sparkSession.sparkContext.defaultParallelism, "run_id")
         .sortWithinPartitions("run_id", "node_no")
         .write.option("partitionOverwriteMode", "dynamic")
         .parquet(table_path(folder, "tree_nodes"), "overwrite", ["run_id"])
@@ -32,20 +31,30 @@ def save_trees(nodes: DataFrame, folder: str, feature_order: Sequence[str] = CAT
 
 
 def save_model(model: Model, folder: str) -> None:
-    """Save one model with its feature order."""
-    save_trees(model.nodes, folder, model.feature_order)
+    """Save one model with its feature order and category maps."""
+    maps = json.dumps([{"feature_no": no, "seen": list(seen)} for no, seen in model.category_maps.items()])
+    rest = {
+        "feature_order": F.split(F.lit(",".join(model.feature_order)), ","),
+        "category_maps": F.from_json(F.lit(maps), _MAPS_TYPE),
+    }
+    at_root = {name: F.when(F.col("node_no") == 0, value) for name, value in rest.items()}
+    save_trees(model.nodes.select(*NODE_COLUMNS).withColumns(at_root), folder)
 
 
 def saved_trees(spark: SparkSession, folder: str) -> DataFrame:
-    """The nodes of all trees saved in a folder."""
-    return read_or_empty(spark, folder, "tree_nodes", TABLE_SCHEMAS["tree_nodes"])
+    """The nodes of all trees in a folder, with the ``feature_order`` and ``category_maps`` that their roots hold."""
+    return read_or_empty(spark, folder, "tree_nodes", _SAVED_SCHEMA)
+
+
+def model_of(saved: DataFrame, run_id: int | None) -> Model:
+    """The model that one run's ``saved_trees`` make up."""
+    names, maps = saved.where("node_no = 0").select("feature_order", "category_maps").first() or (None, None)
+    return Model(run_id, saved.select(*NODE_COLUMNS), tuple(names or CATALOG_FEATURES), dict(maps or ()))
 
 
 def load_model(spark: SparkSession, folder: str, run_id: int) -> Model:
     """Load one run's model, reading no folder but its own."""
     table = table_path(folder, "tree_nodes")
-    if not exists(spark, f"{table}/run_id={run_id}"):
+    if not exists(spark, own := f"{table}/run_id={run_id}"):
         raise LookupError(f"{folder} holds no model of run {run_id}.")
-    saved = spark.read.schema(_SAVED_SCHEMA).option("basePath", table).parquet(f"{table}/run_id={run_id}")
-    root = saved.where("node_no = 0").select("feature_order").first()
-    return Model(run_id, saved.select(*NODE_COLUMNS), tuple(root.feature_order))
+    return model_of(spark.read.schema(_SAVED_SCHEMA).option("basePath", table).parquet(own), run_id)

@@ -3,14 +3,11 @@
 ``catalog`` is a table of ``feature_no`` and ``feature_name``. It has one row per feature, and is broadcast.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.functions.features import name_at
-from coppice.operators.categories import CategoryIndexer
-from coppice.schema import FEATURES
+from coppice.schema import CATALOG_FEATURES
 from coppice.trees import structure
 from coppice.trees.structure import along_paths, is_leaf, with_outline, with_places
 
@@ -20,17 +17,15 @@ def with_feature_names(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(catalog.select("feature_no", "feature_name")), "feature_no", "left")
 
 
-def list_by_path(
-    nodes: DataFrame, names: Sequence[str] = FEATURES, indexer: CategoryIndexer | None = None
-) -> DataFrame:
-    """One tree's nodes by their turns from the root. An ``indexer`` adds the category values that go left."""
-    categories = [indexer.original_values("feature_no", "numbers").alias("left_categories")] if indexer else []
+def list_by_path(nodes: DataFrame, with_categories: bool = False) -> DataFrame:
+    """One tree's nodes by their turns from the root, if asked with the categories that go left."""
+    categories = [structure.left_categories().alias("left_categories")] if with_categories else []
     return (
         with_places(nodes)
-        .select("*", "split_rule.feature_no", structure.left_categories().alias("numbers"))
+        .select("*", "split_rule.feature_no")
         .select(
             structure.path().alias("path"),
-            name_at(names, "feature_no").alias("feature_name"),
+            name_at(CATALOG_FEATURES, "feature_no").alias("feature_name"),
             structure.threshold().alias("threshold"),
             *categories,
             F.when(~is_leaf(), F.col("gain")).alias("gain"),

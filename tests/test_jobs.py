@@ -7,14 +7,10 @@ import pytest
 
 from coppice.jobs import training, tuning
 from coppice.jobs.deployment import deployed_model
-from coppice.learning.settings import TreeSettings
 from coppice.operators import tracking
-from coppice.operators.categories import CategoryIndexer
-from coppice.operators.examples import assemble
 from coppice.plans.catalog import QUERIES
 from coppice.search.grid import GRID_COLUMNS
 from coppice.sources.models import load_model, saved_trees
-from coppice.sources.run_log import RunLog
 from coppice.sources.tables import read_table, read_tables, table_path
 from tests import brute_force, odd_tables
 from tests.support import at, rows_of, stored_rows
@@ -69,11 +65,8 @@ def test_tree_on_categories_accounts_for_every_line(spark, medium_dir, output, e
     assert row.weighted_f1 >= 0.6
     assert written("validation_scores").count() == 16
 
-    saved, indexer = load_model(spark, f"{output}/model", 0), CategoryIndexer.from_maps(written("category_maps"))
-    indexed = indexer.index(assemble(held_out_lines(), features=saved.feature_order))
-    assert confusion_of(saved.predict(indexed)) == row.confusion
-    with pytest.raises(ValueError, match="like the catalog"):
-        RunLog(spark, output).log_fit("best_tree", saved, TreeSettings())
+    scored = deployed_model(spark, output).score(held_out_lines(), "line_id")
+    assert rows_of(scored, "line_id", "prediction") == rows_of(written("test_predictions"), "line_id", "prediction")
 
 
 def test_searched_model_is_logged_and_published(spark, medium_dir, output, examples, written, held_out_lines):
@@ -135,6 +128,8 @@ def test_unreadable_logged_settings_are_refitted_with_their_defaults(spark, odd_
         "search_and_publish_job": 1,
         "train_register_score_job": 0,
         "retrain_and_challenge": 0,
+        "categorical_model_serving_job": 0,
+        "permutation_importances": 0,
     }.items(),
 )
 def test_tables_without_rows_are_no_error(spark, empty_dir, name, rows):
