@@ -1,21 +1,24 @@
 """The command line: one command per job, and one that runs any ready-made query."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.functions.draws import DEFAULT_SEED
-from coppice.jobs import deployment, ingest, training, tuning
+from coppice.jobs import deployment, ingest, serving, training, tuning
 from coppice.operators.tracking import DEPLOYED_RUN_NAME
 from coppice.plans.catalog import QUERIES
 from coppice.search.sampled import AdaptiveSearch, RandomSearch
 from coppice.search.space import TRIAL_BUDGET
 from coppice.session import start_session
 from coppice.sources.inbox import read_inbox
+from coppice.sources.models import saved_trees
+from coppice.sources.production import Production
 from coppice.sources.registry import Registry
-from coppice.sources.tables import read_table, read_tables, write_table
+from coppice.sources.tables import read_tables, write_table
 from coppice.streaming.scoring import score_messages
 from coppice.trees.model import Model
 
@@ -29,14 +32,18 @@ _PATHS = {
     "inbox": "folder in which Parquet files of new parcels arrive",
     "tracker": "folder of logged runs and their models, such as the output of search",
     "registry": "folder of the model registry",
+    "production": "the production folder of a registry or of a search",
     "output": "folder for the job's tables",
 }
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query."""
-    result = QUERIES[args.name](spark, args.data)
-    return write_table(result, args.output, args.name) if args.output else result
+    query = QUERIES[args.name]
+    if not args.output:
+        return query(spark, args.data)
+    own_tables = {"output": f"{args.output}/{args.name}"} if "output" in inspect.signature(query).parameters else {}
+    return write_table(query(spark, args.data, **own_tables), args.output, args.name)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -72,8 +79,15 @@ def _promote(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy the models that are in production to the registry's production folder."""
-    versions, nodes = Registry(spark, args.registry).versions(), read_table(spark, args.tracker, "tree_nodes")
-    return deployment.publish_models(versions, nodes, args.registry)
+    registry = Registry(spark, args.registry)
+    return deployment.publish_models(registry.versions(), saved_trees(spark, args.tracker), registry.production)
+
+
+def _serve(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Score new parcels with the published models of a production folder."""
+    if Production(spark, args.production).in_service().isEmpty():
+        raise SystemExit(f"No model has been published in {args.production}.")
+    return serving.serve(spark, args.production, args.messages, args.output, args.stream, args.model)
 
 
 def _required_model(spark: SparkSession, args: argparse.Namespace) -> Model:
@@ -84,12 +98,12 @@ def _required_model(spark: SparkSession, args: argparse.Namespace) -> Model:
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Score a batch of new parcels with the deployed model, and explain each prediction."""
+    """Score a batch of new parcels with a tracker's newest model, and explain each prediction."""
     return deployment.score_and_explain(_required_model(spark, args), args.messages, args.output)
 
 
 def _score_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Score the parcels that have arrived since the last start, each exactly once."""
+    """Score the parcels that have arrived since the last start with a tracker's newest model, each once."""
     return score_messages(_required_model(spark, args), read_inbox(spark, args.inbox, "parcel_feed"), args.output)
 
 
@@ -108,7 +122,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = add("query", _query, "data")
     query.add_argument("name", choices=QUERIES, metavar="name", help="a name from the list command")
-    query.add_argument("--output", help="folder in which to store the result under the query's name")
+    query.add_argument("--output", help="folder for the result, <name>.parquet, and other tables, in <name>")
     add("load", _load, "deliveries", "output")
     train = add("train", _train, "deliveries", "output")
     train.add_argument("--encoding", choices=_ENCODINGS, default="onehot", help="how the tree sees the flag groups")
@@ -121,6 +135,9 @@ def _parser() -> argparse.ArgumentParser:
     add("register", _register, "tracker", "registry")
     add("promote", _promote, "registry").add_argument("--model", help="the only model to promote")
     add("publish", _publish, "tracker", "registry")
+    serve = add("serve", _serve, "production", "messages", "output")
+    serve.add_argument("--stream", action="store_true", help="score only what has arrived since the last start")
+    serve.add_argument("--model", help="the model for all messages, whichever they ask for")
     score = add("score", _score, "tracker", "messages", "output")
     score_stream = add("score-stream", _score_stream, "tracker", "inbox", "output")
     for command in (score, score_stream):

@@ -1,5 +1,6 @@
 """Jobs that put models into production and score batches with them."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,30 +8,29 @@ from pyspark.sql import functions as F
 
 from coppice.functions import scores
 from coppice.functions.draws import DEFAULT_SEED
-from coppice.functions.features import feature_array, is_complete
-from coppice.learning.fitting import STANDARD_TREE, fit_model
+from coppice.functions.features import is_complete, is_decodable
+from coppice.learning.fitting import STANDARD_TREE, fit_categorical_model, fit_model
 from coppice.learning.settings import Fit
+from coppice.operators.categories import CategoryIndexer
 from coppice.operators.evaluation import confusion_matrices
-from coppice.operators.examples import assemble, checked_parcels, usable
-from coppice.operators.serving import trees_of
+from coppice.operators.examples import assemble, checked_parcels, decodable, usable
+from coppice.operators.skew import join_lookup
 from coppice.operators.splits import hold_out, in_subsets, subset_sizes
 from coppice.operators.staging import production_versions
 from coppice.operators.tracking import DEPLOYED_RUN_NAME, TEST_METRIC, find_deployed_run
-from coppice.schema import LABEL
+from coppice.schema import DECODED_FEATURES, LABEL
 from coppice.session import side_by_side
-from coppice.sources.models import save_model, save_trees, saved_trees
+from coppice.sources.models import model_of, saved_trees
+from coppice.sources.production import Production
 from coppice.sources.registry import Registry
 from coppice.sources.run_log import RunLog
-from coppice.sources.tables import materialize, read_as, read_tables, small_table, write_table, write_tables
+from coppice.sources.tables import materialize, read_as, read_table, small_table, write_table, write_tables
 from coppice.trees.explain import rank_features
 from coppice.trees.model import Model
 
 _CHALLENGE_SCHEMA = (
     "model string, old_rows bigint, new_rows bigint, confusion array<bigint>, macro_f1 double, is_winner boolean"
 )
-_RELEASE_SCORES_SCHEMA = (
-    "message_id bigint, parcel_id bigint, version_no bigint, probability array<double>, prediction int"
-)
 
 
 def deployed_model(spark: SparkSession, tracker_dir: str, run_name: str = DEPLOYED_RUN_NAME) -> Model:
@@ -38,9 +38,9 @@ def deployed_model(spark: SparkSession, tracker_dir: str, run_name: str = DEPLOY
 
     Its nodes are copied out once, so that later uses don't search the table of all trees again.
     """
-    runs, nodes = read_tables(spark, tracker_dir, "runs", "tree_nodes")
-    model = Model.of_run(nodes, find_deployed_run(runs, nodes, run_name))
-    return Model(model.run_id, materialize(model.nodes, "deployed_tree"))
+    saved = saved_trees(spark, tracker_dir)
+    run_id = find_deployed_run(read_table(spark, tracker_dir, "runs"), saved, run_name)
+    return model_of(materialize(saved.where(F.col("run_id") == F.lit(run_id)), "deployed_tree"), run_id)
 
 
 def score_batch(
@@ -54,13 +54,12 @@ def score_and_explain(model: Model, input_path: str, output: str) -> DataFrame:
     """Score the messages in a Parquet file or folder.
 
     Writes the model's ``feature_importances`` and the returned ``predictions``, each with its probabilities and
-    the nodes that led to it. A message with a null feature keeps its row, without a prediction.
+    the nodes that led to it. A message that the model doesn't accept keeps its row, without a prediction.
     """
     feed = read_as(model.nodes.sparkSession, input_path, "parcel_feed")
-    features = F.when(is_complete(), feature_array(model.feature_order)).alias("features")
     columns = ["message_id", "parcel_id", "run_id", "prediction"]
-    predicted = model.predict(feed.select("message_id", "parcel_id", features)).select(*columns, "node_no").distinct()
-    explained = model.with_node_paths(model.with_probabilities(predicted))
+    predicted = model.predict(feed.select("message_id", "parcel_id", model.features()), traced=True)
+    explained = model.with_probabilities(predicted.select(*columns, "node_no", "node_path").distinct())
     written = write_tables(
         output,
         predictions=explained.select(*columns, "probability", "node_path"),
@@ -69,13 +68,12 @@ def score_and_explain(model: Model, input_path: str, output: str) -> DataFrame:
     return written["predictions"]
 
 
-def publish_models(versions: DataFrame, nodes: DataFrame, output: str) -> DataFrame:
-    """Copy every model's production tree to its run's folder under ``production``, and report the outcome."""
-    folder = f"{output}/production"
+def publish_models(versions: DataFrame, saved: DataFrame, production: Production) -> DataFrame:
+    """Put every model's production version in service with a copy of its ``saved`` tree, and report the outcome."""
     serving = production_versions(versions)
-    save_trees(trees_of(nodes, serving), folder)
-    copies = saved_trees(nodes.sparkSession, folder).groupBy("run_id").agg(F.count("*").alias("nodes"))
-    return serving.join(copies, "run_id", "left").selectExpr(
+    production.publish(serving, saved)
+    copies = materialize(production.trees().groupBy("run_id").agg(F.count("*").alias("nodes")), "published_trees")
+    return join_lookup(serving, copies, "run_id", spread_by="model_name").selectExpr(
         *serving.columns,
         "CASE WHEN version_no IS NULL THEN 'no_production' WHEN nodes IS NULL THEN 'no_tree'"
         " ELSE 'published' END AS outcome",
@@ -83,6 +81,21 @@ def publish_models(versions: DataFrame, nodes: DataFrame, output: str) -> DataFr
     )
 
 
+def _release_once(fit: Callable[[], Model], log: RunLog, registry: Registry, name: str) -> tuple[int | None, Model]:
+    """Fit, log and release the standard tree unless an earlier start did, and load it back from production.
+
+    If there was nothing to learn from, nothing is released and the returned model scores no rows.
+    """
+    trained = log.find_model(name)
+    if trained is None:
+        fitted = fit()
+        if fitted.nodes.isEmpty():
+            return None, Model(None, fitted.nodes)
+        trained = log.log_fit(name, fitted, STANDARD_TREE)
+    registry.release(name, trained)
+    return registry.production.load(name)
+
+
 def train_and_release(
     parcels: DataFrame, feed: DataFrame, registry: Registry, output: str, model_name: str = DEPLOYED_RUN_NAME
 ) -> DataFrame:
@@ -91,17 +104,11 @@ def train_and_release(
     Started again with the same ``output``, the job finds its logged run, and neither trains nor registers a
     second time. Without usable parcels nothing is released or scored.
     """
-    spark = parcels.sparkSession
-    log = RunLog(spark, output)
-    trained = log.find_model(model_name)
-    if trained is None:
-        fitted = fit_model(assemble(usable(parcels)), Fit(STANDARD_TREE))
-        if fitted.nodes.isEmpty():
-            return small_table(spark, [], _RELEASE_SCORES_SCHEMA)
-        trained = log.log_fit(model_name, fitted, STANDARD_TREE)
-    registry.release(model_name, trained)
 
-    version_no, model = registry.load_production(model_name)
+    def fit() -> Model:
+        return fit_model(assemble(usable(parcels)), Fit(STANDARD_TREE))
+
+    version_no, model = _release_once(fit, RunLog(parcels.sparkSession, output), registry, model_name)
     predicted = model.score(feed, "message_id", "parcel_id").drop("features").distinct()
     predictions = model.with_probabilities(predicted).select(
         "message_id", "parcel_id", F.lit(version_no).cast("bigint").alias("version_no"), "probability", "prediction"
@@ -109,12 +116,47 @@ def train_and_release(
     return write_table(predictions, output, "predictions")
 
 
+def release_categorical(
+    parcels: DataFrame, feed: DataFrame, registry: Registry, output: str, model_name: str = "categorical_tree"
+) -> DataFrame:
+    """``train_and_release`` for a tree on unordered categories, whose released copy decodes raw rows by itself.
+
+    The ``predictions`` cover the training parcels and the messages, each once. Their ``outcome`` is ``incomplete``
+    for a row with a null feature or a flag group without a 1, ``unseen`` for one with a category that training
+    lacked, and else ``scored``.
+    """
+    training = decodable(usable(parcels))
+
+    def fit() -> Model:
+        examples = assemble(training, features=DECODED_FEATURES)
+        return fit_categorical_model(examples, CategoryIndexer.fit(examples), STANDARD_TREE)
+
+    _, model = _release_once(fit, RunLog(parcels.sparkSession, output), registry, model_name)
+
+    def scored(rows: DataFrame, source: str, id_column: str) -> DataFrame:
+        is_whole = (is_complete() & is_decodable()).alias("is_whole")
+        return model.predict(rows.select(id_column, is_whole, model.features())).selectExpr(
+            f"'{source}' AS source",
+            f"{id_column} AS row_id",
+            "CASE WHEN NOT is_whole THEN 'incomplete' WHEN node_no IS NULL THEN 'unseen' ELSE 'scored' END AS outcome",
+            "node_no",
+            "leaf_id",
+            "prediction",
+        )
+
+    both = scored(training, "train", "parcel_id").union(scored(feed, "feed", "message_id").distinct())
+    predictions = model.with_probabilities(both).selectExpr(
+        "source", "row_id", "outcome", "leaf_id", "raw_prediction AS class_counts", "prediction"
+    )
+    return write_table(predictions, output, "predictions")
+
+
 def challenge_deployed(
     deployed: Model, parcels: DataFrame, feed: DataFrame, checks: DataFrame, output: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Retrain with the parcels that crews labelled, and compare with the deployed model on a tenth of them.
 
-    Writes ``new_examples`` and logs the retrained model with its score. It is copied to ``production`` only if
+    Writes ``new_examples`` and logs the retrained model with its score. It is published in ``production`` only if
     its macro F1 is strictly higher. Without a deployed model there is nothing to challenge, and no row.
     """
     spark = parcels.sparkSession
@@ -134,7 +176,7 @@ def challenge_deployed(
     logged = log.log_fit("retrained_tree", retrained, STANDARD_TREE, {TEST_METRIC: after.macro_f1})
     wins = after.macro_f1 > before.macro_f1
     if wins:
-        save_model(logged, f"{output}/production")
+        Production(spark, f"{output}/production").publish_model(DEPLOYED_RUN_NAME, logged)
     rows = sizes["old"], sizes["train"] + sizes["test"]
     results = [("deployed", *rows, *before, not wins), ("retrained", *rows, *after, wins)]
     return small_table(spark, results, _CHALLENGE_SCHEMA)

@@ -22,9 +22,9 @@ from coppice.schema import LABEL
 from coppice.search.grid import GRID_COLUMNS, GRID_SCHEMA, TREE_GRID, cross_validation, score_grid, search_grid
 from coppice.search.sampled import AdaptiveSearch, RandomSearch, Search
 from coppice.search.space import SEARCH_SPACE, TRIAL_BUDGET, space_schema, space_values, with_drawn_settings
-from coppice.search.trials import Holdout
+from coppice.search.trials import Holdout, family
 from coppice.session import side_by_side
-from coppice.sources.models import save_model
+from coppice.sources.production import Production
 from coppice.sources.run_log import RunLog
 from coppice.sources.tables import append_rows, read_or_empty, read_table, small_table, write_table
 from coppice.trees.model import Model
@@ -69,7 +69,7 @@ def continue_grid_search(
 ) -> DataFrame:
     """Run the grid's trials that the stored ``trials`` lack, at most ``max_trials`` of them in this start.
 
-    Trials of one depth share their passes, so they finish together and are stored together.
+    Trials that are cuts of one tree of their depth finish together, and are stored before the next tree is grown.
     Each records the ``attempt`` that stored it. Returns the stored trials.
     """
     stored = partial(read_or_empty, parcels.sparkSession, output, "trials", _GRID_TRIAL_SCHEMA)
@@ -77,7 +77,7 @@ def continue_grid_search(
     attempt = F.lit(1 + max(attempts.values(), default=0))
     pending = [trial for trial in enumerate(TREE_GRID, 1) if trial[0] not in attempts][:max_trials]
     examples = hold_out(_examples(parcels), "parcel_id", "validation", seed=seed)
-    for _, together in groupby(pending, key=lambda trial: trial[1].max_depth):
+    for _, together in groupby(pending, key=lambda trial: (trial[1].max_depth, family(trial[1]))):
         scored = score_grid(examples, dict(together), [_ON_VALIDATION], learner).withColumn("attempt", attempt)
         finished = scored.select("trial_no", *GRID_COLUMNS, "attempt", "confusion", "weighted_f1")
         append_rows(finished.coalesce(1), output, "trials")
@@ -171,7 +171,7 @@ def search_and_publish(
 
     Writes ``examples``, ``quarantined_lines``, ``test_predictions``, the tracker's tables with the search,
     its trials and the final run, and the returned one-row ``report``. If ``publish`` is set, the model is also
-    copied to its run's folder under ``production``.
+    copied to its run's folder under ``production`` and put in service there.
     """
     log = RunLog(spark, output)
     parcels = load_for_training(spark, input_path, output)
@@ -184,7 +184,7 @@ def search_and_publish(
         partial(log.log_search, trials),
     )
     if publish:
-        save_model(model, f"{output}/production")
+        Production(spark, f"{output}/production").publish_model(DEPLOYED_RUN_NAME, model)
     report = tested.select(
         F.lit(DEPLOYED_RUN_NAME).alias("run_name"),
         F.lit(budget).alias("trials"),

@@ -6,35 +6,56 @@ from pyspark.sql import functions as F
 from coppice.functions.features import feature_array, is_complete
 from coppice.operators import staging
 from coppice.operators.examples import complete
-from coppice.operators.skew import join_lookup
+from coppice.operators.skew import join_lookup, measure_bytes
 from coppice.schema import CATALOG_FEATURES
 from coppice.sources.tables import materialize
 from coppice.trees.routing import Router
-from coppice.trees.structure import runs_with_tree
+from coppice.trees.structure import runs_with_tree, trees_of
 
 
-def trees_of(nodes: DataFrame, runs: DataFrame) -> DataFrame:
-    """The nodes of the trees of some runs, which may be listed repeatedly."""
-    return nodes.join(runs.select("run_id").distinct(), "run_id", "left_semi")
+def as_requests(feed: DataFrame) -> DataFrame:
+    """Each message's id, the model that it asks for, and its ``features``, which are null if any of them is."""
+    features = F.when(is_complete(), feature_array(CATALOG_FEATURES))
+    return feed.select("message_id", "model_name", features.alias("features"))
 
 
-def _with_has_tree(versions: DataFrame, nodes: DataFrame) -> DataFrame:
-    stored = runs_with_tree(nodes).withColumn("has_tree", F.lit(True))
-    return versions.join(stored, "run_id", "left").fillna(False, ["has_tree"])
+class Service:
+    """Answers requests with the copies that a production folder has ``in_service``, given as ``saved`` trees."""
+
+    def __init__(self, in_service: DataFrame, saved: DataFrame):
+        trees = materialize(trees_of(saved, in_service), "trees_in_service")
+        maps = trees.where("node_no = 0").select("run_id", "category_maps")
+        self._models, self._router = materialize(in_service.join(maps, "run_id"), "models_in_service"), Router(trees)
+        self._bytes = measure_bytes(self._models)
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """Score distinct requests, or give as ``outcome`` why not: ``not_published``, ``incomplete`` or ``unseen``."""
+        outcome = """CASE WHEN run_id IS NULL THEN 'not_published'
+            WHEN features IS NULL THEN 'incomplete'
+            WHEN exists(category_maps, map -> NOT array_contains(map.seen, features[map.feature_no]) <=> true)
+            THEN 'unseen' ELSE 'scored' END"""
+        assigned = (
+            join_lookup(requests, self._models, "model_name", "message_id", lookup_bytes=self._bytes)
+            .withColumn("outcome", F.expr(outcome))
+            .withColumn("features", F.expr("IF(outcome = 'scored', features, NULL)"))
+            .drop("category_maps")
+        )
+        answered = self._router.route(assigned, traced=True)
+        return answered.select("message_id", "model_name", "version_no", "run_id", "outcome", "prediction", "node_path")
 
 
 def score_with_production(feed: DataFrame, versions: DataFrame, nodes: DataFrame) -> DataFrame:
     """Score each message with the production version of the model that it asks for, or say why not."""
-    serving = materialize(_with_has_tree(staging.production_versions(versions), nodes), "serving_versions")
-    features = F.when(is_complete(), feature_array(CATALOG_FEATURES))
-    messages = feed.select("message_id", "model_name", features.alias("features")).distinct()
+    stored = runs_with_tree(nodes).withColumn("has_tree", F.lit(True))
+    serving = join_lookup(staging.production_versions(versions), stored, "run_id", spread_by="model_name")
+    serving = materialize(serving, "serving_versions")
     outcome = """CASE WHEN version_no IS NULL THEN 'no_model'
-                      WHEN NOT has_tree THEN 'no_tree'
+                      WHEN has_tree IS NULL THEN 'no_tree'
                       WHEN features IS NULL THEN 'incomplete'
                       ELSE 'scored' END AS outcome"""
     return (
         Router(trees_of(nodes, serving))
-        .route(join_lookup(messages, serving, "model_name", spread_by="message_id"))
+        .route(join_lookup(as_requests(feed).distinct(), serving, "model_name", spread_by="message_id"))
         .selectExpr("message_id", "model_name", "version_no", "run_id", outcome, "prediction")
     )
 

@@ -80,8 +80,15 @@ def next_versions(versions: DataFrame, runs: DataFrame, nodes: DataFrame) -> Dat
 
 
 def valid_requests(requests: DataFrame, versions: DataFrame) -> DataFrame:
-    """The requests for a version that exists, with that version's ``run_id``."""
-    return requests.join(versions.select(*VERSION_KEY, "run_id"), VERSION_KEY)
+    """The requests for a version that exists, once each, with that version's ``run_id``."""
+    return requests.distinct().join(versions.select(*VERSION_KEY, "run_id"), VERSION_KEY)
+
+
+def last_requested(requests: DataFrame, versions: DataFrame) -> DataFrame:
+    """The ``version_no`` and ``run_id`` of each model's latest valid request; ties go to the highest id."""
+    latest = F.max(F.struct("requested_at", "request_id", "version_no", "run_id")).alias("request")
+    by_model = valid_requests(requests, versions).groupBy("model_name").agg(latest)
+    return by_model.select("model_name", "request.version_no", "request.run_id")
 
 
 def invalid_requests(requests: DataFrame, versions: DataFrame) -> DataFrame:

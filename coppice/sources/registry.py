@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from coppice.operators import staging
 from coppice.schema import TABLE_SCHEMAS
 from coppice.sources.keyed_table import KeyedTable
-from coppice.sources.models import load_model, save_model
+from coppice.sources.production import Production
 from coppice.sources.tables import small_table
 from coppice.trees.model import Model
 
@@ -27,7 +27,7 @@ class Registry:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.production_folder = f"{folder}/production"
+        self.production = Production(spark, f"{folder}/production")
         self._table = KeyedTable(spark, f"{folder}/versions", _SCHEMA, staging.VERSION_KEY, "model_name")
 
     def versions(self) -> DataFrame:
@@ -44,12 +44,16 @@ class Registry:
         added = _never_requested(staging.next_versions(self.versions(), runs, nodes))
         self._table.merge(added, DataFrame.unionByName)
 
+    def promote(self, chosen: DataFrame) -> None:
+        """Put one version of some models into production, and archive those that it replaces."""
+        self._table.merge(chosen, staging.promote)
+
     def promote_newest(self, model_name: str | None = None) -> None:
         """Put the newest version of one model, or of all models, into production."""
         versions = self.versions()
         if model_name is not None:
             versions = versions.where(F.col("model_name") == model_name)
-        self._table.merge(staging.newest_versions(versions), staging.promote)
+        self.promote(staging.newest_versions(versions))
 
     def apply_requests(self, requests: DataFrame, batch_label: str) -> None:
         """Apply a batch of distinct promotion requests that no other batch holds. A repeat is ignored."""
@@ -64,17 +68,11 @@ class Registry:
         highest, registered = versions.agg(F.max("version_no"), F.count_if(F.col("run_id") == model.run_id)).first()
         if registered:
             return
-        save_model(model, self.production_folder)
-        row = (model_name, (highest or 0) + 1, model.run_id, staging.UNSTAGED, None)
+        version_no = (highest or 0) + 1
+        self.production.publish_model(model_name, model, version_no)
+        row = (model_name, version_no, model.run_id, staging.UNSTAGED, None)
         version = small_table(self.spark, [row], TABLE_SCHEMAS["model_versions"])
         self._table.merge(
             _never_requested(version.withColumn("created_at", F.current_timestamp())),
             lambda stored, added: staging.promote(stored.unionByName(added), added),
         )
-
-    def load_production(self, model_name: str) -> tuple[int, Model]:
-        """The number and the published model of the version in production."""
-        serving = staging.production_versions(self.versions().where(F.col("model_name") == model_name)).first()
-        if serving is None or serving.run_id is None:
-            raise LookupError(f"No run of {model_name!r} is in production.")
-        return serving.version_no, load_model(self.spark, self.production_folder, serving.run_id)

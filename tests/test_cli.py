@@ -26,26 +26,49 @@ def test_query_is_printed_and_stored(spark, odd_dir, tmp_path, capsys):
     assert rows_of(stored) == rows_of(QUERIES["class_distribution"](spark, odd_dir))
 
 
+def test_query_keeps_its_other_tables_in_the_output_folder(spark, odd_dir, tmp_path):
+    run("query", odd_dir, "load_parcel_files", "--output", tmp_path)
+    loaded = spark.read.parquet(str(tmp_path / "load_parcel_files.parquet"))
+    quarantined = spark.read.parquet(str(tmp_path / "load_parcel_files" / "quarantined_lines.parquet"))
+    assert sorted(rows_of(loaded, "line_id") + rows_of(quarantined, "line_id")) == [(no,) for no in range(300)]
+
+
 def test_scoring_without_a_model_is_an_error(spark, odd_dir, tmp_path):
     with pytest.raises(SystemExit, match="no run named 'misspelt'"):
         run("score", odd_dir, f"{odd_dir}/parcel_feed.parquet", tmp_path, "--run-name", "misspelt")
+    with pytest.raises(SystemExit, match="No model has been published"):
+        run("serve", tmp_path / "production", f"{odd_dir}/parcel_feed.parquet", tmp_path)
 
 
-def test_model_goes_from_a_csv_file_to_production_and_scores_new_parcels(spark, tmp_path):
+def test_only_a_published_promotion_changes_the_model_in_service(spark, tmp_path):
     csv, tracker, registry, inbox = (tmp_path / name for name in ("parcels.csv", "tracker", "registry", "inbox"))
-    parcels = [measured(elevation=height, cover_type=2 if height < 150 else 7) for height in range(300)]
-    csv.write_text("\n".join(",".join(str(parcel[name]) for name in LINE_FIELDS) for parcel in parcels))
     messages = [measured(message_id=height, parcel_id=1, received_at=at(0), elevation=height) for height in (5, 900)]
     deliver(inbox, "parcel_feed", messages)
 
-    run("search", csv, tracker, "--budget", 30, "--no-publish")
-    assert not (tracker / "production").exists()
-    run("register", tracker, registry)
-    run("promote", registry, "--model", "best_tree")
-    run("publish", tracker, registry)
-    assert len(list(registry.glob("production/tree_nodes.parquet/run_id=*"))) == 1
+    def search(low_class: int, high_class: int, *options: str) -> None:
+        parcels = [measured(elevation=no, cover_type=low_class if no < 150 else high_class) for no in range(300)]
+        csv.write_text("\n".join(",".join(str(parcel[name]) for name in LINE_FIELDS) for parcel in parcels))
+        run("search", csv, tracker, "--budget", 6, *options)
+
+    def predictions(command: str, models, *options: str) -> list[int]:
+        output = tmp_path / f"scores-{len(list(tmp_path.iterdir()))}"
+        run(command, models, inbox, output, *options)
+        written = spark.read.parquet(str(output / "predictions.parquet"))
+        return [prediction for _, prediction in rows_of(written, "message_id", "prediction")]
 
-    for command in ("score", "score-stream"):
-        run(command, tracker, inbox, tmp_path / command)
-        predictions = spark.read.parquet(str(tmp_path / command / "predictions.parquet"))
-        assert rows_of(predictions, "message_id", "prediction") == [(5, 2), (900, 7)]
+    def served(folder, *options: str) -> list[int]:
+        return predictions("serve", folder / "production", "--model", "best_tree", *options)
+
+    def promote() -> None:
+        run("register", tracker, registry)
+        run("promote", registry, "--model", "best_tree")
+
+    search(2, 7)
+    promote()
+    run("publish", tracker, registry)
+    search(3, 1, "--no-publish", "--strategy", "random")
+    promote()
+    assert predictions("score", tracker) == predictions("score-stream", tracker) == [3, 1]
+    assert served(tracker) == served(registry) == [2, 7]
+    run("publish", tracker, registry)
+    assert served(registry) == served(registry, "--stream") == [3, 1]

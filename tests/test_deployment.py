@@ -8,7 +8,9 @@ from coppice.jobs import deployment
 from coppice.learning.fitting import STANDARD_TREE, fit_model
 from coppice.learning.settings import Fit
 from coppice.operators.examples import assemble, checked_parcels, usable
+from coppice.sources import keyed_table
 from coppice.sources.models import saved_trees
+from coppice.sources.production import Production
 from coppice.sources.registry import Registry
 from coppice.sources.tables import read_table, read_tables, table_path
 from coppice.trees.model import Model
@@ -40,12 +42,22 @@ def test_promoting_one_model_leaves_its_namesakes_alone(registry):
     assert {name for name, *_ in set(stages(registry)) - set(before)} == {"best_tree"}
 
 
+def test_promotion_after_a_large_seed_rewrites_one_bucket(spark, output, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 30_000)
+    versions = [{"model_name": f"model {no // 4}", "version_no": no, "created_at": at(0)} for no in range(4000)]
+    registry = Registry(spark, output).seed(table(spark, "model_versions", versions))
+    seeded = set(registry.versions().inputFiles())
+    registry.promote_newest("model 7")
+    assert (len(seeded), len(set(registry.versions().inputFiles()) - seeded)) == (16, 1)
+
+
 def test_publishing_again_leaves_one_whole_copy(spark, odd_dir, output):
-    versions, nodes = read_tables(spark, odd_dir, "model_versions", "tree_nodes")
+    versions, nodes = read_table(spark, odd_dir, "model_versions"), saved_trees(spark, odd_dir)
+    production = Production(spark, output)
     for _ in range(2):
-        published = deployment.publish_models(versions, nodes, output).where("outcome = 'published'")
-    originals = nodes.join(published, "run_id", "left_semi")
-    assert rows_of(saved_trees(spark, f"{output}/production")) == rows_of(originals) != []
+        published = deployment.publish_models(versions, nodes, production).where("outcome = 'published'")
+    assert rows_of(production.trees()) == rows_of(nodes.join(published, "run_id", "left_semi")) != []
+    assert rows_of(production.in_service()) == rows_of(published, "model_name", "version_no", "run_id")
 
 
 def test_batch_scoring_reports_the_importances_of_its_model(spark, odd_dir, output):
@@ -79,7 +91,7 @@ def test_release_that_is_stopped_and_restarted_trains_and_registers_once(spark,
 
 def test_model_that_is_not_in_production_cannot_be_loaded(registry):
     with pytest.raises(LookupError):
-        registry.load_production("no such model")
+        registry.production.load("no such model")
 
 
 def test_checked_parcel_takes_its_last_complete_message_and_last_valid_finding(spark):
