@@ -1,5 +1,5 @@
 """Ready-made queries. Each takes a session and the folder that holds the input tables, and returns a table.
 
-Those that store anything do so in a new folder under ``spark.checkpoint.dir``; call the job that they wrap to
-choose the folder. Beside each module, ``<module>_sql`` states its exact results in DuckDB SQL for the tests.
+Those that store tables of their own also take an ``output`` folder for them, and without one use a new folder under
+``spark.checkpoint.dir``. Beside each module, ``<module>_sql`` states its exact results in DuckDB SQL for the tests.
 """

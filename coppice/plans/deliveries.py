@@ -11,22 +11,25 @@ from coppice.sources.tables import read_table, table_path
 from coppice.streaming.loading import load_lines
 
 
-def load_parcel_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_parcel_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The delivered lines as a typed, named table of examples; broken lines are quarantined."""
-    return ingest.load_deliveries(spark, table_path(data_dir, "parcel_lines"), scratch_folder(spark, "load"))
+    output = output or scratch_folder(spark, "load")
+    return ingest.load_deliveries(spark, table_path(data_dir, "parcel_lines"), output)
 
 
-def stream_load_parcel_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_parcel_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the lines as a stream, and tally per file what was loaded and what was quarantined."""
-    output = scratch_folder(spark, "stream-load")
+    output = output or scratch_folder(spark, "stream-load")
     return backfill(spark, data_dir, ["parcel_lines"], output, partial(load_lines, output=output))
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every line that training cannot use, with the reason and the field at fault."""
-    return ingest.quarantine_lines(spark, table_path(data_dir, "parcel_lines"), scratch_folder(spark, "quarantine"))
+    output = output or scratch_folder(spark, "quarantine")
+    return ingest.quarantine_lines(spark, table_path(data_dir, "parcel_lines"), output)
 
 
-def export_class_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_class_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the labelled parcels in the delivery format, one folder per class, and list their lines."""
-    return ingest.export_by_class(read_table(spark, data_dir, "parcels"), scratch_folder(spark, "export"))
+    output = output or scratch_folder(spark, "export")
+    return ingest.export_by_class(read_table(spark, data_dir, "parcels"), output)

@@ -15,28 +15,32 @@ from coppice.sources.tables import read_table, write_table
 _ASSIGNMENT = ("parcel_id", LABEL, "subset")
 
 
-def split_per_class_random(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_per_class_random(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each labelled parcel as ``test`` with chance 0.1, else as ``train``, and list where it went."""
+    output = output or scratch_folder(spark, "random-split")
     split = splits.hold_out(labelled(read_table(spark, data_dir, "parcels")), "parcel_id")
-    return preparation.store_subsets(split, scratch_folder(spark, "random-split")).select(*_ASSIGNMENT)
+    return preparation.store_subsets(split, output).select(*_ASSIGNMENT)
 
 
-def split_stratified_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_stratified_exact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store exactly 0.8 of every class as ``train`` and the rest as ``other``, and list where each went."""
+    output = output or scratch_folder(spark, "exact-split")
     split = splits.stratify(labelled(read_table(spark, data_dir, "parcels")), "parcel_id", splits.TRAIN_AND_OTHER)
-    return preparation.store_subsets(split, scratch_folder(spark, "exact-split")).select(*_ASSIGNMENT)
+    return preparation.store_subsets(split, output).select(*_ASSIGNMENT)
 
 
-def split_three_way(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_three_way(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the exactly stratified 80/16/4 sets of a search, and list where each parcel went."""
+    output = output or scratch_folder(spark, "search-sets")
     parcels = read_table(spark, data_dir, "parcels")
-    return preparation.store_search_sets(parcels, scratch_folder(spark, "search-sets")).select(*_ASSIGNMENT)
+    return preparation.store_search_sets(parcels, output).select(*_ASSIGNMENT)
 
 
-def split_nested_union_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_nested_union_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store fit, validation and test rows, and show that their union restores every class."""
+    output = output or scratch_folder(spark, "nested-split")
     parcels = read_table(spark, data_dir, "parcels")
-    return preparation.audit_nested_split(parcels, scratch_folder(spark, "nested-split"))
+    return preparation.audit_nested_split(parcels, output)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +49,11 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return assembled.selectExpr("parcel_id", "CAST(features AS array<double>)", f"double({LABEL}) AS label")
 
 
-def decode_onehot(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_onehot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The parcels with two category numbers in place of the flags. Groups without a 1 are counted aside."""
+    output = output or scratch_folder(spark, "decode")
     parcels = read_table(spark, data_dir, "parcels")
-    write_table(examples.count_undecodable(parcels), scratch_folder(spark, "decode"), "rows_without_flag")
+    write_table(examples.count_undecodable(parcels), output, "rows_without_flag")
     categories = [f"double({group}) AS {group}" for group in FLAG_GROUPS]
     return examples.decode_flags(parcels).selectExpr("parcel_id", *MEASURES, *categories, LABEL)
 
@@ -58,17 +63,19 @@ def encode_onehot(spark: SparkSession, data_dir: str) -> DataFrame:
     return examples.encode_flags(read_table(spark, data_dir, "field_checks"))
 
 
-def category_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_maps(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn and save which features are categorical and how their values are numbered."""
+    output = output or scratch_folder(spark, "categories")
     decoded = assemble(decodable(usable(read_table(spark, data_dir, "parcels"))), features=DECODED_FEATURES)
-    return write_table(learn_category_maps(decoded), scratch_folder(spark, "categories"), "category_maps")
+    return write_table(learn_category_maps(decoded), output, "category_maps")
 
 
-def index_skip_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_skip_unseen(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the category maps to the feed. Messages with an unseen value are skipped and counted aside."""
-    indexer = CategoryIndexer.from_maps(category_maps(spark, data_dir))
+    output = output or scratch_folder(spark, "index")
+    indexer = CategoryIndexer.from_maps(category_maps(spark, data_dir, output))
     feed = decodable(complete(read_table(spark, data_dir, "parcel_feed")))
     messages = feed.select("message_id", "parcel_id", feature_array(DECODED_FEATURES).alias("features")).distinct()
     skipped = indexer.unseen_values(messages).groupBy("feature_name", "unseen_value")
-    write_table(skipped.agg(F.count("*").alias("messages")), scratch_folder(spark, "index"), "skipped_messages")
+    write_table(skipped.agg(F.count("*").alias("messages")), output, "skipped_messages")
     return indexer.index(messages).selectExpr("message_id", "parcel_id", "CAST(features AS array<double>) indexed")

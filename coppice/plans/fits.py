@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coppice.functions.impurity import rounded_gain
 from coppice.jobs import comparisons, training
-from coppice.learning.fitting import STANDARD_TREE, fit_shallow_model
+from coppice.learning.fitting import STANDARD_TREE, fit_categorical_model, fit_shallow_model
 from coppice.learning.growth import grow_trees
 from coppice.learning.settings import Fit, TreeSettings
 from coppice.operators.categories import CategoryIndexer
@@ -12,27 +12,29 @@ from coppice.operators.examples import assemble, decodable, usable
 from coppice.operators.splits import hold_out
 from coppice.schema import DECODED_FEATURES, LABEL
 from coppice.sources.folders import scratch_folder
-from coppice.sources.tables import read_parcels, table_path
+from coppice.sources.tables import read_table, table_path
 from coppice.trees.explain import list_by_path
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return assemble(usable(read_parcels(spark, data_dir)), "parcel_id")
+    return assemble(usable(read_table(spark, data_dir, "parcels")), "parcel_id")
 
 
 def _grow_and_list(spark: SparkSession, data_dir: str, settings: TreeSettings) -> DataFrame:
     return list_by_path(grow_trees(_examples(spark, data_dir), [Fit(settings)]))
 
 
-def onehot_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def onehot_tree_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From the delivered lines to test scores of the baseline, a shallow tree and a grid-tuned tree."""
-    return training.train_on_flags(spark, table_path(data_dir, "parcel_lines"), scratch_folder(spark, "onehot"))
+    output = output or scratch_folder(spark, "onehot")
+    return training.train_on_flags(spark, table_path(data_dir, "parcel_lines"), output)
 
 
-def categorical_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def categorical_tree_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From the delivered lines to the test score of a grid-tuned tree on unordered categories."""
+    output = output or scratch_folder(spark, "categorical")
     lines = table_path(data_dir, "parcel_lines")
-    return training.train_on_categories(spark, lines, scratch_folder(spark, "categorical"))
+    return training.train_on_categories(spark, lines, output)
 
 
 def tree_fit_shallow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +60,9 @@ def tree_fit_random_splitter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_fit_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of a tree that splits wilderness area and soil by sets of categories."""
-    examples = assemble(decodable(usable(read_parcels(spark, data_dir))), features=DECODED_FEATURES)
-    indexer = CategoryIndexer.fit(examples)
-    nodes = grow_trees(indexer.index(examples), [Fit(STANDARD_TREE, categories=indexer.category_counts)])
-    return list_by_path(nodes, DECODED_FEATURES, indexer)
+    examples = assemble(decodable(usable(read_table(spark, data_dir, "parcels"))), features=DECODED_FEATURES)
+    model = fit_categorical_model(examples, CategoryIndexer.fit(examples), STANDARD_TREE)
+    return list_by_path(model.nodes, with_categories=True)
 
 
 def fit_and_predict_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,19 +76,19 @@ def fit_and_predict_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def onehot_vs_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether trees do better on one-hot flags or on decoded categories."""
-    return comparisons.compare_encodings(read_parcels(spark, data_dir))
+    return comparisons.compare_encodings(read_table(spark, data_dir, "parcels"))
 
 
 def learner_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the level-wise learner's tree scores like Spark ML's, a check before switching from one to the other."""
-    return comparisons.compare_learners(read_parcels(spark, data_dir))
+    return comparisons.compare_learners(read_table(spark, data_dir, "parcels"))
 
 
 def random_forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a forest of 20 trees beats a single tree on held-out parcels."""
-    return comparisons.compare_with_forest(read_parcels(spark, data_dir))
+    return comparisons.compare_with_forest(read_table(spark, data_dir, "parcels"))
 
 
 def depth_overfit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and validation accuracy at each depth, to show where trees start to overfit."""
-    return comparisons.compare_depths(read_parcels(spark, data_dir))
+    return comparisons.compare_depths(read_table(spark, data_dir, "parcels"))

@@ -6,6 +6,7 @@ from coppice.jobs.deployment import deployed_model
 from coppice.sources.folders import scratch_folder
 from coppice.sources.tables import read_table, read_tables, write_table
 from coppice.trees import cuts, diagnostics, explain
+from coppice.trees.permutation import importance_by_permutation
 
 PRUNING_GAIN = 0.05
 
@@ -20,9 +21,9 @@ def importance_across_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.importance_by_experiment(*read_tables(spark, data_dir, "tree_nodes", "runs", "feature_catalog"))
 
 
-def tree_description(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_description(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every stored tree node by node. Each tree is also stored as if/else text."""
-    output = scratch_folder(spark, "descriptions")
+    output = output or scratch_folder(spark, "descriptions")
     described = explain.describe_nodes(*read_tables(spark, data_dir, "tree_nodes", "feature_catalog"))
     described = write_table(described, output, "node_descriptions")
     write_table(explain.render_trees(described), output, "tree_texts")
@@ -39,10 +40,11 @@ def leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.rules_of_leaves(*read_tables(spark, data_dir, "tree_nodes", "feature_catalog"))
 
 
-def prune_by_min_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+def prune_by_min_gain(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every tree cut back to splits that gain at least 0.05, ready for scoring, and list its nodes."""
+    output = output or scratch_folder(spark, "pruned")
     pruned = cuts.prune(read_table(spark, data_dir, "tree_nodes"), PRUNING_GAIN)
-    return write_table(pruned, scratch_folder(spark, "pruned"), "tree_nodes").selectExpr(
+    return write_table(pruned, output, "tree_nodes").selectExpr(
         "run_id",
         "node_no",
         "old_node_no",
@@ -80,6 +82,11 @@ def model_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.lead_over_baseline(deployed_model(spark, data_dir), read_table(spark, data_dir, "parcels"))
 
 
+def permutation_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The macro F1 that the deployed tree loses on today's parcels when one measure or flag group is shuffled."""
+    return importance_by_permutation(deployed_model(spark, data_dir), read_table(spark, data_dir, "parcels"))
+
+
 def deployed_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed tree's precision, true-positive rate and F1 for each class, to see which covers it misses."""
     return diagnostics.quality_by_class(deployed_model(spark, data_dir), read_table(spark, data_dir, "parcels"))

@@ -20,10 +20,11 @@ def _matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.confusion_matrices(_scored(spark, data_dir), "run_id")
 
 
-def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def confusion_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each run's rows by true and predicted class. Rows that lack either class are counted aside."""
+    output = output or scratch_folder(spark, "confusion")
     scored = _scored(spark, data_dir)
-    write_table(evaluation.count_left_out(scored), scratch_folder(spark, "confusion"), "left_out_rows")
+    write_table(evaluation.count_left_out(scored), output, "left_out_rows")
     return evaluation.with_class_share(evaluation.confusion_cells(scored, "run_id"), "run_id")
 
 
@@ -71,9 +72,10 @@ def baseline_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return Baseline.fit(parcels).predict(parcels, "parcel_id")
 
 
-def trials_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def trials_vs_baseline(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each run's weighted F1 beside the baseline's on the same rows. The draws' confusion counts are stored."""
+    output = output or scratch_folder(spark, "baseline")
     baseline = Baseline.fit(read_table(spark, data_dir, "parcels"))
     cells = evaluation.confusion_cells(_scored(spark, data_dir), "run_id")
-    drawn = write_table(baseline.draw_cells(cells, "run_id"), scratch_folder(spark, "baseline"), "baseline_confusion")
+    drawn = write_table(baseline.draw_cells(cells, "run_id"), output, "baseline_confusion")
     return baseline.compare(cells, drawn, "run_id")

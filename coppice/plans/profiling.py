@@ -6,7 +6,7 @@ from coppice.learning.split_search import best_rule_per_feature
 from coppice.operators import profile
 from coppice.operators.examples import usable
 from coppice.search.grid import TREE_GRID
-from coppice.sources.tables import read_parcels, read_table
+from coppice.sources.tables import read_table
 
 
 def preview_and_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def category_class_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 def bin_thresholds_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cut points that the grid's bin counts would give each measure, to judge how many bins it needs."""
     bin_counts = sorted({settings.max_bins for settings in TREE_GRID})
-    return profile.quantile_thresholds(read_parcels(spark, data_dir), bin_counts)
+    return profile.quantile_thresholds(read_table(spark, data_dir, "parcels"), bin_counts)
 
 
 def feature_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,38 +5,42 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.jobs import deployment
-from coppice.operators.staging import VERSION_KEY, production_periods
+from coppice.jobs.serving import serve_messages
+from coppice.operators.staging import VERSION_KEY, last_requested, production_periods, production_versions
 from coppice.sources.folders import scratch_folder
 from coppice.sources.inbox import backfill
+from coppice.sources.models import saved_trees
+from coppice.sources.production import Production
 from coppice.sources.registry import Registry
-from coppice.sources.tables import read_parcels, read_table, read_tables
+from coppice.sources.tables import materialize, read_table, read_tables
 from coppice.streaming.tracker import follow_stage_requests
 
 
-def _stored_registry(spark: SparkSession, data_dir: str) -> Registry:
-    return Registry(spark, scratch_folder(spark, "registry")).seed(read_table(spark, data_dir, "model_versions"))
+def _stored_registry(spark: SparkSession, data_dir: str, output: str | None) -> Registry:
+    registry = Registry(spark, output or scratch_folder(spark, "registry"))
+    return registry.seed(read_table(spark, data_dir, "model_versions"))
 
 
-def register_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def register_model_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The registry after every saved model that it lacked became the next version under its run's name."""
-    registry = _stored_registry(spark, data_dir)
+    registry = _stored_registry(spark, data_dir, output)
     before = registry.versions().selectExpr(*VERSION_KEY, "false AS is_new")
     registry.register_runs(*read_tables(spark, data_dir, "runs", "tree_nodes"))
     after = registry.versions().select(*VERSION_KEY, "run_id", "current_stage")
     return after.join(before, VERSION_KEY, "left").fillna(True, ["is_new"])
 
 
-def promote_newest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def promote_newest_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every version's stage before and after each model's newest version was put into production."""
-    registry = _stored_registry(spark, data_dir)
+    registry = _stored_registry(spark, data_dir, output)
     before = registry.versions().selectExpr(*VERSION_KEY, "current_stage AS old_stage")
     registry.promote_newest()
     return before.join(registry.versions().selectExpr(*VERSION_KEY, "current_stage AS new_stage"), VERSION_KEY)
 
 
-def apply_stage_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_stage_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The registry after the log of promotion requests was merged into it, batch by batch."""
-    registry = _stored_registry(spark, data_dir)
+    registry = _stored_registry(spark, data_dir, output)
     versions = backfill(spark, data_dir, ["stage_requests"], registry.folder, partial(follow_stage_requests, registry))
     return versions.selectExpr(
         *VERSION_KEY, "current_stage AS new_stage", "promotions", "last_request.requested_at AS last_promoted_at"
@@ -48,24 +52,45 @@ def production_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return production_periods(*read_tables(spark, data_dir, "stage_requests", "model_versions"))
 
 
-def publish_production_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_production_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Copy every model's production tree to the production folder, and report those that have none."""
-    versions, nodes = read_tables(spark, data_dir, "model_versions", "tree_nodes")
-    return deployment.publish_models(versions, nodes, scratch_folder(spark, "published"))
+    production = Production(spark, f"{output or scratch_folder(spark, 'published')}/production")
+    versions = read_table(spark, data_dir, "model_versions")
+    return deployment.publish_models(versions, saved_trees(spark, data_dir), production)
 
 
-def train_register_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_register_score_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A model's whole life: train, save, register, promote, load from production and score the feed."""
-    parcels, feed = read_parcels(spark, data_dir), read_table(spark, data_dir, "parcel_feed")
-    registry = _stored_registry(spark, data_dir)
-    return deployment.train_and_release(parcels, feed, registry, scratch_folder(spark, "release"))
+    parcels, feed = read_table(spark, data_dir, "parcels"), read_table(spark, data_dir, "parcel_feed")
+    registry = _stored_registry(spark, data_dir, output)
+    return deployment.train_and_release(parcels, feed, registry, registry.folder)
 
 
-def retrain_and_challenge(spark: SparkSession, data_dir: str) -> DataFrame:
+def categorical_model_serving_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Release a categorical tree with its decoding and maps, and score raw parcels and messages from production."""
+    registry = Registry(spark, output or scratch_folder(spark, "categorical-release"))
+    parcels, feed = read_tables(spark, data_dir, "parcels", "parcel_feed")
+    return deployment.release_categorical(parcels, feed, registry, registry.folder)
+
+
+def serve_from_production_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the production versions, then each model's last requested one, and serve the feed from those copies."""
+    registry, saved = _stored_registry(spark, data_dir, output), saved_trees(spark, data_dir)
+    versions, requests = registry.versions(), read_table(spark, data_dir, "stage_requests")
+    registry.production.publish(production_versions(versions), saved)
+    requested = materialize(last_requested(requests, versions), "requested_versions")
+    registry.promote(requested)
+    registry.production.publish(requested, saved)
+    job = partial(serve_messages, registry.production, output=registry.folder)
+    return backfill(spark, data_dir, ["parcel_feed"], registry.folder, job)
+
+
+def retrain_and_challenge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Retrain with the crews' labels, and publish the new tree only if it beats the deployed one."""
+    output = output or scratch_folder(spark, "challenge")
     return deployment.challenge_deployed(
         deployment.deployed_model(spark, data_dir),
-        read_parcels(spark, data_dir),
+        read_table(spark, data_dir, "parcels"),
         *read_tables(spark, data_dir, "parcel_feed", "field_checks"),
-        output=scratch_folder(spark, "challenge"),
+        output=output,
     )

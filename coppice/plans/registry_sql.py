@@ -1,6 +1,6 @@
 """What the exact queries of ``registry`` return, in DuckDB SQL."""
 
-from coppice.plans.shared_sql import PRODUCTION, VALID_REQUESTS
+from coppice.plans.shared_sql import IS_COMPLETE, PRODUCTION, VALID_REQUESTS, VALUES, WALK
 
 REGISTER_MODEL_VERSIONS = """
 SELECT model_name, version_no, run_id, current_stage, false AS is_new FROM model_versions
@@ -56,3 +56,20 @@ SELECT model_name, production_versions, version_no, run_id,
        nodes
 FROM models LEFT JOIN production USING (model_name)
 LEFT JOIN (SELECT run_id, count(*) AS nodes FROM tree_nodes GROUP BY run_id) USING (run_id)"""
+
+SERVE_FROM_PRODUCTION_JOB = f"""
+WITH RECURSIVE {PRODUCTION}, {VALID_REQUESTS},
+requested AS (
+    SELECT model_name, version_no, run_id FROM valid_requests
+    QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY requested_at DESC, request_id DESC) = 1),
+in_service AS (
+    FROM (SELECT *, 1 AS step FROM production UNION ALL SELECT *, 2 FROM requested) SEMI JOIN tree_nodes USING (run_id)
+    QUALIFY step = max(step) OVER (PARTITION BY model_name)),
+messages AS (
+    SELECT DISTINCT message_id AS id, model_name, version_no, run_id, {VALUES} AS vals,
+           CASE WHEN run_id IS NULL THEN 'not_published' WHEN {IS_COMPLETE} THEN 'scored' ELSE 'incomplete' END outcome
+    FROM parcel_feed LEFT JOIN in_service USING (model_name)),
+routed AS (SELECT * FROM messages WHERE outcome = 'scored'), {WALK},
+paths AS (SELECT id, list(node_no ORDER BY depth) AS node_path FROM visits GROUP BY id)
+SELECT id AS message_id, model_name, version_no, run_id, outcome, prediction, node_path
+FROM messages LEFT JOIN (SELECT id, prediction FROM scored) USING (id) LEFT JOIN paths USING (id)"""

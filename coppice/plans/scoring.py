@@ -14,30 +14,32 @@ from coppice.sources.tables import read_table, read_tables, table_path, write_ta
 from coppice.streaming import field_checks, monitoring, scoring
 
 
-def _with_deployed_model(spark: SparkSession, data_dir: str, job: Callable, *tables: str) -> DataFrame:
-    output = scratch_folder(spark, job.__name__)
+def _replay(spark: SparkSession, data_dir: str, output: str | None, job: Callable, *tables: str) -> DataFrame:
+    output = output or scratch_folder(spark, job.__name__)
     return backfill(spark, data_dir, tables, output, partial(job, deployed_model(spark, data_dir), output=output))
 
 
-def deploy_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def deploy_batch_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The deployed model's prediction for every message, with its probabilities and the nodes passed."""
-    return score_batch(spark, data_dir, table_path(data_dir, "parcel_feed"), scratch_folder(spark, "batch-scores"))
+    output = output or scratch_folder(spark, "batch-scores")
+    return score_batch(spark, data_dir, table_path(data_dir, "parcel_feed"), output)
 
 
-def deploy_stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def deploy_stream_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The feed scored online with the deployed model, each message exactly once."""
-    return _with_deployed_model(spark, data_dir, scoring.score_messages, "parcel_feed")
+    return _replay(spark, data_dir, output, scoring.score_messages, "parcel_feed")
 
 
-def scheduled_scoring_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def scheduled_scoring_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each parcel's latest predicted cover, upserted by a job that scores only what is new at each start."""
-    return _with_deployed_model(spark, data_dir, scoring.update_latest_cover, "parcel_feed")
+    return _replay(spark, data_dir, output, scoring.update_latest_cover, "parcel_feed")
 
 
-def score_by_registered_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_by_registered_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every message scored with the production version of the model that it asks for."""
+    output = output or scratch_folder(spark, "served")
     scored = serving.score_with_production(*read_tables(spark, data_dir, "parcel_feed", "model_versions", "tree_nodes"))
-    return write_table(scored, scratch_folder(spark, "served"), "predictions")
+    return write_table(scored, output, "predictions")
 
 
 def score_as_of_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,18 +53,18 @@ def promotion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.compare_with_newest(*read_tables(spark, data_dir, "parcel_feed", "model_versions", "tree_nodes"))
 
 
-def stream_prediction_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_prediction_mix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Daily counts of the predicted classes, beside the class shares that the model was trained on."""
-    return _with_deployed_model(spark, data_dir, monitoring.track_prediction_mix, "parcel_feed")
+    return _replay(spark, data_dir, output, monitoring.track_prediction_mix, "parcel_feed")
 
 
-def stream_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feature_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Daily summaries of the incoming measures beside the training means, to notice drift."""
-    output = scratch_folder(spark, "measures")
+    output = output or scratch_folder(spark, "measures")
     job = partial(monitoring.track_measures, measure_means(read_table(spark, data_dir, "parcels")), output=output)
     return backfill(spark, data_dir, ["parcel_feed"], output, job)
 
 
-def stream_field_check_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_field_check_confusion(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Weekly confusion counts of the deployed model, from matching its predictions with the crews' findings."""
-    return _with_deployed_model(spark, data_dir, field_checks.track_field_checks, "parcel_feed", "field_checks")
+    return _replay(spark, data_dir, output, field_checks.track_field_checks, "parcel_feed", "field_checks")

@@ -1,74 +1,86 @@
 """Searching for tree settings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coppice.jobs import tuning
+from coppice.operators.tracking import find_deployed_run
 from coppice.search.grid import GRID_COLUMNS, TREE_GRID
 from coppice.search.sampled import AdaptiveSearch, RandomSearch, Search
 from coppice.search.space import SEARCH_SPACE
 from coppice.sources.folders import scratch_folder
-from coppice.sources.tables import read_parcels, read_table, table_path
+from coppice.sources.tables import read_table, read_tables, table_path
 
 
-def grid_search_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+def grid_search_trials(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The 16 settings of the grid scored on one validation split, with the best marked."""
-    trials = tuning.tune_on_validation(read_parcels(spark, data_dir), scratch_folder(spark, "grid"))
+    output = output or scratch_folder(spark, "grid")
+    trials = tuning.tune_on_validation(read_table(spark, data_dir, "parcels"), output)
     return trials.select(*GRID_COLUMNS, "used_rows", "train_rows", "depth", "confusion", "weighted_f1", "is_best")
 
 
-def best_model_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_model_parameters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """All parameters of the tree that the grid search delivers, as they were logged with it."""
-    output = scratch_folder(spark, "grid")
-    tuning.tune_on_validation(read_parcels(spark, data_dir), output)
-    return read_table(spark, output, "run_params").drop("run_id")
+    output = output or scratch_folder(spark, "grid")
+    tuning.tune_on_validation(read_table(spark, data_dir, "parcels"), output)
+    run_id = find_deployed_run(*read_tables(spark, output, "runs", "tree_nodes"))
+    return read_table(spark, output, "run_params").where(F.col("run_id") == F.lit(run_id)).drop("run_id")
 
 
-def cross_validation_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validation_trials(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The 16 settings of the grid scored on each of three folds, with the best mean marked."""
-    trials = tuning.tune_on_folds(read_parcels(spark, data_dir), scratch_folder(spark, "folds"))
+    output = output or scratch_folder(spark, "folds")
+    trials = tuning.tune_on_folds(read_table(spark, data_dir, "parcels"), output)
     return trials.select(*GRID_COLUMNS, "fold", "used_rows", "confusion", "weighted_f1", "mean_f1", "is_best")
 
 
-def resume_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_grid_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The grid searched in two starts: the first stops halfway, and the second runs only what is missing."""
-    parcels, output = read_parcels(spark, data_dir), scratch_folder(spark, "resumed-grid")
+    output = output or scratch_folder(spark, "resumed-grid")
+    parcels, output = read_table(spark, data_dir, "parcels"), output
     tuning.continue_grid_search(parcels, output, max_trials=len(TREE_GRID) // 2)
     return tuning.continue_grid_search(parcels, output)
 
 
-def _sampled_trials(spark: SparkSession, data_dir: str, search: Search) -> DataFrame:
-    trials = tuning.search_settings(read_parcels(spark, data_dir), scratch_folder(spark, "search"), search)
+def _sampled_trials(spark: SparkSession, data_dir: str, output: str | None, search: Search) -> DataFrame:
+    output = output or scratch_folder(spark, "search")
+    trials = tuning.search_settings(read_table(spark, data_dir, "parcels"), output, search)
     return trials.selectExpr(
         "trial_no", *SEARCH_SPACE, "train_rows", "dev_rows", "confusion", "f1_score AS macro_f1", "loss", "is_best"
     )
 
 
-def random_search_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_search_trials(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A thousand randomly drawn settings, each scored by macro F1 on the development set."""
-    return _sampled_trials(spark, data_dir, RandomSearch())
+    return _sampled_trials(spark, data_dir, output, RandomSearch())
 
 
-def adaptive_search_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+def adaptive_search_trials(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A thousand settings proposed two at a time from earlier losses, scored like the random ones."""
-    return _sampled_trials(spark, data_dir, AdaptiveSearch())
+    return _sampled_trials(spark, data_dir, output, AdaptiveSearch())
 
 
-def search_and_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_and_publish_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From the delivered lines to a searched, tested, logged and published model."""
-    return tuning.search_and_publish(spark, table_path(data_dir, "parcel_lines"), scratch_folder(spark, "publish"))
+    output = output or scratch_folder(spark, "publish")
+    # Trials that are drawn at random are known beforehand, so all of them share the same passes over the rows.
+    return tuning.search_and_publish(spark, table_path(data_dir, "parcel_lines"), output, strategy=RandomSearch)
 
 
-def requeue_stopped_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+def requeue_stopped_searches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Queue drawn settings for the trials that unfinished searches still need."""
-    return tuning.requeue_searches(read_table(spark, data_dir, "runs"), scratch_folder(spark, "queue"))
+    output = output or scratch_folder(spark, "queue")
+    return tuning.requeue_searches(read_table(spark, data_dir, "runs"), output)
 
 
-def run_queued_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_queued_trials(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The queued trials of all unfinished searches, each scored by macro F1 on today's development set."""
-    queue = requeue_stopped_searches(spark, data_dir)
-    return tuning.run_queue(queue, read_parcels(spark, data_dir), scratch_folder(spark, "queued-trials"))
+    output = output or scratch_folder(spark, "queued-trials")
+    queue = requeue_stopped_searches(spark, data_dir, output)
+    return tuning.run_queue(queue, read_table(spark, data_dir, "parcels"), output)
 
 
-def refit_best_logged_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+def refit_best_logged_trial(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The best trial on record, refitted on today's parcels and tested once."""
-    return tuning.refit_best_trial(read_parcels(spark, data_dir), data_dir, scratch_folder(spark, "refit"))
+    output = output or scratch_folder(spark, "refit")
+    return tuning.refit_best_trial(read_table(spark, data_dir, "parcels"), data_dir, output)

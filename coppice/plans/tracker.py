@@ -40,20 +40,20 @@ def latest_run_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.newest_runs(*read_tables(spark, data_dir, "runs", "run_metrics", "tree_nodes"))
 
 
-def latest_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_metrics_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each run's current value of each metric, merged batch by batch from the metric log."""
-    output = scratch_folder(spark, "latest-metrics")
+    output = output or scratch_folder(spark, "latest-metrics")
     return backfill(spark, data_dir, ["run_metrics"], output, partial(track_latest_metrics, output=output))
 
 
-def stream_running_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each run's accuracy and F1 scores, kept current while its scored rows arrive."""
-    output = scratch_folder(spark, "run-scores")
+    output = output or scratch_folder(spark, "run-scores")
     return backfill(spark, data_dir, ["trial_predictions"], output, partial(track_run_scores, output=output))
 
 
-def stream_trial_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trial_leaderboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The three leading trials of every search, kept current while the metric log is written."""
-    output = scratch_folder(spark, "leaderboard")
+    output = output or scratch_folder(spark, "leaderboard")
     job = partial(track_leaderboard, read_table(spark, data_dir, "runs"), output=output)
     return backfill(spark, data_dir, ["run_metrics"], output, job)
