@@ -241,7 +241,7 @@ def estimate_cardinalities(parcels: DataFrame) -> DataFrame:
     """The number of distinct values of each feature, from sketches of fixed size."""
     estimate = F.theta_sketch_estimate(F.theta_sketch_agg("value", _SKETCH_SIZE_BITS))
     estimates = (
-        _weighted_values(parcels, *map(decoded, FLAG_GROUPS))
+        _weighted_values(parcels, *map(value_of, FLAG_GROUPS))
         .where("value IS NOT NULL")
         .groupBy("position")
         .agg(F.sum("parcels").alias("value_count"), estimate.alias("distinct_estimate"))
