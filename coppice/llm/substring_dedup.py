@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from coppice.llm.frames import (
@@ -30,7 +30,7 @@ from coppice.llm.frames import (
     text_slices,
     with_fields,
 )
-from coppice.llm.words import Spans, Texts, begins_run, covered, marked_runs, mix, rolling_hashes
+from coppice.llm.words import Spans, Texts, begins_run, bounds_of, covered, marked_runs, mix, ranges, rolling_hashes
 
 WINDOW_WORDS = 50
 # Text per bucket. A window's bucket comes from a second hash, so its 64-bit hash meets only about a million others,
@@ -50,6 +50,10 @@ class _Occurrences(NamedTuple):
     doc_ids: np.ndarray
     positions: np.ndarray
 
+    @classmethod
+    def of(cls, rows: pa.RecordBatch | pa.Table) -> "_Occurrences":
+        return cls(*(flat_values(rows[name]) for name in cls._fields))
+
     def take(self, chosen: np.ndarray) -> "_Occurrences":
         return _Occurrences(*(values[chosen] for values in self))
 
@@ -77,29 +81,34 @@ def remove_repeated_passages(
     A null text has no words and an empty ``kept_text``. A row with a null id neither loses words nor causes a loss.
     Rows that share an id must be copies; they count as one document.
     """
-    key, positions = private_name("key"), private_name("positions")
-    repeats = stored(_repeated_windows(docs, window, bucket_bytes), "repeated_windows").toDF(key, positions)
-    cut = text_function(partial(_cut, window), _RESULT)(text_bytes(), positions)
+    key, starts, ends = map(private_name, ("key", "starts", "ends"))
+    repeats = stored(_repeated_windows(docs, window, bucket_bytes), "repeated_windows").toDF(key, starts, ends)
+    cut = text_function(partial(_cut, window), _RESULT)(text_bytes(), starts, ends)
     marked = docs.join(repeats, F.col("doc_id") == F.col(key), "left")
-    return with_fields(marked, cut).withColumn("kept_text", F.col("kept_text").cast("string")).drop(key, positions)
+    return with_fields(marked, cut).withColumn("kept_text", F.col("kept_text").cast("string")).drop(key, starts, ends)
 
 
 def _repeated_windows(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
-    """The positions of each document's repeats; of a window that it has several times, at least one."""
+    """The runs of positions at which each document has repeats; of a window that it has several times, one at least."""
     docs = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).where("doc_id IS NOT NULL")
-    corpus_bytes = docs.select(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    buckets = max(corpus_bytes // bucket_bytes + 1, shuffle_partitions(docs))
-    return (
-        docs.mapInArrow(partial(_scan, window, buckets), _BUCKET_ROWS)
-        .groupBy("bucket")
-        .applyInArrow(_settle, "doc_id long, positions array<int>")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.flatten(F.collect_list("positions"))).alias("positions"))
-    )
+    corpus_bytes, tasks = docs.select(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0], shuffle_partitions(docs)
+    buckets = tasks * (corpus_bytes // (tasks * bucket_bytes) + 1)
+
+    def by_bucket(rows: DataFrame) -> GroupedData:
+        dealt = rows.withColumn("task", F.pmod("bucket", F.lit(tasks)).cast("int")).repartitionById(tasks, "task")
+        return dealt.groupBy("bucket", "task")
+
+    def settle(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arriving = map(_Occurrences.of, batches)
+        return (_by_document(repeats, buckets) for repeats in (arriving if key[0].as_py() < 0 else _repeats(arriving)))
+
+    scanned = docs.mapInArrow(partial(_scan, window, buckets), _BUCKET_ROWS)
+    settled = by_bucket(scanned).applyInArrow(settle, _BUCKET_ROWS)
+    return by_bucket(settled).applyInArrow(_merge_runs, "doc_id long, starts array<int>, ends array<int>")
 
 
 def _scan(window: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash all windows. Firsts go to the bucket of their words, repeats to a negative one chosen by their document."""
+    """Hash all windows. Firsts go to the bucket of their words, and repeats straight to that of their document."""
     for batch in batches:
         for rows, texts in text_slices(batch["text"], _SCAN_BYTES):
             words = texts.words()
@@ -111,42 +120,47 @@ def _scan(window: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Itera
             )
             firsts, repeats = found.firsts_and_repeats()
             by_words = mix(rolling_hashes(word_hashes, windows, _BUCKET_BASE)[firsts]) % buckets
-            by_document = mix(found.doc_ids[repeats].view(np.uint64)) % buckets
             yield _bucket_rows(by_words.view(np.int64), found.take(firsts))
-            settled = found._replace(hashes=np.zeros_like(found.hashes)).take(repeats)
-            yield _bucket_rows(-1 - by_document.view(np.int64), settled)
+            yield _by_document(found.take(repeats), buckets)
 
 
-def _bucket_rows(buckets: np.ndarray, found: _Occurrences) -> pa.RecordBatch:
-    keys, bounds, order = _grouped(buckets)
-    lists = [list_array(bounds, values) for values in found.take(order)]
-    return pa.record_batch([keys, *lists], ["bucket", *found._fields])
+def _by_document(repeats: _Occurrences, buckets: int) -> pa.RecordBatch:
+    """Address repeats to the buckets of their documents, which have negative numbers. Their hashes are done with."""
+    numbers = (mix(repeats.doc_ids.view(np.uint64)) % buckets).view(np.int64)
+    return _bucket_rows(-1 - numbers, repeats._replace(hashes=np.zeros_like(repeats.hashes)))
 
 
-def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys, the bounds of their groups, and the stable order that forms those groups."""
-    order = np.argsort(keys, kind="stable")
-    firsts = np.flatnonzero(begins_run(keys[order]))
-    return keys[order[firsts]], np.append(firsts, len(keys)), order
+def _bucket_rows(buckets: np.ndarray, found: _Occurrences) -> pa.RecordBatch:
+    order = np.argsort(buckets, kind="stable")
+    firsts = np.flatnonzero(begins_run(buckets[order]))
+    lists = [list_array(np.append(firsts, len(order)), values) for values in found.take(order)]
+    return pa.record_batch([buckets[order[firsts]], *lists], ["bucket", *found._fields])
 
 
-def _settle(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Read one bucket batch by batch, giving out each occurrence as soon as it is known to be a repeat."""
+def _repeats(arriving: Iterator[_Occurrences]) -> Iterator[_Occurrences]:
+    """Read one bucket part by part, giving out each occurrence as soon as it is known to be a repeat."""
     so_far = []
-    for batch in batches:
-        found = _Occurrences(*(flat_values(batch[name]) for name in _Occurrences._fields))
-        if key[0].as_py() >= 0:
-            found = _Occurrences(*map(np.concatenate, zip(*so_far, found)))
-            firsts, repeats = found.firsts_and_repeats()
-            so_far, found = [found.take(firsts)], found.take(repeats)
-        doc_ids, bounds, order = _grouped(found.doc_ids)
-        yield pa.record_batch([doc_ids, list_array(bounds, found.positions[order])], ["doc_id", "positions"])
+    for part in arriving:
+        found = _Occurrences(*map(np.concatenate, zip(*so_far, part)))
+        firsts, repeats = found.firsts_and_repeats()
+        so_far = [found.take(firsts)]
+        yield found.take(repeats)
+
+
+def _merge_runs(bucket: pa.Table) -> pa.Table:
+    repeats = _Occurrences.of(bucket)
+    _, doc_ids, positions = repeats.take(np.lexsort((repeats.positions, repeats.doc_ids)))
+    begins = begins_run(doc_ids) | begins_run(positions - np.arange(len(positions)))
+    starts, ends, doc_ids = positions[begins], positions[np.roll(begins, -1)] + 1, doc_ids[begins]
+    bounds = np.append(np.flatnonzero(begins_run(doc_ids)), len(doc_ids))
+    runs = {"starts": list_array(bounds, starts), "ends": list_array(bounds, ends)}
+    return pa.table({"doc_id": doc_ids[bounds[:-1]], **runs})
 
 
-def _cut(window: int, texts: Texts, positions: pa.Array) -> dict:
+def _cut(window: int, texts: Texts, starts: pa.Array, ends: pa.Array) -> dict:
     words = texts.words()
     windows = words.windows(window)
-    repeated = _with_echoes(texts, words, windows, positions)
+    repeated = _with_echoes(texts, words, windows, starts, ends)
     removed = marked_runs(words, covered(windows.starts[repeated], windows.ends[repeated], len(words.starts)))
     kept_starts = np.insert(words.ends[removed.ends - 1], removed.bounds[:-1], texts.starts)
     kept_ends = np.insert(words.starts[removed.starts], removed.bounds[1:], texts.ends)
@@ -160,13 +174,14 @@ def _cut(window: int, texts: Texts, positions: pa.Array) -> dict:
     }
 
 
-def _with_echoes(texts: Texts, words: Spans, windows: Spans, positions: pa.Array) -> np.ndarray:
-    """Mark the windows at the listed positions of each text, and all windows of that text which equal one of them."""
-    owners, listed = np.repeat(np.arange(len(positions)), list_lengths(positions)), flat_values(positions)
+def _with_echoes(texts: Texts, words: Spans, windows: Spans, starts: pa.Array, ends: pa.Array) -> np.ndarray:
+    """Mark the windows in the listed runs of each text, and all windows of that text which equal one of them."""
+    runs = Spans(flat_values(starts), flat_values(ends), bounds_of(list_lengths(starts)))
+    owners, listed = np.repeat(runs.owners, runs.ends - runs.starts), ranges(runs.starts, runs.ends - runs.starts)
     known = (windows.bounds[owners] + listed)[listed < windows.counts[owners]]
     keys = rolling_hashes(texts.hashes(words), windows) + mix(windows.owners.view(np.uint64))
     wanted = np.sort(keys[known])
-    suspects = np.flatnonzero(np.repeat(np.bincount(owners, minlength=len(positions)) > 0, windows.counts))
+    suspects = np.flatnonzero(np.repeat(runs.counts > 0, windows.counts))
     repeated = np.zeros(len(keys), bool)
     if len(wanted):
         repeated[suspects] = wanted.take(np.searchsorted(wanted, keys[suspects]), mode="clip") == keys[suspects]
