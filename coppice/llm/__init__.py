@@ -2,5 +2,6 @@
 
 Operators take a DataFrame and, unless they say otherwise, return each of its rows with some columns added. An added
 column replaces an input column of the same name; all others pass through. A null text counts as an empty one, a
-repeated row gets the same answer each time, and an empty table gives an empty result with the usual columns.
+text of any length is read whole, a repeated row gets the same answer each time, and an empty table gives an empty
+result with the usual columns.
 """

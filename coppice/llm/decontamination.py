@@ -59,7 +59,9 @@ def find_contamination(
     ``contaminated``: whether any words, and at least ``min_percent`` of them, are hit.
 
     A null text has no words. An item with a null id hits words but is not listed. A benchmark of more than
-    ``max_automaton_bytes`` is taken in parts of about that size, with a scan for each and the same result.
+    ``max_automaton_bytes`` is taken in parts of about that size, with a scan for each and the same result. Repeated
+    items count once, and an empty benchmark hits nothing. Every row of ``docs`` comes back, repeated or not, and the
+    added columns replace any of their names.
     """
     items = benchmark.select(
         F.col("item_id").cast("string"), F.explode(F.array(*map(text_bytes, text_columns))).alias("text")
@@ -76,12 +78,12 @@ def find_contamination(
         docs = docs.join(earlier, F.sha2(text_bytes(), 256) == F.col(digest), "left")
     else:
         docs = docs.withColumns({spans: F.lit(None).cast(_SPANS), item_ids: F.lit(None).cast("array<string>")})
-    verdicts = {
+    findings = {
         "item_ids": F.sort_array(F.array_union("item_ids", F.coalesce(item_ids, F.array()))),
         "contaminated": (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words")),
     }
     marked = with_fields(docs, _matches(last_part, window, F.col(spans)))
-    return marked.withColumns(verdicts).drop(digest, spans, item_ids)
+    return marked.withColumns(findings).drop(digest, spans, item_ids)
 
 
 def _hits_by_text(docs: DataFrame, parts: Sequence[DataFrame], window: int) -> DataFrame:

@@ -78,7 +78,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, its probability ``score``, and ``lang_scores`` in the order of ``model.languages``.
 
     Only ``text`` is read. A text that is null or has no letter gets ``und`` and scores of 0, as does every text if
-    the model has learned no language.
+    the model has learned no language. A tie goes to the language that sorts first. Every row comes back, repeated
+    or not, and the added columns replace any of their names.
     """
     identify = text_function(partial(_pool, model), "lang_pred string, score double, lang_scores array<double>")
     return with_fields(docs, identify(F.when(has_letter(), text_bytes())))

@@ -81,7 +81,8 @@ def mix_sources(docs: DataFrame, weights: Weights, block_documents: int = BLOCK_
 
     The weight of the null source is ``weights[None]``. Rows of a source without weight, or with less than one slot
     in a period, are not in the mix and have nulls in the other columns. Rows with equal or null ids each get their
-    own position, in no particular order among themselves.
+    own position, in no particular order among themselves. A weighted source without rows leaves the mixture empty.
+    The added columns replace any of their names.
     """
     if block_documents < 1:
         raise ValueError("A block must hold at least one document.")

@@ -52,7 +52,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the calibrated chance that a document's quality is 1, and ``predicted``: 1 from a half upwards.
 
-    Only ``text`` is read. Null texts and texts without words all get the score of the zero vector.
+    Only ``text`` is read, and all of it. Null texts and texts without words get the score of the zero vector. Every
+    row comes back, repeated or not, and the added columns replace any of their names.
     """
     shared, network = docs.sparkSession.sparkContext.broadcast(model.word_vectors), model.network
 

@@ -78,6 +78,7 @@ def judge_quality(
     """Add the rules' ``votes``, the posterior ``quality_probability``, and ``kept`` from ``min_probability`` upwards.
 
     A text on which all rules abstain, such as a null or empty one, gets the corpus's share of good documents.
+    Every row comes back, repeated or not, and the added columns replace any of their names.
     """
     log_odds = F.lit(model.prior_log_odds)
     for rule, if_good, if_bad in zip(rules, model.evidence(GOOD).tolist(), model.evidence(BAD).tolist(), strict=True):

@@ -87,7 +87,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rules' weighted verdict on every document. Very short and mostly repeated texts go whatever it is."""
+    """Whether the rules' weighted votes keep each document. Very short and mostly repeated texts always go."""
     docs = read_corpus_table(spark, data_dir, "documents")
     measured = stored(measure_texts(docs).select("doc_id", *MEASURES), "text_measures")
     base_failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")

@@ -37,7 +37,8 @@ def assign_shards(
 ) -> DataFrame:
     """Add the ``slot`` that each row's key hashes to, and the ``shard`` that owns it.
 
-    Rows with equal keys share a shard, and so do rows with a null key. The order of the rows is kept.
+    Rows with equal keys share a shard, and so do rows with a null key. Every row comes back, in its order,
+    and the added columns replace any of their names.
     """
     owners = F.split(F.lit(",".join(map(str, fill_lookup_table(shards, table_size)))), ",").cast("array<int>")
     table = docs.sparkSession.range(1, numPartitions=1).select(F.posexplode(owners).alias("slot", "shard"))

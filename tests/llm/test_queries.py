@@ -124,3 +124,15 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, output):
     assert kept["sharding"] == kept["source_mixing"]
     assert rows_of(docs.groupBy("source").count()) == [(None, 16), ("books", 16), ("web", 48)]
     assert docs.columns == [*DOCUMENT_COLUMNS, "shard"] and docs.select("shard").distinct().count() > 50
+
+
+@pytest.mark.parametrize(
+    ("name", "kept_rows"),
+    # Of 12 texts, 4 have no letter. Each comes twice under its id, and once with nothing but nulls.
+    {"language_id": 24, "ngram_jaccard_join": 24, "decontamination": 36, "source_mixing": 32, "sharding": 36}.items(),
+)
+def test_stage_takes_nulls_repeated_rows_and_texts_of_any_length(spark, small_dir, name, kept_rows):
+    texts = [*ODD_TEXTS, sentence("aa", 1, 200_000), sentence("aa", 2)]
+    rows = [(no, text, "aa", "web", 0) for no, text in enumerate(texts)] * 2
+    docs = small_table(spark, rows + [(None, text, None, None, None) for text in texts], DOCUMENT_SCHEMA)
+    assert dict(corpus_pipeline.STAGES)[name](spark, docs, small_dir).count() == kept_rows
