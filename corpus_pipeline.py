@@ -1,10 +1,13 @@
 """From raw documents to a deduplicated, decontaminated, mixed and sharded training corpus.
 
 A stage takes ``(spark, docs, sf_dir)`` and works on all of ``docs``; ``sf_dir`` is the folder of the other tables.
-Each returns the five columns of ``documents`` and leaves any others behind, and the last adds ``shard``. An empty
-table passes through every stage.
+Each returns the five columns of ``documents`` and leaves any others behind, whatever their names, and the last adds
+``shard``. Texts of any length are read whole, and an empty table passes through every stage. Only the second stage
+drops a row for being a repeat; the others judge each on its own.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +16,9 @@ from coppice.llm.frames import stored
 from coppice.llm.jaccard_join import JaccardJoin
 from coppice.llm.language_id import fit_language_model, has_letter, identify_languages
 from coppice.llm.mixing import levelled_weights, mix_sources
-from coppice.llm.sharding import assign_shards
+from coppice.llm.sharding import assign_shards, write_shards
 from coppice.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
+from coppice.session import start_session
 from coppice.sources.folders import temporary_folder
 
 # Below a half, so that a sound text in two languages stays.
@@ -78,3 +82,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in earlier_stages:
             docs = stored(stage(spark, docs, sf_dir), name, folder)
         return stored(last_stage(spark, docs, sf_dir), last_name)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into the shards of a training corpus.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder, which gets a subfolder per shard")
+    args = parser.parse_args()
+    write_shards(run(start_session("corpus pipeline"), args.data), args.output).orderBy("shard").show()
