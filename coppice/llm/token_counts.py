@@ -56,7 +56,7 @@ def frequent_lengths(docs: DataFrame, tokenizer: TokenizerFile, slots: int = TAB
     elect = partial(_elect, _share(docs.sparkSession, tokenizer, LengthTable.empty(1)), slots)
     tables = docs.select(text_bytes().alias("text")).mapInArrow(elect, _TABLE_ROW)
     table_count = tables.rdd.getNumPartitions()
-    while table_count > _TABLES_PER_MERGE:
+    while table_count > 1:
         table_count = math.ceil(table_count / _TABLES_PER_MERGE)
         tables = tables.repartition(table_count).mapInArrow(lambda rows: [_as_row(_merged(rows, slots))], _TABLE_ROW)
     return _merged(tables.toArrow().to_batches(), slots)
