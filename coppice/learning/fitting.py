@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from coppice.learning.growth import grow_trees
 from coppice.learning.settings import Fit, Learner, TreeSettings
-from coppice.learning.spark_ml import fit_spark_ml_trees
 from coppice.operators.categories import CategoryIndexer
 from coppice.schema import CATALOG_FEATURES, FEATURES, FLAG_GROUPS
 from coppice.trees.model import Model
@@ -26,8 +25,8 @@ def fit_model(
 
 
 def fit_shallow_model(examples: DataFrame, subsets: tuple[str, ...] | None = None) -> Model:
-    """Fit the depth-2 tree with Spark ML."""
-    return fit_model(examples, Fit(SHALLOW_TREE, subsets), fit_spark_ml_trees)
+    """Fit the depth-2 tree."""
+    return fit_model(examples, Fit(SHALLOW_TREE, subsets))
 
 
 def fit_categorical_model(

@@ -3,11 +3,12 @@
 import numpy as np
 import pytest
 
-from coppice.learning.settings import TreeSettings
+from coppice.learning.growth import grow_trees
+from coppice.learning.settings import Fit, TreeSettings
 from coppice.plans import fits
 from coppice.schema import DECODED_FEATURES, FEATURES
 from tests import brute_force
-from tests.support import rows_of, usable_examples
+from tests.support import examples_of, rows_of, usable_examples
 
 
 def decoded(examples) -> list[tuple[list[int], int]]:
@@ -45,7 +46,14 @@ def examples(medium_dir):
 
 
 def test_shallow_tree(spark, medium_dir, examples):
-    assert checked_accuracy(fits.tree_fit_shallow(spark, medium_dir), examples, max_depth=2) >= 0.6
+    tree = fits.tree_fit_shallow(spark, medium_dir)
+    assert checked_accuracy(tree, examples, max_depth=2) >= 0.6
+
+    nodes = {node.path: node for node in tree.collect()}
+    sides = ["LR"[values[FEATURES.index(nodes[""].feature_name)] > nodes[""].threshold] for values, _ in examples]
+    unbinned = [Fit(TreeSettings(max_depth=1), subsets) for subsets in (None, ("L",), ("R",))]
+    best = rows_of(grow_trees(examples_of(spark, examples, sides), unbinned).where("node_no = 0"), "run_id", "gain")
+    assert all(nodes[path].gain >= 0.8 * gain for path, (_, gain) in zip(("", "L", "R"), best, strict=True))
 
 
 def test_deep_tree(spark, medium_dir, examples):
