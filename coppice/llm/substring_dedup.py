@@ -6,6 +6,7 @@ intervals of words, which are cut from its text.
 
 A scan task settles what it can among its own texts and sends on only its firsts, as one row of arrays per bucket. A
 bucket in turn keeps nothing but its firsts so far. So a passage that a third of all documents share fills no task.
+The texts themselves are shuffled only if the runs of repeats are too many to broadcast.
 """
 
 from collections.abc import Iterator
@@ -31,6 +32,7 @@ from coppice.llm.frames import (
     with_fields,
 )
 from coppice.llm.words import Spans, Texts, begins_run, bounds_of, covered, marked_runs, mix, ranges, rolling_hashes
+from coppice.operators.skew import broadcast_if_small
 
 WINDOW_WORDS = 50
 # Text per bucket. A window's bucket comes from a second hash, so its 64-bit hash meets only about a million others,
@@ -84,7 +86,7 @@ def remove_repeated_passages(
     key, starts, ends = map(private_name, ("key", "starts", "ends"))
     repeats = stored(_repeated_windows(docs, window, bucket_bytes), "repeated_windows").toDF(key, starts, ends)
     cut = text_function(partial(_cut, window), _RESULT)(text_bytes(), starts, ends)
-    marked = docs.join(repeats, F.col("doc_id") == F.col(key), "left")
+    marked = docs.join(broadcast_if_small(repeats), F.col("doc_id") == F.col(key), "left")
     return with_fields(marked, cut).withColumn("kept_text", F.col("kept_text").cast("string")).drop(key, starts, ends)
 
 
