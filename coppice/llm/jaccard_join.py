@@ -3,12 +3,12 @@
 Every link is decided on full n-gram sets, yet no pair ever becomes a row, so groups of copies stay cheap:
 
 1. Documents with the same n-grams are collapsed into one *set*, named by its least ``doc_id``.
-2. Sets are shuffled on their band keys. Each learns the *leader*, the least member, of each of its buckets. Two
-   sets are candidates if they have the same leader in some band. Only candidates' n-grams are ever shuffled.
-3. Each candidate is compared with its least leader. Jaccard distance is a metric, so those within half the allowed
-   distance of one leader are all linked to each other. They form a *core*, whose links are counted, not compared.
-4. The remaining pairs are compared among the followers of each leader, in *tiles* of bounded size. A pair belongs to
-   the leader of the first band that it shares, so it counts once. A tile returns one row per linked member.
+2. Sets are shuffled on their band keys. Each learns the *leader*, the most central member, of each of its buckets.
+   Two sets are candidates if they have the same leader in some band. Only candidates' n-grams are ever shuffled.
+3. Each candidate is compared with its *anchor*, the most central of its leaders. Jaccard distance is a metric, so
+   those within half the allowed distance of one anchor are all linked to each other. They form a *core*, whose links
+   are counted, not compared.
+4. The remaining pairs are compared in ``tiles`` of bounded size, which return one row per linked member.
 5. Classes are the connected components of the links.
 """
 
@@ -16,21 +16,18 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.llm.components import least_connected
-from coppice.llm.frames import flat_values, list_array, list_lengths, stored, text_bytes, text_function
-from coppice.llm.minhash import Banding, overlaps, shingle_hashes
+from coppice.llm.frames import list_array, stored, text_bytes, text_function
+from coppice.llm.minhash import Banding, shingle_hashes
+from coppice.llm.tiles import compare_tiles, deal_tiles
 from coppice.llm.words import Spans, Texts, begins_run, bounds_of, mix
 from coppice.operators.skew import broadcast_if_small, join_lookup, salt_both
 from coppice.sources.folders import temporary_folder
 
-# A set loads a tile with its n-grams and this much besides, which bounds the pairs of a tile of short texts.
-_LOAD_PER_SET = 400
 _SETS_PER_SALT = 2000
-_LEFT_SETS_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -60,7 +57,7 @@ class JaccardJoin:
 
     def drop_duplicates(self, docs: DataFrame) -> DataFrame:
         """Keep one row of each class, that with the least ``doc_id``. Rows with a null id all stay."""
-        # No links are counted here, so a core need only be connected: it can take in all that are linked to its leader.
+        # No links are counted here, so a core need only be connected: it can take in all that are linked to its anchor.
         classes = self._classes(docs, core_similarity=self._ratio)
 
         def matching(condition: str, how: str) -> DataFrame:
@@ -85,7 +82,8 @@ class JaccardJoin:
             sets = stored(_distinct_sets(sketches), "sets", folder)
             candidates = stored(self._with_ngrams(_candidates(sets, folder), docs), "candidates", folder)
             cores = stored(_cores(candidates, core_similarity), "cores", folder)
-            links = stored(self._links(self._tiles(candidates, cores, folder)), "links", folder)
+            tiles = deal_tiles(candidates, cores, self._ratio, self.block_load, folder)
+            links = stored(compare_tiles(tiles, self._ratio), "links", folder)
             edges = cores.select("doc_id", "core").union(links.select("doc_id", "least"))
             linked = stored(_linked_sets(sets, cores, links, least_connected(edges, folder)), "linked", folder)
             classes = join_lookup(sketches.drop("bands"), linked, "digest", "doc_id").select(
@@ -131,66 +129,6 @@ class JaccardJoin:
             .dropDuplicates(["doc_id", "digest"])
         )
 
-    def _tiles(self, candidates: DataFrame, cores: DataFrame, folder: str) -> DataFrame:
-        """Deal each leader's followers into blocks, and send a block to every tile, or pair of blocks, that it is in.
-
-        Followers outside the leader's largest core go to the first, *mixed* blocks only. Two blocks after those hold
-        nothing but that core and need no tile; a leader with a single core needs none at all.
-        """
-        seats = cores.withColumn("leader", F.explode(F.array_distinct("leaders")))
-        layouts = (
-            seats.groupBy("leader", "core")
-            .agg(F.sum("load").alias("load"))
-            .groupBy("leader")
-            .agg(
-                F.max_by("core", "load").alias("main_core"),
-                F.ceil((F.sum("load") - F.max("load")) / self.block_load).alias("mixed_blocks"),
-                F.ceil(F.max("load") / self.block_load).alias("core_blocks"),
-            )
-            .where("mixed_blocks > 0")
-        )
-        layouts = stored(layouts, "layouts", folder)
-        seats = cores.join(candidates.select("doc_id", "ngrams"), "doc_id")
-        seats = seats.withColumn("leader", F.explode(F.array_distinct("leaders")))
-        mixed, every = F.col("mixed_blocks"), F.greatest("mixed_blocks", "core_blocks")
-        choices = F.when(F.col("core") == F.col("main_core"), every).otherwise(mixed)
-        partners = F.when(F.col("block") < mixed, every).otherwise(mixed)
-        return (
-            join_lookup(seats, layouts, "leader", "doc_id", "inner")
-            .withColumn("block", F.pmod(F.xxhash64("doc_id"), choices))
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-            .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-            .select("leader", "low_block", "high_block", "block", "doc_id", "copies", "core", "leaders", "ngrams")
-        )
-
-    def _links(self, tiles: DataFrame) -> DataFrame:
-        def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-            return _compare(tile, self._ratio, *(part.as_py() for part in key))
-
-        by_tile = tiles.groupBy("leader", "low_block", "high_block")
-        return by_tile.applyInArrow(compare, "doc_id long, links long, least long")
-
-
-def _compare(tile: pa.Table, threshold: Fraction, leader: int, low_block: int, high_block: int) -> pa.Table:
-    """Count each member's links within one tile, and name the least member that those links lead to."""
-    ids, blocks, copies, cores = (tile[name].to_numpy() for name in ("doc_id", "block", "copies", "core"))
-    left, right = np.flatnonzero(blocks == low_block), np.flatnonzero(blocks == high_block)
-    leaders = flat_values(tile["leaders"]).reshape(len(ids), -1)
-    linked = _first_meet_under(leader, leaders[left], leaders[right]) & (cores[left, None] != cores[right])
-    if low_block == high_block:
-        linked = np.triu(linked)
-    open_left, open_right = linked.any(1), linked.any(0)
-    left, right, linked = left[open_left], right[open_right], linked[open_left][:, open_right]
-    if linked.size:
-        sizes = list_lengths(tile["ngrams"])
-        both = overlaps(flat_values(tile["ngrams"]), sizes, left, right)
-        linked &= both * threshold.denominator >= (sizes[left, None] - both + sizes[right]) * threshold.numerator
-    rows, columns = np.nonzero(linked)
-    ends, other_ends = np.append(left[rows], right[columns]), np.append(right[columns], left[rows])
-    links = np.zeros_like(copies)
-    np.add.at(links, ends, copies[other_ends])
-    return pa.table({"doc_id": ids, "links": links, "least": _least_reachable(ids, ends, other_ends)}).filter(links > 0)
-
 
 def _digests(hashes: np.ndarray, shingles: Spans) -> list[str | None]:
     """128 bits that tell each text's bag of n-grams from any other; None for a text without words."""
@@ -204,52 +142,44 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _candidates(sets: DataFrame, folder: str) -> DataFrame:
-    """The sets that share a bucket, each with its ``leaders`` by band. A set that is alone in a band leads itself."""
+    """The sets that share a bucket, with their ``leaders`` by band and ``anchor``. Alone in a band, a set leads itself.
+
+    A set is the more central the fuller its buckets are. Among edited copies that is the original, or the copy closest
+    to it, which so leads the group in most bands and has most of it in its core.
+    """
     entries = sets.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("members"))
-    buckets = stored(buckets.where("members > 1").drop("members"), "buckets", folder)
-    shared = (
-        join_lookup(entries, buckets, "bucket", "doc_id", "inner")
+    sizes = stored(entries.groupBy("bucket").count().where("count > 1"), "bucket_sizes", folder)
+    remoteness = -F.sum("count").over(Window.partitionBy("doc_id"))
+    entries = join_lookup(entries, sizes, "bucket", "doc_id", "inner").withColumn("remoteness", remoteness)
+    entries = stored(entries.drop("count"), "shared_entries", folder)
+    by_bucket = entries.groupBy("bucket").agg(F.min(F.struct("remoteness", "doc_id")).alias("leader"))
+    led = (
+        join_lookup(entries, stored(by_bucket, "leaders", folder), "bucket", "doc_id", "inner")
         .groupBy("doc_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("band", "leader"))).alias("shared"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("band", "leader.doc_id"))).alias("by_band"),
+            F.min("leader")["doc_id"].alias("anchor"),
+        )
     )
-    leaders = F.transform("bands", lambda _, band: F.coalesce(F.try_element_at("shared", band), F.col("doc_id")))
-    followers = sets.join(shared, "doc_id").select("doc_id", "digest", "copies", leaders.alias("leaders"))
+    leaders = F.transform("bands", lambda _, band: F.coalesce(F.try_element_at("by_band", band), F.col("doc_id")))
+    followers = sets.join(led, "doc_id").select("doc_id", "digest", "copies", "anchor", leaders.alias("leaders"))
     return stored(followers, "followers", folder)
 
 
 def _cores(candidates: DataFrame, similarity: Fraction) -> DataFrame:
-    """Each candidate's ``core``: its least leader if it has this similarity to that, else itself."""
-    followers = candidates.withColumn("anchor", F.array_min("leaders"))
+    """Each candidate's ``core``: its anchor if it has this similarity to that, else itself."""
     anchors = candidates.selectExpr("doc_id AS anchor", "ngrams AS anchor_ngrams")
-    followers, anchors = salt_both(followers, anchors, "anchor", "doc_id", _SETS_PER_SALT)
+    followers, anchors = salt_both(candidates, anchors, "anchor", "doc_id", _SETS_PER_SALT)
     either = F.size("ngrams") - F.col("both") + F.size("anchor_ngrams")
     is_close = F.col("both") * similarity.denominator >= either * similarity.numerator
     return (
         followers.join(anchors, ["anchor", "salt"])
         .withColumn("both", F.size(F.array_intersect("ngrams", "anchor_ngrams")).cast("long"))
         .withColumn("core", F.when(is_close, F.col("anchor")).otherwise(F.col("doc_id")))
-        .select("doc_id", "copies", "leaders", "core", (F.size("ngrams") + _LOAD_PER_SET).alias("load"))
+        .select("doc_id", "copies", "leaders", "anchor", "core", F.size("ngrams").alias("size"))
     )
 
 
-def _first_meet_under(leader: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Which pairs share a bucket, and have this leader in the first band in which they do."""
-    owned = np.zeros((len(left), len(right)), bool)
-    for first in range(0, len(left), _LEFT_SETS_AT_ONCE):
-        some = left[first : first + _LEFT_SETS_AT_ONCE]
-        meet = some[:, None] == right
-        owned[first : first + len(some)] = meet.any(2) & (np.take_along_axis(some, meet.argmax(2), 1) == leader)
-    return owned
-
-
-def _least_reachable(ids: np.ndarray, ends: np.ndarray, other_ends: np.ndarray) -> np.ndarray:
-    least = ids.copy()
-    while (least[other_ends] < least[ends]).any():
-        np.minimum.at(least, ends, least[other_ends])
-    return least
-
-
 def _linked_sets(sets: DataFrame, cores: DataFrame, links: DataFrame, components: DataFrame) -> DataFrame:
     """Class and number of links by digest, for the sets whose documents have any link."""
     core_sizes = cores.groupBy("core").agg(F.sum("copies").alias("core_size"))

@@ -6,9 +6,11 @@ from random import Random
 import numpy as np
 import pytest
 
+from coppice.llm import jaccard_join
 from coppice.llm.components import least_connected
 from coppice.llm.jaccard_join import JaccardJoin
 from coppice.llm.minhash import Banding, shingle_hashes
+from coppice.llm.tiles import compare_tiles
 from coppice.llm.words import Texts
 from coppice.operators import skew
 from coppice.sources.tables import small_table
@@ -30,7 +32,8 @@ def mixed_corpus() -> list[tuple[int, str | None]]:
         chain.append(edited(chain[-1], 2, random))
     group = [edited(prose(1, 200), random.randrange(5), random) for _ in range(90)]
     at_threshold = [prose(4, length) for length in (104, 84, 83)]
-    with_passage = [shared + prose(100 + no, 15) for no in range(30)]
+    with_passage = [shared + prose(100 + no, no) for no in range(2, 40)]
+    with_passage += [[*words, "too"] for words in with_passage[::5]]
     long = [prose(5, 30_000), edited(prose(5, 30_000), 300, random)]
     texts = [" ".join(words) for words in chain + group + group[:20] + at_threshold + with_passage + long]
     texts += [*ODD_TEXTS, *ODD_TEXTS, "two\nwords"]
@@ -67,11 +70,17 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, monkeypatch, spread_o
     assert rows_of(join.classes(corpus(spark, rows)), "doc_id", "class_id", "n_links") == by_all_pairs(rows)
 
 
-def test_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch):
-    compared, links = [], JaccardJoin._links
-    monkeypatch.setattr(JaccardJoin, "_links", lambda self, tiles: compared.append(tiles.count()) or links(self, tiles))
-    docs = corpus(spark, [(no, " ".join([*prose(1, 100), f"stamp{no}"])) for no in range(3000)])
-    assert rows_of(JaccardJoin().classes(docs).groupBy("class_id", "n_links").count()) == [(0, 2999, 3000)]
+def test_crowds_of_close_copies_and_of_a_common_passage_need_no_comparing(spark, monkeypatch):
+    def count_and_compare(tiles, threshold):
+        compared.append(tiles.count())
+        return compare_tiles(tiles, threshold)
+
+    compared = []
+    monkeypatch.setattr(jaccard_join, "compare_tiles", count_and_compare)
+    copies = [[*prose(1, 100), f"stamp{no}"] for no in range(3000)]
+    quoting = [prose(2, 104) + prose(no, 30, 10**6) for no in range(3000)]
+    classes = JaccardJoin(block_load=50_000).classes(corpus(spark, enumerate(map(" ".join, copies + quoting))))
+    assert rows_of(classes, "class_id", "n_links") == [(0, 2999)] * 3000 + [(no, 0) for no in range(3000, 6000)]
     assert compared == [0]
 
 
