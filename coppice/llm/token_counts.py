@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coppice.llm.frames import per_worker, text_bytes, text_function, text_slices, with_fields
 from coppice.llm.pretokens import Encoder, TokenizerFile
-from coppice.llm.words import Spans, Texts
+from coppice.llm.words import Spans, Texts, begins_run
 
 TABLE_SLOTS = 2**17
-CACHE_ENTRIES = 2**19
-_LONGEST_REMEMBERED = 64
+CACHE_SLOTS = 2**22
+_LONGEST_IN_TABLE = 64
 _ELECTION_BYTES = 2**22
 _TABLES_PER_MERGE = 40
 _TABLE_ROW = "hashes array<long>, lengths array<short>, leads array<long>"
@@ -76,34 +76,37 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, table: LengthTable)
 
 
 class _Tiers:
-    """One worker's table, cache and tokenizer."""
+    """One worker's table, cache and tokenizer. In the cache, a slot belongs to the pre-token that missed it last."""
 
     def __init__(self, suffix: str, content: bytes, hashes: np.ndarray, lengths: np.ndarray):
-        self.encoder, self.hashes, self.lengths = Encoder(suffix, content), hashes, lengths
-        self.cache: dict[bytes, int] = {}
+        self.encoder, self.table = Encoder(suffix, content), (hashes, lengths)
+        self.cache = np.zeros(CACHE_SLOTS, np.int64), np.full(CACHE_SLOTS, -1, np.int32)
 
     def count(self, texts: Texts) -> np.ndarray:
         parts = self.encoder.pretokens(texts)
         hashes = texts.hashes(parts).view(np.int64)
-        slots = hashes % len(self.hashes)
-        lengths = self.lengths[slots].astype(np.int64)
-        missed = np.flatnonzero((self.hashes[slots] != hashes) | (lengths < 0))
-        lengths[missed] = self.through_cache(texts, parts, missed)
+        lengths, missed = _look_up(hashes, *self.table)
+        lengths[missed] = self.through_cache(hashes[missed], texts, parts, missed)
         return parts.sum_by_text(lengths)
 
-    def through_cache(self, texts: Texts, parts: Spans, chosen: np.ndarray) -> list[int]:
-        wanted = texts.pieces(parts.starts[chosen], parts.ends[chosen])
-        if len(self.cache) > CACHE_ENTRIES:
-            self.cache.clear()
-        new = list({part for part in wanted if part not in self.cache})
-        self.cache.update(zip(new, self.encoder.lengths(new)))
-        lengths = [self.cache[part] for part in wanted]
-        for part in new:
-            if len(part) > _LONGEST_REMEMBERED:
-                del self.cache[part]
+    def through_cache(self, hashes: np.ndarray, texts: Texts, parts: Spans, part_nos: np.ndarray) -> np.ndarray:
+        lengths, missed = _look_up(hashes, *self.cache)
+        new_hashes, firsts, places = np.unique(hashes[missed], return_index=True, return_inverse=True)
+        new = part_nos[missed[firsts]]
+        new_lengths = np.array(self.encoder.lengths(texts.pieces(parts.starts[new], parts.ends[new])), np.int32)
+        for stored, values in zip(self.cache, (new_hashes, new_lengths)):
+            stored[new_hashes % len(stored)] = values
+        lengths[missed] = new_lengths[places]
         return lengths
 
 
+def _look_up(wanted: np.ndarray, hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The length in each wanted hash's slot, and the positions of those that the slot doesn't hold."""
+    slots = wanted % len(hashes)
+    found = lengths[slots].astype(np.int32)
+    return found, np.flatnonzero((hashes[slots] != wanted) | (found < 0))
+
+
 def _share(spark: SparkSession, tokenizer: TokenizerFile, table: LengthTable) -> Broadcast:
     return spark.sparkContext.broadcast({**vars(tokenizer), "hashes": table.hashes, "lengths": table.lengths})
 
@@ -114,16 +117,23 @@ def _elect(shared: Broadcast, slot_count: int, batches: Iterator[pa.RecordBatch]
         for _, texts in text_slices(batch["text"], _ELECTION_BYTES):
             parts = tiers.encoder.pretokens(texts)
             hashes = texts.hashes(parts).view(np.int64)
-            hashes, firsts, counts = np.unique(hashes, return_index=True, return_counts=True)
-            standing = np.flatnonzero((counts > 1) & ((parts.ends - parts.starts)[firsts] <= _LONGEST_REMEMBERED))
-            standing = standing[np.argsort(-counts[standing])]
-            slots, strongest = np.unique(hashes[standing] % slot_count, return_index=True)
-            standing = standing[strongest]
-            won = table.vote(slots, hashes[standing], counts[standing])
-            table.lengths[slots[won]] = tiers.through_cache(texts, parts, firsts[standing[won]])
+            part_nos, counts = _candidates(hashes, parts, slot_count)
+            winners = part_nos[table.vote(hashes[part_nos] % slot_count, hashes[part_nos], counts)]
+            table.lengths[hashes[winners] % slot_count] = tiers.through_cache(hashes[winners], texts, parts, winners)
     yield _as_row(table)
 
 
+def _candidates(hashes: np.ndarray, parts: Spans, slot_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """One occurrence and the count of each slot's commonest pre-token, among the short ones that come twice."""
+    order = np.argsort(hashes)
+    firsts = np.flatnonzero(begins_run(hashes[order]))
+    part_nos, counts = order[firsts], np.diff(firsts, append=len(order))
+    standing = np.flatnonzero((counts > 1) & (parts.ends[part_nos] - parts.starts[part_nos] <= _LONGEST_IN_TABLE))
+    standing = standing[np.argsort(-counts[standing])]
+    standing = standing[np.unique(hashes[part_nos[standing]] % slot_count, return_index=True)[1]]
+    return part_nos[standing], counts[standing]
+
+
 def _merged(rows: Iterable[pa.RecordBatch], slot_count: int) -> LengthTable:
     table = LengthTable.empty(slot_count)
     for batch in rows:

@@ -41,7 +41,7 @@ def test_counts_equal_those_of_whole_texts(spark, monkeypatch, name):
 
 
 def test_counting_needs_no_shuffle_and_neither_tier(spark, monkeypatch):
-    monkeypatch.setattr(token_counts, "CACHE_ENTRIES", 0)
+    monkeypatch.setattr(token_counts, "CACHE_SLOTS", 1)
     tokenizer = TokenizerFile.read("piece_bpe_32k.model")
     counted = count_tokens(spark.range(3).selectExpr("'a tall tree' AS text"), tokenizer, LengthTable.empty(1))
     assert "Exchange" not in executed_plan(counted)
