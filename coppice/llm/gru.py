@@ -24,6 +24,8 @@ class ByteGru(NamedTuple):
         """Random weights. The update gates start more or less shut, so units remember over different distances."""
         inputs = random.normal(0, 0.1, (3, 2, _SYMBOLS, units))
         inputs[1] += np.linspace(-1.5, 1, units)
+        # Padding shuts the update gates so far that no gradient opens them: a short window is read as if it had none.
+        inputs[1, :, PADDING] = -100
         recurrent = random.normal(0, 0.5 / np.sqrt(units), (3, 2, units, units))
         output = random.normal(0, 1 / np.sqrt(units), (2, classes, units))
         return cls(*(weights.astype(dtype) for weights in (inputs, recurrent, output, np.zeros((classes, 1)))))

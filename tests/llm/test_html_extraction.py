@@ -94,9 +94,10 @@ def test_odd_pages(spark):
         (5, "https://long.example.com/", marked_up(long)),
         (6, "https://only.example.com/", f"<div><a href=/>Up</a></div><div>{marked_up(article(1))}</div>{remarks}"),
         (7, "https://text.example.com/", "1 < 2, and no markup"),
+        *[(8, "https://void.example.com/", None)] * 2,
     ]
     pages = with_clashing(small_table(spark, rows, PAGE_SCHEMA), "text", "host", "group", "blocks")
-    expected = [[], article(4), article(8), [], [], long, article(1), ["1 < 2, and no markup"]]
+    expected = [[], article(4), article(8), [], [], long, article(1), ["1 < 2, and no markup"], [], []]
     assert rows_of(extract_main_text(pages), "page_id", "url", "text") == [
         (page_id, url, "\n\n".join(blocks)) for (page_id, url, _), blocks in zip(rows, expected)
     ]

@@ -50,6 +50,12 @@ def test_gradients_equal_finite_differences():
         weights += nudge
 
 
+def test_padding_changes_nothing(model):
+    short = np.frombuffer(b"kal mortin", np.uint8).astype(int)[:, None]
+    padded = np.pad(short, [(0, 30), (0, 0)], constant_values=PADDING)
+    assert model.network.probabilities(padded)[: len(short)] == pytest.approx(model.network.probabilities(short))
+
+
 def test_unseen_texts_are_identified_from_all_their_bytes(spark, model):
     expected = [(sentence(lang, 1000 + seed, 8), lang) for lang in SYLLABLES for seed in range(20)]
     expected += [(sentence("bb", 7).upper(), "bb"), (sentence("aa", 1, 5000) + sentence("bb", 2, 20_000), "bb")]
