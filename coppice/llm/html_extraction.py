@@ -6,10 +6,11 @@ if its place in the markup nearly always holds repeated text, as a slot for chan
 articles happen to share is neither, and stays. What is left are the unique runs. Repetition cannot tell a reader's
 comment from the article, nor anything about a host's only page, so the markup then takes out what it names as such.
 
-Pages are parsed where they are read and only their blocks are shuffled, once. A host that is too large for one suffix
-array is dealt at random into groups; the tests above are shares of pages, which such a group has as the host does.
+Pages are parsed where they are read and only their blocks are shuffled, once and compressed. A host that is too large
+for one suffix array is dealt at random into groups of some hundred pages, each of which has the host's shares of pages.
 """
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,7 +34,7 @@ _PAGES_AGAINST_MARKUP = 4
 # An element around the headline is the article if it holds this much of the page's unique text.
 _ARTICLE_SHARE = 0.2
 
-_BLOCK = "text string, path long, parent int, joint int, mark int, is_headline boolean, is_link boolean"
+_MARKUP = "path long, parent int, joint int, mark int, is_headline boolean, is_link boolean"
 _RESULT = "page_id long, url string, text string, repeated_chars long, marked_chars long"
 
 
@@ -60,19 +61,22 @@ def extract_main_text(
     def extract(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_extract(group, bool(key[0].as_py()), min_tokens) for group in _gathered(batches, 4 * group_bytes))
 
-    blocks = text_function(_parse, f"blocks array<struct<{_BLOCK}>>")("html")["blocks"].alias("blocks")
+    blocks = text_function(_parse, f"texts binary, markup array<struct<{_MARKUP}>>")("html").alias("blocks")
     return (
         pages.select("host", F.hash("page_id", "url", "html").alias("draw"), "page_id", "url", blocks)
         .join(broadcast_if_small(large_hosts), "host", "left")
-        .select("host", F.pmod("draw", F.coalesce("groups", F.lit(1))).alias("group"), "page_id", "url", "blocks")
+        .select("host", F.pmod("draw", F.coalesce("groups", F.lit(1))).alias("group"), "page_id", "url", "blocks.*")
         .groupBy("host", "group")
         .applyInArrow(extract, _RESULT)
     )
 
 
 def _parse(pages: Texts) -> dict:
-    decoded = (page.decode("utf-8-sig", "replace") for page in pages.pieces(pages.starts, pages.ends))
-    return {"blocks": [page_blocks(page) for page in decoded]}
+    parsed = [page_blocks(page.decode("utf-8-sig", "replace")) for page in pages.pieces(pages.starts, pages.ends)]
+    return {
+        "texts": [zlib.compress("\n".join(block.text for block in blocks).encode()) for blocks in parsed],
+        "markup": [[block[1:] for block in blocks] for blocks in parsed],
+    }
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -87,9 +91,10 @@ def _gathered(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa
 
 
 def _extract(group: pa.RecordBatch, has_host: bool, min_tokens: int) -> pa.RecordBatch:
-    flat = group["blocks"].flatten()
-    blocks = Block(*(flat.field(name).to_numpy(zero_copy_only=False) for name in Block._fields))
-    pages = Spans(np.arange(len(flat)), np.arange(len(flat)) + 1, bounds_of(list_lengths(group["blocks"])))
+    lines = [line for packed in group["texts"].to_pylist() for line in zlib.decompress(packed).decode().splitlines()]
+    flat = group["markup"].flatten()
+    blocks = Block(np.array(lines, object), *(field.to_numpy(zero_copy_only=False) for field in flat.flatten()))
+    pages = Spans(np.arange(len(flat)), np.arange(len(flat)) + 1, bounds_of(list_lengths(group["markup"])))
     chars = np.fromiter(map(len, blocks.text), np.int64, len(flat))
     repeated = _boilerplate(blocks, pages, min_tokens) if has_host and len(group) > 1 else np.zeros(len(flat), bool)
     kept, texts = ~repeated & (blocks.mark != FURNITURE), []
