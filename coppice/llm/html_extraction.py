@@ -7,7 +7,7 @@ articles happen to share is neither, and stays. What is left are the unique runs
 comment from the article, nor anything about a host's only page, so the markup then takes out what it names as such.
 
 Pages are parsed where they are read and only their blocks are shuffled, once and compressed. A host that is too large
-for one suffix array is dealt at random into groups of some hundred pages, each of which has the host's shares of pages.
+for one suffix array is dealt at random into groups of some hundred pages, in each of which its template shows.
 """
 
 import zlib
@@ -166,7 +166,8 @@ def _boilerplate(blocks: Block, pages: Spans, min_tokens: int) -> np.ndarray:
     needed = np.where(in_article, _PAGES_AGAINST_MARKUP, 2)
     boilerplate = is_repeated & (slot_pages[slots] >= needed) | is_everywhere & (page_count >= needed)
     # Where nearly all article text would go, the pages are versions of one article rather than fillings of a template.
-    are_versions = words.counts[boilerplate & in_article].sum() >= _NEARLY_ALL * words.counts[in_article].sum()
+    body_words = words.counts * (in_article & ~blocks.is_headline)
+    are_versions = body_words[boilerplate].sum() >= _NEARLY_ALL * body_words.sum()
     return boilerplate & ~(in_article & (blocks.is_headline | are_versions))
 
 
