@@ -6,35 +6,37 @@ if its place in the markup nearly always holds repeated text, as a slot for chan
 articles happen to share is neither, and stays. What is left are the unique runs. Repetition cannot tell a reader's
 comment from the article, nor anything about a host's only page, so the markup then takes out what it names as such.
 
-Pages are parsed where they are read and only their blocks are shuffled, once and compressed. A host that is too large
-for one suffix array is dealt at random into groups of some hundred pages, in each of which its template shows.
+Pages are parsed where they are read and only their blocks are shuffled, compressed. A host that is too large for one
+suffix array is dealt into groups of some hundred pages, whose counts ``large_hosts`` adds up to the same result.
 """
 
+import hashlib
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from coppice.llm.frames import list_lengths, stored, text_bytes, text_function
+from coppice.llm.frames import stored, text_bytes, text_function
+from coppice.llm.host_template import PageGroup
 from coppice.llm.html_blocks import ARTICLE, FURNITURE, Block, page_blocks
-from coppice.llm.suffix_array import widest_spread
-from coppice.llm.words import GOLDEN, Spans, Texts, bounds_of, mix
+from coppice.llm.large_hosts import LargeHosts
+from coppice.llm.words import Texts
 from coppice.operators.skew import broadcast_if_small
+from coppice.sources.folders import scratch_folder
 
 MIN_REPEAT_TOKENS = 5
 GROUP_BYTES = 2**22
 # A page weighs this much besides its HTML, which bounds the pages of a group too.
 _BYTES_PER_PAGE = 2**13
-_NEARLY_ALL = 0.8
-# Text that the markup calls the article's is only overruled by this many pages.
-_PAGES_AGAINST_MARKUP = 4
 # An element around the headline is the article if it holds this much of the page's unique text.
 _ARTICLE_SHARE = 0.2
 
 _MARKUP = "path long, parent int, joint int, mark int, is_headline boolean, is_link boolean"
+_PARSED = f"content long, texts binary, markup array<struct<{_MARKUP}>>"
 _RESULT = "page_id long, url string, text string, repeated_chars long, marked_chars long"
 
 
@@ -46,7 +48,8 @@ def extract_main_text(
     Blocks keep their order and are joined by two line feeds. ``repeated_chars`` counts the text removed as repeated,
     and ``marked_chars`` what the markup ruled out beyond that. Null HTML, or a page without main text, gives an empty
     text. A page whose URL is null or has no host is judged by its markup alone. Pages with the same content count as
-    one, so a repeated row does not make its own text boilerplate. Other columns are ignored.
+    one, so a repeated row does not make its own text boilerplate. Other columns are ignored. ``group_bytes`` bounds
+    the pages that a task holds and changes no result.
     """
     host = F.regexp_extract(F.lower("url"), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)", 1)
     pages = pages.select(
@@ -56,24 +59,37 @@ def extract_main_text(
         F.coalesce(host, F.lit("")).alias("host"),
     )
     groups = F.ceil(F.sum(F.zeroifnull(F.octet_length("html")) + _BYTES_PER_PAGE) / group_bytes).alias("groups")
-    large_hosts = stored(pages.groupBy("host").agg(groups).where("groups > 1"), "large_hosts")
+    divided = stored(pages.groupBy("host").agg(groups).where("groups > 1"), "divided_hosts")
+    pages = pages.join(broadcast_if_small(divided), "host", "left").fillna({"groups": 1})
+    is_large, gather = F.expr("groups > 1 AND host != ''"), partial(_gathered, most_bytes=4 * group_bytes)
 
     def extract(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_extract(group, bool(key[0].as_py()), min_tokens) for group in _gathered(batches, 4 * group_bytes))
-
-    blocks = text_function(_parse, f"texts binary, markup array<struct<{_MARKUP}>>")("html").alias("blocks")
-    return (
-        pages.select("host", F.hash("page_id", "url", "html").alias("draw"), "page_id", "url", blocks)
-        .join(broadcast_if_small(large_hosts), "host", "left")
-        .select("host", F.pmod("draw", F.coalesce("groups", F.lit(1))).alias("group"), "page_id", "url", "blocks.*")
-        .groupBy("host", "group")
-        .applyInArrow(extract, _RESULT)
-    )
+        for rows in gather(batches):
+            group = PageGroup(rows, min_tokens)
+            has_peers = key[0].as_py() and len(rows) > 1
+            repeated = group.boilerplate_of_whole_host() if has_peers else np.zeros(len(group.blocks.text), bool)
+            yield pa.record_batch(_main_texts(group, repeated))
+
+    extracted = _parsed_groups(pages.where(~is_large)).applyInArrow(extract, _RESULT)
+    if divided.where(is_large).isEmpty():
+        return extracted
+    folder = scratch_folder(pages.sparkSession, "large_hosts")
+    large_hosts = LargeHosts(_parsed_groups(pages.where(is_large)), gather, min_tokens, folder)
+    return extracted.union(large_hosts.apply(_main_texts, _RESULT))
+
+
+def _parsed_groups(pages: DataFrame) -> GroupedData:
+    number = F.pmod(F.hash("page_id", "url", "html"), "groups").alias("number")
+    parsed = text_function(_parse, _PARSED)("html").alias("parsed")
+    pages = pages.select("host", number, "page_id", "url", F.xxhash64("html").alias("variant"), parsed)
+    return pages.select("*", "parsed.*").drop("parsed").groupBy("host", "number")
 
 
 def _parse(pages: Texts) -> dict:
     parsed = [page_blocks(page.decode("utf-8-sig", "replace")) for page in pages.pieces(pages.starts, pages.ends)]
+    contents = (" ".join(block.text for block in blocks if block.mark != FURNITURE) for blocks in parsed)
     return {
+        "content": np.frombuffer(b"".join(hashlib.sha256(text.encode()).digest()[:8] for text in contents), "<i8"),
         "texts": [zlib.compress("\n".join(block.text for block in blocks).encode()) for blocks in parsed],
         "markup": [[block[1:] for block in blocks] for blocks in parsed],
     }
@@ -86,29 +102,27 @@ def _gathered(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa
         if sum(each.nbytes for each in held) > most_bytes:
             yield pa.concat_batches(held)
             held = []
-        held.append(batch)
+        texts = pa.array(map(zlib.decompress, batch["texts"].to_pylist()), pa.large_binary())
+        held.append(batch.drop_columns("texts").append_column("texts", texts))
     yield pa.concat_batches(held)
 
 
-def _extract(group: pa.RecordBatch, has_host: bool, min_tokens: int) -> pa.RecordBatch:
-    lines = [line for packed in group["texts"].to_pylist() for line in zlib.decompress(packed).decode().splitlines()]
-    flat = group["markup"].flatten()
-    blocks = Block(np.array(lines, object), *(field.to_numpy(zero_copy_only=False) for field in flat.flatten()))
-    pages = Spans(np.arange(len(flat)), np.arange(len(flat)) + 1, bounds_of(list_lengths(group["markup"])))
-    chars = np.fromiter(map(len, blocks.text), np.int64, len(flat))
-    repeated = _boilerplate(blocks, pages, min_tokens) if has_host and len(group) > 1 else np.zeros(len(flat), bool)
+def _main_texts(group: PageGroup, repeated: np.ndarray) -> dict:
+    blocks, pages = group.blocks._replace(text=np.array([*map(bytes.decode, group.blocks.text)], object)), group.pages
+    chars = np.fromiter(map(len, blocks.text), np.int64, len(blocks.text))
     kept, texts = ~repeated & (blocks.mark != FURNITURE), []
     for page in map(slice, pages.bounds, pages.bounds[1:]):
         if kept[page].any() and ARTICLE not in blocks.mark[page]:
             kept[page] &= ~blocks.is_link[page] | blocks.is_headline[page]
             kept[page] &= _main_run(chars[page] * kept[page], Block(*(field[page] for field in blocks)))
         texts.append("\n\n".join(blocks.text[page][kept[page]]))
-    found = {
+    return {
+        "page_id": group.rows["page_id"],
+        "url": group.rows["url"],
         "text": pa.array(texts, pa.string()),
         "repeated_chars": pages.sum_by_text(chars * repeated),
         "marked_chars": pages.sum_by_text(chars * ~(kept | repeated)),
     }
-    return pa.record_batch({"page_id": group["page_id"], "url": group["url"], **found})
 
 
 def _main_run(unique_chars: np.ndarray, blocks: Block) -> np.ndarray:
@@ -142,40 +156,3 @@ def _shared_depths(joints: np.ndarray, block: int) -> np.ndarray:
     """How many enclosing elements each block of a page shares with the given one, which itself gets the most."""
     before, after = np.minimum.accumulate(joints[block:0:-1])[::-1], np.minimum.accumulate(joints[block + 1 :])
     return np.concatenate([before, [joints.max() + 1], after])
-
-
-def _boilerplate(blocks: Block, pages: Spans, min_tokens: int) -> np.ndarray:
-    """Which blocks belong to the host's template. ``blocks`` has an array in each field."""
-    texts = Texts.of([text.encode() for text in blocks.text])
-    words = texts.words()
-    hashes = texts.hashes(words)
-    contents = pages.sum_by_text(words.sum_by_text(hashes, np.uint64) * (blocks.mark != FURNITURE), np.uint64)
-    distinct_contents, page_numbers = np.unique(contents, return_inverse=True)
-    block_pages, page_count = page_numbers[pages.owners], len(distinct_contents)
-    spread = _spread_of_words(hashes, words, blocks.path, block_pages, min_tokens)
-
-    def is_covered(by_pages: float) -> np.ndarray:
-        return words.sum_by_text(spread >= by_pages) >= _NEARLY_ALL * words.counts
-
-    is_repeated, is_everywhere = is_covered(2), is_covered(max(2, _NEARLY_ALL * page_count))
-    paths, slots = np.unique(blocks.path, return_inverse=True)
-    in_template = np.bincount(slots, words.counts * is_repeated) >= _NEARLY_ALL * np.bincount(slots, words.counts)
-    witnesses = np.unique((slots * page_count + block_pages)[is_repeated]) // page_count
-    slot_pages = np.bincount(witnesses, minlength=len(paths)) * in_template
-    in_article = blocks.mark == ARTICLE
-    needed = np.where(in_article, _PAGES_AGAINST_MARKUP, 2)
-    boilerplate = is_repeated & (slot_pages[slots] >= needed) | is_everywhere & (page_count >= needed)
-    # Where nearly all article text would go, the pages are versions of one article rather than fillings of a template.
-    body_words = words.counts * (in_article & ~blocks.is_headline)
-    are_versions = body_words[boilerplate].sum() >= _NEARLY_ALL * body_words.sum()
-    return boilerplate & ~(in_article & (blocks.is_headline | are_versions))
-
-
-def _spread_of_words(
-    hashes: np.ndarray, words: Spans, paths: np.ndarray, block_pages: np.ndarray, min_tokens: int
-) -> np.ndarray:
-    """``widest_spread`` of the words, in a stream where a token of its path stands before and after each block."""
-    places = np.arange(len(hashes)) + 2 * words.owners + 1
-    stream = np.repeat(mix(paths.view(np.uint64) + GOLDEN), words.counts + 2)
-    stream[places] = hashes
-    return widest_spread(stream, np.repeat(block_pages, words.counts + 2), min_tokens)[places]

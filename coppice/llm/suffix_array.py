@@ -22,21 +22,16 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
     return order
 
 
-def widest_spread(tokens: np.ndarray, pages: np.ndarray, min_length: int) -> np.ndarray:
-    """For each token, the most distinct ``pages`` that share a substring of ``min_length`` or more around it.
+def distinct_substrings(tokens: np.ndarray, pages: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """One start of each distinct substring of ``length`` that lies within a page, and how many pages have it.
 
     Suffixes that begin alike are neighbours in the suffix array. A longer substring is on no more pages than its
-    parts, so runs of suffixes with a common prefix of ``min_length`` find all of them.
+    parts, so runs of suffixes with a common prefix of ``length`` cover all longer repeats too.
     """
     order = suffix_array(tokens)
-    order = order[order + min_length <= len(tokens)]
-    first = np.logical_or.reduce([begins_run(tokens[order + offset]) for offset in range(min_length)])
-    shared = ~(first & np.roll(first, -1))
-    starts, runs = order[shared], np.cumsum(first[shared]) - 1
+    order = order[order + length <= len(tokens)]
+    order = order[pages[order] == pages[order + length - 1]]
+    first = np.logical_or.reduce([begins_run(tokens[order + offset]) for offset in range(length)])
     page_count = pages.max(initial=0) + 1
-    sightings = np.sort(runs * page_count + pages[starts])
-    run_pages = np.bincount(sightings[begins_run(sightings)] // page_count)[runs]
-    spread = np.ones(len(tokens), np.int64)
-    for offset in range(min_length):
-        spread[starts + offset] = np.maximum(spread[starts + offset], run_pages)
-    return spread
+    sightings = np.sort((np.cumsum(first) - 1) * page_count + pages[order])
+    return order[first], np.bincount(sightings[begins_run(sightings)] // page_count)

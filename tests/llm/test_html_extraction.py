@@ -65,6 +65,23 @@ def test_templates_go_and_articles_stay_whole(spark, group_bytes):
     assert all(row.repeated_chars > 0 and (row.marked_chars > 0) == (row.page_id >= 120) for row in found)
 
 
+def test_division_of_a_host_changes_nothing(spark):
+    def page(no: int) -> str:
+        """Each advert is on two pages only, and each offer differs from the others in its last word."""
+        advert, offer = " ".join(prose(-1 - no // 2, 8)), " ".join(prose(-999 - no % 40, 12))
+        return f"<div class=b>{advert}</div><div class=c>{offer} {no}</div>{marked_up(article(no))}"
+
+    pages = [("shop", page(no)) for no in range(300)]
+    pages += [("shop", f"{page(7)}<footer>Served to visitor number {no}</footer>") for no in range(40)]
+    pages += [("wiki", f"<article>{marked_up([*article(1), f'Revision {no}'])}</article>") for no in range(20)]
+    pages += [("rich", semantic_page(no)) for no in range(20)] + [("void", None)] * 20
+    rows = [(no, f"https://{host}.example.com/{no}", html) for no, (host, html) in enumerate(pages)]
+    table = small_table(spark, rows + rows[:3], PAGE_SCHEMA).repartition(3)
+    whole, divided = (rows_of(extract_main_text(table, group_bytes=size)) for size in (2**30, 50_000))
+    assert divided == whole
+    assert {row[0]: row[2] for row in whole if row[0] < 300} == {no: "\n\n".join(article(no)) for no in range(300)}
+
+
 def test_unique_run_around_the_paragraphs_is_kept_and_other_unique_text_is_not(spark):
     numbers = [no for no in range(30) if no % 4]
     rows = [(no, f"https://nested.example.com/{no}", nested_page(no)) for no in numbers]

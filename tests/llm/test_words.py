@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from coppice.llm.frames import text_slices
-from coppice.llm.suffix_array import suffix_array, widest_spread
+from coppice.llm.suffix_array import distinct_substrings, suffix_array
 from coppice.llm.words import Texts, marked_runs, rolling_hashes
 
 quickly = settings(deadline=None, database=None, derandomize=True, max_examples=150)
@@ -53,9 +53,9 @@ def test_slices_hold_every_text_whole_and_once():
 def test_suffix_array_and_its_repeats_equal_brute_force(tokens, length):
     stream, pages = np.array(tokens, np.uint64), np.arange(len(tokens)) // 7
     assert suffix_array(stream).tolist() == sorted(range(len(tokens)), key=lambda start: tokens[start:])
-
-    starts, expected = range(len(tokens) - length + 1), [1] * len(tokens)
-    for start in starts:
-        sharing = {pages[other] for other in starts if tokens[other : other + length] == tokens[start : start + length]}
-        expected[start : start + length] = [max(len(sharing), most) for most in expected[start : start + length]]
-    assert widest_spread(stream, pages, length).tolist() == expected
+    holders = {}
+    for start in range(len(tokens) - length + 1):
+        if pages[start] == pages[start + length - 1]:
+            holders.setdefault(tuple(tokens[start : start + length]), set()).add(pages[start])
+    found = [(tuple(tokens[at : at + length]), count) for at, count in zip(*distinct_substrings(stream, pages, length))]
+    assert found == sorted((substring, len(sharing)) for substring, sharing in holders.items())
