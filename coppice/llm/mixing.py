@@ -4,27 +4,28 @@ Each source is shuffled and cut into blocks of documents. Block ``k`` of a sourc
 slot ``floor(k / w)`` and is due before slot ``ceil((k + 1) / w)``. Each slot takes the released block with the earliest
 deadline, so after any number of slots ``t`` every source is less than one block away from ``w * t``.
 
-With weights as whole shares of a period, the order repeats after each period. One period is worked out beforehand and
-broadcast; documents then find their slots by arithmetic, however many there are.
+With weights as whole shares of a period, the order repeats after each period. ``pfair`` works out one period, or as
+much of it as the corpus can fill, and documents look up their blocks in that table.
 """
 
-import heapq
 import math
 from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.llm.frames import private_name, shuffle_partitions, stored
+from coppice.llm.pfair import FairOrder
 from coppice.operators.skew import broadcast_if_small
 from coppice.sources.tables import small_table
 
 BLOCK_DOCUMENTS = 4
-# Bounds the broadcast order, and is the precision to which weights are kept.
-MAX_PERIOD = 100_000
+# Weights are a parameter of the mixture and are broadcast, so more sources than this are refused.
+MAX_SOURCES = 100_000
+# The longest period whose slots fit 64 bits with room to spare.
+MAX_PERIOD = 10**18
 _CELLS_PER_TASK = 8
 
 Weights = Mapping[str | None, float]
@@ -34,12 +35,12 @@ def levelled_weights(docs: DataFrame, keep: float = 0.8, block_documents: int =
     """The most even weights that use a share ``keep`` of all blocks without repeating any.
 
     The largest sources are cut to one level and the others stay whole. A null source is a source like any other.
-    Only the ``MAX_PERIOD`` largest are listed, since no more can have a slot in a period.
     """
     if not 0 < keep <= 1:
         raise ValueError(f"The share to keep must lie above 0 and at most at 1, not at {keep}.")
     by_source = docs.groupBy(F.col("source").cast("string")).agg(F.ceil(F.count("*") / block_documents).alias("blocks"))
-    blocks = dict(by_source.orderBy(F.desc("blocks"), "source").limit(MAX_PERIOD).collect())
+    blocks = dict(by_source.limit(MAX_SOURCES + 1).collect())
+    _check_source_count(blocks)
     levels = range(max(blocks.values(), default=0) + 1)
     level = bisect_left(levels, keep * sum(blocks.values()), key=lambda at: sum(min(n, at) for n in blocks.values()))
     return {source: min(count, level) for source, count in blocks.items()}
@@ -49,6 +50,7 @@ def whole_shares(weights: Weights) -> dict[str | None, int]:
     """Each source's slots per period, by name: exact if a period of ``MAX_PERIOD`` allows it, else rounded down."""
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative.")
+    _check_source_count(weights)
     exact = {source: Fraction(str(weight)) for source, weight in weights.items() if weight > 0}
     total = sum(exact.values())
     period = min(math.lcm(*((weight / total).denominator for weight in exact.values())), MAX_PERIOD)
@@ -56,38 +58,23 @@ def whole_shares(weights: Weights) -> dict[str | None, int]:
     return {source: share for source in in_order if (share := exact[source] * period // total)}
 
 
-def earliest_deadline_order(shares: Sequence[int]) -> list[list[int]]:
-    """The slots that each source gets within a period. Equal deadlines go to the earlier source."""
-    period = sum(shares)
-    slots = [[] for _ in shares]
-    releases, ready = defaultdict(list, {0: list(range(len(shares)))}), []
-    for slot in range(period):
-        for source in releases.pop(slot, ()):
-            deadline = -(-(len(slots[source]) + 1) * period // shares[source])
-            heapq.heappush(ready, (deadline, source))
-        _, source = heapq.heappop(ready)
-        slots[source].append(slot)
-        releases[max(len(slots[source]) * period // shares[source], slot + 1)].append(source)
-    return slots
-
-
 def mix_sources(docs: DataFrame, weights: Weights, block_documents: int = BLOCK_DOCUMENTS, seed: int = 42) -> DataFrame:
     """Give every row its place in the mixture. Reads ``source``, and ``doc_id`` for the order within a source.
 
     Adds ``target_weight``; the row's ``block_no`` within its source, with that block's ``release``, ``deadline`` and
     ``slot``; ``mix_position``, by which to order the rows; and ``in_mix``. The mixture ends where a block would be
-    released that its source lacks. Later rows keep their slots, for a caller who wants all, but ``in_mix`` is false.
-    A source's last block may be short.
+    released that its source lacks. Later rows have ``in_mix`` false. They keep their slots, for a caller who wants all,
+    unless a period has more slots than the corpus has blocks; those beyond are then null. A source's last block may be
+    short.
 
-    The weight of the null source is ``weights[None]``. Rows of a source without weight, or with less than one slot
-    in a period, are not in the mix and have nulls in the other columns. Rows with equal or null ids each get their
-    own position, in no particular order among themselves. A weighted source without rows leaves the mixture empty.
-    The added columns replace any of their names.
+    The weight of the null source is ``weights[None]``. Rows of a source without weight are not in the mix and have
+    nulls in the other columns. Rows with equal or null ids each get their own position, in no particular order among
+    themselves. A weighted source without rows leaves the mixture empty. The added columns replace any of their names.
     """
     if block_documents < 1:
         raise ValueError("A block must hold at least one document.")
     spark, shares = docs.sparkSession, whole_shares(weights)
-    period, order = sum(shares.values()), earliest_deadline_order(list(shares.values()))
+    order = FairOrder(list(shares.values()))
     name, source_no, share, rank, turn, offset = map(private_name, ("name", "no", "share", "rank", "turn", "offset"))
 
     listed = [(source, no, count) for no, (source, count) in enumerate(shares.items())]
@@ -95,24 +82,23 @@ def mix_sources(docs: DataFrame, weights: Weights, block_documents: int = BLOCK_
     rows = docs.join(F.broadcast(sources), F.col("source").cast("string").eqNullSafe(F.col(name)), "left")
     rows, sizes = _with_rank(rows.fillna({source_no: -1}), source_no, F.xxhash64(F.lit(seed), "doc_id"), rank)
 
-    end = min((-(-sizes.get(no, 0) // block_documents) * period // count for _, no, count in listed), default=0)
-    turns = [(no * period + k, slot) for no, slots in enumerate(order) for k, slot in enumerate(slots)]
-    block = f"({rank} div {block_documents})"
-    slot = F.expr(f"{block} div {share} * {period} + {offset}")
+    blocks = [-(-sizes.get(no, 0) // block_documents) for no in range(len(shares))]
+    end = min((count * order.period // part for count, part in zip(blocks, order.shares)), default=0)
+    turns = stored(order.table(spark, min(order.period, sum(blocks))), "mixing_order").toDF(source_no, turn, offset)
+    block, period = f"({rank} div {block_documents})", f"{order.period}BD"
+    periods_before = f"zeroifnull({block} div {share})" if order.period <= sum(blocks) else "0"
+    slot = F.expr(f"try_cast({periods_before} * {period} + {offset} AS long)")
     return (
-        rows.join(
-            F.broadcast(small_table(spark, turns, f"{turn} long, {offset} long")),
-            F.expr(f"{turn} = {source_no} * {period} + {block} % {share}"),
-            "left",
-        )
+        rows.withColumn(turn, F.expr(f"{block} - {periods_before} * zeroifnull({share})"))
+        .join(broadcast_if_small(turns), [source_no, turn], "left")
         .withColumns(
             {
-                "target_weight": F.try_divide(share, F.lit(period)),
+                "target_weight": F.try_divide(share, F.lit(order.period)),
                 "block_no": F.when(F.col(share).isNotNull(), F.expr(block)),
-                "release": F.expr(f"{block} * {period} div {share}"),
-                "deadline": F.expr(f"(({block} + 1) * {period} + {share} - 1) div {share}"),
+                "release": F.when(slot.isNotNull(), F.expr(f"{block} * {period} div {share}")),
+                "deadline": F.when(slot.isNotNull(), F.expr(f"(({block} + 1) * {period} + {share} - 1) div {share}")),
                 "slot": slot,
-                "mix_position": slot * block_documents + F.col(rank) % block_documents,
+                "mix_position": F.try_add(F.try_multiply(slot, F.lit(block_documents)), F.col(rank) % block_documents),
                 "in_mix": F.coalesce(slot < end, F.lit(False)),
             }
         )
@@ -120,6 +106,11 @@ def mix_sources(docs: DataFrame, weights: Weights, block_documents: int = BLOCK_
     )
 
 
+def _check_source_count(weights: Weights) -> None:
+    if len(weights) > MAX_SOURCES:
+        raise ValueError(f"A mixture has at most {MAX_SOURCES} sources; map the smaller ones to common names first.")
+
+
 def _with_rank(rows: DataFrame, group: str, draw: Column, rank: str) -> tuple[DataFrame, dict[int, int]]:
     """Number each group's rows from 0 in the order of a 64-bit draw; also returns the size of each group.
 

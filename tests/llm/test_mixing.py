@@ -7,7 +7,9 @@ from random import Random
 
 import pytest
 
-from coppice.llm.mixing import MAX_PERIOD, earliest_deadline_order, levelled_weights, mix_sources, whole_shares
+from coppice.llm import mixing
+from coppice.llm.mixing import MAX_PERIOD, levelled_weights, mix_sources, whole_shares
+from coppice.llm.pfair import FairOrder
 from coppice.sources.tables import small_table
 from tests.llm.support import with_clashing
 from tests.support import rows_of
@@ -25,7 +27,9 @@ def docs(spark):
 def test_no_source_is_ever_a_block_from_its_share(seed):
     random = Random(seed)
     shares = [random.choice([1, 1, 2, 7, 50, 333]) for _ in range(random.randint(1, 12))]
-    order, period = earliest_deadline_order(shares), sum(shares)
+    period = sum(shares)
+    turns = list(FairOrder(shares).turns([0] * len(shares), 0, period))
+    order = [[slot for source, _, slot in turns if source == no] for no in range(len(shares))]
     assert sorted(slot for slots in order for slot in slots) == list(range(period))
     for share, slots in zip(shares, order):
         for given, slot in enumerate(slots):
@@ -33,6 +37,40 @@ def test_no_source_is_ever_a_block_from_its_share(seed):
             assert abs(given + 1 - Fraction(share * (slot + 1), period)) < 1
 
 
+def test_carried_counts_equal_those_of_filling_every_slot():
+    random = Random(0)
+    for _ in range(300):
+        shares = [random.choice([1, 2, 3, 7, 50, 333, random.randint(1, 999)]) for _ in range(random.randint(1, 12))]
+        order, given, start = FairOrder(shares), [0] * len(shares), 0
+        for end in sorted(random.sample(range(1, 600), random.choice([3, 40, 200]))):
+            taken = Counter(source for source, _, _ in order.turns(given, start, end))
+            expected = [had + taken[source] for source, had in enumerate(given)]
+            given, start = order.carry(given, start, end, order.free_slots(start, end)), end
+            assert given == expected
+
+
+def test_order_filled_in_stretches_equals_the_order_filled_at_once(spark):
+    order = FairOrder([1, 2, 900, 37, 411, 5])
+    assert rows_of(order.table(spark, 1000, stretch_slots=64)) == sorted(order.turns([0] * 6, 0, 1000))
+
+
+def test_weights_with_a_period_longer_than_the_corpus_are_met(docs):
+    weights = {"web": 2 / 3, "books": 1 / math.pi, None: 1e-9}
+    rows, total = mix_sources(docs, weights, block_documents=1).collect(), sum(weights.values())
+    mixed, given = sorted((row.slot, row.source) for row in rows if row.in_mix), Counter()
+    assert len(rows) == sum(SIZES.values())
+    assert [slot for slot, _ in mixed] == list(range(int(SIZES["books"] / weights["books"] * total)))
+    for slot, source in mixed:
+        given[source] += 1
+        assert all(abs(given[each] - weight / total * (slot + 1)) < 1 for each, weight in weights.items())
+
+
+def test_too_many_sources_are_refused_rather_than_left_out(docs, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_SOURCES", 3)
+    with pytest.raises(ValueError, match="at most 3 sources"):
+        levelled_weights(docs)
+
+
 def test_mixture_equals_scheduling_slot_by_slot(docs):
     rows = mix_sources(docs, WEIGHTS, block_documents=3).collect()
     weights, given, expected = {"books": Fraction(3, 10), "web": Fraction(1, 2), None: Fraction(1, 5)}, Counter(), []
@@ -79,7 +117,8 @@ def test_nothing_is_mixed_without_rows_or_weights_or_if_a_weighted_source_is_abs
 
 def test_weights_finer_than_a_period_are_rounded_down():
     assert whole_shares({"a": 0.25, "b": 0.75}) == {"a": 1, "b": 3}
-    assert whole_shares({"a": 10**9, "b": 1}) == {"a": MAX_PERIOD - 1}
+    assert whole_shares({"a": 10**9, "b": 1}) == {"a": 10**9, "b": 1}
+    assert whole_shares({"a": 10**30, "b": 1}) == {"a": MAX_PERIOD - 1}
 
 
 @pytest.mark.parametrize("weight", [-1, float("nan"), float("inf")])
