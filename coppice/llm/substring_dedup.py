@@ -41,15 +41,17 @@ BUCKET_BYTES = 2**23
 _BUCKET_BASE = np.uint64(0xD6E8FEB86659FD93)
 _SCAN_BYTES = 2**22
 
-_BUCKET_ROWS = "bucket long, hashes array<long>, doc_ids array<long>, positions array<int>"
+_BUCKET_ROWS = "bucket long, hashes array<long>, doc_ids array<long>, variants array<long>, positions array<int>"
+_RUN_ROWS = "doc_id long, variant long, starts array<int>, ends array<int>"
 _RESULT = "n_words long, n_removed long, removed array<struct<start: long, end: long>>, kept_text binary"
 
 
 class _Occurrences(NamedTuple):
-    """Windows by hash, document and number of their first word."""
+    """Windows by hash, document, variant of the document's text, and number of their first word."""
 
     hashes: np.ndarray
     doc_ids: np.ndarray
+    variants: np.ndarray
     positions: np.ndarray
 
     @classmethod
@@ -60,13 +62,16 @@ class _Occurrences(NamedTuple):
         return _Occurrences(*(values[chosen] for values in self))
 
     def firsts_and_repeats(self) -> tuple[np.ndarray, np.ndarray]:
-        """Mark one occurrence of each hash in its least document, and all occurrences in greater documents."""
+        """Mark one occurrence of each hash in each text of its least document, and all in greater documents."""
         order = np.argsort(self.hashes)
         begins = begins_run(self.hashes[order])
         groups, doc_ids = np.cumsum(begins) - 1, self.doc_ids[order]
         in_least = doc_ids == np.minimum.reduceat(doc_ids, np.flatnonzero(begins))[groups]
         firsts, repeats = np.zeros((2, len(order)), bool)
-        firsts[order[in_least][begins_run(groups[in_least])]] = True
+        least, groups = order[in_least], groups[in_least]
+        if self.variants.any():
+            least = least[np.lexsort((self.variants[least], groups))]
+        firsts[least[begins_run(groups) | begins_run(self.variants[least])]] = True
         repeats[order[~in_least]] = True
         return firsts, repeats
 
@@ -81,18 +86,29 @@ def remove_repeated_passages(
     intervals of word numbers, and ``kept_text``, in which all else stands as it was.
 
     A null text has no words and an empty ``kept_text``. A row with a null id neither loses words nor causes a loss.
-    Rows that share an id must be copies; they count as one document.
+    Rows that share an id take nothing from each other, and each is judged by its own text.
     """
-    key, starts, ends = map(private_name, ("key", "starts", "ends"))
-    repeats = stored(_repeated_windows(docs, window, bucket_bytes), "repeated_windows").toDF(key, starts, ends)
-    cut = text_function(partial(_cut, window), _RESULT)(text_bytes(), starts, ends)
-    marked = docs.join(broadcast_if_small(repeats), F.col("doc_id") == F.col(key), "left")
-    return with_fields(marked, cut).withColumn("kept_text", F.col("kept_text").cast("string")).drop(key, starts, ends)
+    key, variant, key_variant, starts, ends = map(private_name, ("key", "variant", "key_variant", "starts", "ends"))
+    docs = _with_variant(docs, variant)
+    texts = docs.select(F.col("doc_id").cast("long"), F.col(variant).alias("variant"), text_bytes().alias("text"))
+    repeats = stored(_repeated_windows(texts.where("doc_id IS NOT NULL"), window, bucket_bytes), "repeated_windows")
+    repeats = broadcast_if_small(repeats.toDF(key, key_variant, starts, ends))
+    marked = docs.join(repeats, (F.col("doc_id") == F.col(key)) & (F.col(variant) == F.col(key_variant)), "left")
+    cut = with_fields(marked, text_function(partial(_cut, window), _RESULT)(text_bytes(), starts, ends))
+    return cut.withColumn("kept_text", F.col("kept_text").cast("string")).drop(variant, *repeats.columns)
+
+
+def _with_variant(docs: DataFrame, variant: str) -> DataFrame:
+    """Add a hash that tells apart the texts under one id. It is 0 where an id has one row, which shuffles for free."""
+    key = private_name("key")
+    by_id = docs.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias(key)).count()
+    shared_ids = stored(by_id.where("count > 1").select(key), "shared_ids")
+    docs = docs.join(broadcast_if_small(shared_ids), F.col("doc_id") == F.col(key), "left")
+    return docs.withColumn(variant, F.when(F.col(key).isNotNull(), F.xxhash64(text_bytes())).otherwise(0)).drop(key)
 
 
 def _repeated_windows(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
-    """The runs of positions at which each document has repeats; of a window that it has several times, one at least."""
-    docs = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).where("doc_id IS NOT NULL")
+    """The runs of positions at which each text has repeats; of a window that it has several times, one at least."""
     corpus_bytes, tasks = docs.select(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0], shuffle_partitions(docs)
     buckets = tasks * (corpus_bytes // (tasks * bucket_bytes) + 1)
 
@@ -106,7 +122,7 @@ def _repeated_windows(docs: DataFrame, window: int, bucket_bytes: int) -> DataFr
 
     scanned = docs.mapInArrow(partial(_scan, window, buckets), _BUCKET_ROWS)
     settled = by_bucket(scanned).applyInArrow(settle, _BUCKET_ROWS)
-    return by_bucket(settled).applyInArrow(_merge_runs, "doc_id long, starts array<int>, ends array<int>")
+    return by_bucket(settled).applyInArrow(_merge_runs, _RUN_ROWS)
 
 
 def _scan(window: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,6 +134,7 @@ def _scan(window: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Itera
             found = _Occurrences(
                 rolling_hashes(word_hashes, windows).view(np.int64),
                 np.repeat(batch["doc_id"][rows].to_numpy(), windows.counts),
+                np.repeat(batch["variant"][rows].to_numpy(), windows.counts),
                 (windows.starts - np.repeat(words.bounds[:-1], windows.counts)).astype(np.int32),
             )
             firsts, repeats = found.firsts_and_repeats()
@@ -128,7 +145,7 @@ def _scan(window: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Itera
 
 def _by_document(repeats: _Occurrences, buckets: int) -> pa.RecordBatch:
     """Address repeats to the buckets of their documents, which have negative numbers. Their hashes are done with."""
-    numbers = (mix(repeats.doc_ids.view(np.uint64)) % buckets).view(np.int64)
+    numbers = (mix((repeats.doc_ids ^ repeats.variants).view(np.uint64)) % buckets).view(np.int64)
     return _bucket_rows(-1 - numbers, repeats._replace(hashes=np.zeros_like(repeats.hashes)))
 
 
@@ -151,12 +168,13 @@ def _repeats(arriving: Iterator[_Occurrences]) -> Iterator[_Occurrences]:
 
 def _merge_runs(bucket: pa.Table) -> pa.Table:
     repeats = _Occurrences.of(bucket)
-    _, doc_ids, positions = repeats.take(np.lexsort((repeats.positions, repeats.doc_ids)))
-    begins = begins_run(doc_ids) | begins_run(positions - np.arange(len(positions)))
-    starts, ends, doc_ids = positions[begins], positions[np.roll(begins, -1)] + 1, doc_ids[begins]
-    bounds = np.append(np.flatnonzero(begins_run(doc_ids)), len(doc_ids))
+    _, doc_ids, variants, positions = repeats.take(np.lexsort((repeats.positions, repeats.variants, repeats.doc_ids)))
+    begins_text = begins_run(doc_ids) | begins_run(variants)
+    begins = begins_text | (np.diff(positions, prepend=0) > 1)
+    starts, ends = positions[begins], positions[np.roll(begins, -1)] + 1
+    bounds = np.append(np.flatnonzero(begins_text[begins]), len(starts))
     runs = {"starts": list_array(bounds, starts), "ends": list_array(bounds, ends)}
-    return pa.table({"doc_id": doc_ids[bounds[:-1]], **runs})
+    return pa.table({"doc_id": doc_ids[begins_text], "variant": variants[begins_text], **runs})
 
 
 def _cut(window: int, texts: Texts, starts: pa.Array, ends: pa.Array) -> dict:

@@ -52,12 +52,21 @@ def test_copies_of_a_row_null_ids_and_other_columns(spark):
     ]
 
 
+def test_different_texts_under_one_id_are_each_judged_alone(spark):
+    rows = [(no % 4, " ".join(prose(no, 12, 4))) for no in range(24)]
+    found = remove_repeated_passages(corpus(spark, rows + rows[:6]), 4).collect()
+    assert len(found) == 30 and 0 < sum(row.n_removed for row in found)
+    for row in found:
+        earlier = [other for other in rows if other[0] < row.doc_id]
+        assert split_words(row.kept_text) == by_dictionary([*earlier, (row.doc_id, row.text)], 4)[row.doc_id]
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(corpus(spark, [])).collect() == []
 
 
 def test_task_sends_a_common_window_to_its_bucket_once():
-    batch = pa.record_batch({"doc_id": np.arange(500, 0, -1), "text": [b"spam " * 60] * 500})
+    batch = pa.record_batch({"doc_id": np.arange(500, 0, -1), "variant": [0] * 500, "text": [b"spam " * 60] * 500})
     sent = pa.Table.from_batches(substring_dedup._scan(50, 16, iter([batch]))).to_pylist()
     assert [row["doc_ids"] for row in sent if row["bucket"] >= 0] == [[1]]
     assert len([row for row in sent if row["bucket"] < 0]) == 16
