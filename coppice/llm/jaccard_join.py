@@ -8,8 +8,9 @@ Every link is decided on full n-gram sets, yet no pair ever becomes a row, so gr
 3. Each candidate is compared with its *anchor*, the most central of its leaders. Jaccard distance is a metric, so
    those within half the allowed distance of one anchor are all linked to each other. They form a *core*, whose links
    are counted, not compared.
-4. The remaining pairs are compared in ``tiles`` of bounded size, which return one row per linked member.
-5. Classes are the connected components of the links.
+4. Of the ``twins`` that differ only in n-grams of their own, such as the fillings of a template, one stands for all.
+5. The remaining pairs are compared in ``tiles`` of bounded size, which return one row per linked member.
+6. Classes are the connected components of the links.
 """
 
 from dataclasses import dataclass
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 from coppice.llm.components import least_connected
 from coppice.llm.frames import list_array, stored, text_bytes, text_function
 from coppice.llm.minhash import Banding, shingle_hashes
-from coppice.llm.tiles import compare_tiles, deal_tiles
+from coppice.llm.tiles import compare_tiles, contested_seats, deal_tiles
+from coppice.llm.twins import find_twins, with_links_of_twins
 from coppice.llm.words import Spans, Texts, begins_run, bounds_of, mix
 from coppice.operators.skew import broadcast_if_small, join_lookup, salt_both
 from coppice.sources.folders import temporary_folder
@@ -82,8 +84,7 @@ class JaccardJoin:
             sets = stored(_distinct_sets(sketches), "sets", folder)
             candidates = stored(self._with_ngrams(_candidates(sets, folder), docs), "candidates", folder)
             cores = stored(_cores(candidates, core_similarity), "cores", folder)
-            tiles = deal_tiles(candidates, cores, self._ratio, self.block_load, folder)
-            links = stored(compare_tiles(tiles, self._ratio), "links", folder)
+            links = self._links_between_cores(candidates, cores, folder)
             edges = cores.select("doc_id", "core").union(links.select("doc_id", "least"))
             linked = stored(_linked_sets(sets, cores, links, least_connected(edges, folder)), "linked", folder)
             classes = join_lookup(sketches.drop("bands"), linked, "digest", "doc_id").select(
@@ -95,6 +96,15 @@ class JaccardJoin:
             )
             return stored(classes, "similarity_classes")
 
+    def _links_between_cores(self, candidates: DataFrame, cores: DataFrame, folder: str) -> DataFrame:
+        """Rows of a set, some of its ``links`` to documents, and the ``least`` set that those lead to."""
+        seats = contested_seats(cores, self.block_load, folder)
+        twins = find_twins(candidates.join(seats.select("doc_id"), "doc_id", "semi"), cores, self._ratio, folder)
+        least_twins = twins.where("doc_id = twin").selectExpr("doc_id", "twin_copies AS copies")
+        members = stored(cores.drop("copies").join(least_twins, "doc_id"), "members", folder)
+        tiles = deal_tiles(seats, members, candidates, self.block_load, folder)
+        return with_links_of_twins(stored(compare_tiles(tiles, self._ratio), "links", folder), twins, folder)
+
     def _sketches(self, docs: DataFrame) -> DataFrame:
         banding = Banding.for_recall(self.threshold, self.recall, self.max_hashes)
 

@@ -2,11 +2,8 @@
 
 Candidates meet among the followers of their leaders. A pair belongs to its common anchor or, without one, to the leader
 of the first band that it shares, so it is compared once. A leader's followers are dealt into blocks, and a *tile* is a
-pair of blocks. Two exact shortcuts thin out crowds beforehand:
-
-- Followers form a *party* if they have nothing to compare with each other: they have one core, or one anchor elsewhere.
-- A follower with too many n-grams that no other member of any tile has cannot be similar to one. This dissolves
-  the crowds of unrelated documents that only share a common passage.
+pair of blocks. Followers form a *party* if they have nothing to compare with each other: they have one core, or one
+anchor elsewhere. A leader with a single party needs no tile.
 """
 
 from fractions import Fraction
@@ -26,21 +23,23 @@ _LEFT_SETS_AT_ONCE = 64
 _TILE_KEY = ("leader", "low_block", "high_block")
 
 
-def deal_tiles(candidates: DataFrame, cores: DataFrame, threshold: Fraction, block_load: int, folder: str) -> DataFrame:
-    """A row for each tile and each of its members, with the member's n-grams."""
+def contested_seats(cores: DataFrame, block_load: int, folder: str) -> DataFrame:
+    """A row for each leader with more than one party and each of its followers."""
     party = F.struct("anchor", F.when(F.col("anchor") == F.col("leader"), F.col("core")).otherwise(0).alias("core"))
     seats = cores.withColumn("leader", F.explode(F.array_distinct("leaders")))
     seats = seats.select("doc_id", "leader", party.alias("party"), (F.col("size") + _LOAD_PER_SET).alias("load"))
-    contested = stored(_with_layout(seats, block_load, f"{folder}/all").select(seats.columns), "seats", folder)
-    loners = _loners(candidates.join(contested.select("doc_id"), "doc_id", "semi"), threshold)
-    remaining = stored(contested.join(loners, "doc_id", "anti"), "remaining_seats", folder)
+    return stored(_with_layout(seats, block_load, f"{folder}/all").select(seats.columns), "seats", folder)
+
 
+def deal_tiles(seats: DataFrame, members: DataFrame, candidates: DataFrame, block_load: int, folder: str) -> DataFrame:
+    """A row for each tile and each of the ``members`` that has a seat in it, with that candidate's n-grams."""
+    remaining = stored(seats.join(members, "doc_id", "semi"), "remaining_seats", folder)
     mixed, every = F.col("mixed_blocks"), F.col("blocks")
     choices = F.when(F.col("party") == F.col("main_party"), every).otherwise(mixed)
     partners = F.when(F.col("block") < mixed, every).otherwise(mixed)
     return (
         _with_layout(remaining, block_load, f"{folder}/remaining")
-        .join(cores, "doc_id")
+        .join(members, "doc_id")
         .join(candidates.select("doc_id", "ngrams"), "doc_id")
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), choices))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
@@ -78,20 +77,6 @@ def _with_layout(seats: DataFrame, block_load: int, folder: str) -> DataFrame:
     return join_lookup(seats, stored(layouts, "layouts", folder), "leader", "doc_id", "inner")
 
 
-def _loners(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The sets that fall below the threshold by their own n-grams alone, those that no other set here has."""
-    return (
-        sets.select("doc_id", F.size("ngrams").alias("size"), F.explode("ngrams").alias("ngram"))
-        .groupBy("ngram")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("size").cast("long").alias("size"))
-        .where("holders = 1")
-        .groupBy("doc_id", "size")
-        .agg(F.count("*").alias("own_ngrams"))
-        .where((F.col("size") - F.col("own_ngrams")) * threshold.denominator < F.col("size") * threshold.numerator)
-        .select("doc_id")
-    )
-
-
 def _compare(tile: pa.Table, threshold: Fraction, leader: int, low_block: int, high_block: int) -> pa.Table:
     """Count each member's links within one tile, and name the least member that those links lead to."""
     ids, blocks, copies, cores = (tile[name].to_numpy() for name in ("doc_id", "block", "copies", "core"))

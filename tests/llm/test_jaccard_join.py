@@ -25,8 +25,21 @@ def edited(words: list[str], edits: int, random: Random) -> list[str]:
     return words
 
 
+def filled(template: list[str], places: tuple[int, ...], filling: object) -> list[str]:
+    return [f"field{at}:{filling}" if at in places else word for at, word in enumerate(template)]
+
+
+def fillings() -> list[list[str]]:
+    """Fillings that are similar to each other, only to their blank template, or to nothing. Some come twice."""
+    fields = [(0,), (10,), (10, 30), (10, 50), (10, 30, 50), (10, 30, 50, 70)]
+    texts = [filled(prose(6, 160), places, f"{kind}-{no}") for kind, places in enumerate(fields) for no in range(5)]
+    texts += [filled(prose(7, 104), (10, 30, 50), no) for no in range(5)]
+    on_and_below_threshold = [filled(prose(length, length), (10, 30), no) for length in (94, 93) for no in range(4)]
+    return [prose(6, 160), *texts, *texts[::4], *on_and_below_threshold]
+
+
 def mixed_corpus() -> list[tuple[int, str | None]]:
-    """A group of near copies on both sides of the threshold, a drifting chain, exact copies and odd texts."""
+    """Near copies on both sides of the threshold, a drifting chain, filled templates, exact copies and odd texts."""
     random, chain, shared = Random(1), [prose(2, 120)], prose(3, 60)
     for _ in range(25):
         chain.append(edited(chain[-1], 2, random))
@@ -35,7 +48,7 @@ def mixed_corpus() -> list[tuple[int, str | None]]:
     with_passage = [shared + prose(100 + no, no) for no in range(2, 40)]
     with_passage += [[*words, "too"] for words in with_passage[::5]]
     long = [prose(5, 30_000), edited(prose(5, 30_000), 300, random)]
-    texts = [" ".join(words) for words in chain + group + group[:20] + at_threshold + with_passage + long]
+    texts = [" ".join(words) for words in chain + group + group[:20] + at_threshold + with_passage + long + fillings()]
     texts += [*ODD_TEXTS, *ODD_TEXTS, "two\nwords"]
     return list(zip(random.sample(range(-500, 500), len(texts)), texts))
 
@@ -70,13 +83,28 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, monkeypatch, spread_o
     assert rows_of(join.classes(corpus(spark, rows)), "doc_id", "class_id", "n_links") == by_all_pairs(rows)
 
 
-def test_crowds_of_close_copies_and_of_a_common_passage_need_no_comparing(spark, monkeypatch):
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many rows each join sends to its tiles."""
+
     def count_and_compare(tiles, threshold):
-        compared.append(tiles.count())
+        counts.append(tiles.count())
         return compare_tiles(tiles, threshold)
 
-    compared = []
+    counts = []
     monkeypatch.setattr(jaccard_join, "compare_tiles", count_and_compare)
+    return counts
+
+
+def test_crowds_of_filled_templates_need_no_comparing_on_either_side_of_the_threshold(spark, compared):
+    similar = [filled(prose(1, 104), (10, 30), no) for no in range(3000)]
+    dissimilar = [filled(prose(2, 104), (10, 30, 50), no) for no in range(3000)]
+    classes = JaccardJoin(block_load=50_000).classes(corpus(spark, enumerate(map(" ".join, similar + dissimilar))))
+    assert rows_of(classes, "class_id", "n_links") == [(0, 2999)] * 3000 + [(no, 0) for no in range(3000, 6000)]
+    assert compared == [0]
+
+
+def test_crowds_of_close_copies_and_of_a_common_passage_need_no_comparing(spark, compared):
     copies = [[*prose(1, 100), f"stamp{no}"] for no in range(3000)]
     quoting = [prose(2, 104) + prose(no, 30, 10**6) for no in range(3000)]
     classes = JaccardJoin(block_load=50_000).classes(corpus(spark, enumerate(map(" ".join, copies + quoting))))
