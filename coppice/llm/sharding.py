@@ -46,12 +46,16 @@ def assign_shards(
     return placed.join(F.broadcast(table), placed["slot"] == table["slot"]).drop(table["slot"])
 
 
-def write_shards(placed: DataFrame, path: str, rows_per_file: int = 1_000_000) -> DataFrame:
+def write_shards(placed: DataFrame, path: str, rows_per_file: int = 1_000_000, order: str | None = None) -> DataFrame:
     """Write the result of ``assign_shards`` to a new folder, a subfolder per shard; returns rows and files by shard.
 
-    Spark splits a large shard over several tasks, so neither few shards nor a hot key hold up the write.
+    Spark splits a large shard over several tasks, so neither few shards nor a hot key hold up the write. With an
+    ``order`` column, a shard's files hold its rows in that order if they are read in the order of their names.
     """
-    spread = placed.drop("slot").hint("rebalance", "shard")
+    if order:
+        spread = placed.drop("slot").orderBy("shard", order)
+    else:
+        spread = placed.drop("slot").hint("rebalance", "shard")
     spread.write.option("maxRecordsPerFile", rows_per_file).partitionBy("shard").parquet(path)
     by_shard = placed.sparkSession.read.schema(spread.schema).parquet(path).groupBy("shard")
     return by_shard.agg(F.count("*").alias("rows"), F.count_distinct("_metadata.file_path").alias("files"))

@@ -1,8 +1,10 @@
 """Small corpora. All their text is made up for the tests."""
 
 import re
+from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,14 @@ def corpus(spark: SparkSession, rows) -> DataFrame:
     return small_table(spark, list(rows), "doc_id long, text string").repartition(3)
 
 
+def shards_as_written(folder: str) -> dict[int, list[dict]]:
+    """The rows of each shard, as a loader meets them that reads its files in the order of their names."""
+    shards = {}
+    for file in sorted(Path(folder).glob("shard=*/*.parquet")):
+        shards.setdefault(int(file.parent.name.removeprefix("shard=")), []).extend(pq.read_table(file).to_pylist())
+    return shards
+
+
 def with_clashing(rows: DataFrame, *names: str) -> DataFrame:
     """Add columns under names that an operator uses itself, and one whose name needs quoting."""
     return rows.withColumns(dict.fromkeys([*names, "a.b c"], F.lit("mine")))

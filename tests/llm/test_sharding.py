@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from coppice.llm.sharding import TABLE_SIZE, assign_shards, fill_lookup_table, write_shards
-from tests.llm.support import ODD_TEXTS, corpus, with_clashing
+from tests.llm.support import ODD_TEXTS, corpus, shards_as_written, with_clashing
 from tests.support import executed_plan, rows_of
 
 
@@ -44,5 +44,13 @@ def test_odd_rows_are_written_once_and_equal_keys_stay_together(spark, output):
     assert rows_of(spark.read.parquet(output)) == rows_of(placed.drop("slot"))
 
 
+def test_each_shard_is_in_order_across_its_files(spark, output):
+    docs = spark.range(3000, numPartitions=5).selectExpr("IF(id % 3 = 0, 0, id) AS doc_id", "id * 7 % 3000 AS turn")
+    placed = assign_shards(docs, range(3), table_size=101)
+    assert all(shard.files > 1 for shard in write_shards(placed, output, rows_per_file=200, order="turn").collect())
+    written = [(shard, row["turn"]) for shard, rows in shards_as_written(output).items() for row in rows]
+    assert written == rows_of(placed, "shard", "turn")
+
+
 def test_empty_table_gives_no_shards(spark, output):
     assert write_shards(assign_shards(corpus(spark, [])), output).collect() == []
