@@ -7,6 +7,7 @@ drops a row for being a repeat; the others judge each on its own.
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,8 +54,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents with a null source form a source of their own.
     """
-    docs = docs.select(*DOCUMENT_COLUMNS)
-    return mix_sources(docs, levelled_weights(docs)).where("in_mix").orderBy("mix_position").select(*DOCUMENT_COLUMNS)
+    return _mixture(docs).orderBy("mix_position").select(*DOCUMENT_COLUMNS)
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,12 +76,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Only the last result is kept.
     """
-    docs = read_corpus_table(spark, sf_dir, "documents")
     *earlier_stages, (last_name, last_stage) = STAGES
     with temporary_folder(spark, "corpus_pipeline") as folder:
-        for name, stage in earlier_stages:
-            docs = stored(stage(spark, docs, sf_dir), name, folder)
-        return stored(last_stage(spark, docs, sf_dir), last_name)
+        return stored(last_stage(spark, _apply(earlier_stages, spark, sf_dir, folder), sf_dir), last_name)
+
+
+def write_corpus(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Write the rows that ``run`` gives to a new folder, each shard in the mixture's order; returns the shards' sizes.
+
+    Rows keep their ``mix_position``, so merging the shards by it gives the whole order back. Mixing and sharding share
+    one sort and one write here.
+    """
+    *cleaning_stages, _, _ = STAGES
+    with temporary_folder(spark, "corpus_pipeline") as folder:
+        mixture = _mixture(_apply(cleaning_stages, spark, sf_dir, folder))
+        return write_shards(assign_shards(mixture), output, order="mix_position")
+
+
+def _apply(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    for name, stage in stages:
+        docs = stored(stage(spark, docs, sf_dir), name, folder)
+    return docs
+
+
+def _mixture(docs: DataFrame) -> DataFrame:
+    docs = docs.select(*DOCUMENT_COLUMNS)
+    return mix_sources(docs, levelled_weights(docs)).where("in_mix").select(*DOCUMENT_COLUMNS, "mix_position")
 
 
 if __name__ == "__main__":
@@ -89,4 +110,4 @@ if __name__ == "__main__":
     parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder, which gets a subfolder per shard")
     args = parser.parse_args()
-    write_shards(run(start_session("corpus pipeline"), args.data), args.output).orderBy("shard").show()
+    write_corpus(start_session("corpus pipeline"), args.data, args.output).orderBy("shard").show()
