@@ -12,7 +12,7 @@ import corpus_pipeline
 from coppice.llm import queries, queries_sql
 from coppice.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
 from coppice.sources.tables import small_table, write_table
-from tests.llm.support import DOCUMENT_SCHEMA, ODD_TEXTS, with_clashing
+from tests.llm.support import DOCUMENT_SCHEMA, ODD_TEXTS, shards_as_written, with_clashing
 from tests.llm.test_jaccard_join import by_all_pairs
 from tests.llm.test_language_id import sentence
 from tests.support import rows_of, stored_rows
@@ -126,6 +126,15 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, output):
     assert docs.columns == [*DOCUMENT_COLUMNS, "shard"] and docs.select("shard").distinct().count() > 50
 
 
+def test_written_corpus_has_the_rows_of_the_stages_in_the_order_of_the_mixture(spark, small_dir, output):
+    sizes, shards = corpus_pipeline.write_corpus(spark, small_dir, output), shards_as_written(output)
+    assert rows_of(sizes, "shard", "rows") == sorted((shard, len(rows)) for shard, rows in shards.items())
+    written = sorted((row["doc_id"], row["text"], shard) for shard, rows in shards.items() for row in rows)
+    assert written == rows_of(corpus_pipeline.run(spark, small_dir), "doc_id", "text", "shard")
+    positions = [[row["mix_position"] for row in rows] for rows in shards.values()]
+    assert max(map(len, positions)) > 2 and all(of_shard == sorted(set(of_shard)) for of_shard in positions)
+
+
 @pytest.mark.parametrize(
     ("name", "kept_rows"),
     # Of 12 texts, 4 have no letter. Each comes twice under its id, and once with nothing but nulls.
