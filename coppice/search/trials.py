@@ -4,7 +4,7 @@ Settings that differ only in depth or minimums form a family: each one's tree is
 loosest tree. A 16-setting grid needs four trees, and so does a search of any number of trials.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 from coppice.learning.growth import grow_trees
 from coppice.learning.settings import Fit, Learner, TreeSettings
 from coppice.operators.splits import in_subsets
+from coppice.schema import MAX_TREE_NODES
+from coppice.session import WIDE_PASS_SETTINGS, with_settings
 from coppice.trees.cuts import CountedTree, Cut, Minimums, Outcome, count_at_leaves, counted_trees, score_cuts
 from coppice.trees.routing import Router
 
 # The settings that a cut can apply, each with the way to find the loosest of some values.
 LOOSEST = {"max_depth": max, "min_info_gain": min, "min_impurity_decrease": min, "min_samples_split": min}
 
+# Held-out rows pass trees of at most this many nodes together, so that a task holds little and no row is shuffled.
+NODES_PER_ROUTING = MAX_TREE_NODES
+
 
 class Holdout(NamedTuple):
     """The subsets that a tree learns from, and the subset that it is judged on."""
@@ -61,14 +66,31 @@ def _cut(run_id: int, settings: TreeSettings) -> Cut:
     return Cut(run_id, settings.max_depth, minimums)
 
 
-def _held_out_rows(examples: DataFrame, judged: Sequence[str]) -> DataFrame:
-    """Each example once for every ``run_id`` at whose position in ``judged`` its subset stands."""
+def _held_out_rows(examples: DataFrame, judged: Mapping[int, str]) -> DataFrame:
+    """Each example once for every ``run_id`` that is ``judged`` on its subset."""
+    subsets = sorted(set(judged.values()))
     cases = [
-        F.when(F.col("subset") == subset, F.lit([run_id for run_id, name in enumerate(judged) if name == subset]))
-        for subset in sorted(set(judged))
+        F.when(F.col("subset") == subset, F.lit([run_id for run_id, name in judged.items() if name == subset]))
+        for subset in subsets
     ]
     run_ids = F.coalesce(*cases).cast("array<bigint>")
-    return in_subsets(examples, *set(judged)).withColumn("run_id", F.explode(run_ids))
+    return in_subsets(examples, *subsets).withColumn("run_id", F.explode(run_ids))
+
+
+def _with_leaf_counts(
+    nodes: DataFrame, examples: DataFrame, judged: Sequence[str]
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """A few trees at a time, each with the subset at its ``run_id`` in ``judged`` counted at its leaves."""
+    lots, room = [], 0
+    for run_id, size in sorted(nodes.groupBy("run_id").count().collect()):
+        if size > room:
+            lots.append({})
+            room = NODES_PER_ROUTING
+        lots[-1][run_id] = judged[run_id]
+        room -= size
+    for lot in lots:
+        trees = nodes.where(F.col("run_id").isin(*lot))
+        yield trees, count_at_leaves(Router(trees).route(_held_out_rows(examples, lot)))
 
 
 def evaluate_settings(
@@ -79,8 +101,8 @@ def evaluate_settings(
 ) -> list[Outcome]:
     """The outcome of each trial, exactly as if its tree had been fitted on its own.
 
-    All families are grown together, and the held-out rows are routed once. One row per distinct trial is
-    collected.
+    All families are grown together, and the held-out rows are routed once through each tree. One row per
+    distinct trial is collected.
     """
     if not trials:
         return []
@@ -93,9 +115,11 @@ def evaluate_settings(
 
     run_ids = {key: run_id for run_id, key in enumerate(families)}
     cuts = [_cut(run_ids[family(settings), holdout], settings) for settings, holdout in distinct]
-    held_out = _held_out_rows(examples, [holdout.judged for _, holdout in families])
-    scored = score_cuts(nodes, count_at_leaves(Router(nodes).route(held_out)), cuts)
-    outcomes = {distinct[cut_no]: Outcome(*outcome) for cut_no, *outcome in scored.collect()}
+    outcomes = {}
+    with with_settings(examples.sparkSession, WIDE_PASS_SETTINGS):
+        for trees, leaf_counts in _with_leaf_counts(nodes, examples, [holdout.judged for _, holdout in families]):
+            scored = score_cuts(trees, leaf_counts, cuts).collect()
+            outcomes |= {distinct[cut_no]: Outcome(*outcome) for cut_no, *outcome in scored}
     return [outcomes.get(trial, Outcome()) for trial in trials]
 
 
@@ -116,8 +140,10 @@ class FamilyTrees:
         """The outcome of each trial, exactly as if its tree had been fitted on its own."""
         if missing := [each for each in dict.fromkeys(map(self._loosen, trials)) if each not in self._trees]:
             nodes = self._learner(self._examples, [Fit(each, self._holdout.train) for each in missing])
-            held_out = _held_out_rows(self._examples, [self._holdout.judged] * len(missing))
-            grown = counted_trees(nodes, count_at_leaves(Router(nodes).route(held_out)))
+            grown, judged = {}, [self._holdout.judged] * len(missing)
+            with with_settings(nodes.sparkSession, WIDE_PASS_SETTINGS):
+                for some, leaf_counts in _with_leaf_counts(nodes, self._examples, judged):
+                    grown |= counted_trees(some, leaf_counts)
             self._trees |= {each: grown.get(run_id) for run_id, each in enumerate(missing)}
         trees = [self._trees[self._loosen(trial)] for trial in trials]
         return [tree.outcome(_cut(0, trial)) if tree else Outcome() for tree, trial in zip(trees, trials)]

@@ -1,9 +1,11 @@
 """Starting and configuring a session, and running independent Spark actions side by side in it."""
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,17 @@ UNATTENDED_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
+# What a pass over all features of all rows needs, in whatever session it runs.
+WIDE_PASS_SETTINGS = {
+    "spark.sql.codegen.maxFields": UNATTENDED_SETTINGS["spark.sql.codegen.maxFields"],
+    # The JVM only interprets a method that is longer than this, which is several times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A batch is otherwise cut by its number of rows, and a row of packed examples takes megabytes.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20),
+}
+
+_settings_lock, _setting_users = Lock(), Counter()
+
 
 def start_session(app_name: str = "coppice") -> SparkSession:
     """The session of a command-line job. Master, memory and folders are left to ``spark-submit``."""
@@ -42,13 +55,20 @@ def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
 
 @contextmanager
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset, for a while."""
-    applied = set_defaults(spark, settings)
+    """Apply the settings that the session leaves unset, until the last thread that asked for them is done."""
+    with _settings_lock:
+        applied = set_defaults(spark, settings)
+        held = [(spark, key) for key in settings if key in applied or _setting_users[spark, key]]
+        _setting_users.update(held)
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        with _settings_lock:
+            _setting_users.subtract(held)
+            for _, key in held:
+                if not _setting_users[spark, key]:
+                    del _setting_users[spark, key]
+                    spark.conf.unset(key)
 
 
 @contextmanager

@@ -10,12 +10,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.classes import count_by_class
 from coppice.functions.impurity import rounded_gain
-from coppice.schema import CLASS_COLUMNS, CLASS_COUNT, CLASSES, typed
+from coppice.schema import CLASS_COLUMNS, CLASS_COUNT, CLASSES, MAX_STORED_DEPTH, typed
 from coppice.trees.structure import (
     NODE_COLUMNS,
     earlier_nodes,
@@ -55,6 +55,9 @@ class Outcome(NamedTuple):
 
 OUTCOME_SCHEMA = "depth int, leaves bigint, train_rows bigint, train_hits bigint, confusion array<bigint>"
 
+# A tree is scored in branches, one for each place at this depth.
+BRANCH_DEPTH = 4
+
 
 def prune(nodes: DataFrame, min_gain: float) -> DataFrame:
     """Turn splits with a lower gain into leaves. The result is renumbered, and keeps the ``old_node_no``."""
@@ -85,19 +88,29 @@ def score_cuts(nodes: DataFrame, leaf_counts: DataFrame, cuts: Sequence[Cut]) ->
     """Evaluate any number of cuts from one routing of the rows, given as ``count_at_leaves``.
 
     One row per cut of a tree that exists, by its position ``cut_no``, with the fields of its ``Outcome``. A task
-    gets one tree and a row of counts per leaf, however many rows were routed.
+    gets one branch of a tree, the nodes above it and a row of counts per leaf, however many rows were routed. A tree
+    whose nodes lack their places is one branch.
     """
 
-    def score_tree(key: tuple[pa.Scalar], own_nodes: pa.Table, own_counts: pa.Table) -> pa.Table:
+    def score_branch(key: tuple[pa.Scalar, ...], own_nodes: pa.Table) -> pa.Table:
         own_cuts = {cut_no: cut for cut_no, cut in enumerate(cuts) if cut.run_id == key[0].as_py()}
-        tree = CountedTree(own_nodes, own_counts)
+        tree = CountedTree(own_nodes, own_nodes.select(["node_no", *CLASS_COLUMNS]).drop_null())
         return pa.Table.from_pylist([{"cut_no": no, **tree.outcome(cut)._asdict()} for no, cut in own_cuts.items()])
 
+    edges = (left_edge(), right_edge() - 1) if {"depth", "place"} <= set(nodes.columns) else (F.lit(0), F.lit(0))
+    first, last = (F.shiftright(edge, MAX_STORED_DEPTH - BRANCH_DEPTH) for edge in edges)
+    confusion = ", ".join(f"sum(confusion[{no}])" for no in range(CLASS_COUNT**2))
     return (
-        _for_cutting(nodes)
-        .groupBy("run_id")
-        .cogroup(leaf_counts.where("node_no IS NOT NULL").groupBy("run_id"))
-        .applyInArrow(score_tree, f"{typed(('cut_no', *Outcome._fields[:-1]), 'bigint')}, confusion array<bigint>")
+        _for_cutting(nodes, first.alias("first"), last.alias("last"))
+        .join(leaf_counts.hint("merge"), ["run_id", "node_no"], "left")
+        .withColumn("branch", F.explode(F.sequence("first", "last")))
+        .withColumn("is_own", F.col("branch") == F.col("first"))
+        .withColumns({name: F.when(F.col("is_own"), F.col(name)) for name in CLASS_COLUMNS})
+        .groupBy("run_id", "branch")
+        .applyInArrow(score_branch, f"{typed(('cut_no', *Outcome._fields[:-1]), 'bigint')}, confusion array<bigint>")
+        .groupBy("cut_no")
+        .agg(F.max("depth"), *map(F.sum, Outcome._fields[1:-1]), F.expr(f"array({confusion})"))
+        .toDF("cut_no", *Outcome._fields)
     )
 
 
@@ -110,41 +123,52 @@ def counted_trees(nodes: DataFrame, leaf_counts: DataFrame) -> dict[int, "Counte
     }
 
 
-def _for_cutting(nodes: DataFrame) -> DataFrame:
-    gain = rounded_gain().alias("gain")
-    return nodes.select("run_id", "node_no", "right_child", "prediction", "class_counts", "raw_count", gain)
+def _for_cutting(nodes: DataFrame, *kept: Column) -> DataFrame:
+    added = rounded_gain().alias("gain"), F.lit(True).alias("is_own")
+    return nodes.select("run_id", "node_no", "right_child", "prediction", "class_counts", "raw_count", *added, *kept)
 
 
 class CountedTree:
-    """One tree's nodes by number, with the classes of the routed rows that pass each."""
+    """One tree's nodes in order, with the classes of the routed rows that pass each.
+
+    It may also be one branch with the nodes above it. Each of those ``is_own`` to one branch only, so that the
+    outcomes of all branches add up to the tree's.
+    """
 
     def __init__(self, nodes: pa.Table, leaf_counts: pa.Table):
         nodes = nodes.sort_by("node_no")
-        self.right_child = nodes["right_child"].to_numpy()
+        node_no, right_child = nodes["node_no"].to_numpy(), nodes["right_child"].to_numpy()
+        self.is_split, self.is_own = right_child >= 0, nodes["is_own"].to_numpy()
+        children = np.stack([node_no + 1, right_child])
+        # A child in another branch is at -1, where ``routed`` has a spare row of zeros.
+        self.children = np.where(np.isin(children, node_no), np.searchsorted(node_no, children), -1).astype(np.int32)
         self.gain = nodes["gain"].to_numpy()
         self.rows = nodes["raw_count"].to_numpy()
         self.predicts = nodes["prediction"].to_numpy()[:, None] == CLASSES
         self.hits = pc.list_flatten(nodes["class_counts"]).to_numpy()[self.predicts.ravel()]
 
-        self.routed = np.zeros(self.predicts.shape, np.int64)
-        self.routed[leaf_counts["node_no"].to_numpy()] = np.column_stack(leaf_counts.select(CLASS_COLUMNS).columns)
+        self.routed = np.zeros((len(nodes) + 1, CLASS_COUNT), np.int64)
+        counted = np.searchsorted(node_no, leaf_counts["node_no"].to_numpy())
+        self.routed[counted] = np.column_stack(leaf_counts.select(CLASS_COLUMNS).columns)
         for splits, _ in reversed(self._levels(len(nodes), Minimums(-np.inf, -np.inf))):
-            self.routed[splits] = self.routed[splits + 1] + self.routed[self.right_child[splits]]
+            self.routed[splits] = self.routed[self.children[:, splits]].sum(axis=0)
 
     def outcome(self, cut: Cut) -> Outcome:
         """Add up the leaves of a cut."""
         levels = self._levels(cut.max_depth, cut.minimums)
         leaves = np.concatenate([leaves for _, leaves in levels])
         confusion = (self.routed[leaves].T @ self.predicts[leaves]).ravel().tolist()
-        return Outcome(len(levels) - 1, len(leaves), self.rows[leaves].sum(), self.hits[leaves].sum(), confusion)
+        own = leaves[self.is_own[leaves]]
+        return Outcome(len(levels) - 1, len(own), self.rows[own].sum(), self.hits[own].sum(), confusion)
 
     def _levels(self, max_depth: int, minimums: Minimums) -> list[tuple[np.ndarray, np.ndarray]]:
         """The splits and the leaves at each depth of the tree under limits."""
         levels, reached = [], np.array([0])
         while reached.size:
             gain, rows = self.gain[reached], self.rows[reached]
-            splits = (self.right_child[reached] >= 0) & (len(levels) < max_depth) & (rows >= minimums.rows)
+            splits = self.is_split[reached] & (len(levels) < max_depth) & (rows >= minimums.rows)
             splits &= (gain >= minimums.gain) & (gain * (rows / self.rows[0]) >= minimums.decrease)
             levels.append((reached[splits], reached[~splits]))
-            reached = np.concatenate([reached[splits] + 1, self.right_child[reached[splits]]])
+            children = self.children[:, reached[splits]]
+            reached = children[children >= 0]
         return levels
