@@ -5,7 +5,7 @@ takes about a tenth of the space of its rows, and reaches a task as one value in
 """
 
 import struct
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +20,9 @@ from coppice.trees.routing import feature_matrix
 # The ``tree_no`` of a block that all trees learn from.
 SHARED = -1
 
-# A task works on about this many rows at a time.
+# A task works on at most this many rows at a time.
 BLOCK_ROWS = 125_000
+_NEARLY_FULL = 0.9
 
 _HEADER = "<qqq"
 
@@ -38,10 +39,21 @@ def pack(matrix: np.ndarray) -> bytes:
 def unpack(data: bytes) -> np.ndarray:
     """The matrix that ``pack`` compressed."""
     width, rows, number_bytes = struct.unpack_from(_HEADER, data)
-    columns = pa.decompress(data[struct.calcsize(_HEADER) :], width * rows * number_bytes, "lz4")
+    compressed = memoryview(data)[struct.calcsize(_HEADER) :]
+    columns = pa.decompress(compressed, width * rows * number_bytes, "lz4")
     return np.frombuffer(columns, f"i{number_bytes}").reshape(width, rows).T
 
 
+def unpack_all(pieces: Sequence[bytes]) -> np.ndarray:
+    """Packed matrices of the same columns, one below the other. Only one of them is held twice at a time."""
+    headers = [struct.unpack_from(_HEADER, data) for data in pieces]
+    (width, _, number_bytes), ends = headers[0], np.cumsum([rows for _, rows, _ in headers])
+    matrix = np.empty((ends[-1], width), f"i{number_bytes}", order="F")
+    for data, own in zip(pieces, np.split(matrix, ends[:-1])):
+        own[:] = unpack(data)
+    return matrix
+
+
 def parts_of(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's feature values, class indexes and subset numbers."""
     return matrix[:, :-2], matrix[:, -2], matrix[:, -1]
@@ -53,16 +65,23 @@ def take_rows(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def _joined(pieces: Iterable[tuple[int, np.ndarray]]) -> Iterator[tuple[int, np.ndarray]]:
-    """Join consecutive matrices of the same tree until they have ``BLOCK_ROWS`` rows."""
+    """Join consecutive matrices of the same tree to at most ``BLOCK_ROWS`` rows. One that is nearly full won't wait."""
     held, held_tree, held_rows = [], None, 0
     for tree_no, matrix in pieces:
-        if held and (tree_no != held_tree or held_rows >= BLOCK_ROWS):
-            yield held_tree, np.concatenate(held)
-            held, held_rows = [], 0
+        if held and (tree_no != held_tree or held_rows + len(matrix) > BLOCK_ROWS):
+            yield held_tree, _drained(held)
+        held_tree, held_rows = tree_no, len(matrix) + (held_rows if held else 0)
         held.append(matrix)
-        held_tree, held_rows = tree_no, held_rows + len(matrix)
+        if held_rows >= _NEARLY_FULL * BLOCK_ROWS:
+            yield held_tree, _drained(held)
     if held:
-        yield held_tree, np.concatenate(held)
+        yield held_tree, _drained(held)
+
+
+def _drained(held: list[np.ndarray]) -> np.ndarray:
+    matrix = held[0] if len(held) == 1 else np.concatenate(held)
+    held.clear()
+    return matrix
 
 
 def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
@@ -83,13 +102,21 @@ def blocks_with_trees(
             yield matrix, learning
 
 
-def rows_by_level(tree: GrowingTree, matrix: np.ndarray) -> Iterator[tuple[Level, np.ndarray, np.ndarray]]:
-    """Each level of a tree, the block's training rows that reach it, and the position of each one's node."""
-    rows = np.flatnonzero(np.isin(parts_of(matrix)[2], tree.subset_nos))
-    at = np.zeros_like(rows)
-    for level in tree.levels:
-        yield level, rows, at
-        rows, at = level.descend(matrix, rows, at)
+def rows_by_node(
+    tree: GrowingTree, matrix: np.ndarray, wanted: Mapping[int, np.ndarray]
+) -> Iterator[tuple[Level, np.ndarray, list[np.ndarray]]]:
+    """Level by level, the positions of the wanted nodes that a block's training rows reach, and the rows of each.
+
+    ``wanted`` marks nodes by the depth of their level. Rows are only followed where one of those lies ahead.
+    """
+    leads_on = tree.leading_to(wanted)
+    rows = np.flatnonzero(np.isin(parts_of(matrix)[2], tree.subset_nos, kind="sort"))
+    reached = {0: rows} if rows.size and leads_on[0].any() else {}
+    for depth, level in enumerate(tree.levels):
+        if found := [node for node in reached if depth in wanted and wanted[depth][node]]:
+            yield level, np.array(found), [reached[node] for node in found]
+        if depth + 1 < len(tree.levels):
+            reached = level.divide(matrix, reached, leads_on[depth + 1])
 
 
 def _checked_matrix(examples: pa.RecordBatch) -> np.ndarray:
@@ -113,8 +140,12 @@ def _pack_examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _noted_values(values: np.ndarray) -> np.ndarray:
-    is_noted = (values.view(np.uint32) * np.uint32(0x9E3779B1) + 1) % _VALUES_PER_NOTED == 0
-    return np.concatenate([cell_of(no, np.unique(own[is_noted[:, no]])) for no, own in enumerate(values.T)])
+    noted = []
+    for feature_no, column in enumerate(values.T):
+        hashes = column.view(np.uint32) * np.uint32(0x9E3779B1) + 1
+        is_noted = hashes // _VALUES_PER_NOTED * _VALUES_PER_NOTED == hashes
+        noted.append(cell_of(feature_no, np.unique(column.compress(is_noted))))
+    return np.concatenate(noted)
 
 
 def to_blocks(examples: DataFrame, subsets: Sequence[str]) -> DataFrame:

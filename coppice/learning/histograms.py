@@ -5,7 +5,7 @@ A *cell* is one value of one feature. A *scan* is all the cells of one feature a
 
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 
@@ -14,13 +14,20 @@ from coppice.schema import CLASS_COUNT
 # A count's key holds, from the highest bits down: the node's place, the feature, the value and the class.
 _FEATURE_BITS, _VALUE_BITS, _CLASS_BITS = 8, 32, 3
 _CELL_BITS = _FEATURE_BITS + _VALUE_BITS
+_PLACE_SHIFT = _CELL_BITS + _CLASS_BITS
 _VALUE_OFFSET = 2 ** (_VALUE_BITS - 1)
 _ROW_BITS = 21
 
 MAX_FEATURES = 2**_FEATURE_BITS
 MAX_COUNTED_ROWS = 2**_ROW_BITS
 
-_ADDED_AT_ONCE = 16
+_ADDED_AT_ONCE, _COUNTS_ADDED_AT_ONCE = 16, 250_000
+
+# A feature is sparse if at most this share of its values differ from 0.
+_SPARSE_SHARE = 0.6
+
+# Numbers are looked up or tallied in a table, instead of sorted, if it needs at most this many slots for each.
+_SLOTS_PER_NUMBER = 4
 
 
 def _low_bits(numbers: np.ndarray, bits: int) -> np.ndarray:
@@ -65,7 +72,7 @@ class Histogram:
 
     @property
     def place(self) -> np.ndarray:
-        return self.keys >> (_CELL_BITS + _CLASS_BITS)
+        return self.keys >> _PLACE_SHIFT
 
     @property
     def feature_no(self) -> np.ndarray:
@@ -93,6 +100,31 @@ class Histogram:
         starts = starts[starts_run(starts // counts_at_once)]
         return [self[start:end] for start, end in pairwise([*starts, len(self.keys)])]
 
+    def of_nodes(self, places: np.ndarray) -> "Histogram":
+        """The counts of the nodes at some ascending places."""
+        return self._moved(places, places)
+
+    def remainders(self, counted: "Histogram", places: np.ndarray) -> "Histogram":
+        """The counts at ascending ``places`` whose parents are here and whose siblings are ``counted``."""
+        parents, siblings = self._moved(places >> 1, places), counted._moved(places ^ 1, places)
+        parents.rows[np.searchsorted(parents.keys, siblings.keys)] -= siblings.rows
+        return parents[np.flatnonzero(parents.rows != 0)]
+
+    def merged(self, other: "Histogram") -> "Histogram":
+        """The counts of both in one order. A key that both have stands twice."""
+        keys = np.concatenate([self.keys, other.keys])
+        order = np.argsort(keys, kind="stable")
+        return Histogram(keys[order], np.concatenate([self.rows, other.rows])[order])
+
+    def _moved(self, places: np.ndarray, new_places: np.ndarray) -> "Histogram":
+        """A copy of the counts at some ascending places, each under its new place."""
+        starts = np.searchsorted(self.keys, places << _PLACE_SHIFT)
+        ends = np.searchsorted(self.keys, places << _PLACE_SHIFT | 2**_PLACE_SHIFT - 1, side="right")
+        sizes = ends - starts
+        chosen = np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        keys = self.keys[chosen] + np.repeat((new_places - places) << _PLACE_SHIFT, sizes)
+        return Histogram(keys, self.rows[chosen])
+
     def as_matrix(self) -> np.ndarray:
         """The keys and their counts as two columns."""
         return np.stack([self.keys, self.rows]).T
@@ -103,46 +135,94 @@ def add_up(histograms: Iterable[Histogram]) -> Histogram:
     held = []
     for histogram in histograms:
         held.append(histogram)
-        if len(held) == _ADDED_AT_ONCE:
+        if len(held) == _ADDED_AT_ONCE or sum(len(each.keys) for each in held[1:]) > _COUNTS_ADDED_AT_ONCE:
             held = [_summed(held)]
     return _summed(held)
 
 
 def _summed(held: list[Histogram]) -> Histogram:
+    if len(held) == 1:
+        return held[0]
     parts = Histogram(np.concatenate([each.keys for each in held]), np.concatenate([each.rows for each in held]))
     parts = parts[np.argsort(parts.keys, kind="stable")]
     starts = np.flatnonzero(starts_run(parts.keys))
     return Histogram(parts.keys[starts], np.add.reduceat(parts.rows, starts))
 
 
+def _ranked(numbers: np.ndarray, first_rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending distinct numbers, and the position of each number among them, counted from ``first_rank``."""
+    least = int(numbers.min(initial=0))
+    span = int(numbers.max(initial=0)) - least + 1
+    if span > _SLOTS_PER_NUMBER**2 * len(numbers):
+        distinct, ranks = np.unique(numbers, return_inverse=True)
+        return distinct, (ranks + first_rank).astype(np.uint32)
+    slots, occurs, ranks = np.subtract(numbers, least, dtype=np.int64), np.zeros(span, bool), np.empty(span, np.uint32)
+    occurs[slots] = True
+    distinct = np.flatnonzero(occurs)
+    ranks[distinct] = np.arange(first_rank, first_rank + len(distinct))
+    return distinct + least, ranks[slots]
+
+
+def _tally(parts: Iterable[np.ndarray], size: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending distinct ones of ``size`` numbers below ``limit``, which come in parts, and their counts."""
+    if limit <= _SLOTS_PER_NUMBER * size:
+        counts = np.zeros(limit, np.int32)
+        for part in parts:
+            np.add.at(counts, part, np.int32(1))
+        distinct = np.flatnonzero(counts != 0)
+        return distinct, counts[distinct].astype(np.int64)
+    numbers, filled = np.empty(size, np.uint32 if limit <= 2**32 else np.int64), 0
+    for part in parts:
+        numbers[filled : filled + len(part)] = part
+        filled += len(part)
+    numbers.sort()
+    starts = np.flatnonzero(starts_run(numbers))
+    return numbers[starts].astype(np.int64), run_lengths(starts, size)
+
+
 @dataclass(frozen=True)
 class ValueCounter:
     """Makes histograms of the same rows for any assignment of them to nodes.
 
-    Most values of one-hot data are 0. Only the others are listed, each by its ``row`` and its position
-    ``cell_no`` in the ascending ``cells``; the zeros are what remains of a node.
+    A value goes by its position in the ascending ``cells``. ``dense`` has a column of those for each feature that is
+    seldom 0. Of the sparse features, such as one-hot flags, only the other values are ``listed``, row after row
+    within the ``row_bounds``; their zeros are what remains of a node.
     """
 
-    row: np.ndarray
-    cell_no: np.ndarray
     cells: np.ndarray
+    dense: list[np.ndarray]
+    listed: np.ndarray
+    row_bounds: np.ndarray
+    sparse_features: np.ndarray
     zero_cells: np.ndarray
     class_index: np.ndarray
 
     @classmethod
     def of(cls, values: np.ndarray, class_index: np.ndarray) -> "ValueCounter":
-        """List the values of at most ``MAX_COUNTED_ROWS`` rows."""
-        by_column = values.T.ravel()
-        positions = np.flatnonzero(by_column != 0)
-        feature_no = positions // len(values)
-        listed = (cell_of(feature_no, by_column[positions]) << _ROW_BITS) | (positions - feature_no * len(values))
-        listed.sort()
-        opens_cell = starts_run(listed >> _ROW_BITS)
+        """Number the values of at most ``MAX_COUNTED_ROWS`` rows, one feature at a time."""
+        cells, rows, listed = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.uint32)]
+        dense, sparse_features, cell_count = [], [], 0
+        for feature_no, column in enumerate(values.T):
+            is_listed = column != 0
+            if np.count_nonzero(is_listed) > _SPARSE_SHARE * len(column):
+                distinct, cell_no = _ranked(column, cell_count)
+                dense.append(cell_no)
+            else:
+                rows.append(np.flatnonzero(is_listed))
+                distinct, cell_no = _ranked(column[rows[-1]], cell_count)
+                listed.append(cell_no)
+                sparse_features.append(feature_no)
+            cells.append(cell_of(feature_no, distinct))
+            cell_count += len(distinct)
+        rows, sparse_features = np.concatenate(rows), np.array(sparse_features, np.int64)
+        by_row = np.sort(rows << _VALUE_BITS | np.concatenate(listed))
         return cls(
-            row=_low_bits(listed, _ROW_BITS),
-            cell_no=np.cumsum(opens_cell, dtype=np.uint32) - 1,
-            cells=listed[opens_cell] >> _ROW_BITS,
-            zero_cells=cell_of(np.arange(values.shape[1]), 0),
+            cells=np.concatenate(cells),
+            dense=dense,
+            listed=by_row.astype(np.uint32),
+            row_bounds=np.append(0, np.cumsum(np.bincount(rows, minlength=len(values)))),
+            sparse_features=sparse_features,
+            zero_cells=cell_of(sparse_features, 0),
             class_index=class_index,
         )
 
@@ -150,45 +230,59 @@ class ValueCounter:
         """Count every value as the next of the ascending cells ``edges``, if there are any."""
         if edges is None:
             return self
-        bin_no = np.searchsorted(edges[:-1], self.cells).astype(np.uint32)
+        bin_no = np.searchsorted(edges[:-1], self.cells).astype(np.min_scalar_type(len(edges)))
+        dense = [bin_no[cell_no] for cell_no in self.dense]
         zero_cells = edges[np.searchsorted(edges[:-1], self.zero_cells)]
-        return replace(self, cell_no=bin_no.take(self.cell_no), cells=edges, zero_cells=zero_cells)
-
-    def histogram(self, rows: np.ndarray, at: np.ndarray, places: np.ndarray, whole_nodes: bool = False) -> Histogram:
-        """Count the given rows, which sit ``at`` positions of the ascending ``places``.
+        return replace(self, cells=edges, dense=dense, listed=bin_no[self.listed], zero_cells=zero_cells)
+
+    def histogram(self, rows: np.ndarray, at: np.ndarray, places: np.ndarray) -> Histogram:
+        """Count the given rows, which sit ``at`` positions of the ascending ``places``."""
+        totals = by_class(self.class_index[rows], at, len(places))
+        return self.with_zeros(self.count(rows, at, places), totals, places)
+
+    def count(self, rows: np.ndarray, at: np.ndarray, places: np.ndarray) -> Histogram:
+        """A ``histogram`` without the zeros of sparse features. While counting, nodes and cells go by position."""
+        has_rows = np.zeros(len(places), bool)
+        has_rows[at] = True
+        places, node_start = places[has_rows], (np.cumsum(has_rows) - 1) * len(self.cells) << _CLASS_BITS
+        limit = len(places) * len(self.cells) << _CLASS_BITS
+        kind = np.uint32 if limit <= 2**32 else np.int64
+        of_row = node_start.astype(kind)[at] + self.class_index[rows].astype(kind)
+
+        ends = self.row_bounds[1:][rows]
+        lengths = ends - self.row_bounds[rows]
+        owner = np.repeat(np.arange(len(rows)), lengths)
+        listed = self.listed[(ends - np.cumsum(lengths))[owner] + np.arange(len(owner))]
+        columns = chain(((cell_no[rows], of_row) for cell_no in self.dense), [(listed, of_row[owner])])
+        short_keys = ((cell_no.astype(kind, copy=False) << _CLASS_BITS) + start for cell_no, start in columns)
+        distinct, counts = _tally(short_keys, len(self.dense) * len(rows) + len(listed), limit)
+
+        cell_no = distinct >> _CLASS_BITS
+        node = cell_no // max(len(self.cells), 1)
+        cell_no -= node * len(self.cells)
+        keys = (places << _PLACE_SHIFT)[node]
+        keys |= (self.cells << _CLASS_BITS)[cell_no]
+        keys |= _low_bits(distinct, _CLASS_BITS)
+        return Histogram(keys, counts)
+
+    def with_zeros(
+        self, counted: Histogram, totals: np.ndarray, places: np.ndarray, whole_nodes: bool = False
+    ) -> Histogram:
+        """Add the zeros of the sparse features to a ``count``, given the ``totals`` by class and node.
 
         Given ``whole_nodes``, a feature that is 0 throughout a node can't split it and is left out.
         """
-        counted = self._count_listed(rows, at, places)
-        starts = np.flatnonzero(counted.opens_scan)
-        width = len(self.zero_cells)
-        listed_scans = np.searchsorted(places, counted[starts].place) * width + counted[starts].feature_no
-        scans = listed_scans if whole_nodes else np.flatnonzero(np.repeat(np.bincount(at) > 0, width))
-        scan_no = np.repeat(np.searchsorted(scans, listed_scans), run_lengths(starts, len(counted.keys)))
-
-        node, feature_no = np.divmod(scans, width)
-        zeros = by_class(self.class_index[rows], at, len(places)).take(node, axis=1)
-        zeros = zeros - by_class(counted.class_index, scan_no, len(scans), counted.rows)
+        is_sparse, width = np.zeros(MAX_FEATURES, bool), len(self.sparse_features)
+        is_sparse[self.sparse_features] = True
+        sparse = counted[np.flatnonzero(is_sparse[counted.feature_no])]
+        starts = np.flatnonzero(sparse.opens_scan)
+        listed_scans = np.searchsorted(places, sparse[starts].place) * width
+        listed_scans += np.searchsorted(self.sparse_features, sparse[starts].feature_no)
+        scans = listed_scans if whole_nodes else np.flatnonzero(np.repeat(totals.any(axis=0), width))
+        scan_no = np.repeat(np.searchsorted(scans, listed_scans), run_lengths(starts, len(sparse.keys)))
+
+        node, feature = np.divmod(scans, width)
+        zeros = totals[:, node] - by_class(sparse.class_index, scan_no, len(scans), sparse.rows)
         scan, class_index = np.nonzero(zeros.T > 0)
-        keys = _key(places[node[scan]], self.zero_cells[feature_no[scan]], class_index)
-        before = np.searchsorted(counted.keys, keys)
-        return Histogram(
-            np.insert(counted.keys, before, keys), np.insert(counted.rows, before, zeros[class_index, scan])
-        )
-
-    def _count_listed(self, rows: np.ndarray, at: np.ndarray, places: np.ndarray) -> Histogram:
-        """Count by sorting. Until then, nodes and cells go by their positions, which mostly fit 32 bits."""
-        cell_bits = len(self.cells).bit_length()
-        node_shift = cell_bits + _CLASS_BITS
-        not_counted = len(places) << node_shift
-        of_row = np.full(len(self.class_index), not_counted, np.uint32 if not_counted < 2**32 else np.int64)
-        of_row[rows] = (at << node_shift) | self.class_index[rows]
-        short_keys = of_row.take(self.row) | (self.cell_no << _CLASS_BITS)
-        short_keys = short_keys.compress(short_keys < not_counted)
-        short_keys.sort()
-
-        starts = np.flatnonzero(starts_run(short_keys))
-        distinct = short_keys.take(starts).astype(np.int64)
-        cell = self.cells.take(_low_bits(distinct >> _CLASS_BITS, cell_bits))
-        keys = _key(places.take(distinct >> node_shift), cell, _low_bits(distinct, _CLASS_BITS))
-        return Histogram(keys, run_lengths(starts, len(short_keys)))
+        keys = _key(places[node[scan]], self.zero_cells[feature[scan]], class_index)
+        return counted.merged(Histogram(keys, zeros[class_index, scan].astype(np.int64)))

@@ -5,13 +5,14 @@ Rows stay where they are. Each task counts its own by node, feature and value, a
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import chain, starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.learning.blocks import BLOCK_ROWS, blocks_with_trees, pack, parts_of, rows_by_level, take_rows, unpack
+from coppice.learning.blocks import BLOCK_ROWS, blocks_with_trees, pack, parts_of, rows_by_node, take_rows, unpack
 from coppice.learning.histograms import Histogram, ValueCounter, add_up
 from coppice.learning.levels import GrowingTree, Splits
 from coppice.learning.scans import best_splits, draws
@@ -49,28 +50,34 @@ def search_large_nodes(blocks: DataFrame, trees: Sequence[GrowingTree]) -> dict[
 
 
 def _rows_of_large_nodes(tree: GrowingTree, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    *_, (_, rows, at) = rows_by_level(tree, matrix)
-    is_large = tree.large_nodes()[at]
-    return rows[is_large], at[is_large]
+    for _, nodes, rows in rows_by_node(tree, matrix, {tree.levels[-1].depth: tree.large_nodes()}):
+        return np.concatenate(rows), np.repeat(nodes, [*map(len, rows)])
+    return np.empty(0, np.int64), np.empty(0, np.int64)
 
 
 def _histograms(
     trees: Sequence[GrowingTree], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[tuple[GrowingTree, Histogram]]:
-    """For each block of a task and each tree, the counts of the rows that reach the tree's large nodes.
-
-    The values of the rows that any tree needs are listed once for all trees.
-    """
-    for matrix, learning in blocks_with_trees(batches, trees):
-        reached = [(tree, *_rows_of_large_nodes(tree, matrix)) for tree in learning]
-        is_needed = np.zeros(len(matrix), bool)
-        for _, rows, _ in reached:
-            is_needed[rows] = True
-        values, class_index, _ = parts_of(take_rows(matrix, np.flatnonzero(is_needed)))
-        counter, row_no = ValueCounter.of(values, class_index), np.cumsum(is_needed) - 1
-        for tree, rows, at in reached:
-            if rows.size:
-                yield tree, counter.binned(tree.bin_edges).histogram(row_no[rows], at, tree.levels[-1].place)
+    """For each block of a task and each tree, the counts of the rows that reach the tree's large nodes."""
+    return chain.from_iterable(starmap(_histograms_of_block, blocks_with_trees(batches, trees)))
+
+
+def _histograms_of_block(matrix: np.ndarray, trees: Sequence[GrowingTree]) -> Iterator[tuple[GrowingTree, Histogram]]:
+    """The values are numbered once for all trees. If few rows are needed, those are copied out first."""
+    reached = [(tree, *_rows_of_large_nodes(tree, matrix)) for tree in trees]
+    is_needed = np.zeros(len(matrix), bool)
+    for _, rows, _ in reached:
+        is_needed[rows] = True
+    if 2 * np.count_nonzero(is_needed) < len(matrix):
+        matrix, row_no = take_rows(matrix, np.flatnonzero(is_needed)), np.cumsum(is_needed) - 1
+        reached = [(tree, row_no[rows], at) for tree, rows, at in reached]
+    counter = ValueCounter.of(*parts_of(matrix)[:2])
+    binned, edges = counter, None
+    for tree, rows, at in reached:
+        if rows.size:
+            if tree.bin_edges is not edges:
+                binned, edges = counter.binned(tree.bin_edges), tree.bin_edges
+            yield tree, binned.histogram(rows, at, tree.levels[-1].place)
 
 
 def _task_totals(

@@ -1,5 +1,6 @@
 """A growing tree, held level by level. Only nodes are kept here, never training rows."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -66,11 +67,24 @@ class Level:
         """Of ``rows`` sitting ``at`` nodes of this level: those that go on, and where in the next level."""
         splits = self.feature_no >= 0
         if not splits.all():
-            going_on = np.flatnonzero(splits.take(at))
-            rows, at = rows.take(going_on), at.take(going_on)
+            going_on = np.flatnonzero(splits[at])
+            rows, at = rows[going_on], at[going_on]
         column_start, right_child = self.feature_no.astype(np.int64) * len(values), 2 * np.cumsum(splits) - 1
-        tested = values.T.ravel().take(column_start.take(at) + rows)
-        return rows, right_child.take(at) - _goes_left(tested, self.threshold.take(at), self.left_mask.take(at))
+        tested = values.T.ravel()[column_start[at] + rows]
+        masks = self.left_mask[at] if self.left_mask.any() else self.left_mask[:0]
+        return rows, right_child[at] - _goes_left(tested, self.threshold[at], masks)
+
+    def divide(self, values: np.ndarray, reached: Mapping[int, np.ndarray], kept: np.ndarray) -> dict[int, np.ndarray]:
+        """From the rows at a few nodes of this level, those at the ``kept`` nodes of the next, by position."""
+        left_child, below = 2 * np.cumsum(self.feature_no >= 0) - 2, {}
+        for node, rows in reached.items():
+            if self.feature_no[node] >= 0:
+                tested = values[:, self.feature_no[node]][rows]
+                left = _goes_left(tested, self.threshold[node], self.left_mask[node])
+                for child, side in enumerate([left, ~left], left_child[node]):
+                    if kept[child] and side.any():
+                        below[child] = rows.compress(side)
+        return below
 
 
 @dataclass(eq=False)
@@ -110,6 +124,16 @@ class GrowingTree:
         """Which nodes of the last level are open and have more rows than one task should hold."""
         return self.levels[-1].is_open & (self.levels[-1].rows > self.task_rows)
 
+    def leading_to(self, wanted: Mapping[int, np.ndarray]) -> list[np.ndarray]:
+        """For each level, which nodes are ``wanted`` at its depth or lie above one that is."""
+        marks = []
+        for level in reversed(self.levels):
+            leads_on = np.zeros(len(level.place), bool)
+            if marks:
+                leads_on[level.feature_no >= 0] = marks[-1].reshape(-1, 2).any(axis=1)
+            marks.append(leads_on | wanted.get(level.depth, False))
+        return marks[::-1]
+
     def close_level(self, searched: np.ndarray, best: Splits) -> pa.Table:
         """Split those ``searched`` nodes of the last level whose ``best`` split is good enough, and add the next.
 

@@ -9,14 +9,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.learning.blocks import BLOCK_ROWS, blocks_with_trees, pack, parts_of, rows_by_level, take_rows, unpack
-from coppice.learning.histograms import ValueCounter, starts_run
-from coppice.learning.levels import GROWN_SCHEMA, GrowingTree, Level
+from coppice.learning.blocks import BLOCK_ROWS, blocks_with_trees, pack, parts_of, rows_by_node, take_rows, unpack_all
+from coppice.learning.histograms import Histogram, ValueCounter
+from coppice.learning.levels import GROWN_SCHEMA, GrowingTree, Level, join_splits
 from coppice.learning.scans import best_splits
 from coppice.schema import CLASS_COUNT
 
 _NODE_BLOCK_SCHEMA = "tree_no int, place bigint, node_rows bigint, size_rank bigint, data binary"
 
+# The counts of a subtree's level are held in pieces of about this size, so that no step copies them all.
+_COUNTS_PER_PIECE = 131_072
+
 
 def regroup_by_node(blocks: DataFrame, trees: Sequence[GrowingTree], path: str) -> DataFrame:
     """Store the rows so that each task reads those of few nodes.
@@ -42,8 +45,7 @@ def finish_small_nodes(blocks: DataFrame, trees: Sequence[GrowingTree]) -> DataF
 
     def finish(node_blocks: pa.Table) -> pa.Table:
         tree_no, place = (node_blocks[name][0].as_py() for name in ("tree_no", "place"))
-        matrix = np.concatenate([unpack(data) for data in node_blocks["data"].to_pylist()])
-        return grow_subtree(bare_trees[tree_no], place, matrix)
+        return grow_subtree(bare_trees[tree_no], place, unpack_all(node_blocks["data"].to_pylist()))
 
     tasks = min(_task_count(blocks, trees), len(_open_node_rows(trees)))
     return (
@@ -70,7 +72,8 @@ def _cut_by_node(trees: Sequence[GrowingTree], batches: Iterable[pa.RecordBatch]
     sizes = _open_node_rows(trees)
     for matrix, learning in blocks_with_trees(batches, trees):
         for tree in learning:
-            for level, nodes, rows_of_nodes in _rows_of_open_nodes(tree, matrix):
+            open_nodes = {level.depth: level.is_open for level in tree.levels}
+            for level, nodes, rows_of_nodes in rows_by_node(tree, matrix, open_nodes):
                 yield pa.record_batch(
                     {
                         "tree_no": np.full(len(nodes), tree.tree_no, np.int32),
@@ -82,16 +85,6 @@ def _cut_by_node(trees: Sequence[GrowingTree], batches: Iterable[pa.RecordBatch]
                 )
 
 
-def _rows_of_open_nodes(tree: GrowingTree, matrix: np.ndarray) -> Iterator[tuple[Level, np.ndarray, list[np.ndarray]]]:
-    """Level by level, the open nodes that a block's rows reach, and the rows of each."""
-    for level, rows, at in rows_by_level(tree, matrix):
-        stopped = np.flatnonzero(level.is_open[at])
-        if stopped.size:
-            stopped = stopped[np.argsort(at[stopped], kind="stable")]
-            starts = np.flatnonzero(starts_run(at[stopped]))
-            yield level, at[stopped[starts]], np.split(rows[stopped], starts[1:])
-
-
 def grow_subtree(tree: GrowingTree, place: int, matrix: np.ndarray) -> pa.Table:
     """The node at ``place`` and everything below it, given all the rows that reach it."""
     values, class_index, _ = parts_of(matrix)
@@ -99,11 +92,35 @@ def grow_subtree(tree: GrowingTree, place: int, matrix: np.ndarray) -> pa.Table:
     subtree, nodes = replace(tree, levels=[]), []
     subtree.add_level(place.bit_length() - 1, np.array([place]), np.bincount(class_index, None, CLASS_COUNT)[None])
     rows, at = np.arange(len(values)), np.zeros(len(values), np.int64)
+    pieces = [counter.count(rows, at, subtree.levels[0].place)] if subtree.has_open_nodes() else []
     while subtree.is_growing():
-        level = subtree.levels[-1]
-        searched = np.flatnonzero(level.is_open[at])
-        rows, at = rows[searched], at[searched]
-        best = best_splits(counter.histogram(rows, at, level.place, whole_nodes=True), tree.fit)
+        level, totals = subtree.levels[-1], subtree.last_class_counts.T
+        histograms = (counter.with_zeros(piece, totals, level.place, whole_nodes=True) for piece in pieces)
+        best = join_splits([best_splits(histogram, tree.fit) for histogram in histograms])
         nodes.append(subtree.close_level(level.is_open, best))
         rows, at = level.descend(values, rows, at)
+        pieces = list(_counts_below(pieces, counter, subtree.levels[-1], rows, at))
     return pa.concat_tables(nodes).combine_chunks()
+
+
+def _counts_below(
+    parents: list[Histogram], counter: ValueCounter, level: Level, rows: np.ndarray, at: np.ndarray
+) -> Iterator[Histogram]:
+    """The counts of a level's open nodes, given those of their ``parents``, which are used up.
+
+    Only the rows of the smaller of two siblings are counted. The other has what that leaves of their parent.
+    """
+    left_is_smaller = level.rows[::2] <= level.rows[1::2]
+    is_smaller = np.column_stack([left_is_smaller, ~left_is_smaller]).ravel()
+    is_counted = is_smaller & np.repeat(level.is_open.reshape(-1, 2).any(axis=1), 2)
+    counted = np.flatnonzero(is_counted[at])
+    counted = counted[np.argsort(at[counted].astype(np.min_scalar_type(len(level.place))), kind="stable")]
+    rows, at = rows[counted], at[counted]
+    parent_places = level.place[at] >> 1
+    while parents:
+        piece = parents.pop(0)
+        if piece.keys.size:
+            own = slice(*np.searchsorted(parent_places, piece[[0, -1]].place + [0, 1]))
+            smaller = counter.count(rows[own], at[own], level.place)
+            larger = piece.remainders(smaller, level.place[level.is_open & ~is_smaller])
+            yield from larger.merged(smaller.of_nodes(level.place[level.is_open])).by_nodes(_COUNTS_PER_PIECE)

@@ -1,5 +1,6 @@
 """What the learner does within one task, against brute force on many small, awkward sets of rows."""
 
+import tracemalloc
 from collections import Counter
 from random import Random
 
@@ -69,3 +70,21 @@ def test_histograms_of_parts_add_up_to_plain_counts(level_width):
 def test_packing_is_exact(kind):
     matrix = np.array([[np.iinfo(kind).min, 0, 1], [np.iinfo(kind).max, -1, 0]], kind)
     assert np.array_equal(unpack(pack(matrix)), matrix)
+
+
+def one_hot_block(rows: int) -> np.ndarray:
+    random = np.random.default_rng(0)
+    flags = np.eye(44)[random.integers(44, size=rows)]
+    columns = [random.integers(1, 300, (rows, 10)), flags, random.integers(7, size=rows), np.zeros(rows)]
+    return np.asfortranarray(np.column_stack(columns), np.int32)
+
+
+def test_counting_a_block_takes_less_memory_than_the_block():
+    block = one_hot_block(50_000)
+    rows = np.arange(len(block))
+    tracemalloc.start()
+    try:
+        ValueCounter.of(block[:, :-2], block[:, -2]).histogram(rows, np.zeros_like(rows), np.array([1]))
+        assert tracemalloc.get_traced_memory()[1] < block.nbytes
+    finally:
+        tracemalloc.stop()
