@@ -94,7 +94,8 @@ class AdaptiveSearch(Search):
     """Proposes trials ``at_a_time``, each group from the losses of all the trials before it.
 
     Only proposed settings are evaluated, each once, so the work follows the budget and not the size of the space.
-    The first trial of a family of trees grows the family's loosest tree, and later ones are cuts of it.
+    The first trial of a family of trees grows the family's loosest tree, and later ones are cuts of it. The opening
+    trials are drawn without regard to any loss, so they are scored together and their trees share each pass.
     """
 
     at_a_time: int = 2
@@ -109,14 +110,16 @@ class AdaptiveSearch(Search):
         trees, loss = FamilyTrees(examples, _ON_DEV, self.learner, self._loosen), -self.score()
         points, tried, outcomes, loss_of = np.empty((0, len(self.space)), int), [], {}, {}
         while left := self.budget - len(tried):
-            losses = np.array([loss_of[each] for each in tried])
+            losses = np.array([loss_of.get(each, np.nan) for each in tried])
             proposed = parzen.propose(self.space, points, losses, min(self.at_a_time, left), random)
             group = [self._settings(map(getitem, self.space.values(), point)) for point in proposed]
-            if new := [each for each in dict.fromkeys(group) if each not in outcomes]:
+            points, tried = np.vstack([points, proposed]), tried + group
+            if len(tried) < min(parzen.STARTUP_TRIALS, self.budget):
+                continue
+            if new := [each for each in dict.fromkeys(tried) if each not in outcomes]:
                 outcomes |= zip(new, trees.evaluate(new))
                 scored = small_table(spark, map(outcomes.get, new), OUTCOME_SCHEMA).select(loss).collect()
                 loss_of |= {each: value for each, (value,) in zip(new, scored)}
-            points, tried = np.vstack([points, proposed]), tried + group
         return mark_best(self._table(spark, tried, outcomes), tried, "f1_score")
 
     def _loosen(self, settings: TreeSettings) -> TreeSettings:

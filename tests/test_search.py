@@ -225,3 +225,8 @@ def test_queue_fills_each_budget_and_is_run_once(spark, odd_dir, output):
     loss_of = {tuple(settings): loss for *settings, loss in searched}
     losses = [(loss, loss_of.get(tuple(settings))) for *settings, loss in rows_of(finished, *SEARCH_SPACE, "loss")]
     assert {queued == in_search for queued, in_search in losses if in_search is not None} == {True}
+
+
+def test_adaptive_search_grows_the_trees_of_its_opening_trials_together(examples, recording_learner):
+    AdaptiveSearch(22, {**SEARCH_SPACE, "max_depth": (1, 2)}, recording_learner).run(examples)
+    assert [len(call) for call in recording_learner.calls] == [4]
