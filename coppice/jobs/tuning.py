@@ -11,7 +11,7 @@ from coppice.functions import scores
 from coppice.functions.draws import DEFAULT_SEED
 from coppice.jobs.ingest import load_for_training
 from coppice.learning.fitting import fit_model
-from coppice.learning.growth import grow_trees
+from coppice.learning.growth import TreeGrower
 from coppice.learning.settings import Fit, Learner, TreeSettings
 from coppice.operators import tracking
 from coppice.operators.evaluation import confusion_matrices
@@ -23,7 +23,7 @@ from coppice.search.grid import GRID_COLUMNS, GRID_SCHEMA, TREE_GRID, cross_vali
 from coppice.search.sampled import AdaptiveSearch, RandomSearch, Search
 from coppice.search.space import SEARCH_SPACE, TRIAL_BUDGET, space_schema, space_values, with_drawn_settings
 from coppice.search.trials import Holdout, family
-from coppice.session import side_by_side
+from coppice.session import WIDE_PASS_SETTINGS, cached, side_by_side, with_settings
 from coppice.sources.production import Production
 from coppice.sources.run_log import RunLog
 from coppice.sources.tables import append_rows, read_or_empty, read_table, small_table, write_table
@@ -64,23 +64,29 @@ def continue_grid_search(
     parcels: DataFrame,
     output: str,
     max_trials: int | None = None,
-    learner: Learner = grow_trees,
+    learner: Learner | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Run the grid's trials that the stored ``trials`` lack, at most ``max_trials`` of them in this start.
 
     Trials that are cuts of one tree of their depth finish together, and are stored before the next tree is grown.
-    Each records the ``attempt`` that stored it. Returns the stored trials.
+    Each records the ``attempt`` that stored it. Unless another ``learner`` is given, all trees of a start grow from
+    the same packed rows. Returns the stored trials.
     """
     stored = partial(read_or_empty, parcels.sparkSession, output, "trials", _GRID_TRIAL_SCHEMA)
     attempts = dict(stored().select("trial_no", "attempt").collect())
     attempt = F.lit(1 + max(attempts.values(), default=0))
     pending = [trial for trial in enumerate(TREE_GRID, 1) if trial[0] not in attempts][:max_trials]
     examples = hold_out(_examples(parcels), "parcel_id", "validation", seed=seed)
-    for _, together in groupby(pending, key=lambda trial: (trial[1].max_depth, family(trial[1]))):
-        scored = score_grid(examples, dict(together), [_ON_VALIDATION], learner).withColumn("attempt", attempt)
-        finished = scored.select("trial_no", *GRID_COLUMNS, "attempt", "confusion", "weighted_f1")
-        append_rows(finished.coalesce(1), output, "trials")
+    with (
+        with_settings(parcels.sparkSession, WIDE_PASS_SETTINGS),
+        cached(in_subsets(examples, _ON_VALIDATION.judged)),
+        TreeGrower() as grower,
+    ):
+        for _, together in groupby(pending, key=lambda trial: (trial[1].max_depth, family(trial[1]))):
+            scored = score_grid(examples, dict(together), [_ON_VALIDATION], learner or grower)
+            finished = scored.select("trial_no", *GRID_COLUMNS, attempt.alias("attempt"), "confusion", "weighted_f1")
+            append_rows(finished.coalesce(1), output, "trials")
     return stored()
 
 

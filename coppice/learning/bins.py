@@ -30,19 +30,18 @@ class _Binning(NamedTuple):
         return cls(tree.subset_nos, tree.fit.settings.max_bins, tuple(tree.fit.categories))
 
 
-def learn_bins(blocks: DataFrame, trees: Sequence[GrowingTree]) -> None:
+def learn_bins(blocks: DataFrame, trees: Sequence[GrowingTree], known: dict[_Binning, np.ndarray]) -> None:
     """Give trees that have ``max_bins`` the ``bin_edges`` of their own rows, and their number as ``cell_count``.
 
     An edge is the greatest value of its bin. In a categorical feature, and in one that has no more values than
-    bins, every value is a bin.
+    bins, every value is a bin. Edges that are not yet ``known`` for these blocks are added there.
     """
-    if not trees:
-        return
-    counts = blocks.mapInArrow(_count_values, typed(_COUNT_COLUMNS, "bigint"))
-    with cached(counts.groupBy(*_COUNT_COLUMNS[:-1]).agg(F.sum("rows").alias("rows"))) as counts:
-        edges = _edges(counts, counts.count(), list(dict.fromkeys(map(_Binning.of, trees))))
+    if missing := [binning for binning in dict.fromkeys(map(_Binning.of, trees)) if binning not in known]:
+        counts = blocks.mapInArrow(_count_values, typed(_COUNT_COLUMNS, "bigint"))
+        with cached(counts.groupBy(*_COUNT_COLUMNS[:-1]).agg(F.sum("rows").alias("rows"))) as counts:
+            known |= _edges(counts, counts.count(), missing)
     for tree in trees:
-        tree.bin_edges = edges[_Binning.of(tree)]
+        tree.bin_edges = known[_Binning.of(tree)]
         tree.cell_count = len(tree.bin_edges)
 
 

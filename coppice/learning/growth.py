@@ -12,6 +12,7 @@ are the same in any row order and partitioning.
 from collections.abc import Sequence
 from contextlib import ExitStack
 from functools import reduce
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from coppice.learning.settings import Fit
 from coppice.learning.small_nodes import finish_small_nodes, regroup_by_node
 from coppice.operators.splits import in_subsets
 from coppice.schema import CLASS_COLUMNS, MAX_SPLIT_CATEGORIES
-from coppice.session import cached, over_all_cores
+from coppice.session import WIDE_PASS_SETTINGS, cached, over_all_cores, with_settings
 from coppice.sources.folders import temporary_folder
 from coppice.sources.tables import materialize
 from coppice.trees.structure import NODE_COLUMNS, number_nodes
@@ -54,21 +55,49 @@ def grow_trees(examples: DataFrame, fits: Sequence[Fit], task_rows: int | None =
     in the shared folder. A fit without rows gives no tree. ``task_rows`` overrides the number of rows up to
     which one task finishes a node; it affects speed only.
     """
-    if not fits:
-        raise ValueError("There is no tree to fit.")
-    subsets = sorted({subset for fit in fits for subset in fit.subsets or ()})
-    if all(fit.subsets for fit in fits):
-        examples = in_subsets(examples, *subsets)
-    with cached(to_blocks(over_all_cores(examples), subsets)) as packed:
-        trees = _plant(fits, subsets, count_classes(packed, subsets), task_rows)
-        blocks = packed.select("tree_no", "data")
-        learn_bins(blocks, [tree for tree in trees if tree.fit.settings.max_bins])
-        if unbinned := [tree for tree in trees if tree.bin_edges is None]:
-            value_count = estimate_values(packed)
-            for tree in unbinned:
-                tree.cell_count = value_count
-        waves = [trees[first : first + TREES_PER_WAVE] for first in range(0, len(trees), TREES_PER_WAVE)]
-        return reduce(DataFrame.union, [_grow_wave(blocks, wave, fits) for wave in waves])
+    with TreeGrower(task_rows=task_rows) as grow:
+        return grow(examples, fits)
+
+
+class TreeGrower(ExitStack):
+    """``grow_trees`` for repeated calls. Until it is closed, the same examples are packed and binned only once.
+
+    Calls that learn from different subsets share the packed rows too if ``subsets`` names them all beforehand.
+    """
+
+    def __init__(self, subsets: Sequence[str] = (), task_rows: int | None = None):
+        super().__init__()
+        self._subsets, self._task_rows = subsets, task_rows
+        self._prepared, self._preparing = {}, Lock()
+
+    def __call__(self, examples: DataFrame, fits: Sequence[Fit]) -> DataFrame:
+        if not fits:
+            raise ValueError("There is no tree to fit.")
+        subsets = tuple(sorted({subset for fit in fits for subset in fit.subsets or ()}.union(self._subsets)))
+        only_subsets = not self._subsets and all(fit.subsets for fit in fits)
+        with with_settings(examples.sparkSession, WIDE_PASS_SETTINGS):
+            packed, class_counts, known_bins = self._prepare(examples, subsets, only_subsets)
+            trees = _plant(fits, subsets, class_counts, self._task_rows)
+            blocks = packed.select("tree_no", "data")
+            learn_bins(blocks, [tree for tree in trees if tree.fit.settings.max_bins], known_bins)
+            if unbinned := [tree for tree in trees if tree.bin_edges is None]:
+                value_count = estimate_values(packed)
+                for tree in unbinned:
+                    tree.cell_count = value_count
+            waves = [trees[first : first + TREES_PER_WAVE] for first in range(0, len(trees), TREES_PER_WAVE)]
+            return reduce(DataFrame.union, [_grow_wave(blocks, wave, fits) for wave in waves])
+
+    def _prepare(
+        self, examples: DataFrame, subsets: tuple[str, ...], only_subsets: bool
+    ) -> tuple[DataFrame, np.ndarray, dict]:
+        """The cached blocks, their class counts, and the bins that were learned from them so far."""
+        key = examples, subsets, only_subsets
+        with self._preparing:
+            if key not in self._prepared:
+                rows = in_subsets(examples, *subsets) if only_subsets else examples
+                packed = self.enter_context(cached(to_blocks(over_all_cores(rows), subsets)))
+                self._prepared[key] = packed, count_classes(packed, subsets), {}
+        return self._prepared[key]
 
 
 def _grow_wave(blocks: DataFrame, trees: Sequence[GrowingTree], fits: Sequence[Fit]) -> DataFrame:

@@ -230,3 +230,10 @@ def test_queue_fills_each_budget_and_is_run_once(spark, odd_dir, output):
 def test_adaptive_search_grows_the_trees_of_its_opening_trials_together(examples, recording_learner):
     AdaptiveSearch(22, {**SEARCH_SPACE, "max_depth": (1, 2)}, recording_learner).run(examples)
     assert [len(call) for call in recording_learner.calls] == [4]
+
+
+def test_one_start_of_the_grid_packs_its_rows_once(spark, small_dir, output, monkeypatch):
+    packed = []
+    monkeypatch.setattr("coppice.learning.growth.over_all_cores", lambda rows: packed.append(rows) or rows)
+    assert tuning.continue_grid_search(read_table(spark, small_dir, "parcels"), output, max_trials=4).count() == 4
+    assert len(packed) == 1
