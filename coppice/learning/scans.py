@@ -4,6 +4,8 @@ Each scan is cut into *parts*, and the parts up to any one of them are a left si
 the breaking of ties are those of ``split_search`` in Spark SQL, so a tree doesn't depend on which is used.
 """
 
+from functools import cache
+
 import numpy as np
 
 from coppice.learning.histograms import Histogram, by_class, run_lengths, starts_run
@@ -17,6 +19,11 @@ _HASH_STEPS = ((0x9E3779B97F4A7C15, 30), (0xBF58476D1CE4E5B9, 27), (0x94D049BB13
 # Nodes are weighed a few at a time, so that the working arrays stay in the processor's cache.
 _COUNTS_AT_ONCE = 32_768
 
+# Gains are first estimated for nodes of fewer rows than this. The margin is far above the error of an estimate.
+_MOST_ESTIMATED_ROWS = 2**18
+_GAIN_MARGIN = 1e-6
+_TERM_SCALE = 2**30
+
 
 def best_splits(histogram: Histogram, fit: Fit) -> Splits:
     """The split of highest gain for each counted node that has one on offer; ties go to the earliest feature."""
@@ -46,6 +53,8 @@ def _best_thresholds(histogram: Histogram, settings: TreeSettings) -> Splits:
     """Weigh a cut after every value or, for the random splitter, one at each scan's drawn threshold."""
     if not histogram.keys.size:
         return Splits()
+    if settings.thresholds != "random":
+        histogram = _contending_scans(histogram, settings.criterion)
     opens_scan = histogram.opens_scan
     if settings.thresholds == "random":
         drawn = _drawn_thresholds(histogram, opens_scan, settings.seed)
@@ -54,7 +63,7 @@ def _best_thresholds(histogram: Histogram, settings: TreeSettings) -> Splits:
         opens_part = histogram.opens_cell
     starts = np.flatnonzero(opens_part)
     best, gain, left_counts = _best_cuts(
-        _class_counts(histogram, opens_part), opens_scan.take(starts), histogram.place.take(starts), settings.criterion
+        _class_counts(histogram, opens_part), opens_scan[starts], histogram.place[starts], settings.criterion
     )
     first_right = starts[best + 1]
     left, right = histogram[first_right - 1], histogram[first_right]
@@ -65,6 +74,53 @@ def _best_thresholds(histogram: Histogram, settings: TreeSettings) -> Splits:
     return Splits(left.place, left.feature_no, threshold, np.zeros_like(best), gain, left_counts)
 
 
+def _contending_scans(histogram: Histogram, criterion: str) -> Histogram:
+    """Leave out the scans whose best gain is clearly below their node's, so that few are weighed class by class.
+
+    A side's impurity follows from its rows and a sum of one term per class, and each count changes one term only.
+    """
+    starts, rows = np.flatnonzero(histogram.opens_scan), histogram.rows
+    sizes = run_lengths(starts, len(rows))
+    left_rows, node_rows = _sum_within_scans(rows.copy(), starts)
+    if node_rows.max() >= _MOST_ESTIMATED_ROWS:
+        return histogram
+    right_rows = np.repeat(node_rows, sizes) - left_rows
+
+    def term(count: np.ndarray) -> np.ndarray:
+        return count * count if criterion == "gini" else _entropy_terms(int(node_rows.max()).bit_length())[count]
+
+    class_index = histogram.class_index.astype(np.uint8)
+    order = np.argsort(class_index, kind="stable")
+    runs = np.flatnonzero(starts_run(np.repeat(starts, sizes)[order]) | starts_run(class_index[order]))
+    left, totals = _sum_within_scans(rows[order], runs)
+    right = np.repeat(totals, run_lengths(runs, len(rows))) - left
+
+    def summed_steps(terms: np.ndarray, at_first: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        steps = np.empty_like(terms)
+        steps[order[1:]] = terms[1:] - terms[:-1]
+        steps[order[runs]] = terms[runs] - at_first
+        return _sum_within_scans(steps, starts)
+
+    left_terms, node_terms = summed_steps(term(left), 0)
+    right_terms = summed_steps(term(right), term(totals))[0] + np.repeat(node_terms, sizes)
+    if criterion == "gini":
+        purity = left_terms / left_rows + right_terms / np.maximum(right_rows, 1)
+    else:
+        purity = (left_terms - term(left_rows) + right_terms - term(right_rows)) / _TERM_SCALE
+    is_cut = np.roll(histogram.opens_cell, -1) & (right_rows > 0)
+    best = np.maximum.reduceat(np.where(is_cut, purity, -np.inf), starts) / node_rows
+    nodes = np.flatnonzero(starts_run(histogram[starts].place))
+    top = np.repeat(np.maximum.reduceat(best, nodes), run_lengths(nodes, len(best)))
+    return histogram[np.repeat(best >= top - _GAIN_MARGIN, sizes)]
+
+
+@cache
+def _entropy_terms(bits: int) -> np.ndarray:
+    """``n * log2(n)`` for all numbers of so many bits, as scaled integers, whose long sums gather no error."""
+    counts = np.arange(2**bits)
+    return (counts * np.log2(np.maximum(counts, 1)) * _TERM_SCALE).astype(np.int64)
+
+
 def _drawn_thresholds(histogram: Histogram, opens_scan: np.ndarray, seed: int) -> np.ndarray:
     starts = np.flatnonzero(opens_scan)
     sizes = run_lengths(starts, len(opens_scan))

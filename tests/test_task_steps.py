@@ -88,3 +88,12 @@ def test_counting_a_block_takes_less_memory_than_the_block():
         assert tracemalloc.get_traced_memory()[1] < block.nbytes
     finally:
         tracemalloc.stop()
+
+
+@pytest.mark.parametrize("criterion", ["gini", "entropy"])
+def test_leaving_out_hopeless_features_changes_no_split(monkeypatch, criterion):
+    block = one_hot_block(3000)
+    tree = GrowingTree(0, Fit(TreeSettings(criterion=criterion)), (0,), len(block), len(block))
+    screened = grow_subtree(tree, 1, block).drop_columns("gain")
+    monkeypatch.setattr(scans, "_MOST_ESTIMATED_ROWS", 0)
+    assert str(screened.to_pylist()) == str(grow_subtree(tree, 1, block).drop_columns("gain").to_pylist())
