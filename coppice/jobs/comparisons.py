@@ -19,7 +19,7 @@ from coppice.operators.splits import hold_out, in_subsets
 from coppice.schema import DECODED_FEATURES, MAX_TREE_DEPTH
 from coppice.search.grid import score_grid
 from coppice.search.trials import Holdout, evaluate_settings, mark_best
-from coppice.session import side_by_side
+from coppice.session import WIDE_PASS_SETTINGS, side_by_side, with_settings
 from coppice.sources.tables import small_table
 from coppice.trees.cuts import OUTCOME_SCHEMA, Outcome
 
@@ -39,7 +39,8 @@ def compare_encodings(parcels: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame
         return evaluate_settings(indexer.index(examples), trial, categories=indexer.category_counts)
 
     on_flags = partial(evaluate_settings, assemble(rows, "subset"), trial)
-    [onehot], [categorical], used_rows = side_by_side(parcels.sparkSession, on_flags, on_categories, rows.count)
+    with with_settings(parcels.sparkSession, WIDE_PASS_SETTINGS):
+        [onehot], [categorical], used_rows = side_by_side(parcels.sparkSession, on_flags, on_categories, rows.count)
     return small_table(
         parcels.sparkSession,
         [("onehot", used_rows, *onehot), ("categorical", used_rows, *categorical)],
