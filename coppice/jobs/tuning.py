@@ -43,8 +43,10 @@ def _examples(parcels: DataFrame) -> DataFrame:
 
 def _search_and_refit(examples: DataFrame, holdouts: Sequence[Holdout], output: str) -> DataFrame:
     log = RunLog(examples.sparkSession, output)
-    search = search_grid(examples, holdouts)
-    log.log_fit(DEPLOYED_RUN_NAME, fit_model(examples, Fit(search.best)), search.best)
+    with TreeGrower([subset for holdout in holdouts for subset in holdout.train]) as grower:
+        search = search_grid(examples, holdouts, learner=grower)
+        model = fit_model(examples, Fit(search.best), grower)
+    log.log_fit(DEPLOYED_RUN_NAME, model, search.best)
     return write_table(search.trials, output, "trials")
 
 

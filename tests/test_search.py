@@ -237,3 +237,10 @@ def test_one_start_of_the_grid_packs_its_rows_once(spark, small_dir, output, mon
     monkeypatch.setattr("coppice.learning.growth.over_all_cores", lambda rows: packed.append(rows) or rows)
     assert tuning.continue_grid_search(read_table(spark, small_dir, "parcels"), output, max_trials=4).count() == 4
     assert len(packed) == 1
+
+
+def test_grid_refits_from_the_rows_that_it_packed_for_the_search(spark, small_dir, output, monkeypatch):
+    packed = []
+    monkeypatch.setattr("coppice.learning.growth.over_all_cores", lambda rows: packed.append(rows) or rows)
+    assert tuning.tune_on_validation(read_table(spark, small_dir, "parcels"), output).count() == 16
+    assert len(packed) == 1
