@@ -9,7 +9,8 @@ from coppice.functions import scores
 from coppice.functions.draws import DEFAULT_SEED
 from coppice.jobs.ingest import load_for_training
 from coppice.learning.fitting import fit_categorical_model, fit_model, fit_shallow_model
-from coppice.learning.settings import Fit
+from coppice.learning.growth import TreeGrower
+from coppice.learning.settings import Fit, Learner
 from coppice.operators import profile
 from coppice.operators.baseline import Baseline
 from coppice.operators.categories import CategoryIndexer, learn_category_maps
@@ -45,8 +46,8 @@ def _report_on_data(parcels: DataFrame, output: str) -> None:
     write_tables(output, preview=profile.preview(parcels, "line_id"), column_summary=profile.summarize_columns(parcels))
 
 
-def _fit_and_describe_shallow(examples: DataFrame, output: str) -> Model:
-    model = fit_shallow_model(examples, _TRAINING)
+def _fit_and_describe_shallow(examples: DataFrame, output: str, learner: Learner) -> Model:
+    model = fit_shallow_model(examples, _TRAINING, learner)
     write_tables(
         output,
         shallow_description=explain.render_trees(explain.describe_nodes(model.nodes, model.feature_names())),
@@ -55,9 +56,9 @@ def _fit_and_describe_shallow(examples: DataFrame, output: str) -> Model:
     return model
 
 
-def _tune_and_refit(examples: DataFrame) -> tuple[SearchResult, Model]:
-    search = search_grid(examples, [_ON_VALIDATION])
-    return search, fit_model(examples, Fit(search.best, _TRAINING))
+def _tune_and_refit(examples: DataFrame, learner: Learner) -> tuple[SearchResult, Model]:
+    search = search_grid(examples, [_ON_VALIDATION], learner=learner)
+    return search, fit_model(examples, Fit(search.best, _TRAINING), learner)
 
 
 def train_on_flags(spark: SparkSession, input_path: str, output: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -71,14 +72,15 @@ def train_on_flags(spark: SparkSession, input_path: str, output: str, seed: int
     log = RunLog(spark, output)
     parcels = load_for_training(spark, input_path, output)
     examples = hold_out_twice(assemble(parcels, "line_id"), "line_id", seed=seed)
-    (search, tuned), shallow, baseline, row_counts, _ = side_by_side(
-        spark,
-        partial(_tune_and_refit, examples),
-        partial(_fit_and_describe_shallow, examples, output),
-        partial(Baseline.fit, parcels, seed),
-        partial(_row_counts, examples),
-        partial(_report_on_data, parcels, output),
-    )
+    with TreeGrower(_TRAINING) as grower:
+        (search, tuned), shallow, baseline, row_counts, _ = side_by_side(
+            spark,
+            partial(_tune_and_refit, examples, grower),
+            partial(_fit_and_describe_shallow, examples, output, grower),
+            partial(Baseline.fit, parcels, seed),
+            partial(_row_counts, examples),
+            partial(_report_on_data, parcels, output),
+        )
 
     test = in_subsets(examples, "test")
     by_model = {

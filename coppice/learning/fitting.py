@@ -24,9 +24,11 @@ def fit_model(
     return Model(0, learner(examples, [fit]), feature_order)
 
 
-def fit_shallow_model(examples: DataFrame, subsets: tuple[str, ...] | None = None) -> Model:
+def fit_shallow_model(
+    examples: DataFrame, subsets: tuple[str, ...] | None = None, learner: Learner = grow_trees
+) -> Model:
     """Fit the depth-2 tree."""
-    return fit_model(examples, Fit(SHALLOW_TREE, subsets))
+    return fit_model(examples, Fit(SHALLOW_TREE, subsets), learner)
 
 
 def fit_categorical_model(
