@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from coppice.functions.draws import DEFAULT_SEED, random_bits, uniform
 from coppice.schema import LABEL
-from coppice.session import cached
+from coppice.session import WIDE_PASS_SETTINGS, cached, with_settings
 
 HOLDOUT_SHARE = 0.1
 
@@ -67,7 +67,8 @@ def in_subsets(rows: DataFrame, *subsets: str) -> DataFrame:
 
 def subset_sizes(rows: DataFrame) -> Counter:
     """The number of rows in each subset."""
-    return Counter(dict(rows.groupBy("subset").count().collect()))
+    with with_settings(rows.sparkSession, WIDE_PASS_SETTINGS):
+        return Counter(dict(rows.groupBy("subset").count().collect()))
 
 
 def stratify(rows: DataFrame, id_column: str, shares: Mapping[str, Fraction], seed: int = DEFAULT_SEED) -> DataFrame:
@@ -82,7 +83,8 @@ def stratify(rows: DataFrame, id_column: str, shares: Mapping[str, Fraction], se
         raise ValueError(f"Shares must be positive and add up to 1, got {dict(shares)}.")
     *leading, last = shares
     ticket = random_bits("stratify", seed, id_column)
-    with cached(rows.select(LABEL, ticket.alias("ticket"))) as tickets:
+    tickets = rows.select(LABEL, ticket.alias("ticket"))
+    with with_settings(rows.sparkSession, WIDE_PASS_SETTINGS), cached(tickets):
         boundaries = _find_boundaries(tickets, {name: shares[name] for name in leading})
     cases = [f"WHEN {LABEL} = {each.label} AND ticket < {each.prefix} THEN '{each.subset}'" for each in boundaries]
     subset = F.expr(f"CASE {' '.join(cases)} WHEN true THEN '{last}' END")
@@ -141,7 +143,8 @@ def _find_boundaries(tickets: DataFrame, shares: Mapping[str, Fraction]) -> list
             f" shiftright(ticket, {each.next_open_bits}), NULL)"
             for each in unsettled
         )
-        counted = _count_ranges(tickets.selectExpr(f"posexplode(array({finer}))").dropna())
+        near_boundaries = tickets.where(f"coalesce({finer}) IS NOT NULL")
+        counted = _count_ranges(near_boundaries.selectExpr(f"posexplode(array({finer}))").dropna())
         for index, boundary in enumerate(unsettled):
             boundary.narrow(counted[index], boundary.next_open_bits)
     return boundaries
