@@ -14,11 +14,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from coppice.schema import TABLE_SCHEMAS
-from coppice.session import side_by_side
+from coppice.session import WIDE_PASS_SETTINGS, side_by_side, with_settings
 from coppice.sources.folders import exists, move, scratch_folder
 
 log = logging.getLogger(__name__)
 
+# With a file open per folder, a task needn't sort, and so hold, all its rows before it writes the first.
+_WRITE_SETTINGS = {**WIDE_PASS_SETTINGS, "spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder keeps the named table."""
@@ -57,7 +60,8 @@ def read_or_empty(spark: SparkSession, folder: str, name: str, schema: str) -> D
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table in place of any earlier one, and return what it now holds."""
     path = table_path(folder, name)
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
+    with with_settings(rows.sparkSession, _WRITE_SETTINGS):
+        rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
     log.info("Wrote %s", path)
     return _read(rows.sparkSession, path, rows.schema)
 
