@@ -4,8 +4,6 @@ Each scan is cut into *parts*, and the parts up to any one of them are a left si
 the breaking of ties are those of ``split_search`` in Spark SQL, so a tree doesn't depend on which is used.
 """
 
-from functools import cache
-
 import numpy as np
 
 from coppice.learning.histograms import Histogram, by_class, run_lengths, starts_run
@@ -85,9 +83,10 @@ def _contending_scans(histogram: Histogram, criterion: str) -> Histogram:
     if node_rows.max() >= _MOST_ESTIMATED_ROWS:
         return histogram
     right_rows = np.repeat(node_rows, sizes) - left_rows
+    entropy_terms = None if criterion == "gini" else _entropy_terms(node_rows.max())
 
     def term(count: np.ndarray) -> np.ndarray:
-        return count * count if criterion == "gini" else _entropy_terms(int(node_rows.max()).bit_length())[count]
+        return count * count if criterion == "gini" else entropy_terms[count]
 
     class_index = histogram.class_index.astype(np.uint8)
     order = np.argsort(class_index, kind="stable")
@@ -114,10 +113,9 @@ def _contending_scans(histogram: Histogram, criterion: str) -> Histogram:
     return histogram[np.repeat(best >= top - _GAIN_MARGIN, sizes)]
 
 
-@cache
-def _entropy_terms(bits: int) -> np.ndarray:
-    """``n * log2(n)`` for all numbers of so many bits, as scaled integers, whose long sums gather no error."""
-    counts = np.arange(2**bits)
+def _entropy_terms(most: int) -> np.ndarray:
+    """``n * log2(n)`` from 0 to ``most``, as scaled integers, whose long sums gather no error."""
+    counts = np.arange(most + 1)
     return (counts * np.log2(np.maximum(counts, 1)) * _TERM_SCALE).astype(np.int64)
 
 

@@ -1,11 +1,11 @@
 """Starting and configuring a session, and running independent Spark actions side by side in it."""
 
 import re
+import threading
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +32,6 @@ WIDE_PASS_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20),
 }
 
-_settings_lock, _setting_users = Lock(), Counter()
-
 
 def start_session(app_name: str = "coppice") -> SparkSession:
     """The session of a command-line job. Master, memory and folders are left to ``spark-submit``."""
@@ -56,18 +54,19 @@ def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
 @contextmanager
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves unset, until the last thread that asked for them is done."""
-    with _settings_lock:
+    # Kept with the session: a module's own variables travel to the tasks with its functions, and a lock can't.
+    lock, users = vars(spark).setdefault("_coppice_setting_users", (threading.Lock(), Counter()))
+    with lock:
         applied = set_defaults(spark, settings)
-        held = [(spark, key) for key in settings if key in applied or _setting_users[spark, key]]
-        _setting_users.update(held)
+        held = [key for key in settings if key in applied or users[key]]
+        users.update(held)
     try:
         yield
     finally:
-        with _settings_lock:
-            _setting_users.subtract(held)
-            for _, key in held:
-                if not _setting_users[spark, key]:
-                    del _setting_users[spark, key]
+        with lock:
+            users.subtract(held)
+            for key in held:
+                if not users[key]:
                     spark.conf.unset(key)
 
 
