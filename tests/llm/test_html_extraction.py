@@ -4,6 +4,7 @@ import pytest
 
 from coppice.llm.html_blocks import FURNITURE, page_blocks
 from coppice.llm.html_extraction import extract_main_text
+from coppice.llm.large_hosts import LargeHosts
 from coppice.sources.tables import small_table
 from tests.llm.support import prose, with_clashing
 from tests.support import rows_of
@@ -138,3 +139,18 @@ def test_odd_pages(spark):
 )
 def test_markup_is_read_leniently(page, blocks):
     assert main_blocks(page) == blocks
+
+
+def test_host_just_too_large_for_one_group_reports_no_substring_of_a_single_page(spark, monkeypatch):
+    def counting(hosts, groups, function, *columns):
+        found = on_groups(hosts, groups, function, *columns)
+        if function.__name__ == "nominate":
+            reported.append(found.count())
+        return found
+
+    reported, on_groups = [], LargeHosts._map
+    monkeypatch.setattr(LargeHosts, "_map", counting)
+    rows = [(no, f"https://plain.example.com/{no}", unmarked_page(no)) for no in range(330)]
+    found = extract_main_text(small_table(spark, rows, PAGE_SCHEMA), group_bytes=2**21)
+    assert rows_of(found, "page_id", "text") == [(no, "\n\n".join(article(no))) for no in range(330)]
+    assert 0 < sum(reported) < len(rows)
