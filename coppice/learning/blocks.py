@@ -2,6 +2,7 @@
 
 A block is a matrix of integers: the features, then the class index, then the number of the row's subset. It
 takes about a tenth of the space of its rows, and reaches a task as one value instead of field by field.
+Rows whose numbers all fit in 16 bits are kept in blocks of their own, which take half the memory once unpacked.
 """
 
 import struct
@@ -37,18 +38,18 @@ def pack(matrix: np.ndarray) -> bytes:
 
 
 def unpack(data: bytes) -> np.ndarray:
-    """The matrix that ``pack`` compressed."""
+    """The matrix that ``pack`` compressed, for reading only."""
     width, rows, number_bytes = struct.unpack_from(_HEADER, data)
     compressed = memoryview(data)[struct.calcsize(_HEADER) :]
-    columns = pa.decompress(compressed, width * rows * number_bytes, "lz4")
+    # As bytes, a freed block can be reused by NumPy. Arrow's own allocator would keep it for itself.
+    columns = pa.decompress(compressed, width * rows * number_bytes, "lz4", asbytes=True)
     return np.frombuffer(columns, f"i{number_bytes}").reshape(width, rows).T
 
 
 def unpack_all(pieces: Sequence[bytes]) -> np.ndarray:
     """Packed matrices of the same columns, one below the other. Only one of them is held twice at a time."""
-    headers = [struct.unpack_from(_HEADER, data) for data in pieces]
-    (width, _, number_bytes), ends = headers[0], np.cumsum([rows for _, rows, _ in headers])
-    matrix = np.empty((ends[-1], width), f"i{number_bytes}", order="F")
+    widths, rows, number_bytes = zip(*[struct.unpack_from(_HEADER, data) for data in pieces])
+    matrix, ends = np.empty((sum(rows), widths[0]), f"i{max(number_bytes)}", order="F"), np.cumsum(rows)
     for data, own in zip(pieces, np.split(matrix, ends[:-1])):
         own[:] = unpack(data)
     return matrix
@@ -69,19 +70,23 @@ def _joined(pieces: Iterable[tuple[int, np.ndarray]]) -> Iterator[tuple[int, np.
     held, held_tree, held_rows = [], None, 0
     for tree_no, matrix in pieces:
         if held and (tree_no != held_tree or held_rows + len(matrix) > BLOCK_ROWS):
-            yield held_tree, _drained(held)
+            yield from _drained(held_tree, held)
         held_tree, held_rows = tree_no, len(matrix) + (held_rows if held else 0)
         held.append(matrix)
         if held_rows >= _NEARLY_FULL * BLOCK_ROWS:
-            yield held_tree, _drained(held)
+            yield from _drained(held_tree, held)
     if held:
-        yield held_tree, _drained(held)
+        yield from _drained(held_tree, held)
 
 
-def _drained(held: list[np.ndarray]) -> np.ndarray:
-    matrix = held[0] if len(held) == 1 else np.concatenate(held)
-    held.clear()
-    return matrix
+def _drained(tree_no: int, held: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    """One matrix per size of number. None is held back, as small leftovers keep freed memory from being reused."""
+    while held:
+        alike = [matrix for matrix in held if matrix.dtype == held[0].dtype]
+        held[:] = [matrix for matrix in held if matrix.dtype != alike[0].dtype]
+        if len(alike) > 1:
+            alike = [np.concatenate(alike)]
+        yield tree_no, alike.pop()
 
 
 def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
@@ -131,18 +136,29 @@ def _checked_matrix(examples: pa.RecordBatch) -> np.ndarray:
     return matrix
 
 
+def _narrowed(matrix: np.ndarray) -> list[np.ndarray]:
+    """The rows that lose nothing as 16-bit numbers in that form, and any others as they are."""
+    narrow = matrix.astype(np.int16)
+    fits = (narrow == matrix).all(axis=1)
+    if fits.all():
+        return [narrow]
+    parts = take_rows(narrow, np.flatnonzero(fits)), take_rows(matrix, np.flatnonzero(~fits))
+    return [part for part in parts if len(part)]
+
+
 def _pack_examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pieces = (batch.slice(start, BLOCK_ROWS) for batch in batches for start in range(0, len(batch), BLOCK_ROWS))
-    for _, matrix in _joined((SHARED, _checked_matrix(piece)) for piece in pieces):
+    for _, matrix in _joined((SHARED, part) for piece in pieces for part in _narrowed(_checked_matrix(piece))):
         values, class_index, subset_no = parts_of(matrix)
-        summary = {"tally": [np.bincount(subset_no * CLASS_COUNT + class_index)], "noted": [_noted_values(values)]}
+        tally = np.bincount(subset_no.astype(np.int32) * CLASS_COUNT + class_index)
+        summary = {"tally": [tally], "noted": [_noted_values(values)]}
         yield pa.record_batch({"tree_no": np.int32([SHARED]), "data": [pack(matrix)], **summary})
 
 
 def _noted_values(values: np.ndarray) -> np.ndarray:
     noted = []
     for feature_no, column in enumerate(values.T):
-        hashes = column.view(np.uint32) * np.uint32(0x9E3779B1) + 1
+        hashes = column.astype(np.uint32) * np.uint32(0x9E3779B1) + 1
         is_noted = hashes // _VALUES_PER_NOTED * _VALUES_PER_NOTED == hashes
         noted.append(cell_of(feature_no, np.unique(column.compress(is_noted))))
     return np.concatenate(noted)

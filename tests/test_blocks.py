@@ -13,3 +13,16 @@ def test_joined_blocks_stay_within_the_row_bound(monkeypatch):
     read = [block for _, block in blocks.read_blocks([pa.record_batch({"tree_no": [0] * 5, "data": data})])]
     assert [*map(len, read)] == [80, 90, 100, 30]
     assert np.array_equal(np.concatenate(read), matrix)
+
+
+def test_rows_are_held_in_16_bits_unless_that_would_change_a_number():
+    ordinary = [[-(2**15), 2**15 - 1], [0, 1], [3000, -9999]]
+    extreme = [[2**15, 0], [1, -(2**15) - 1], [2**31 - 1, -(2**31)]]
+    features = pa.array([row for pair in zip(ordinary, extreme) for row in pair], pa.list_(pa.int32()))
+    batch = pa.record_batch({"features": features, "cover_type": [7] * 6, "subset_no": [1] * 6})
+    packed = list(blocks._pack_examples([batch[:4], batch[4:]]))
+
+    held = [(block.itemsize, block[:, :2].tolist()) for _, block in blocks.read_blocks(packed)]
+    assert held == [(2, ordinary), (4, extreme)]
+    together = blocks.unpack_all([each["data"][0].as_py() for each in packed])
+    assert together.tolist() == [[*row, 6, 1] for row in ordinary + extreme]
