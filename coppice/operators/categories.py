@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,18 +14,30 @@ from coppice.session import WIDE_PASS_SETTINGS, with_settings
 # A feature with at most this many distinct values is categorical.
 MAX_CATEGORIES = 40
 
+# A measure usually shows too many values to be categorical within this many rows. It affects speed only.
+_PROBED_ROWS = 1000
+
+
+def _proven_continuous(examples: DataFrame, max_categories: int) -> int:
+    """How many features in a row, from the first on, have too many values to be categorical in the first rows alone."""
+    probed = [features or () for (features,) in examples.select("features").take(_PROBED_ROWS)]
+    return len(list(takewhile(lambda values: len(set(values)) > max_categories, zip(*probed))))
+
 
 def learn_category_maps(
     examples: DataFrame, names: Sequence[str] = DECODED_FEATURES, max_categories: int = MAX_CATEGORIES
 ) -> DataFrame:
     """One row per categorical feature and value, numbered from 0: the value 0 first, the others ascending.
 
-    One value past the limit proves that a feature is not categorical, so no task ranks more than that.
+    One value past the limit proves that a feature is not categorical, so no task ranks more than that. Leading
+    features for which the first rows give that proof are not counted. All others are counted in all rows.
     """
+    first = _proven_continuous(examples, max_categories)
+    undecided = F.expr(f"slice(features, {first + 1}, greatest(size(features), 0))")
     feature = Window.partitionBy("position")
     return (
-        examples.select(F.posexplode("features").alias("position", "category_value"))
-        .groupBy("position", "category_value")
+        examples.select(F.posexplode(undecided).alias("offset", "category_value"))
+        .groupBy((F.col("offset") + first).alias("position"), "category_value")
         .agg(F.count("*").alias("parcels"))
         .withColumn("rank", F.row_number().over(feature.orderBy(F.expr("category_value != 0"), "category_value")))
         .where(F.col("rank") <= max_categories + 1)

@@ -19,6 +19,9 @@ from coppice.trees.structure import is_leaf
 # The most that a row of numbers and names about one node takes.
 _BYTES_PER_NODE = 200
 
+# What a row of a leaf's number, class counts and total takes.
+_BYTES_PER_LEAF = 104
+
 
 @dataclass(frozen=True, eq=False)
 class Model:
@@ -74,12 +77,10 @@ class Model:
 
     def with_probabilities(self, predicted: DataFrame) -> DataFrame:
         """Add the leaf's training rows by class as ``raw_prediction``, and their shares as ``probability``."""
-        leaves = self.nodes.where(is_leaf()).select(
-            "node_no",
-            F.col("class_counts").alias("raw_prediction"),
-            class_shares("class_counts", "raw_count").alias("probability"),
-        )
-        return self.join_nodes(predicted, leaves)
+        leaves = self.nodes.where(is_leaf()).selectExpr("node_no", "class_counts raw_prediction", "raw_count leaf_rows")
+        size = (self._router.node_count + 1) // 2 * _BYTES_PER_LEAF
+        counted = join_lookup(predicted, leaves, "node_no", F.struct(*predicted.columns), lookup_bytes=size)
+        return counted.withColumn("probability", class_shares("raw_prediction", "leaf_rows")).drop("leaf_rows")
 
     def join_nodes(self, rows: DataFrame, by_node: DataFrame) -> DataFrame:
         """Add a table with a row per ``node_no``: by broadcast if the tree's size allows, else with salted keys."""
