@@ -15,10 +15,10 @@ from coppice.operators import profile
 from coppice.operators.baseline import Baseline
 from coppice.operators.categories import CategoryIndexer, learn_category_maps
 from coppice.operators.evaluation import class_metrics, confusion_matrices, confusion_of_each
-from coppice.operators.examples import assemble, decodable
+from coppice.operators.examples import assemble, decodable, decoded_examples
 from coppice.operators.splits import hold_out_twice, in_subsets, subset_sizes
 from coppice.operators.tracking import DEPLOYED_RUN_NAME
-from coppice.schema import DECODED_FEATURES, LABEL
+from coppice.schema import LABEL
 from coppice.search.grid import GRID_COLUMNS, GRID_SCHEMA, SearchResult, grid_values, search_grid
 from coppice.search.trials import Holdout
 from coppice.session import side_by_side
@@ -120,20 +120,23 @@ def train_on_categories(spark: SparkSession, input_path: str, output: str, seed:
     together with its maps, so ``output`` can serve as a tracker to deploy from.
     """
     log = RunLog(spark, output)
-    parcels = hold_out_twice(decodable(load_for_training(spark, input_path, output)), "line_id", seed=seed)
-    examples = assemble(parcels, "subset", features=DECODED_FEATURES)
+    parcels = decodable(load_for_training(spark, input_path, output))
+    split = partial(hold_out_twice, id_column="line_id", seed=seed)
 
-    def tune() -> SearchResult:
+    def tune(examples: DataFrame) -> SearchResult:
         indexer = CategoryIndexer.fit(in_subsets(examples, *_ON_VALIDATION.train))
         return search_grid(indexer.index(examples), [_ON_VALIDATION], categories=indexer.category_counts)
 
-    def learn_final_maps() -> CategoryIndexer:
+    def learn_final_maps(examples: DataFrame) -> CategoryIndexer:
         maps = learn_category_maps(in_subsets(examples, *_TRAINING))
         return CategoryIndexer.from_maps(write_table(maps, output, "category_maps"))
 
-    search, indexer, row_counts = side_by_side(spark, tune, learn_final_maps, partial(_row_counts, examples))
-    model = fit_categorical_model(examples, indexer, search.best, _TRAINING)
-    predictions = _predictions(model, model.examples(in_subsets(parcels, "test"), "line_id", LABEL))
+    with decoded_examples(parcels, "line_id") as decoded:
+        examples = split(decoded).drop("line_id")
+        steps = [partial(step, examples) for step in (tune, learn_final_maps, _row_counts)]
+        search, indexer, row_counts = side_by_side(spark, *steps)
+        model = fit_categorical_model(examples, indexer, search.best, _TRAINING)
+    predictions = _predictions(model, model.examples(in_subsets(split(parcels), "test"), "line_id", LABEL))
     written, _ = side_by_side(
         spark,
         partial(write_tables, output, test_predictions=predictions, validation_scores=search.trials),

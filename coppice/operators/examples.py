@@ -1,13 +1,15 @@
 """From parcels to examples, the form that learners take: an id, a ``features`` array and the label."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.classes import is_class
 from coppice.functions.features import feature_array, feature_columns, is_decodable, one_hot, value_of
-from coppice.schema import FEATURES, FLAG_GROUPS, FLAGS, LABEL
+from coppice.schema import DECODED_FEATURES, FEATURES, FLAG_GROUPS, FLAGS, LABEL
+from coppice.session import WIDE_PASS_SETTINGS, cached, with_settings
 
 
 def labelled(parcels: DataFrame) -> DataFrame:
@@ -40,6 +42,16 @@ def decode_flags(parcels: DataFrame) -> DataFrame:
     return parcels.withColumns({group: value_of(group) for group in FLAG_GROUPS}).drop(*FLAGS)
 
 
+@contextmanager
+def decoded_examples(parcels: DataFrame, *kept: str) -> Iterator[DataFrame]:
+    """``assemble`` on the twelve decoded features, for many passes: the flags are read and decoded only once."""
+    decoded = decode_flags(parcels).select(*kept, *DECODED_FEATURES, LABEL)
+    with with_settings(parcels.sparkSession, WIDE_PASS_SETTINGS), cached(decoded):
+        # Filled now, so that passes that start side by side don't each decode the same rows.
+        decoded.count()
+        yield decoded.select(*kept, F.array(*DECODED_FEATURES).alias("features"), LABEL)
+
+
 def count_undecodable(parcels: DataFrame) -> DataFrame:
     """For each flag group, the number of rows in which no flag equals 1."""
     counts = parcels.agg(*[F.count_if(value_of(group).isNull()).alias(group) for group in FLAG_GROUPS])
