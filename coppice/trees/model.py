@@ -80,7 +80,9 @@ class Model:
         leaves = self.nodes.where(is_leaf()).selectExpr("node_no", "class_counts raw_prediction", "raw_count leaf_rows")
         size = (self._router.node_count + 1) // 2 * _BYTES_PER_LEAF
         counted = join_lookup(predicted, leaves, "node_no", F.struct(*predicted.columns), lookup_bytes=size)
-        return counted.withColumn("probability", class_shares("raw_prediction", "leaf_rows")).drop("leaf_rows")
+        has_leaf = F.expr("raw_prediction IS NOT NULL OR leaf_rows IS NOT NULL")
+        shares = F.when(has_leaf, class_shares("raw_prediction", "leaf_rows"))
+        return counted.withColumn("probability", shares).drop("leaf_rows")
 
     def join_nodes(self, rows: DataFrame, by_node: DataFrame) -> DataFrame:
         """Add a table with a row per ``node_no``: by broadcast if the tree's size allows, else with salted keys."""
