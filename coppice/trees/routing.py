@@ -19,6 +19,9 @@ from coppice.trees.structure import left_categories, threshold
 # About 150 MB of arrays. Any single tree that is grown here fits.
 MAX_BROADCAST_NODES = 2 * MAX_TREE_NODES
 
+# Picking the features that a tree tests is cheaper than sending all of a row's to Python, up to this many.
+_MOST_PICKED_FEATURES = 16
+
 _LEAF_SCHEMA = "node_no int, leaf_id int, prediction int"
 _TRACED_SCHEMA = f"{_LEAF_SCHEMA}, node_path array<int>, tested_values array<int>"
 
@@ -26,10 +29,17 @@ _TRACED_SCHEMA = f"{_LEAF_SCHEMA}, node_path array<int>, tested_values array<int
 MISSING_CATEGORY = -1
 
 
+def _check_lengths(lengths: pa.Array, needed: int = 0) -> None:
+    distinct = lengths.unique().drop_null().to_pylist()
+    if len(distinct) > 1:
+        raise ValueError("All rows must have the same number of features.")
+    if distinct and distinct[0] < needed:
+        raise IndexError(f"A tree tests feature {needed - 1}, but the rows have only {distinct[0]} features.")
+
+
 def feature_matrix(features: pa.Array) -> np.ndarray:
     """Equally long arrays of integers as the rows of a matrix."""
-    if len(features.value_lengths().unique()) > 1:
-        raise ValueError("All rows must have the same number of features.")
+    _check_lengths(features.value_lengths())
     values = features.flatten().fill_null(MISSING_CATEGORY).to_numpy()
     return values.reshape(len(features), len(values) // max(len(features), 1))
 
@@ -48,6 +58,12 @@ def _as_arrays(rules: pa.Table) -> dict[str, np.ndarray]:
     return arrays
 
 
+def _few_tested_features(nodes: dict[str, np.ndarray]) -> list[int]:
+    """The ascending features that a single tree tests, if they are few. Else none, and rows are sent whole."""
+    tested = np.unique(nodes["feature_no"][nodes["feature_no"] >= 0]).tolist()
+    return tested if 0 < len(tested) <= _MOST_PICKED_FEATURES and nodes["run_id"][0] == nodes["run_id"][-1] else []
+
+
 def _goes_left(nodes: dict[str, np.ndarray], at: np.ndarray, tested: np.ndarray) -> np.ndarray:
     thresholds, listed = nodes["threshold"][at], nodes["left_pairs"]
     left, by_category = tested <= thresholds, np.flatnonzero(np.isnan(thresholds))
@@ -111,9 +127,14 @@ class Router:
             F.coalesce(threshold(), F.lit(np.nan)).alias("threshold"),
             F.coalesce(left_categories(), F.array()).alias("left_categories"),
         )
-        self.node_count, self._shared = nodes.count(), None
+        self.node_count, self._shared, self._sent = nodes.count(), None, []
         if self.node_count <= MAX_BROADCAST_NODES:
-            self._shared = nodes.sparkSession.sparkContext.broadcast(_as_arrays(self._rules.toArrow()))
+            arrays = _as_arrays(self._rules.toArrow())
+            self._sent = _few_tested_features(arrays)
+            if self._sent:
+                self._only_run = int(arrays["run_id"][0])
+                arrays["feature_no"] = np.searchsorted(self._sent, arrays["feature_no"], "right").astype(np.int8) - 1
+            self._shared = nodes.sparkSession.sparkContext.broadcast(arrays)
 
     def route(self, rows: DataFrame, traced: bool = False) -> DataFrame:
         """Add the ``node_no``, ``leaf_id`` and ``prediction`` of the leaf that ``features`` reach in ``run_id``.
@@ -127,27 +148,38 @@ class Router:
 
     def route_thinned(self, rows: DataFrame, id_column: str) -> DataFrame:
         """``route`` for a stream with copies: each Arrow batch keeps one row per id, and gives up its ``features``."""
-        shared, kept = self._shared, rows.drop("features").schema
+        shared, sent, kept = self._shared, self._sent, rows.drop("features").schema
         if shared is None:
             raise ValueError(f"A stream can be scored with at most {MAX_BROADCAST_NODES} nodes, not {self.node_count}.")
 
         def thin_and_route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            nodes = shared.value
+            if sent:
+                # These rows come whole, so the splits need their original feature numbers.
+                nodes = nodes | {"feature_no": np.int32([*sent, -1])[nodes["feature_no"]]}
             for batch in batches:
                 batch = batch.take(np.unique(batch[id_column].to_numpy(), return_index=True)[1])
-                leaves = _find_leaves(shared.value, batch["run_id"], batch["features"], traced=False)
+                leaves = _find_leaves(nodes, batch["run_id"], batch["features"], traced=False)
                 yield batch.select(kept.names).append_column("leaf", leaves)
 
         return rows.mapInArrow(thin_and_route, _with_leaf(kept, traced=False)).select(*kept.names, "leaf.*")
 
     def _route_in_place(self, rows: DataFrame, traced: bool) -> DataFrame:
-        shared = self._shared
+        shared, sent = self._shared, self._sent
+        inputs = [F.col("features")]
+        if sent:
+            picked = F.array(*[F.get("features", feature_no) for feature_no in sent])
+            is_routed = F.col("features").isNotNull() & (F.col("run_id") == self._only_run)
+            inputs = [F.when(is_routed, picked), F.when(is_routed, F.size("features"))]
 
         @F.arrow_udf(_TRACED_SCHEMA if traced else _LEAF_SCHEMA)
-        def leaf_reached(run_ids: pa.Array, features: pa.Array) -> pa.Array:
+        def leaf_reached(run_ids: pa.Array, features: pa.Array, *full_lengths: pa.Array) -> pa.Array:
+            if sent:
+                _check_lengths(*full_lengths, needed=sent[-1] + 1)
             return _find_leaves(shared.value, run_ids, features, traced)
 
         # Unless told that the call is not deterministic, the optimizer repeats it in every filter on the leaf.
-        return rows.withColumn("leaf", leaf_reached.asNondeterministic()("run_id", "features"))
+        return rows.withColumn("leaf", leaf_reached.asNondeterministic()("run_id", *inputs))
 
     def _route_shuffled(self, rows: DataFrame, traced: bool) -> DataFrame:
         def route_group(group: pa.Table, rules: pa.Table) -> pa.Table:
