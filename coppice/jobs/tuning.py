@@ -14,6 +14,7 @@ from coppice.learning.fitting import fit_model
 from coppice.learning.growth import TreeGrower
 from coppice.learning.settings import Fit, Learner, TreeSettings
 from coppice.operators import tracking
+from coppice.operators.compact import held_compactly
 from coppice.operators.evaluation import confusion_matrices
 from coppice.operators.examples import assemble, usable
 from coppice.operators.splits import TRAIN_DEV_TEST, assign_folds, hold_out, in_subsets, stratify
@@ -162,7 +163,8 @@ def refit_best_trial(parcels: DataFrame, tracker_dir: str, output: str, seed: in
     if best is None:
         return small_table(spark, [], f"trial_id bigint, {_TEST_SCHEMA}")
     settings = TreeSettings(**{name: best[name] for name in SEARCH_SPACE if best[name] is not None}, seed=seed)
-    _, tested = _refit_and_test(_search_sets(parcels, seed), "parcel_id", settings, log)
+    with held_compactly(_examples(parcels)) as examples:
+        _, tested = _refit_and_test(stratify(examples, "parcel_id", TRAIN_DEV_TEST, seed), "parcel_id", settings, log)
     return tested.select(F.lit(best.run_id).cast("bigint").alias("trial_id"), "*")
 
 

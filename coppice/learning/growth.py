@@ -10,7 +10,7 @@ are the same in any row order and partitioning.
 """
 
 from collections.abc import Sequence
-from contextlib import ExitStack
+from contextlib import ExitStack, closing
 from functools import reduce
 from threading import Lock
 
@@ -25,7 +25,7 @@ from coppice.functions.impurity import impurity
 from coppice.learning.bins import learn_bins
 from coppice.learning.blocks import count_classes, estimate_values, to_blocks
 from coppice.learning.histograms import MAX_COUNTED_ROWS
-from coppice.learning.large_nodes import search_large_nodes
+from coppice.learning.large_nodes import ParentCounts, search_large_nodes
 from coppice.learning.levels import GROWN_SCHEMA, GrowingTree, Splits
 from coppice.learning.settings import Fit
 from coppice.learning.small_nodes import finish_small_nodes, regroup_by_node
@@ -103,7 +103,7 @@ class TreeGrower(ExitStack):
 def _grow_wave(blocks: DataFrame, trees: Sequence[GrowingTree], fits: Sequence[Fit]) -> DataFrame:
     """Split large nodes until none is left, finish the small ones, and store the trees."""
     spark, tops, growing, regrouped_at = blocks.sparkSession, [], trees, 1
-    with ExitStack() as regrouped_rows:
+    with ExitStack() as regrouped_rows, closing(ParentCounts()) as parents:
         while growing:
             widest = max(int(tree.large_nodes().sum()) for tree in growing)
             if widest >= regrouped_at * REGROUP_AFTER:
@@ -111,7 +111,10 @@ def _grow_wave(blocks: DataFrame, trees: Sequence[GrowingTree], fits: Sequence[F
                 with regrouped_rows.pop_all():
                     folder = regrouped_rows.enter_context(temporary_folder(spark, "regrouped-rows"))
                     blocks, regrouped_at = regroup_by_node(blocks, trees, f"{folder}/blocks"), widest
-            best = search_large_nodes(blocks, [tree for tree in growing if tree.large_nodes().any()]) if widest else {}
+                # The rows of leaves were left behind, so this level's leaves can't be taken from their parents.
+                parents.close()
+            searched = [tree for tree in growing if tree.large_nodes().any()]
+            best = search_large_nodes(blocks, searched, parents) if searched else {}
             tops += [tree.close_level(tree.large_nodes(), best.get(tree.tree_no, Splits())) for tree in growing]
             growing = [tree for tree in growing if tree.is_growing()]
         grown = spark.createDataFrame(pa.concat_tables(tops).combine_chunks(), GROWN_SCHEMA)

@@ -110,6 +110,13 @@ class Histogram:
         parents.rows[np.searchsorted(parents.keys, siblings.keys)] -= siblings.rows
         return parents[np.flatnonzero(parents.rows != 0)]
 
+    def other_child(self, child: "Histogram") -> "Histogram":
+        """What remains of one node's counts for the sibling of its ``child``. Either may have a key twice."""
+        place = child[:1].place ^ 1
+        whole, part = self._moved(place >> 1, place), child._moved(place ^ 1, place)
+        rest = add_up([whole, Histogram(part.keys, -part.rows)])
+        return rest[np.flatnonzero(rest.rows != 0)]
+
     def merged(self, other: "Histogram") -> "Histogram":
         """The counts of both in one order. A key that both have stands twice."""
         keys = np.concatenate([self.keys, other.keys])

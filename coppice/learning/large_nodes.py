@@ -1,9 +1,12 @@
 """Finding the best splits of the nodes that have too many rows for one task.
 
 Rows stay where they are. Each task counts its own by node, feature and value, and only the counts are shuffled.
+While the large nodes have many rows, their counts are kept for the next level. That pass counts only the smaller of
+two siblings, and the other has what remains of their parent.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from functools import partial
 from itertools import chain, starmap
 
@@ -19,6 +22,7 @@ from coppice.learning.scans import best_splits, draws
 from coppice.learning.settings import Fit
 from coppice.learning.split_search import LEFT_COLUMNS, best_per, candidate_splits
 from coppice.schema import CLASS_COLUMNS, typed
+from coppice.sources.folders import temporary_folder
 
 # A node's counts travel as one packed value if its tree's features have at most this many values together.
 MAX_PACKED_VALUES = 250_000
@@ -26,6 +30,9 @@ MAX_PACKED_VALUES = 250_000
 # With more training rows than this, a node's counts are added up in two steps rather than by one task.
 ONE_STEP_ROWS = 64 * BLOCK_ROWS
 
+# Up to this many rows in a level's large nodes, counting them all again is quicker than storing their counts.
+MOST_RECOUNTED_ROWS = 32 * BLOCK_ROWS
+
 _MOST_HELD_COUNTS = 500_000
 
 _RULE_COLUMNS = ("place", "feature_no", "threshold", "left_mask", "gain")
@@ -37,34 +44,72 @@ _PACKED_SCHEMA = "tree_no int, place bigint, node_rows bigint, data binary"
 _COUNT_COLUMNS = ("place", "feature_no", "value", "class_index", "rows")
 _COUNT_SCHEMA = f"tree_no int, draw double, {typed(_COUNT_COLUMNS, 'bigint')}"
 
+# For each tree, which nodes of its last level a pass counts.
+_Counted = Mapping[GrowingTree, np.ndarray]
 
-def search_large_nodes(blocks: DataFrame, trees: Sequence[GrowingTree]) -> dict[int, Splits]:
-    """The best splits of the large nodes of each ``tree_no``, from one pass. One row per node is collected."""
-    has_few_values = all(tree.cell_count <= MAX_PACKED_VALUES for tree in trees)
-    search = _search_packed_counts if has_few_values else _search_counts_by_value
+
+class ParentCounts:
+    """The packed counts of the nodes that were searched last, if they are ``stored`` in the shared folder."""
+
+    def __init__(self):
+        self.stored: DataFrame | None = None
+        self._folder = ExitStack()
+
+    def store(self, searched: DataFrame) -> DataFrame:
+        """Compute a level's nodes, which may read those stored so far, and keep them in their place."""
+        spark = searched.sparkSession
+        with self._folder.pop_all():
+            folder = self._folder.enter_context(temporary_folder(spark, "node-counts"))
+            searched.write.parquet(f"{folder}/nodes")
+        self.stored = spark.read.schema(searched.schema).parquet(f"{folder}/nodes")
+        return self.stored
+
+    def close(self) -> None:
+        """Remove what is stored, so that the next pass counts every large node."""
+        self.stored = None
+        self._folder.close()
+
+
+def search_large_nodes(blocks: DataFrame, trees: Sequence[GrowingTree], parents: ParentCounts) -> dict[int, Splits]:
+    """The best splits of the large nodes of each ``tree_no``, from one pass. One row per node is collected.
+
+    ``parents`` holds the counts of the level above or none, and is left with those of this level or none.
+    """
     fits = {tree.tree_no: tree.fit for tree in trees}
-    found = search(blocks, trees, fits).select("tree_no", *_RULE_COLUMNS, *LEFT_COLUMNS).toArrow().sort_by("place")
+    has_few_values = all(tree.cell_count <= MAX_PACKED_VALUES for tree in trees)
+    rows = sum(tree.levels[-1].rows[tree.large_nodes()].sum() for tree in trees)
+    keeps_counts = has_few_values and rows > MOST_RECOUNTED_ROWS
+    if has_few_values:
+        best = _search_packed_counts(blocks, trees, fits, parents.stored, keeps_counts)
+    else:
+        best = _search_counts_by_value(blocks, trees, fits)
+    if keeps_counts:
+        best = parents.store(best)
+    found = best.select("tree_no", *_RULE_COLUMNS, *LEFT_COLUMNS).toArrow().sort_by("place")
+    if not keeps_counts:
+        parents.close()
     left_counts = np.column_stack([found[name].to_numpy() for name in LEFT_COLUMNS])
     splits = Splits(*[found[name].to_numpy() for name in _RULE_COLUMNS], left_counts)
     return {tree_no: splits.only(found["tree_no"].to_numpy() == tree_no) for tree_no in fits}
 
 
-def _rows_of_large_nodes(tree: GrowingTree, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    for _, nodes, rows in rows_by_node(tree, matrix, {tree.levels[-1].depth: tree.large_nodes()}):
+def _rows_of_nodes(tree: GrowingTree, wanted: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    for _, nodes, rows in rows_by_node(tree, matrix, {tree.levels[-1].depth: wanted}):
         return np.concatenate(rows), np.repeat(nodes, [*map(len, rows)])
     return np.empty(0, np.int64), np.empty(0, np.int64)
 
 
-def _histograms(
-    trees: Sequence[GrowingTree], batches: Iterable[pa.RecordBatch]
-) -> Iterator[tuple[GrowingTree, Histogram]]:
-    """For each block of a task and each tree, the counts of the rows that reach the tree's large nodes."""
-    return chain.from_iterable(starmap(_histograms_of_block, blocks_with_trees(batches, trees)))
+def _histograms(counted: _Counted, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[GrowingTree, Histogram]]:
+    """For each block of a task and each tree, the counts of the rows that reach the tree's counted nodes."""
+    of_block = partial(_histograms_of_block, counted)
+    return chain.from_iterable(starmap(of_block, blocks_with_trees(batches, list(counted))))
 
 
-def _histograms_of_block(matrix: np.ndarray, trees: Sequence[GrowingTree]) -> Iterator[tuple[GrowingTree, Histogram]]:
+def _histograms_of_block(
+    counted: _Counted, matrix: np.ndarray, trees: Sequence[GrowingTree]
+) -> Iterator[tuple[GrowingTree, Histogram]]:
     """The values are numbered once for all trees. If few rows are needed, those are copied out first."""
-    reached = [(tree, *_rows_of_large_nodes(tree, matrix)) for tree in trees]
+    reached = [(tree, *_rows_of_nodes(tree, counted[tree], matrix)) for tree in trees]
     is_needed = np.zeros(len(matrix), bool)
     for _, rows, _ in reached:
         is_needed[rows] = True
@@ -80,23 +125,24 @@ def _histograms_of_block(matrix: np.ndarray, trees: Sequence[GrowingTree]) -> It
             yield tree, binned.histogram(rows, at, tree.levels[-1].place)
 
 
-def _task_totals(
-    trees: Sequence[GrowingTree], batches: Iterable[pa.RecordBatch]
-) -> Iterator[tuple[GrowingTree, Histogram]]:
-    """Add up each tree's histograms over a task's blocks. A total that has grown large is passed on early."""
-    totals = {}
-    for tree, histogram in _histograms(trees, batches):
-        if tree in totals:
-            histogram = add_up([totals.pop(tree), histogram])
-        if len(histogram.keys) > _MOST_HELD_COUNTS:
-            yield tree, histogram
-        else:
-            totals[tree] = histogram
-    yield from totals.items()
-
-
-def _packed_counts(trees: Sequence[GrowingTree], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tree, histogram in _task_totals(trees, batches):
+def _task_totals(counted: _Counted, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[GrowingTree, Histogram]]:
+    """Add up each tree's histograms over a task's blocks. A total that has grown large is passed on early.
+
+    Adding copies the total, so histograms wait until they are half its size together.
+    """
+    held = {}
+    for tree, histogram in _histograms(counted, batches):
+        held.setdefault(tree, []).append(histogram)
+        if 2 * sum(len(each.keys) for each in held[tree][1:]) >= len(held[tree][0].keys):
+            held[tree] = [add_up(held[tree])]
+        if len(held[tree][0].keys) > _MOST_HELD_COUNTS:
+            yield tree, add_up(held.pop(tree))
+    for tree, histograms in held.items():
+        yield tree, add_up(histograms)
+
+
+def _packed_counts(counted: _Counted, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for tree, histogram in _task_totals(counted, batches):
         level, of_nodes = tree.levels[-1], histogram.by_nodes()
         places = np.concatenate([of_node[:1].place for of_node in of_nodes])
         yield pa.record_batch(
@@ -117,23 +163,53 @@ def _subtotal(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) ->
     yield pa.record_batch({"tree_no": [key[0]], "place": [key[1]], "data": [pack(_total(batches).as_matrix())]})
 
 
-def _search_packed_counts(blocks: DataFrame, trees: Sequence[GrowingTree], fits: Mapping[int, Fit]) -> DataFrame:
-    """Bring each node's counts to a task, which adds them up as they stream in and scans the total."""
+def _search_packed_counts(
+    blocks: DataFrame,
+    trees: Sequence[GrowingTree],
+    fits: Mapping[int, Fit],
+    parents: DataFrame | None,
+    keeps_counts: bool,
+) -> DataFrame:
+    """Bring each node's counts to a task, which adds them up as they stream in and scans the total.
 
-    def search(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        *rule, left_counts = best_splits(_total(batches), fits[key[0].as_py()])
-        tree_no = pa.repeat(key[0], len(left_counts))
-        yield pa.record_batch([tree_no, *rule, *left_counts.T], ["tree_no", *_RULE_COLUMNS, *LEFT_COLUMNS])
+    Given ``parents``, the counts of the smaller sibling meet those of its parent, and the task scans both siblings.
+    Given ``keeps_counts``, each split has its node's total as ``data``.
+    """
+    large_places = {tree.tree_no: set(tree.levels[-1].place[tree.large_nodes()].tolist()) for tree in trees}
+    subtracts = parents is not None
 
-    counts = blocks.mapInArrow(partial(_packed_counts, trees), _PACKED_SCHEMA)
-    if any(tree.train_rows > ONE_STEP_ROWS for tree in trees):
+    def search(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree_no, nodes = key[0].as_py(), _total(batches).by_nodes()
+        if subtracts:
+            nodes = [*nodes[1:], *map(nodes[0].other_child, nodes[1:])]
+        for node in nodes:
+            if node[:1].place.item() in large_places[tree_no]:
+                *rule, left_counts = best_splits(node, fits[tree_no])
+                data = pa.scalar(pack(node.as_matrix()) if keeps_counts else None, pa.binary())
+                found = len(left_counts)
+                columns = [pa.repeat(key[0], found), *rule, *left_counts.T, pa.repeat(data, found)]
+                yield pa.record_batch(columns, ["tree_no", *_RULE_COLUMNS, *LEFT_COLUMNS, "data"])
+
+    if subtracts:
+        smaller = {tree: tree.levels[-1].smaller_siblings(tree.large_nodes()) for tree in trees}
+        at_parents = _counts_by_node(blocks, smaller).withColumn("place", F.shiftright("place", 1))
+        counts = at_parents.union(parents.select(at_parents.columns))
+    else:
+        counts = _counts_by_node(blocks, {tree: tree.large_nodes() for tree in trees})
+    return counts.groupBy("tree_no", "place").applyInArrow(search, f"{_SPLIT_SCHEMA}, data binary")
+
+
+def _counts_by_node(blocks: DataFrame, counted: _Counted) -> DataFrame:
+    """Packed parts of the counts of each ``tree_no`` and ``place``, few enough for one task to add up."""
+    counts = blocks.mapInArrow(partial(_packed_counts, counted), _PACKED_SCHEMA)
+    if any(tree.train_rows > ONE_STEP_ROWS for tree in counted):
         salted = counts.withColumn("salt", F.spark_partition_id() % F.ceil(F.sqrt(F.col("node_rows") / BLOCK_ROWS)))
         counts = salted.groupBy("tree_no", "place", "salt").applyInArrow(_subtotal, counts.drop("node_rows").schema)
-    return counts.groupBy("tree_no", "place").applyInArrow(search, _SPLIT_SCHEMA)
+    return counts.select("tree_no", "place", "data")
 
 
-def _counts_by_value(trees: Sequence[GrowingTree], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tree, histogram in _task_totals(trees, batches):
+def _counts_by_value(counted: _Counted, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for tree, histogram in _task_totals(counted, batches):
         yield pa.record_batch(
             {
                 "tree_no": np.full(len(histogram.keys), tree.tree_no, np.int32),
@@ -146,7 +222,7 @@ def _counts_by_value(trees: Sequence[GrowingTree], batches: Iterable[pa.RecordBa
 def _search_counts_by_value(blocks: DataFrame, trees: Sequence[GrowingTree], fits: Mapping[int, Fit]) -> DataFrame:
     """Shuffle a row per value and search in Spark SQL. This is slower, but no task meets all of a node's values."""
     value_counts = (
-        blocks.mapInArrow(partial(_counts_by_value, trees), _COUNT_SCHEMA)
+        blocks.mapInArrow(partial(_counts_by_value, {tree: tree.large_nodes() for tree in trees}), _COUNT_SCHEMA)
         .groupBy("tree_no", "place", "feature_no", "value", "draw")
         .agg(*[F.expr(f"sum(IF(class_index = {no}, rows, 0)) AS {name}") for no, name in enumerate(CLASS_COLUMNS)])
     )

@@ -63,6 +63,12 @@ class Level:
         self.threshold = np.full(len(place), np.nan)
         self.left_mask = np.zeros(len(place), np.int64)
 
+    def smaller_siblings(self, wanted: np.ndarray) -> np.ndarray:
+        """Marks the smaller of every two siblings of which either is ``wanted``."""
+        left_is_smaller = self.rows[::2] <= self.rows[1::2]
+        is_smaller = np.column_stack([left_is_smaller, ~left_is_smaller]).ravel()
+        return is_smaller & np.repeat(wanted.reshape(-1, 2).any(axis=1), 2)
+
     def descend(self, values: np.ndarray, rows: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of ``rows`` sitting ``at`` nodes of this level: those that go on, and where in the next level."""
         splits = self.feature_no >= 0

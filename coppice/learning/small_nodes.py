@@ -110,9 +110,7 @@ def _counts_below(
 
     Only the rows of the smaller of two siblings are counted. The other has what that leaves of their parent.
     """
-    left_is_smaller = level.rows[::2] <= level.rows[1::2]
-    is_smaller = np.column_stack([left_is_smaller, ~left_is_smaller]).ravel()
-    is_counted = is_smaller & np.repeat(level.is_open.reshape(-1, 2).any(axis=1), 2)
+    is_counted = level.smaller_siblings(level.is_open)
     counted = np.flatnonzero(is_counted[at])
     counted = counted[np.argsort(at[counted].astype(np.min_scalar_type(len(level.place))), kind="stable")]
     rows, at = rows[counted], at[counted]
@@ -122,5 +120,5 @@ def _counts_below(
         if piece.keys.size:
             own = slice(*np.searchsorted(parent_places, piece[[0, -1]].place + [0, 1]))
             smaller = counter.count(rows[own], at[own], level.place)
-            larger = piece.remainders(smaller, level.place[level.is_open & ~is_smaller])
+            larger = piece.remainders(smaller, level.place[level.is_open & ~is_counted])
             yield from larger.merged(smaller.of_nodes(level.place[level.is_open])).by_nodes(_COUNTS_PER_PIECE)
