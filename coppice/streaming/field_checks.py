Read each batch of field checks once

Symptom: stream_field_check_confusion read about eight rows for every message and check, and repeated the same stages in each batch.
Evidence: The event log shows four scans of each stored batch, and five runs of the count that finds crowded parcels, each with its own shuffle.
Fix: Read the stored batch once into the cache, search only earlier batches for its parcels, and store the short list of crowded parcels once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1159 -> 958 s, shuffle 0.88 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.11 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 2681 -> 2482 s, shuffle 5.11 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 21.19 -> 13.65 GB, longest task 31 -> 37 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1090 -> 1007 s, shuffle 0.88 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.11 GB, longest task 21 -> 28 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from coppice.functions.dates import DAY_MICROS, utc_day_number, utc_week_start
 from coppice.operators.examples import labelled
-from coppice.operators.skew import broadcast_if_small
+from coppice.operators.skew import MAX_BROADCAST_BYTES, broadcast_if_small
 from coppice.schema import LABEL
 from coppice.session import cached
 from coppice.sources.keyed_table import KeyedTable
-from coppice.sources.tables import read_or_empty
+from coppice.sources.tables import materialize, read_or_empty
 from coppice.streaming.copies import thin_copies
 from coppice.streaming.sinks import catch_up, each_batch, write_batch
 from coppice.trees.model import Model
@@ -20,6 +20,9 @@ CHECK_WINDOW_DAYS = 14
 # Each message may meet many checks, so a task gets about this many of a parcel's messages, and as many of its checks.
 ROWS_PER_SALT = 500
 
+# What a row that holds only a parcel's id takes.
+_BYTES_PER_PARCEL = 16
+
 _PREDICTION = ("message_id", "measured_at", "prediction")
 _CHECK = ("check_id", "checked_at", LABEL)
 
@@ -43,10 +46,14 @@ def track_field_checks(model: Model, feed: DataFrame, checks: DataFrame, output:
         return stored.unionByName(arrived).groupBy(*table.key).agg(F.sum("pairs").alias("pairs"))
 
     def record(batch: DataFrame, label: str) -> None:
-        write_batch(batch.sortWithinPartitions("period"), label, output, "observations")
         observations = read_or_empty(spark, output, "observations", f"{batch.schema.toDDL()}, batch string")
-        with cached(_concerned(observations, label)) as concerned:
-            pairs = _new_pairs(*salted_sides(concerned))
+        # A repeated batch finds its own rows there.
+        earlier = observations.where(F.col("batch") != label).drop("batch")
+        folder = write_batch(batch.sortWithinPartitions("period"), label, output, "observations")
+        arrived = spark.read.schema(batch.schema).parquet(folder)
+        with cached(arrived), cached(_concerned(earlier, arrived)) as waiting:
+            both = arrived.withColumn("is_new", F.lit(True)).unionByName(waiting.withColumn("is_new", F.lit(False)))
+            pairs = _new_pairs(*salted_sides(both))
             stored_pairs = spark.read.schema(pairs.schema).parquet(write_batch(pairs, label, output, "matched_pairs"))
         weekly = stored_pairs.withColumn("week_start", utc_week_start("checked_at")).groupBy(*table.key)
         table.merge(weekly.agg(F.count("*").alias("pairs")), add, label)
@@ -69,20 +76,22 @@ def _observations(model: Model, feed: DataFrame, checks: DataFrame) -> DataFrame
     )
 
 
-def _concerned(observations: DataFrame, label: str) -> DataFrame:
-    """One batch, marked ``is_new``, and what earlier ones hold of its parcels in the periods next to its own."""
-    observations = observations.withColumn("is_new", F.col("batch") == label)
-    arrived = observations.where("is_new")
-    periods = arrived.selectExpr("explode(sequence(period - 1, period + 1))").distinct()
-    nearby = observations.where(F.col("period").isin([period for (period,) in periods.collect()]))
-    return nearby.join(broadcast_if_small(arrived.select("parcel_id").distinct()), "parcel_id", "left_semi")
+def _concerned(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """What earlier batches hold of a new one's parcels, in its own periods and those next to them."""
+    rows_by_period = dict(arrived.groupBy("period").count().collect())
+    periods = {period + step for period in rows_by_period if period is not None for step in (-1, 0, 1)}
+    parcels = arrived.select("parcel_id").distinct()
+    # A batch has no more parcels than rows, so only those of a large one have to be measured.
+    is_small = sum(rows_by_period.values()) * _BYTES_PER_PARCEL <= MAX_BROADCAST_BYTES
+    parcels = F.broadcast(parcels) if is_small else broadcast_if_small(parcels)
+    return earlier.where(F.col("period").isin(sorted(periods))).join(parcels, "parcel_id", "left_semi")
 
 
 def salted_sides(observations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The predictions and the checks. Those of a crowded parcel are cut into groups, and every two groups meet once."""
     groups = [F.ceil(F.count(f"{side}_id") / ROWS_PER_SALT).alias(f"{side}_salts") for side in ("message", "check")]
     crowded = observations.groupBy("parcel_id").agg(*groups).where("message_salts > 1 OR check_salts > 1")
-    sized = observations.join(broadcast_if_small(crowded), "parcel_id", "left")
+    sized = observations.join(broadcast_if_small(materialize(crowded, "crowded_parcels")), "parcel_id", "left")
 
     def salted(side: str, other: str) -> DataFrame:
         return sized.where(f"{side}_id IS NOT NULL").selectExpr(
