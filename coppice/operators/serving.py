Drop copies of messages without shuffles of their own

Symptom: score_as_of_promotion wrote 102 MB of shuffle and read 114 MB for 0.04 GB of input.
Evidence: Two distinct steps each cost an extra shuffle, 27 MB for the features and 11 MB for the receipts. The trees took another 10 MB before Spark saw how few runs they are joined to.
Fix: Drop copies in the sorted partitions that the timeline and the join need anyway, and thin only floods of copies beforehand. Store the list of runs so that Spark knows its size; no broadcast is forced.
Effect: at 1 GB of input CPU 542 -> 489 s, shuffle 0.95 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.37 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2391 -> 1848 s, shuffle 11.15 -> 7.90 GB, spill 0.01 -> 0.03 GB, read 2.48 -> 2.91 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 656 -> 402 s, shuffle 0.93 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.37 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from coppice.functions.features import feature_array, is_complete
 from coppice.operators import staging
 from coppice.operators.examples import complete
-from coppice.operators.skew import join_lookup, measure_bytes
+from coppice.operators.skew import drop_ties, join_lookup, measure_bytes, thin_floods
 from coppice.schema import CATALOG_FEATURES
 from coppice.sources.tables import materialize
 from coppice.trees.routing import Router
@@ -62,11 +62,15 @@ def score_with_production(feed: DataFrame, versions: DataFrame, nodes: DataFrame
 
 def score_as_received(feed: DataFrame, requests: DataFrame, versions: DataFrame, nodes: DataFrame) -> DataFrame:
     """Score each complete message with the version that was in production when it was received."""
+    feed = thin_floods(feed, "message_id")
     chosen = materialize(staging.versions_at_receipt(feed, requests, versions), "versions_at_receipt")
+    # Stored, so that Spark knows how few the runs are before it decides whether to shuffle the trees.
+    runs = materialize(chosen.select("run_id").distinct(), "runs_at_receipt")
     messages = complete(feed).select("message_id", feature_array(CATALOG_FEATURES).alias("features"))
+    messages = drop_ties(messages, Window.partitionBy("message_id").orderBy("features"))
     return (
-        Router(trees_of(nodes, chosen))
-        .route(messages.distinct().join(chosen, "message_id"))
+        Router(trees_of(nodes, runs))
+        .route(messages.join(chosen, "message_id"))
         .select("message_id", "model_name", "version_no", "request_id", "prediction")
     )
 

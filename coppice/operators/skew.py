@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coppice.sources.tables import materialize
@@ -12,6 +12,12 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_WINDOW_ROWS = 500_000
 ROWS_PER_SALT = 500_000
 
+# Floods of copies are looked for in buckets that are well below a task's share of the rows.
+_BUCKETS_PER_PARTITION = 8
+
+# A bucket of so few rows burdens no task, however far above the mean it is.
+_HARMLESS_ROWS = 1000
+
 _FIELD_BYTES = 8
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
 _OVERALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -74,6 +80,31 @@ def join_lookup(
     return rows.join(lookup, [key, "salt"], how).drop("salt")
 
 
+def thin_floods(rows: DataFrame, id_column: str) -> DataFrame:
+    """Drop exact copies where they are so many that one task would get far more rows than the others.
+
+    Rows are counted by buckets of ids, and only buckets of more than twice the mean size are made distinct.
+    Other copies stay, and their rows are not shuffled.
+    """
+    buckets = _BUCKETS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(id_column), F.lit(buckets))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    most_rows = max(2 * sum(sizes.values()) / buckets, _HARMLESS_ROWS)
+    flooded = [no for no, size in sizes.items() if size > most_rows]
+    if not flooded:
+        return rows
+    return rows.where(~bucket.isin(flooded)).union(rows.where(bucket.isin(flooded)).distinct())
+
+
+def drop_ties(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    """Keep one of the rows that tie in a window's order.
+
+    ``distinct`` shuffles by all columns. This shares its shuffle and its sort with a join or window on the same key.
+    """
+    is_first = F.rank().over(window) == F.row_number().over(window)
+    return rows.withColumn("is_first", is_first).where("is_first").drop("is_first")
+
+
 def sum_along_values(
     rows: DataFrame, keys: Sequence[str], amounts: Sequence[str], order: str = "value", most_values: int = 2**32
 ) -> DataFrame:
@@ -136,7 +167,7 @@ class OrderedRows:
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "OrderedRows":
-        """Slice rows by ``key`` and ``order``, which together must identify a row."""
+        """Slice rows by ``key`` and ``order``, which together must identify a row and its copies."""
         sliced = rows.repartitionByRange(key, *order).withColumn("slice_no", F.spark_partition_id())
         return cls(materialize(sliced, "ordered_rows"), key, order)
 
@@ -144,6 +175,10 @@ class OrderedRows:
         """Keep some rows; later aggregates see only those."""
         return replace(self, rows=self.rows.where(condition))
 
+    def without_copies(self) -> "OrderedRows":
+        """Keep one copy of each row. After a running aggregate, this needs no further shuffle."""
+        return replace(self, rows=drop_ties(self.rows, Window.partitionBy(self.key, "slice_no").orderBy(*self.order)))
+
     def with_row_number(self, name: str) -> "OrderedRows":
         """Number each key's rows from 1."""
 

@@ -152,7 +152,8 @@ def versions_at_receipt(feed: DataFrame, requests: DataFrame, versions: DataFram
     """For each message, the version of its model that was in production when it was received.
 
     This is an as-of join. Messages and promotions are merged into one timeline per model, which starts with
-    the registry's production version, and each message takes the last promotion before it.
+    the registry's production version, and each message takes the last promotion before it. The copies of a message
+    count once, but meet in one task, so a feed that may be flooded with them should come through ``thin_floods``.
     """
     initial = production_versions(versions).where("version_no IS NOT NULL")
     promotions = (
@@ -165,10 +166,10 @@ def versions_at_receipt(feed: DataFrame, requests: DataFrame, versions: DataFram
     receipts = feed.where("model_name IS NOT NULL").selectExpr("model_name", "received_at AS moment", "message_id")
     # Nulls sort first: the initial version precedes everything, and a promotion precedes its instant's messages.
     timeline = OrderedRows.of(
-        promotions.unionByName(receipts.distinct(), allowMissingColumns=True),
+        promotions.unionByName(receipts, allowMissingColumns=True),
         "model_name",
         ["moment", "message_id"],
     ).with_greatest_before("serving", F.col("promotion"))
-    return timeline.rows.where("message_id IS NOT NULL AND serving IS NOT NULL").select(
+    return timeline.without_copies().rows.where("message_id IS NOT NULL AND serving IS NOT NULL").select(
         "message_id", "model_name", "serving.version_no", "serving.request_id", "serving.run_id"
     )
